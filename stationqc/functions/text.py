@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as a string literal for use in a SQL snippet."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return F.expr(f"CAST(array({', '.join(map(literal, texts))}) AS ARRAY<STRING>)")
+
+
 def to_numeric(name: str) -> Column:
     """The finite decimal number that a text column spells; null for anything else."""
     text = identifier(name)

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationqc.channels import CHANNELS, LOGGER_NAMES
 from stationqc.operators.dedup import CSV_ORDER, FILE_ORDER
@@ -42,7 +43,7 @@ def ingest_folder(
 def finished_clean_table(spark: SparkSession, output_folder: str) -> DataFrame | None:
     """The table of an earlier :func:`ingest_folder`, unless that never ran or was stopped."""
     folder = Folder(spark, f"{output_folder}/clean")
-    return read_by_station(spark, folder.path, CLEAN_SCHEMA) if folder.has("_SUCCESS") else None
+    return read_by_station(spark, folder.path, StructType.fromDDL(CLEAN_SCHEMA)) if folder.has("_SUCCESS") else None
 
 
 def export_clean_csv(clean: DataFrame, output_folder: str) -> None:

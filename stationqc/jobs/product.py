@@ -21,6 +21,7 @@ from stationqc.operators.rules import RULE_COLUMNS
 from stationqc.plans.completeness import quality_report
 from stationqc.plans.deliveries import missing_channels
 from stationqc.plans.hourly import ProductOptions, hourly_product, product_grid
+from stationqc.session import side_by_side
 from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.hourly_csv import describe_hourly_csv, write_hourly_csv
 from stationqc.sources.logger_files import PREAMBLE_LINES
@@ -48,8 +49,12 @@ def build_hourly_product(
     """
     require_columns(rules, RULE_COLUMNS, "site rules")
     grid = product_grid(records, options)
-    write_table(quality_report(grid, time_census(records)), f"{output_folder}/quality")
-    return write_by_station(hourly_product(records, rules, options, grid), f"{output_folder}/hourly")
+    product, _ = side_by_side(
+        records.sparkSession,
+        lambda: write_by_station(hourly_product(records, rules, options, grid), f"{output_folder}/hourly"),
+        lambda: write_table(quality_report(grid, time_census(records)), f"{output_folder}/quality"),
+    )
+    return product
 
 
 def publish_hourly_files(product: DataFrame, output_folder: str, names: Mapping[str, str] = LOGGER_NAMES) -> DataFrame:

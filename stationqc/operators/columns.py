@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stationqc.functions.masks import count_present
-from stationqc.functions.text import finite, to_numeric
+from stationqc.functions.text import finite, text_array, to_numeric
 
 
 def with_numbers(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
@@ -24,7 +24,7 @@ def melt(rows: DataFrame, keys: Sequence[str], channels: Sequence[str], value: s
     Unlike ``DataFrame.unpivot`` this keeps the input's partitioning, so no shuffle is needed to go on.
     """
     cells = rows.select(*keys, F.posexplode(F.array(*channels)).alias("_position", value))
-    return cells.select(*keys, F.get(F.lit(list(channels)), "_position").alias("channel"), value)
+    return cells.select(*keys, F.get(text_array(channels), "_position").alias("channel"), value)
 
 
 def with_masked_count(rows: DataFrame, masked: Mapping[str, Column], count: str = "masked") -> DataFrame:

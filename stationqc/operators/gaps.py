@@ -113,7 +113,7 @@ def gap_length(channel: str) -> Column:
 
 
 def interpolate(grid: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Fill gaps of any length in ``channels``."""
+    """Fill gaps of any length in ``channels``, also in any margins that the grid has."""
     filled = with_brackets(grid, channels).withColumns({name: interpolated(name) for name in channels})
     return filled.select(grid.columns)
 

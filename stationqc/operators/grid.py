@@ -104,6 +104,19 @@ def reindex(readings: DataFrame, grid: DataFrame) -> DataFrame:
     return grid.join(readings, ["station", "ts"], "left")
 
 
+def subgrid(grid: DataFrame, extents: DataFrame, step: timedelta = TEN_MINUTES) -> DataFrame:
+    """The grid that the records within ``extents`` would have, cut from the ``grid`` of all records.
+
+    A station whose extent starts between the slots of ``grid`` shares none with it and is left out.
+    """
+    limits = _with_slot_range(extents, step).select(
+        "station", "first_slot", "last_slot", step_phase("first_ts", step).alias("phase")
+    )
+    placed = join_summary(grid.drop("first_slot", "last_slot"), limits, ["station"])
+    shared = F.expr("slot BETWEEN first_slot AND last_slot") & (step_phase("ts", step) == F.col("phase"))
+    return placed.where(shared).select(grid.columns)
+
+
 def regularize(
     records: DataFrame,
     channels: Sequence[str],

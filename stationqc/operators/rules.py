@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.functions.masks import mask_range
-from stationqc.functions.text import identifier
+from stationqc.functions.text import identifier, literal, text_array
 from stationqc.operators.columns import with_masked_count
 
 RULE_COLUMNS = ("rule_id", "kind", "station", "channel", "start_ts", "end_ts", "threshold")
@@ -45,7 +45,9 @@ def with_blacked_out(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
 def blackout(rows: DataFrame, rules: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Mask ``channels`` wherever a blackout rule covers them; ``masked`` counts the values lost per row."""
-    masked = {name: F.when(~F.array_contains("blacked_out", name), rows[name]) for name in channels}
+    masked = {
+        name: F.expr(f"if(array_contains(blacked_out, {literal(name)}), NULL, {identifier(name)})") for name in channels
+    }
     return with_masked_count(with_blacked_out(rows, rules), masked).drop("blacked_out")
 
 
@@ -85,7 +87,7 @@ def mask_implausible(readings: DataFrame, dictionary: DataFrame, channels: Seque
 def apply_patches(rows: DataFrame, patches: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Replace single values by their newest patch, even a null one; ``patched`` counts them per row."""
     newest = (
-        patches.withColumn("position", F.array_position(F.lit(list(channels)), F.col("channel")).cast("int"))
+        patches.withColumn("position", F.array_position(text_array(channels), F.col("channel")).cast("int"))
         .where("position > 0")
         .groupBy("station", "ts", "position")
         .agg(F.max_by("patch_value", "patch_id").alias("value"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationqc.channels import MET_CHANNELS
 from stationqc.functions.masks import count_present
-from stationqc.functions.text import identifier
+from stationqc.functions.text import identifier, text_array
 from stationqc.functions.times import DAY, TEN_MINUTES, day_of, interval, month_start, step_number, step_start
 from stationqc.operators.blocks import BLOCK_KEYS, slot_order, with_margins, without_margins
 from stationqc.operators.columns import melt
@@ -47,7 +47,7 @@ def longest_gap(grid: DataFrame, channels: Sequence[str] = MET_CHANNELS) -> Data
 def quality_report(grid: DataFrame, census: DataFrame, channels: Sequence[str] = MET_CHANNELS) -> DataFrame:
     """Per station and channel, the longest gap beside the station's counts from ``time_census``."""
     counts = census.select(
-        "station", F.explode(F.lit(list(channels))).alias("channel"), "duplicates", "missing_slots", "off_grid_rows"
+        "station", F.explode(text_array(channels)).alias("channel"), "duplicates", "missing_slots", "off_grid_rows"
     )
     return counts.join(longest_gap(grid, channels), ["station", "channel"], "left")
 
@@ -58,7 +58,7 @@ def gap_limit_sensitivity(
     """Per channel and candidate limit, how much of the network's missing data gap filling would restore."""
     gaps = gap_runs(grid, channels).selectExpr("channel", "slots", "place IN ('inner', 'trailing') AS follows_value")
     # An empty gap per channel keeps complete channels in the report.
-    no_gaps = grid.sparkSession.range(1).select(F.explode(F.lit(list(channels))), F.lit(0), F.lit(False))
+    no_gaps = grid.sparkSession.range(1).select(F.explode(text_array(channels)), F.lit(0), F.lit(False))
     trials = gaps.union(no_gaps).withColumn("max_gap", F.explode(F.lit(list(limits))))
     filled = F.col("follows_value") & (F.col("slots") <= F.col("max_gap"))
     totals = trials.groupBy("channel", "max_gap").agg(
@@ -85,7 +85,7 @@ def isolated_readings(grid: DataFrame, channels: Sequence[str] = MET_CHANNELS) -
             F.count("*").alias("valid_slots"),
         )
     )
-    channel = F.get(F.lit(list(channels)), "i").alias("channel")
+    channel = F.get(text_array(channels), "i").alias("channel")
     return days.where("isolated > 0").select("station", channel, "day", "isolated", "valid_slots")
 
 

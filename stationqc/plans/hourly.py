@@ -22,17 +22,17 @@ from stationqc.operators.columns import melt
 from stationqc.operators.dedup import RECORD_ORDER, Keep
 from stationqc.operators.directions import component_names, with_angles, with_components
 from stationqc.operators.gaps import SHORT_GAP_SLOTS, fill_gaps
-from stationqc.operators.grid import GRID_COLUMNS, regularize
+from stationqc.operators.grid import GRID_COLUMNS, regularize, subgrid, time_extent
 from stationqc.operators.joins import attach, overlay
 from stationqc.operators.resample import resample, resample_circular, resample_mean
-from stationqc.operators.rules import RULE_COLUMNS, blackout
-from stationqc.plans.longwave import LongwaveLimits, despike_faulty_periods
+from stationqc.operators.rules import RULE_COLUMNS, blackout, in_despike_period
+from stationqc.plans.longwave import LongwaveLimits, despike
 from stationqc.plans.snow import DEPTH_COLUMNS, SnowLimits, snow_depth
+from stationqc.session import side_by_side
 from stationqc.sources.scratch import materialize
 
 PRODUCT_INPUTS = tuple(dict.fromkeys([*MET_CHANNELS, *SNOW_CHANNELS]))
 PRODUCT_COLUMNS = (*MET_CHANNELS, *DEPTH_COLUMNS)
-PRODUCT_SCHEMA = "station string, ts timestamp_ntz, " + ", ".join(f"{name} double" for name in PRODUCT_COLUMNS)
 
 _BOUND_TOLERANCE = 1e-9
 
@@ -78,6 +78,28 @@ def product_grid(records: DataFrame, options: ProductOptions = ProductOptions())
     return materialize(regularize(records, PRODUCT_INPUTS, order=options.order, keep=options.keep), "grid")
 
 
+def _hourly_average(slots: DataFrame, columns: Sequence[str], options: ProductOptions) -> DataFrame:
+    if options.fill:
+        return resample_mean(fill_gaps(slots, columns, options.max_gap), columns, keys=BLOCK_KEYS)
+    return resample_mean(slots, columns)
+
+
+def _hourly_weather(grid: DataFrame, options: ProductOptions) -> DataFrame:
+    columns = [*(name for name in LINEAR_CHANNELS if name != LONGWAVE_OUT), *component_names(DIRECTION_CHANNELS)]
+    hours = _hourly_average(with_components(grid, DIRECTION_CHANNELS), columns, options)
+    return with_angles(hours, DIRECTION_CHANNELS, options.wrap)
+
+
+def _hourly_longwave(grid: DataFrame, records: DataFrame, rules: DataFrame, options: ProductOptions) -> DataFrame:
+    series = grid.select(*GRID_COLUMNS, LONGWAVE_OUT)
+    despiked = despike(subgrid(series, time_extent(in_despike_period(records, rules))), options.longwave)
+    return _hourly_average(overlay(series, despiked, LONGWAVE_OUT), [LONGWAVE_OUT], options)
+
+
+def _hourly_snow(grid: DataFrame, rules: DataFrame, options: ProductOptions) -> DataFrame:
+    return resample_mean(snow_depth(grid.select(*GRID_COLUMNS, *SNOW_CHANNELS), rules, options.snow), DEPTH_COLUMNS)
+
+
 def hourly_product(
     records: DataFrame, rules: DataFrame, options: ProductOptions = ProductOptions(), grid: DataFrame | None = None
 ) -> DataFrame:
@@ -88,19 +110,13 @@ def hourly_product(
     """
     require_columns(rules, RULE_COLUMNS, "site rules")
     grid = product_grid(records, options) if grid is None else grid
-
-    def averaged(slots: DataFrame, columns: Sequence[str]) -> DataFrame:
-        if options.fill:
-            return resample_mean(fill_gaps(slots, columns, options.max_gap), columns, keys=BLOCK_KEYS)
-        return resample_mean(slots, columns)
-
     # Longwave and snow need joins slot by slot, so they go their own narrow ways and rejoin by the hour.
-    plain = [*(name for name in LINEAR_CHANNELS if name != LONGWAVE_OUT), *component_names(DIRECTION_CHANNELS)]
-    weather = with_angles(averaged(with_components(grid, DIRECTION_CHANNELS), plain), DIRECTION_CHANNELS, options.wrap)
-    despiked = despike_faulty_periods(records, rules, options.longwave, options.order, options.keep)
-    longwave = averaged(overlay(grid.select(*GRID_COLUMNS, LONGWAVE_OUT), despiked, LONGWAVE_OUT), [LONGWAVE_OUT])
-    snow = resample_mean(snow_depth(grid.select(*GRID_COLUMNS, *SNOW_CHANNELS), rules, options.snow), DEPTH_COLUMNS)
-
+    weather, longwave, snow = side_by_side(
+        records.sparkSession,
+        lambda: _hourly_weather(grid, options),
+        lambda: materialize(_hourly_longwave(grid, records, rules, options), "hourly-longwave"),
+        lambda: _hourly_snow(grid, rules, options),
+    )
     hours = attach(attach(weather, longwave, [LONGWAVE_OUT]), snow, DEPTH_COLUMNS)
     return blackout(hours, rules, MET_CHANNELS).select("station", "ts", *PRODUCT_COLUMNS)
 

@@ -6,7 +6,6 @@ a fourth, an upper envelope around the smoothed daily median, during a station's
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +15,6 @@ from stationqc.channels import LONGWAVE_OUT
 from stationqc.functions.masks import flag_extreme, follows_peak, holds, is_steady, mask_above_envelope, mask_range
 from stationqc.functions.times import DAY, TEN_MINUTES, day_of, step_phase
 from stationqc.operators.blocks import BLOCK_KEYS, block_of, slot_order, with_margins, with_slots, without_margins
-from stationqc.operators.dedup import RECORD_ORDER, Keep
 from stationqc.operators.grid import regularize
 from stationqc.operators.resample import resample_median_std, upsample_days
 from stationqc.operators.rules import in_despike_period
@@ -118,12 +116,6 @@ def despike(grid: DataFrame, limits: LongwaveLimits = LongwaveLimits()) -> DataF
     return slots.withColumn(LONGWAVE_OUT, kept)
 
 
-def despike_faulty_periods(
-    records: DataFrame,
-    rules: DataFrame,
-    limits: LongwaveLimits = LongwaveLimits(),
-    order: Sequence[str] = RECORD_ORDER,
-    keep: Keep = "last",
-) -> DataFrame:
+def despike_faulty_periods(records: DataFrame, rules: DataFrame, limits: LongwaveLimits = LongwaveLimits()) -> DataFrame:
     """Despike each station that has a despike rule, on a grid that sees the rule's period only."""
-    return despike(regularize(in_despike_period(records, rules), [LONGWAVE_OUT], order=order, keep=keep), limits)
+    return despike(regularize(in_despike_period(records, rules), [LONGWAVE_OUT]), limits)

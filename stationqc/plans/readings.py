@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.channels import CHANNELS, MET_CHANNELS, select_channels
-from stationqc.functions.text import to_numeric
+from stationqc.functions.text import text_array, to_numeric
 from stationqc.functions.times import TEN_MINUTES, interval, seconds_between, steps_between
 from stationqc.operators.columns import melt, with_numbers
 from stationqc.operators.dedup import RECORD_ORDER, Keep, deduplicate
@@ -55,7 +55,7 @@ def duplicate_conflicts(records: DataFrame, channels: Sequence[str] = MET_CHANNE
     ends = with_numbers(records.join(repeated, "seq"), channels)
     versions = ends.select("station", "ts", "copies", "seq", F.array(*channels).alias("numbers"))
     compared = versions.groupBy("station", "ts", "copies").agg(
-        F.lit(list(channels)).alias("channel"),
+        text_array(channels).alias("channel"),
         F.min_by("numbers", "seq").alias("earlier_value"),
         F.max_by("numbers", "seq").alias("later_value"),
     )

@@ -61,7 +61,7 @@ def screen_distance(grid: DataFrame, limits: SnowLimits = SnowLimits()) -> DataF
         .when(distance <= limits.near_zero_m, "near_zero")
         .otherwise("kept")
     )
-    tested = without_margins(with_margins(correct_distance(grid), before=1).withColumn("status", status))
+    tested = without_margins(correct_distance(with_margins(grid, before=1)).withColumn("status", status))
     return mask_rows(tested, F.col("status") == "kept", ["distance_m", AIR, INFRARED])
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationqc.functions.text import fold_case
+from stationqc.functions.text import fold_case, text_array
 
 TIME_HEADER = "TIMESTAMP"
 
@@ -15,4 +15,4 @@ TIME_HEADER = "TIMESTAMP"
 def channel_positions(header: Column, channels: Sequence[str]) -> Column:
     """For each channel, the index of the first header name equal to it, case ignored; -1 if none."""
     names = F.transform(header, fold_case)
-    return F.transform(F.lit(list(channels)), lambda channel: (F.array_position(names, channel) - 1).cast("int"))
+    return F.transform(text_array(channels), lambda channel: (F.array_position(names, channel) - 1).cast("int"))

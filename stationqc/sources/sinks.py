@@ -39,10 +39,13 @@ def write_by_station(
     return read_by_station(rows.sparkSession, path, rows.schema)
 
 
-def read_by_station(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A table of :func:`write_by_station`. The schema keeps a station such as ``007`` from becoming a number."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+def read_by_station(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A Parquet table that may be stored by station, without a code such as ``007`` turning into a number."""
+    if schema is None:
+        found = spark.read.parquet(path)
+        schema = found.withColumn("station", found["station"].cast("string")).schema
     stored = spark.read.schema(schema).parquet(path)
+    # Spark reads the folder of an empty code back as null.
     return stored.withColumn("station", F.coalesce("station", F.lit(""))).select(schema.names)
 
 

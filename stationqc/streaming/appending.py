@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationqc.channels import MET_CHANNELS
+from stationqc.functions.text import text_array
 from stationqc.jobs.ingest import CLEAN_SCHEMA
 from stationqc.operators.columns import with_numbers
 from stationqc.operators.rules import channel_bounds, with_blacked_out
@@ -41,7 +42,7 @@ def range_alerts(
     )
     reading = F.col("reading")
     side = F.when(reading <= F.get(lows, "position"), "low").when(reading >= F.get(highs, "position"), "high")
-    alerts = cells.withColumns({"channel": F.get(F.lit(list(channels)), "position"), "side": side})
+    alerts = cells.withColumns({"channel": F.get(text_array(channels), "position"), "side": side})
     unexpected = with_blacked_out(alerts.where("side IS NOT NULL"), rules).where("NOT array_contains(blacked_out, channel)")
     return unexpected.select("seq", "channel", "station", "ts", "reading", "side")
 
