@@ -29,7 +29,7 @@ def weather_regimes(days: DataFrame, regimes: int = 6, starts: int = 2, seed: in
     Of several ``starts``, the clustering with the least squared error is kept.
     """
     days = materialize(days, "daily-weather")
-    if days.isEmpty():
+    if days.select(*DAILY_FEATURES).distinct().limit(2).count() < 2:
         return days.withColumn("regime", F.lit(0))
     vectors = VectorAssembler(inputCols=list(DAILY_FEATURES), outputCol="values").transform(days)
     points = StandardScaler(withMean=True, inputCol="values", outputCol="features").fit(vectors).transform(vectors)

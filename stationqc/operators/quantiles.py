@@ -4,30 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.operators.joins import join_summary
+from stationqc.sources.scratch import checkpoint
 
+VALUES_PER_TASK = 100_000
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
-    """The exact ``median`` of ``value`` per ``keys``, the middle pair averaged. Reads ``rows`` twice.
+_MIN_CELLS, _MAX_CELLS = 16, 500
 
-    A quantile sketch first encloses the middle ranks between two values. Everything outside is then
-    only counted, so one task sorts just the distinct values of about ``8 / accuracy`` of a group.
+
+def _narrowed(bounded: DataFrame, keys: Sequence[str], cells: int) -> DataFrame:
+    """Per group, the count ``inside`` its limits ``low`` and ``high``, and closer limits around the middle ranks.
+
+    A sketch cuts the values inside into cells of equal count. The new limits leave two cells on either
+    side of the middle one, which is more than the sketch can be off by.
     """
-    values = rows.select(*keys, F.col(value).cast("double").alias("value")).where("value IS NOT NULL")
-    # The sketch is off by at most 1 / accuracy of the ranks. The rest of the margin is worth more than
-    # one rank, and so covers both middle values, only in groups of more than ``accuracy`` rows.
-    margin = 4 / accuracy
-    sketch = F.percentile_approx("value", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
-    limits = values.groupBy(*keys).agg(F.when(F.count("*") > accuracy, sketch).alias("limits"))
-    clamped = F.expr("least(greatest(value, limits[0]), limits[1]) AS value")
-    counts = join_summary(values, limits, keys, spread_by=["value"]).groupBy(*keys, clamped).count()
-
-    group = Window.partitionBy(*keys)
-    ranked = counts.withColumns(
-        {"through": F.sum("count").over(group.orderBy("value")), "total": F.sum("count").over(group)}
+    inner = "if(value > low AND value < high, value, NULL)"
+    levels = ", ".join(f"{cell / cells}D" for cell in range(cells + 1))
+    groups = bounded.groupBy(*keys, "low", "high").agg(
+        F.expr("count(*) / 2 - count_if(value <= low) AS middle_rank"),
+        F.expr(f"count({inner}) AS inside"),
+        F.expr(f"percentile_approx({inner}, array({levels}), {10 * cells}) AS edges"),
     )
-    middle = ranked.where("2 * through >= total AND 2 * (through - count) <= total")
-    return middle.groupBy(*keys).agg(F.avg("value").alias("median"))
+    middle_cell = f"if(inside > {cells}, int({cells} * least(greatest(middle_rank / inside, 0), 1)), NULL)"
+    return groups.withColumn("cell", F.expr(middle_cell)).selectExpr(
+        *keys, "inside", "coalesce(get(edges, cell - 2), low) AS low", "coalesce(get(edges, cell + 3), high) AS high"
+    )
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+    """The exact ``median`` of ``value`` per ``keys``, the middle pair averaged. Reads ``rows`` several times.
+
+    Spark's own median holds all distinct values of a group in one task. So each pass first moves two
+    limits about a hundred times closer to the middle, until at most ``values_per_task`` values lie
+    between them. Clamping all other values to those limits does not change the median.
+    """
+    if values_per_task < _MIN_CELLS:
+        raise ValueError(f"values_per_task must be at least {_MIN_CELLS}")
+    values = rows.select(*keys, F.col(value).cast("double").alias("value")).where("value IS NOT NULL")
+    bounded = values.selectExpr("*", "double('-inf') AS low", "double('inf') AS high")
+    while True:
+        limits = checkpoint(_narrowed(bounded, keys, min(_MAX_CELLS, values_per_task)))
+        n_groups, most_inside = limits.agg(F.count("*"), F.max("inside")).first()
+        if not n_groups or most_inside <= values_per_task:
+            return bounded.groupBy(*keys).agg(F.expr("median(least(greatest(value, low), high)) AS median"))
+        bounded = join_summary(values, limits.drop("inside"), keys, ["value"], n_groups)

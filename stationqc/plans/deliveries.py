@@ -49,7 +49,7 @@ def _newest_time_before_arrival(records: DataFrame) -> DataFrame:
     arrivals = records.groupBy("station", "received_at").agg(F.max("ts").alias("ts"))
     arrivals = arrivals.withColumn("day", day_of("received_at"))
     earlier_days = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = arrivals.groupBy("station", "day").agg(F.max("ts").alias("ts"))
+    days = records.groupBy("station", day_of("received_at").alias("day")).agg(F.max("ts").alias("ts"))
     days = days.select("station", "day", F.max("ts").over(earlier_days).alias("by_midnight"))
     same_day = Window.partitionBy("station", "day").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
     newest = F.greatest(F.max("ts").over(same_day), "by_midnight")
