@@ -41,9 +41,9 @@ def finite(name: str) -> Column:
 
 
 def _finite(number: str) -> Column:
-    # x - x is 0 for finite numbers only. Naming x twice also makes Spark generate one small
-    # method per channel instead of one for the whole row, which the JVM would refuse to compile.
-    return F.expr(f"CASE WHEN ({number}) - ({number}) = 0 THEN {number} END")
+    # x - x is 0 for finite numbers and NaN for all others. Repeating x also makes Spark generate one
+    # small method per channel instead of one for the whole row, which the JVM would refuse to compile.
+    return F.expr(f"nanvl(({number}) - (({number}) - ({number})), NULL)")
 
 
 def parse_time(text: Column, strict: bool = False) -> Column:

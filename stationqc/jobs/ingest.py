@@ -14,6 +14,7 @@ from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.filesystem import Folder
 from stationqc.sources.headers import TIME_HEADER
 from stationqc.sources.logger_files import PREAMBLE_LINES, logger_records, rejected_lines
+from stationqc.sources.scratch import materialize
 from stationqc.sources.sinks import read_by_station, write_by_station, write_station_csv, write_table
 from stationqc.sources.station_csv import csv_readings, read_csv_files, refused_files
 
@@ -37,7 +38,8 @@ def ingest_folder(
     record's file and line, and the columns that are no known channel. A rerun replaces it.
     """
     records = logger_records(read_deliveries(spark, input_folder), skip_lines=skip_lines)
-    return write_by_station(records, f"{output_folder}/clean", ties=FILE_ORDER)
+    # Sorting samples its input first. Sampling Parquet is far cheaper than reading every raw file twice.
+    return write_by_station(materialize(records, "parsed"), f"{output_folder}/clean", ties=FILE_ORDER)
 
 
 def finished_clean_table(spark: SparkSession, output_folder: str) -> DataFrame | None:
@@ -68,4 +70,5 @@ def load_csv_folder(spark: SparkSession, input_folder: str, output_folder: str)
     refused = write_table(refused_files(files), f"{output_folder}/refused")
     for file in refused.take(_REFUSALS_LOGGED):
         logger.warning("Refused %s (%s); %s/refused lists all such files", file.file_name, file.reason, output_folder)
-    return write_by_station(csv_readings(files, refused), f"{output_folder}/readings", ties=CSV_ORDER)
+    readings = materialize(csv_readings(files, refused), "parsed")
+    return write_by_station(readings, f"{output_folder}/readings", ties=CSV_ORDER)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stationqc.channels import LONGWAVE_OUT
 from stationqc.functions.masks import holds
 from stationqc.functions.times import month_start
+from stationqc.operators.columns import drop_missing
 from stationqc.operators.joins import join_summary
 from stationqc.plans.readings import latest_readings
 from stationqc.sources.scratch import checkpoint, materialize
@@ -83,7 +84,7 @@ def sigma_clip(
     """
     if sigmas < 1:
         raise ValueError("sigmas must be at least 1, or a pass could remove every value")
-    values = rows.select(*keys, F.col(value).alias("value")).where("value IS NOT NULL")
+    values = drop_missing(rows, [value]).select(*keys, F.col(value).alias("value"))
     counts = materialize(values.groupBy(*keys, "value").count(), "value-counts")
     sizes = checkpoint(counts.groupBy(*keys).agg(F.count("*").alias("n_values"), F.sum("count").alias("total")))
     fits_task = F.col("n_values") <= values_per_task

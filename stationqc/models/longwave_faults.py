@@ -9,6 +9,7 @@ from stationqc.channels import AIR, INFRARED, LONGWAVE_CHANNELS, LONGWAVE_IN, LO
 from stationqc.functions.masks import mask_range
 from stationqc.functions.physics import blackbody_emission
 from stationqc.models.classifier import is_held_out, train_and_score
+from stationqc.operators.columns import drop_missing
 from stationqc.plans.readings import latest_readings
 from stationqc.sources.scratch import materialize
 
@@ -36,13 +37,14 @@ def fault_features() -> dict[str, Column]:
 def classify_longwave_faults(records: DataFrame, verdicts: DataFrame, model_path: str) -> DataFrame:
     """Score every longwave reading with a model learned from each judged reading's newest verdict."""
     features = fault_features()
-    readings = latest_readings(records, _INPUTS).withColumns({**features, "held_out": is_held_out("ts")})
+    readings = drop_missing(latest_readings(records, _INPUTS), [LONGWAVE_OUT])
+    readings = readings.withColumns({**features, "held_out": is_held_out("ts")})
     labels = (
         verdicts.where("is_faulty IS NOT NULL")
         .groupBy("ts", "station")
         .agg(F.max_by("is_faulty", "review_id").alias("is_faulty"))
     )
     identity = ["station", "ts", "held_out", "is_faulty"]
-    rows = readings.where("value IS NOT NULL").join(labels, ["ts", "station"], "left").select(*identity, *features)
+    rows = readings.join(labels, ["ts", "station"], "left").select(*identity, *features)
     scored = train_and_score(materialize(rows, "longwave-features"), list(features), "is_faulty", model_path)
     return scored.select(*identity, "probability", "predicted")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stationqc.functions.masks import count_present
-from stationqc.functions.text import finite, text_array, to_numeric
+from stationqc.functions.text import finite, identifier, text_array, to_numeric
 
 
 def with_numbers(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
@@ -18,6 +18,20 @@ def with_numbers(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: to_numeric(name) if name.lower() in textual else finite(name) for name in channels})
 
 
+def where_after_conversion(rows: DataFrame, condition: str) -> DataFrame:
+    """Like ``rows.where(condition)``, for conditions on channels that were just converted to numbers.
+
+    Spark would push a filter below the conversion and parse the text again for every mention of a
+    channel. It leaves a generator in place, so this one emits one row or none.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(0), NULL)) AS _kept").drop("_kept")
+
+
+def drop_missing(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """The rows in which all ``channels`` have a value."""
+    return where_after_conversion(rows, " AND ".join(f"{identifier(name)} IS NOT NULL" for name in channels))
+
+
 def melt(rows: DataFrame, keys: Sequence[str], channels: Sequence[str], value: str = "value") -> DataFrame:
     """One row per input row and channel: ``keys``, ``channel`` and its value.
 

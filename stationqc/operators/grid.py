@@ -31,8 +31,8 @@ from stationqc.sources.scratch import checkpoint
 
 GRID_COLUMNS = ("station", "block", "slot", "first_slot", "last_slot", "ts")
 
-CROWDED_ROWS_SETTING = "spark.stationqc.crowdedStationRows"
-DEFAULT_CROWDED_ROWS = 500_000
+BLOCK_ROWS_SETTING = "spark.stationqc.blockRows"
+DEFAULT_BLOCK_ROWS = 100_000
 
 _BLOCK_END = f"least((block + 1) * {BLOCK_SLOTS} - 1, last_slot)"
 
@@ -164,11 +164,14 @@ def _readings_on_slots(
     """The records that lie on their station's grid, few enough per block for one task."""
     stations, most_rows = extents.agg(F.count("*"), F.max("n_rows")).first()
     placed = join_summary(records, extents, ["station"], spread_by=order, summary_rows=stations)
-    on_slots = placed.where(step_phase("ts", step) == F.col("phase"))
-    # Only repeated times can overfill a block. If a station is large enough for that, thin them first.
-    if (most_rows or 0) > int(records.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS))):
+    on_slots = with_slots(placed.where(step_phase("ts", step) == F.col("phase")), step)
+    # Only repeated times can overfill a block. A count over two columns tells whether they do, and only
+    # then is it worth an extra shuffle to thin them out first.
+    limit = int(records.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    overfull = on_slots.groupBy(*BLOCK_KEYS).count().where(f"count > {limit}")
+    if stations and most_rows > limit and not overfull.isEmpty():
         on_slots = deduplicate(on_slots, order, keep)
-    return with_slots(on_slots, step)
+    return on_slots
 
 
 def _refuse_longer_records(extents: DataFrame, max_span: timedelta) -> None:

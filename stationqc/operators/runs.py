@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationqc.functions.masks import holds
+from stationqc.functions.text import identifier, text_array
 from stationqc.functions.times import DAY, interval, step_number
-from stationqc.operators.blocks import block_of, with_slots
+from stationqc.operators.blocks import block_of, slot_order, with_slots
+from stationqc.operators.grid import GRID_COLUMNS
 
 Measures = Mapping[str, Callable[[str], Column]]
 
 _SPAN: Measures = {"first_ts": F.min, "last_ts": F.max}
+_MASK_BITS = 63
 
 
 def _combined(measures: Measures) -> list[Column]:
@@ -47,10 +50,22 @@ def _pool_edges(pieces: DataFrame, is_inner: Column) -> DataFrame:
     return pieces.withColumn("block", F.when(is_inner, F.col("block")))
 
 
+def _stitch_slots(pieces: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Unite the pieces from slot ``_from`` to slot ``_to`` that meet at the edges of blocks."""
+    runs = _unite(
+        _pool_edges(pieces, block_of("_from - 1") == block_of("_to + 1")),
+        keys,
+        ["_from"],
+        lambda in_order: F.col("_from") == F.lag("_to").over(in_order) + 1,
+        {"_from": F.min, "_to": F.max, **measures},
+    )
+    return runs.select(*keys, *measures, F.expr("_to - _from + 1 AS slots"))
+
+
 def slot_runs(rows: DataFrame, keys: Sequence[str], measures: Measures | None = None) -> DataFrame:
     """The maximal runs of consecutive slots among some rows of a grid, per ``keys``.
 
-    Gives ``keys``, ``first_ts``, ``last_ts``, the length ``slots`` and the measures.
+    Gives ``keys``, ``first_ts``, ``last_ts``, the measures and the length ``slots``.
     """
     measures = {**_SPAN, **(measures or {})}
     position = F.row_number().over(Window.partitionBy(*keys, "block").orderBy("slot"))
@@ -58,14 +73,37 @@ def slot_runs(rows: DataFrame, keys: Sequence[str], measures: Measures | None =
     pieces = labeled.groupBy(*keys, "block", "_run").agg(
         F.min("slot").alias("_from"), F.max("slot").alias("_to"), *_combined(measures)
     )
-    runs = _unite(
-        _pool_edges(pieces, block_of("_from - 1") == block_of("_to + 1")),
-        keys,
-        ["_from"],
-        lambda in_order: F.col("_from") == F.lag("_to").over(in_order) + 1,
-        {"_from": F.min, "_to": F.max, **measures},
+    return _stitch_slots(pieces, keys, measures)
+
+
+def null_runs(grid: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Like :func:`slot_runs` of the null slots per ``channel``; ``at_start`` and ``at_end`` mark the record's ends.
+
+    One bit per channel shows where runs open and close, so the slots inside a run never become rows.
+    """
+    if len(channels) > _MASK_BITS:
+        return null_runs(grid, channels[:_MASK_BITS]).union(null_runs(grid, channels[_MASK_BITS:]))
+    bits = " | ".join(f"if({identifier(name)} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(channels))
+    masks = grid.selectExpr(*GRID_COLUMNS, f"{bits} AS nulls")
+    masks = masks.withColumns(
+        {"before": F.lag("nulls", 1, 0).over(slot_order()), "after": F.lead("nulls", 1, 0).over(slot_order())}
     )
-    return runs.select(*keys, *measures, F.expr("_to - _from + 1 AS slots"))
+    edges = (
+        masks.selectExpr("*", "nulls & ~before AS opens", "nulls & ~after AS closes")
+        .where("opens | closes != 0")
+        .select("*", F.posexplode(text_array(channels)).alias("bit", "channel"))
+        .where("bit_get(opens | closes, bit) = 1")
+    )
+
+    def at_close(name: str) -> str:
+        next_edge = f"lead({name}) OVER (PARTITION BY station, block, bit ORDER BY slot)"
+        return f"if(bit_get(closes, bit) = 1, {name}, {next_edge})"
+
+    pieces = edges.selectExpr("*", f"{at_close('slot')} AS _to", f"{at_close('ts')} AS last_ts")
+    pieces = pieces.where("bit_get(opens, bit) = 1").selectExpr(
+        "*", "slot AS _from", "ts AS first_ts", "slot = first_slot AS at_start", "_to = last_slot AS at_end"
+    )
+    return _stitch_slots(pieces, ["station", "channel"], {**_SPAN, "at_start": F.max, "at_end": F.max})
 
 
 def day_runs(days: DataFrame, keys: Sequence[str], measures: Measures | None = None) -> DataFrame:

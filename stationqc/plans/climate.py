@@ -24,7 +24,7 @@ from stationqc.channels import (
 from stationqc.functions.angles import circular_mean, steadiness
 from stationqc.functions.physics import albedo
 from stationqc.functions.times import day_of, month_start
-from stationqc.operators.columns import melt
+from stationqc.operators.columns import drop_missing, melt
 from stationqc.operators.runs import day_runs
 from stationqc.plans.readings import range_checked_readings
 
@@ -55,7 +55,7 @@ def daily_summary(product: DataFrame) -> DataFrame:
 def radiation_budget(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Daily net radiation and albedo, from the readings in which all four components are plausible."""
     components = [SHORTWAVE_IN, SHORTWAVE_OUT, LONGWAVE_IN, LONGWAVE_OUT]
-    complete = range_checked_readings(records, dictionary, components).dropna(subset=components)
+    complete = drop_missing(range_checked_readings(records, dictionary, components), components)
     days = complete.groupBy("station", day_of("ts").alias("day")).agg(
         F.count("*").alias("readings"),
         F.avg(F.col(SHORTWAVE_IN) - F.col(SHORTWAVE_OUT)).alias("net_shortwave"),
@@ -92,8 +92,7 @@ def wind_rose(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     compass = F.floor((F.pmod(F.col(WIND_DIRECTION), F.lit(360.0)) + width / 2) / width) % WIND_SECTORS
     sector = F.when(speed < SPEED_CLASS_EDGES[0], -1).otherwise(compass.cast("int"))
     counts = (
-        range_checked_readings(records, dictionary, wind)
-        .dropna(subset=wind)
+        drop_missing(range_checked_readings(records, dictionary, wind), wind)
         .groupBy("station", sector.alias("sector"), speed_class.alias("speed_class"))
         .agg(F.count("*").alias("readings"))
     )

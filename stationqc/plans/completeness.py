@@ -18,7 +18,7 @@ from stationqc.operators.blocks import BLOCK_KEYS, slot_order, with_margins, wit
 from stationqc.operators.columns import melt
 from stationqc.operators.gaps import SHORT_GAP_SLOTS
 from stationqc.operators.grid import GRID_COLUMNS
-from stationqc.operators.runs import merge_spans, slot_runs
+from stationqc.operators.runs import merge_spans, null_runs, slot_runs
 
 # One hour, two hours, just under three hours, one day and three days, in slots.
 CANDIDATE_GAP_LIMITS = (6, 12, 17, 144, 432)
@@ -28,13 +28,10 @@ _SWEEP_BLOCK = 14 * DAY
 
 def gap_runs(grid: DataFrame, channels: Sequence[str] = MET_CHANNELS, max_gap: int = SHORT_GAP_SLOTS) -> DataFrame:
     """Every run of null slots per station and channel: its ``place`` in the record and whether it is ``fillable``."""
-    missing = melt(grid, GRID_COLUMNS, channels).where("value IS NULL")
-    missing = missing.selectExpr("*", "slot = first_slot AS at_start", "slot = last_slot AS at_end")
-    runs = slot_runs(missing, ["station", "channel"], {"at_start": F.max, "at_end": F.max})
     at_start, at_end = F.col("at_start"), F.col("at_end")
     place = F.when(at_start & at_end, "whole").when(at_start, "leading").when(at_end, "trailing").otherwise("inner")
     fillable = ~at_start & (F.col("slots") <= max_gap)
-    return runs.select(
+    return null_runs(grid, channels).select(
         "station", "channel", "first_ts", "last_ts", "slots", place.alias("place"), fillable.alias("fillable")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationqc.channels import CHANNELS, MET_CHANNELS, select_channels
 from stationqc.functions.text import text_array, to_numeric
 from stationqc.functions.times import TEN_MINUTES, interval, seconds_between, steps_between
-from stationqc.operators.columns import melt, with_numbers
+from stationqc.operators.columns import melt, where_after_conversion, with_numbers
 from stationqc.operators.dedup import RECORD_ORDER, Keep, deduplicate
 from stationqc.operators.grid import regularize, time_extent
 from stationqc.operators.joins import join_summary
@@ -68,7 +68,8 @@ def duplicate_conflicts(records: DataFrame, channels: Sequence[str] = MET_CHANNE
 def junk_token_census(records: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """How often, where and when each channel held a text that is not a number."""
     cells = melt(records, ["station", "ts"], channels, "token")
-    junk = cells.where(F.col("token").isNotNull() & to_numeric("token").isNull())
+    converted = cells.where("token IS NOT NULL").withColumn("number", to_numeric("token"))
+    junk = where_after_conversion(converted, "number IS NULL")
     return junk.groupBy("channel", "token").agg(
         F.count("*").alias("cells"),
         F.count_distinct("station").alias("n_stations"),

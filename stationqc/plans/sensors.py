@@ -13,7 +13,7 @@ from stationqc.functions.masks import holds
 from stationqc.functions.statistics import root_mean_square
 from stationqc.functions.times import TEN_MINUTES, day_of, interval, month_start
 from stationqc.operators.blocks import slot_order, with_margins, without_margins
-from stationqc.operators.columns import melt
+from stationqc.operators.columns import drop_missing, melt
 from stationqc.operators.grid import GRID_COLUMNS, regularize
 from stationqc.operators.rules import BLACKOUT
 from stationqc.operators.runs import slot_runs, state_runs
@@ -48,7 +48,7 @@ def stuck_runs(records: DataFrame, channels: Sequence[str] = TOWER_CHANNELS, min
 
 
 def _pressures(records: DataFrame) -> DataFrame:
-    return latest_readings(records, [PRESSURE]).where(F.col(PRESSURE).isNotNull())
+    return drop_missing(latest_readings(records, [PRESSURE]), [PRESSURE])
 
 
 def low_pressure_episodes(records: DataFrame, below_kpa: float = 55.0) -> DataFrame:

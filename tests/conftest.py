@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stationqc.operators.grid import CROWDED_ROWS_SETTING
+from stationqc.operators.grid import BLOCK_ROWS_SETTING
 from stationqc.operators.joins import BROADCAST_ROWS_SETTING
 from stationqc.session import session_builder
 from stationqc.sources.scratch import SHARED_FOLDER_SETTING
@@ -40,10 +40,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark: SparkSession) -> SparkSession:
-    """A session in which nothing is small enough to broadcast and every station counts as crowded."""
+    """A session in which nothing is small enough to broadcast and every block counts as overfull."""
     session = spark.newSession()
     session.conf.set(BROADCAST_ROWS_SETTING, "0")
-    session.conf.set(CROWDED_ROWS_SETTING, "0")
+    session.conf.set(BLOCK_ROWS_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
