@@ -23,6 +23,7 @@ from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.logger_files import PREAMBLE_LINES
 from stationqc.sources.sinks import read_by_station, write_table
 from stationqc.sources.tables import LOGGER_FILES_SCHEMA, OBSERVATIONS_SCHEMA, RECORDS_SCHEMA, read_rules
+from stationqc.sources.versioned import ByTime
 from stationqc.streaming import activity, appending, revising
 from stationqc.streaming.job import StreamJob, read_landing
 
@@ -34,10 +35,12 @@ QUERIES = {
     if function.__module__ == queries.__name__ and not name.startswith("_")
 }
 
-RECORD_STREAMS = {
+REVISING_STREAMS = {
     "stream-readings": revising.LatestReadingsStream,
     "stream-hourly": revising.HourlyMeansStream,
     "stream-longwave": revising.LongwaveScreenStream,
+}
+ACTIVITY_STREAMS = {
     "stream-sessions": activity.ReportingSessionsStream,
     "stream-status": activity.StationStatusStream,
 }
@@ -100,12 +103,14 @@ def _redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a Parquet table of late or corrected records to the store of current readings."""
-    ReadingStore(spark, args.output).upsert(read_by_station(spark, args.input))
+    store = ReadingStore(spark, args.output, layout=ByTime(args.partition_days))
+    store.upsert(read_by_station(spark, args.input))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder of raw logger files into the store of current readings."""
-    ReadingStore(spark, args.output).merge_files(read_deliveries(spark, args.input))
+    store = ReadingStore(spark, args.output, layout=ByTime(args.partition_days))
+    store.merge_files(read_deliveries(spark, args.input))
 
 
 def _follow(job: StreamJob, args: argparse.Namespace, schema: str, *more_streams: DataFrame) -> None:
@@ -113,8 +118,13 @@ def _follow(job: StreamJob, args: argparse.Namespace, schema: str, *more_streams
     job.start(stream, *more_streams, every=args.every).awaitTermination()
 
 
-def _stream_records(spark: SparkSession, args: argparse.Namespace) -> None:
-    _follow(RECORD_STREAMS[args.command](spark, args.output), args, RECORDS_SCHEMA)
+def _stream_revising(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = REVISING_STREAMS[args.command](spark, args.output, layout=ByTime(args.partition_days))
+    _follow(job, args, RECORDS_SCHEMA)
+
+
+def _stream_activity(spark: SparkSession, args: argparse.Namespace) -> None:
+    _follow(ACTIVITY_STREAMS[args.command](spark, args.output), args, RECORDS_SCHEMA)
 
 
 def _stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,7 +141,8 @@ def _stream_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream_matches(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pair field observations with distance readings as both arrive."""
     observations = read_landing(spark, args.observations, OBSERVATIONS_SCHEMA, args.files_per_batch)
-    _follow(revising.ObservationMatchStream(spark, args.output), args, RECORDS_SCHEMA, observations)
+    job = revising.ObservationMatchStream(spark, args.output, ByTime(args.partition_days))
+    _follow(job, args, RECORDS_SCHEMA, observations)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,6 +182,8 @@ def build_parser() -> argparse.ArgumentParser:
     products, streams = _product_arguments(), _stream_arguments()
     raw_files = argparse.ArgumentParser(add_help=False)
     raw_files.add_argument("--skip-lines", type=int, default=PREAMBLE_LINES, help="lines before the first record")
+    stores = argparse.ArgumentParser(add_help=False)
+    stores.add_argument("--partition-days", type=int, default=ByTime().days, help="days that are rewritten together")
 
     def job(name: str, run: Command, *shared: argparse.ArgumentParser, about: object = None) -> argparse.ArgumentParser:
         summary = _summary(about or run)
@@ -191,15 +204,18 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--channels", nargs="+", choices=CHANNELS, default=LONGWAVE_CHANNELS, metavar="CHANNEL")
     job("archive", _archive).add_argument("--batches", type=int, default=1, help="steps in which to save progress")
     job("redeliver", _redeliver)
-    job("upsert", _upsert)
-    job("merge", _merge)
+    job("upsert", _upsert, stores)
+    job("merge", _merge, stores)
     job("stream-ingest", _stream_ingest, streams)
-    for name, stream_job in RECORD_STREAMS.items():
-        job(name, _stream_records, streams, about=stream_job)
+    for name, stream_job in REVISING_STREAMS.items():
+        job(name, _stream_revising, streams, stores, about=stream_job)
+    for name, stream_job in ACTIVITY_STREAMS.items():
+        job(name, _stream_activity, streams, about=stream_job)
     alerts = job("stream-alerts", _stream_alerts, streams)
     alerts.add_argument("--dictionary", required=True, help="variable dictionary, as Parquet")
     alerts.add_argument("--rules", required=True, help="site rules, as Parquet or CSV")
-    job("stream-matches", _stream_matches, streams).add_argument("--observations", required=True, help="their folder")
+    matches = job("stream-matches", _stream_matches, streams, stores)
+    matches.add_argument("--observations", required=True, help="folder in which the observations land")
 
     query = commands.add_parser(
         "query",

@@ -21,6 +21,12 @@ from stationqc.sources.sinks import replace_partitions
 from stationqc.sources.tables import read_folders, read_if_written
 
 
+def _records_of(files: DataFrame, chosen: DataFrame, n_chosen: int) -> DataFrame:
+    """The records of those ``files`` whose id is among the ``chosen``."""
+    key = ["file_id"]
+    return logger_records(join_summary(files, chosen, key, "left_semi", spread_by=key, at_most=n_chosen))
+
+
 class LoggerArchive:
     """The records of every delivery, loaded in batches by runs that may be stopped at any point."""
 
@@ -40,7 +46,8 @@ class LoggerArchive:
 
         ``on_written(number, total)`` is called when a batch is written but not yet entered in the ledger.
         """
-        pending = checkpoint(with_station(files).select("file_id", "station").join(self.ledger(), "file_id", "left_anti"))
+        offered = with_station(files).select("file_id", "station")
+        pending = checkpoint(offered.join(self.ledger(), "file_id", "left_anti"))
         cuts = F.percentile_approx("file_id", [number / batches for number in range(1, batches + 1)])
         n_files, least, greatest, cuts = pending.agg(F.count("*"), F.min("file_id"), F.max("file_id"), cuts).first()
         if not n_files:
@@ -50,8 +57,8 @@ class LoggerArchive:
         for number, (after, through) in enumerate(ranges, start=1):
             in_batch = F.col("file_id").between(after + 1, through)
             batch = uuid.uuid4().hex
-            chosen = join_summary(files.where(in_batch), pending.select("file_id"), ["file_id"], ["file_id"], n_files)
-            logger_records(chosen).withColumn("batch", F.lit(batch)).write.parquet(f"{self._records}/{batch}")
+            records = _records_of(files.where(in_batch), pending, n_files)
+            records.withColumn("batch", F.lit(batch)).write.parquet(f"{self._records}/{batch}")
             if on_written:
                 on_written(number, len(ranges))
             entries = pending.where(in_batch).withColumns({"run": F.lit(run), "batch": F.lit(batch)})
@@ -89,7 +96,7 @@ class CleanedFiles:
         newer = checkpoint(newer.drop("loaded_id"))
         n_names = newer.count()
         if n_names:
-            records = logger_records(join_summary(files, newer.select("file_id"), ["file_id"], ["file_id"], n_names))
+            records = _records_of(files, newer, n_names)
             # A row without a line stands for each delivery, so that one without records replaces too.
             replace_partitions(records.unionByName(newer, allowMissingColumns=True), self._outputs, "file_name")
             newer.write.mode("append").parquet(self._ledger)

@@ -15,7 +15,7 @@ from stationqc.sources.filesystem import Folder
 from stationqc.sources.headers import TIME_HEADER
 from stationqc.sources.logger_files import PREAMBLE_LINES, logger_records, rejected_lines
 from stationqc.sources.scratch import materialize
-from stationqc.sources.sinks import read_by_station, write_by_station, write_station_csv, write_table
+from stationqc.sources.sinks import read_by_station, write_by_station, write_csv_files, write_table
 from stationqc.sources.station_csv import csv_readings, read_csv_files, refused_files
 
 logger = logging.getLogger(__name__)
@@ -49,11 +49,11 @@ def finished_clean_table(spark: SparkSession, output_folder: str) -> DataFrame |
 
 
 def export_clean_csv(clean: DataFrame, output_folder: str) -> None:
-    """Copy a clean table to one CSV file per station in ``<output_folder>/clean_csv``, for desktop tools."""
+    """Copy a clean table to one time-sorted CSV file per raw file in ``<output_folder>/clean_csv``."""
     flat = clean.withColumn("other_columns", F.to_json("other_columns"))
     named = flat.select("station", "ts", *CHANNELS, "other_columns", *FILE_ORDER)
     named = named.withColumnsRenamed({"ts": TIME_HEADER, **LOGGER_NAMES})
-    write_station_csv(named, f"{output_folder}/clean_csv", [TIME_HEADER, *FILE_ORDER])
+    write_csv_files(named, f"{output_folder}/clean_csv", ["station", "file_id"], [TIME_HEADER, "line_no"])
 
 
 def quarantine_lines(files: DataFrame, output_folder: str, skip_lines: int = PREAMBLE_LINES) -> DataFrame:

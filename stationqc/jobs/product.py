@@ -58,7 +58,7 @@ def build_hourly_product(
 
 
 def publish_hourly_files(product: DataFrame, output_folder: str, names: Mapping[str, str] = LOGGER_NAMES) -> DataFrame:
-    """Write one CSV file per station to ``<output_folder>/published``, and describe the files as read back."""
+    """Replace the CSV files of these stations in ``<output_folder>/published``, and describe all as read back."""
     folder = f"{output_folder}/published"
     write_hourly_csv(product, folder, names)
     return describe_hourly_csv(product.sparkSession, folder)
@@ -124,9 +124,10 @@ def refresh_hourly_table(
     """
     stations = checkpoint(_published_hours(records, since))
     n_stations = stations.count()
-    affected = join_summary(records, stations.where("refreshed").select("station"), ["station"], options.order, n_stations)
+    outdated = stations.where("refreshed")
+    affected = join_summary(records, outdated, how="left_semi", spread_by=options.order, at_most=n_stations)
     product = hourly_product(affected, rules, options)
     stored = write_by_station(product, f"{output_folder}/hourly", keep_other_stations=True)
     is_new_hour = ~holds(F.col("ts").between(F.col("first_hour"), F.col("last_hour")))
-    marked = join_summary(stored, stations, ["station"], summary_rows=n_stations)
+    marked = join_summary(stored, stations, at_most=n_stations)
     return marked.select(*stored.columns, "refreshed", is_new_hour.alias("new_hour"))

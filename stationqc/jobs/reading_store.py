@@ -73,13 +73,14 @@ class ReadingStore:
         new = incoming.where(self.table.layout.part().isin(list(parts)))
         rows = new.selectExpr("*", f"{version}L AS added_in", f"{version}L AS changed_in")
         if self.table.holds_any(parts):
+            replaced = map(identifier, ["changed_in", *self._channels])
             both = rows.alias("new").join(self.table.read(parts).alias("old"), ["ts", "station"], "full")
             rows = both.withColumn("wins", F.expr(f"new.added_in IS NOT NULL AND ({replaces_if})")).selectExpr(
                 "station",
                 "ts",
                 "greatest(new.seq, old.seq) AS seq",
                 "coalesce(old.added_in, new.added_in) AS added_in",
-                *(f"if(wins, new.{name}, old.{name}) AS {name}" for name in map(identifier, ["changed_in", *self._channels])),
+                *(f"if(wins, new.{name}, old.{name}) AS {name}" for name in replaced),
             )
         self.table.replace(parts, rows)
         return version

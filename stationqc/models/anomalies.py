@@ -16,7 +16,7 @@ SCORED_CHANNELS = (*TOWER_PAIRS["airtc"], *TOWER_PAIRS["rh"], *TOWER_PAIRS["wsms
 
 
 def _station_patterns(readings: DataFrame, size: int, ridge: float, min_readings: int) -> DataFrame:
-    """Per station, ``mean<i>`` and ``std<i>`` of ``x<i>``, and the Cholesky factor ``l<i>_<j>`` of their correlations."""
+    """Per station, ``mean<i>``, ``std<i>`` and the Cholesky factor ``l<i>_<j>`` of the correlations of ``x<i>``."""
     figures = ["count(*) AS n", *(f"covar_samp(x{i}, x{j}) AS cov{i}_{j}" for i in range(size) for j in range(i))]
     for i in range(size):
         figures += [f"avg(x{i}) AS mean{i}", f"stddev_samp(x{i}) AS std{i}", f"min(x{i}) < max(x{i}) AS varies{i}"]
@@ -53,7 +53,7 @@ def anomaly_scores(
     checked = range_checked_readings(records, dictionary, channels)
     numbered = checked.select("station", "ts", *(checked[name].alias(f"x{i}") for i, name in enumerate(channels)))
     readings = materialize(numbered, "tower-readings").dropna()
-    whitened = join_summary(readings, _station_patterns(readings, size, ridge, min_readings), ["station"])
+    whitened = join_summary(readings, _station_patterns(readings, size, ridge, min_readings))
     for i in range(size):
         rest = " - ".join([f"(x{i} - mean{i}) / std{i}", *(f"l{i}_{k} * w{k}" for k in range(i))])
         whitened = whitened.selectExpr("*", f"({rest}) / l{i}_{i} AS w{i}")

@@ -46,8 +46,8 @@ def _accepted_moments(counts: DataFrame, groups: DataFrame, keys: Sequence[str],
     """Add the mean, deviation, count and extremes of each group's values from ``low`` to ``high``."""
 
     def summarize(summary: DataFrame, *figures: str) -> DataFrame:
-        accepted = join_summary(counts, summary, keys, ["value"], n_groups).where("value BETWEEN low AND high")
-        return accepted.groupBy(*summary.columns).agg(*map(F.expr, figures))
+        placed = join_summary(counts, summary, keys, spread_by=["value"], at_most=n_groups)
+        return placed.where("value BETWEEN low AND high").groupBy(*summary.columns).agg(*map(F.expr, figures))
 
     return summarize(
         summarize(groups, "sum(count * value) / sum(count) AS mean"),
@@ -86,11 +86,11 @@ def sigma_clip(
         raise ValueError("sigmas must be at least 1, or a pass could remove every value")
     values = drop_missing(rows, [value]).select(*keys, F.col(value).alias("value"))
     counts = materialize(values.groupBy(*keys, "value").count(), "value-counts")
-    sizes = checkpoint(counts.groupBy(*keys).agg(F.count("*").alias("n_values"), F.sum("count").alias("total")))
-    fits_task = F.col("n_values") <= values_per_task
-    small = join_summary(counts, sizes.where(fits_task).select(*keys), keys, ["value"], sizes.count())
-    result = _clip_inside_tasks(small, keys, sigmas)
-    for finished in _clip_across_tasks(counts, sizes.where(~fits_task), keys, sigmas):
+    sizes = counts.groupBy(*keys).agg(F.count("*").alias("n_values"), F.sum("count").alias("total"))
+    large = checkpoint(sizes.where(F.col("n_values") > values_per_task))
+    of_small_groups = join_summary(counts, large, keys, "left_anti", spread_by=["value"], at_most=large.count())
+    result = _clip_inside_tasks(of_small_groups, keys, sigmas)
+    for finished in _clip_across_tasks(counts, large, keys, sigmas):
         result = result.unionByName(finished)
     return result
 

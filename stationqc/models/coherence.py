@@ -7,13 +7,14 @@ are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.functions.statistics import correlation
 from stationqc.functions.times import HOUR
 from stationqc.operators.graph import connected_components
 from stationqc.operators.grid import reindex, time_extent, time_grid
+from stationqc.operators.joins import join_summary
 from stationqc.plans.neighbors import at_sites
 from stationqc.sources.scratch import checkpoint, materialize
 
@@ -32,7 +33,7 @@ def station_links(
     """
     cells = {"cell_x": F.floor(F.col("x") / max_distance_m), "cell_y": F.floor(F.col("y") / max_distance_m)}
     places = stations.selectExpr("station", "easting_m AS x", "northing_m AS y").dropna().withColumns(cells)
-    residents = hours.join(places, "station")
+    residents = join_summary(hours, places, at_most=stations.count())
     shifts = F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _HALF_NEIGHBORHOOD))
     visitors = residents.select("*", F.inline(shifts)).selectExpr(
         "ts",
@@ -67,12 +68,9 @@ def coherent_groups(
     groups = connected_components(links, "station", "partner").withColumnRenamed("node", "station")
     degrees = links.selectExpr("explode(array(station, partner)) AS station").groupBy("station").count()
     members = records.select("station").distinct().join(groups, "station", "left").join(degrees, "station", "left")
-    return members.withColumn("group_id", F.coalesce("component", "station")).select(
-        "station",
-        "group_id",
-        F.count("*").over(Window.partitionBy("group_id")).alias("group_size"),
-        F.zeroifnull("count").alias("links"),
-    )
+    members = members.withColumns({"group_id": F.coalesce("component", "station"), "links": F.zeroifnull("count")})
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return members.join(sizes, "group_id").select("station", "group_id", "group_size", "links")
 
 
 def _best_donor() -> Column:
@@ -102,7 +100,7 @@ def regression_fill(hours: DataFrame, stations: DataFrame, min_hours: int = 12)
     )
     gaps = reindex(hours, time_grid(time_extent(hours), HOUR)).where("air_c IS NULL").select("station", "ts")
     candidates = (
-        gaps.join(stations.select("station", "site"), "station", "left")
+        join_summary(gaps, stations.select("station", "site"), how="left", at_most=stations.count())
         .join(offers, ["site", "ts"], "left")
         .join(fits, ["station", "donor"], "left")
     )

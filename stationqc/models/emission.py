@@ -35,5 +35,5 @@ def emission_model(records: DataFrame, min_slots: int = 30) -> DataFrame:
     )
     lines = lines.where((F.col("slots") >= min_slots) & F.col("r_squared").isNotNull())
     error = root_mean_square(F.expr("y - intercept - slope * x")).alias("rms_error")
-    fitted = join_summary(points, lines, ["station"]).groupBy(*lines.columns).agg(error)
+    fitted = join_summary(points, lines).groupBy(*lines.columns).agg(error)
     return fitted.select("station", "slots", "slope", "intercept", "rms_error", "r_squared")

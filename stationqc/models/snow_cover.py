@@ -52,14 +52,9 @@ def daily_surface(records: DataFrame) -> DataFrame:
 def classify_snow_cover(records: DataFrame, observations: DataFrame, model_path: str) -> DataFrame:
     """Score every observation made in an hour in which its station logged, by that day's readings."""
     seen = observations.select("obs_id", "station", "observed_at", "snow_present").distinct()
-    seen = seen.withColumns(
-        {
-            "day": day_of("observed_at"),
-            "day_of_year": F.dayofyear("observed_at"),
-            "held_out": is_held_out("observed_at"),
-        }
-    )
-    rows = seen.join(daily_surface(records), ["station", "day"]).where("bit_get(hours_logged, hour(observed_at)) = 1")
+    seen = seen.withColumns({"day": day_of("observed_at"), "held_out": is_held_out("observed_at")})
+    days = daily_surface(records).withColumn("day_of_year", F.dayofyear("day"))
+    rows = seen.join(days, ["station", "day"]).where("bit_get(hours_logged, hour(observed_at)) = 1")
     features = [*_surface_figures(), "day_of_year"]
     scored = train_and_score(materialize(rows, "snow-features"), features, "snow_present", model_path)
     return scored.select("obs_id", "station", "held_out", "snow_present", "probability", "predicted")

@@ -112,7 +112,7 @@ def subgrid(grid: DataFrame, extents: DataFrame, step: timedelta = TEN_MINUTES)
     limits = _with_slot_range(extents, step).select(
         "station", "first_slot", "last_slot", step_phase("first_ts", step).alias("phase")
     )
-    placed = join_summary(grid.drop("first_slot", "last_slot"), limits, ["station"])
+    placed = join_summary(grid.drop("first_slot", "last_slot"), limits)
     shared = F.expr("slot BETWEEN first_slot AND last_slot") & (step_phase("ts", step) == F.col("phase"))
     return placed.where(shared).select(grid.columns)
 
@@ -163,7 +163,7 @@ def _readings_on_slots(
 ) -> DataFrame:
     """The records that lie on their station's grid, few enough per block for one task."""
     stations, most_rows = extents.agg(F.count("*"), F.max("n_rows")).first()
-    placed = join_summary(records, extents, ["station"], spread_by=order, summary_rows=stations)
+    placed = join_summary(records, extents, spread_by=order, at_most=stations)
     on_slots = with_slots(placed.where(step_phase("ts", step) == F.col("phase")), step)
     # Only repeated times can overfill a block. A count over two columns tells whether they do, and only
     # then is it worth an extra shuffle to thin them out first.

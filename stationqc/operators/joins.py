@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,24 +20,26 @@ SALTS = 32
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
-    on: Sequence[str],
+    on: Sequence[str] = ("station",),
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    *,
     spread_by: Sequence[str] = ("ts",),
-    summary_rows: int | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
-    """Inner-join ``rows`` with a table of a few numbers per key, such as one row per station.
+    """Join ``rows`` with a table of a few values per key, such as one row per station.
 
-    The summary is computed once and counted. Up to ``spark.stationqc.broadcastRows`` rows it is
-    broadcast. Beyond that the join is shuffled, salted by ``spread_by`` so that a hot key is split.
-    Pass ``summary_rows`` for a summary that is already stored and counted.
+    The summary is computed once and counted, unless the caller knows that it has ``at_most`` so many
+    entries. Up to ``spark.stationqc.broadcastRows`` it is broadcast. Beyond that the join is shuffled,
+    salted by the columns ``spread_by`` of ``rows`` so that a hot key is split.
     """
-    if summary_rows is None:
+    if at_most is None:
         summary = checkpoint(summary)
-        summary_rows = summary.count()
-    if summary_rows <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
-        return rows.join(F.broadcast(summary), list(on))
+        at_most = summary.count()
+    if at_most <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
+        return rows.join(F.broadcast(summary), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("shuffle_hash"), [*on, "_salt"]).drop("_salt")
+    return salted.join(copies.hint("shuffle_hash"), [*on, "_salt"], how).drop("_salt")
 
 
 def overlay(rows: DataFrame, patch: DataFrame, channel: str) -> DataFrame:

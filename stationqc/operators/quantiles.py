@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationqc.operators.columns import drop_missing
 from stationqc.operators.joins import join_summary
 from stationqc.sources.scratch import checkpoint
 
@@ -37,17 +39,19 @@ def _narrowed(bounded: DataFrame, keys: Sequence[str], cells: int) -> DataFrame:
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """The exact ``median`` of ``value`` per ``keys``, the middle pair averaged. Reads ``rows`` several times.
 
-    Spark's own median holds all distinct values of a group in one task. So each pass first moves two
-    limits about a hundred times closer to the middle, until at most ``values_per_task`` values lie
-    between them. Clamping all other values to those limits does not change the median.
+    Spark's own median holds all distinct values of a group in one task. So for a large group, each pass
+    first moves two limits about a hundred times closer to the middle, until at most ``values_per_task``
+    values lie between them. Clamping all other values to those limits does not change the median.
     """
     if values_per_task < _MIN_CELLS:
         raise ValueError(f"values_per_task must be at least {_MIN_CELLS}")
-    values = rows.select(*keys, F.col(value).cast("double").alias("value")).where("value IS NOT NULL")
-    bounded = values.selectExpr("*", "double('-inf') AS low", "double('inf') AS high")
-    while True:
-        limits = checkpoint(_narrowed(bounded, keys, min(_MAX_CELLS, values_per_task)))
-        n_groups, most_inside = limits.agg(F.count("*"), F.max("inside")).first()
-        if not n_groups or most_inside <= values_per_task:
-            return bounded.groupBy(*keys).agg(F.expr("median(least(greatest(value, low), high)) AS median"))
-        bounded = join_summary(values, limits.drop("inside"), keys, ["value"], n_groups)
+    values = drop_missing(rows, [value]).select(*keys, F.col(value).cast("double").alias("value"))
+    too_many = F.col("inside") > values_per_task
+    large = values.groupBy(*keys).agg(F.count("*").alias("inside")).where(too_many)
+    limits = checkpoint(large.selectExpr("*", "double('-inf') AS low", "double('inf') AS high"))
+    if n_large := limits.count():
+        with_limits = partial(join_summary, values, on=keys, spread_by=["value"], at_most=n_large)
+        while not limits.where(too_many).isEmpty():
+            limits = checkpoint(_narrowed(with_limits(limits), keys, min(_MAX_CELLS, values_per_task)))
+        values = with_limits(limits, how="left").selectExpr(*keys, "least(greatest(value, low), high) AS value")
+    return values.groupBy(*keys).agg(F.median("value").alias("median"))

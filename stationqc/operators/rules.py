@@ -1,8 +1,4 @@
-"""Applying the hand-kept tables: site rules, plausible bounds and manual patches.
-
-The rule table does not grow with the readings. Its joins carry no hint, so Spark broadcasts it on
-the strength of its size and falls back to a shuffle if it ever outgrows that.
-"""
+"""Applying the hand-kept tables: site rules, plausible bounds and manual patches."""
 
 from __future__ import annotations
 
@@ -14,6 +10,7 @@ from pyspark.sql import functions as F
 from stationqc.functions.masks import mask_range
 from stationqc.functions.text import identifier, literal, text_array
 from stationqc.operators.columns import with_masked_count
+from stationqc.operators.joins import join_summary
 
 RULE_COLUMNS = ("rule_id", "kind", "station", "channel", "start_ts", "end_ts", "threshold")
 BLACKOUT = "blackout"
@@ -38,7 +35,7 @@ def with_blacked_out(rows: DataFrame, rules: DataFrame) -> DataFrame:
     periods = F.collect_set(F.struct("channel", "start_ts", "end_ts"))
     own = blackouts.groupBy("station").agg(periods.alias("_own"))
     general = blackouts.where("station IS NULL").agg(periods).scalar()
-    candidates = rows.join(own, "station", "left").withColumn("_general", general)
+    candidates = join_summary(rows, own, how="left", at_most=rules.count()).withColumn("_general", general)
     in_force = f"filter(concat(coalesce(_own, array()), _general), rule -> {_covers('rule')})"
     return candidates.withColumn("blacked_out", F.expr(f"{in_force}.channel")).drop("_own", "_general")
 
@@ -55,7 +52,7 @@ def in_despike_period(records: DataFrame, rules: DataFrame) -> DataFrame:
     """The records that lie in the period of their station's newest despike rule."""
     newest = F.max_by(F.struct("start_ts", "end_ts"), "rule_id").alias("_period")
     periods = rules.where(F.col("kind") == DESPIKE).groupBy("station").agg(newest)
-    return records.join(periods, "station").where(_covers("_period")).drop("_period")
+    return join_summary(records, periods, at_most=rules.count()).where(_covers("_period")).drop("_period")
 
 
 def with_warmth_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from stationqc.operators.dedup import RECORD_ORDER, Keep
 from stationqc.operators.directions import component_names, with_angles, with_components
 from stationqc.operators.gaps import SHORT_GAP_SLOTS, fill_gaps
 from stationqc.operators.grid import GRID_COLUMNS, regularize, subgrid, time_extent
-from stationqc.operators.joins import attach, overlay
+from stationqc.operators.joins import attach, join_summary, overlay
 from stationqc.operators.resample import resample, resample_circular, resample_mean
 from stationqc.operators.rules import RULE_COLUMNS, blackout, in_despike_period
 from stationqc.plans.longwave import LongwaveLimits, despike
@@ -123,13 +123,12 @@ def hourly_product(
 
 def product_audit(product: DataFrame, dictionary: DataFrame, channels: Sequence[str] = LINEAR_CHANNELS) -> DataFrame:
     """Per station and channel, the hours of the product that are empty or outside the plausible bounds."""
-    bounds = dictionary.select("channel", "valid_above", "valid_below")
+    bounds = dictionary.where(F.col("channel").isin(*channels)).select("channel", "valid_above", "valid_below")
     value = F.col("value")
     implausible = (value < F.col("valid_above") - _BOUND_TOLERANCE) | (value > F.col("valid_below") + _BOUND_TOLERANCE)
     implausible_hour = F.when(implausible, F.col("ts"))
     return (
-        melt(product, ["station", "ts"], channels)
-        .join(bounds, "channel", "left")
+        join_summary(melt(product, ["station", "ts"], channels), bounds, ["channel"], "left", at_most=len(channels))
         .groupBy("station", "channel")
         .agg(
             F.count("*").alias("n_hours"),

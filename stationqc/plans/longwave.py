@@ -116,6 +116,8 @@ def despike(grid: DataFrame, limits: LongwaveLimits = LongwaveLimits()) -> DataF
     return slots.withColumn(LONGWAVE_OUT, kept)
 
 
-def despike_faulty_periods(records: DataFrame, rules: DataFrame, limits: LongwaveLimits = LongwaveLimits()) -> DataFrame:
+def despike_faulty_periods(
+    records: DataFrame, rules: DataFrame, limits: LongwaveLimits = LongwaveLimits()
+) -> DataFrame:
     """Despike each station that has a despike rule, on a grid that sees the rule's period only."""
     return despike(regularize(in_despike_period(records, rules), [LONGWAVE_OUT]), limits)

@@ -10,6 +10,7 @@ from stationqc.functions.statistics import root_mean_square, stable_mean
 from stationqc.functions.times import HOUR
 from stationqc.operators.columns import melt
 from stationqc.operators.grid import regularize
+from stationqc.operators.joins import join_summary
 from stationqc.operators.resample import resample
 from stationqc.plans.longwave import despike_faulty_periods, screen_longwave
 from stationqc.plans.readings import range_checked_readings
@@ -23,7 +24,7 @@ def hourly_air(records: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def at_sites(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """The rows of the stations that belong to a site, with that ``site``."""
-    return rows.join(stations.where("site IS NOT NULL").select("station", "site"), "station")
+    return join_summary(rows, stations.where("site IS NOT NULL").select("station", "site"), at_most=stations.count())
 
 
 def temperature_check(hours: DataFrame, stations: DataFrame, tolerance_c: float = 5.0) -> DataFrame:
@@ -33,10 +34,10 @@ def temperature_check(hours: DataFrame, stations: DataFrame, tolerance_c: float
     every station's median, and stations are never paired.
     """
     alone = F.when(F.col("site").isNull(), F.col("station"))
-    located = hours.join(stations.select("station", "site"), "station", "left").withColumn("alone", alone)
+    located = join_summary(hours, stations.select("station", "site"), how="left", at_most=stations.count())
     by_warmth = Window.partitionBy("ts", "site", "alone").orderBy("air_c")
     site_hour = by_warmth.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = located.withColumns(
+    ranked = located.withColumn("alone", alone).withColumns(
         {"rank": F.row_number().over(by_warmth), "neighbors": F.count("*").over(site_hour) - 1}
     )
 

@@ -82,7 +82,7 @@ def off_grid_readings(records: DataFrame) -> DataFrame:
     """The times between a station's slots, each with the slot before it and whether that has a reading."""
     times = records.groupBy("station", "ts").agg(F.max("seq").alias("seq"))
     slot_ts = F.col("first_ts") + interval(TEN_MINUTES) * steps_between("first_ts", "ts", TEN_MINUTES)
-    placed = join_summary(times, time_extent(records), ["station"]).withColumn("slot_ts", slot_ts)
+    placed = join_summary(times, time_extent(records)).withColumn("slot_ts", slot_ts)
     logged = times.select("station", F.col("ts").alias("slot_ts"), F.col("seq").alias("slot_seq"))
     return (
         placed.where("ts != slot_ts")

@@ -15,6 +15,7 @@ from stationqc.functions.times import TEN_MINUTES, day_of, interval, month_start
 from stationqc.operators.blocks import slot_order, with_margins, without_margins
 from stationqc.operators.columns import drop_missing, melt
 from stationqc.operators.grid import GRID_COLUMNS, regularize
+from stationqc.operators.quantiles import exact_median
 from stationqc.operators.rules import BLACKOUT
 from stationqc.operators.runs import slot_runs, state_runs
 from stationqc.plans.longwave import screen_longwave
@@ -47,13 +48,9 @@ def stuck_runs(records: DataFrame, channels: Sequence[str] = TOWER_CHANNELS, min
     return long_runs.select("station", "channel", "first_ts", "last_ts", "slots", "stuck_value")
 
 
-def _pressures(records: DataFrame) -> DataFrame:
-    return drop_missing(latest_readings(records, [PRESSURE]), [PRESSURE])
-
-
 def low_pressure_episodes(records: DataFrame, below_kpa: float = 55.0) -> DataFrame:
     """The runs of successive pressure readings that are too low to be real; missing ones do not end a run."""
-    readings = _pressures(records).withColumns(
+    readings = drop_missing(latest_readings(records, [PRESSURE]), [PRESSURE]).withColumns(
         {"low": F.col(PRESSURE) < below_kpa, "readings": F.lit(1), "min_kpa": F.col(PRESSURE)}
     )
     episodes = state_runs(readings, "low", {"readings": F.sum, "min_kpa": F.min}).where("low")
@@ -66,14 +63,15 @@ def pressure_drop_onset(records: DataFrame, rules: DataFrame, min_drop_kpa: floa
     The best split of the days is the one with the greatest sum of squares between its two sides.
     ``has_rule`` tells whether a blackout rule already names the station's barometer.
     """
-    days = _pressures(records).groupBy("station", day_of("ts").alias("day")).agg(F.median(PRESSURE).alias("kpa"))
+    readings = latest_readings(records, [PRESSURE]).withColumn("day", day_of("ts"))
+    days = exact_median(readings, ["station", "day"], PRESSURE)
     station = Window.partitionBy("station")
     before = station.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     after = station.orderBy(F.desc("day"))
     splits = days.withColumns(
         {
-            "before_kpa": F.avg("kpa").over(before),
-            "after_kpa": F.avg("kpa").over(after),
+            "before_kpa": F.avg("median").over(before),
+            "after_kpa": F.avg("median").over(after),
             "weight": F.count("*").over(before) * F.count("*").over(after),
         }
     )
@@ -82,7 +80,11 @@ def pressure_drop_onset(records: DataFrame, rules: DataFrame, min_drop_kpa: floa
     onsets = (
         scored.where(F.col("score") >= F.col("best") * _EQUAL_SCORE_RATIO)
         .groupBy("station")
-        .agg(F.min("day").alias("onset_day"), *(F.min_by(side, "day").alias(side) for side in ("before_kpa", "after_kpa")))
+        .agg(
+            F.min("day").alias("onset_day"),
+            F.min_by("before_kpa", "day").alias("before_kpa"),
+            F.min_by("after_kpa", "day").alias("after_kpa"),
+        )
         .where(drop > min_drop_kpa)
     )
     ruled = rules.where((F.col("kind") == BLACKOUT) & (F.col("channel") == PRESSURE))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationqc.channels import AIR, DISTANCE, INFRARED, LONGWAVE_OUT, MET_CHANNELS, SNOW_CHANNELS
 from stationqc.jobs import extracts, ingest, product
+from stationqc.jobs.reading_store import ReadingStore
 from stationqc.models import (
     anomalies,
     clipping,
@@ -100,6 +101,14 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.latest_readings(read_table(spark, data_dir, RECORDS))
 
 
+def merge_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored current readings after merging in the downloaded logger files, with what became of each row."""
+    records, files = read_tables(spark, data_dir, RECORDS, FILES)
+    store = ReadingStore(spark, scratch_folder(spark, "readings"))
+    store.upsert(records)
+    return store.with_actions(store.merge_files(files), changed="replaced").drop("seq")
+
+
 def ten_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numeric row per station and ten minutes: duplicates removed, missing times restored."""
     return readings.ten_minute_grid(read_table(spark, data_dir, RECORDS))

@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from stationqc.channels import LOGGER_NAMES, MET_CHANNELS
 from stationqc.functions.masks import holds
 from stationqc.functions.text import parse_time
-from stationqc.functions.times import HOUR, interval
+from stationqc.functions.times import HOUR, SECOND, interval, step_number
 from stationqc.sources.headers import TIME_HEADER
-from stationqc.sources.sinks import write_station_csv
+from stationqc.sources.sinks import write_csv_files
 
 # The established headers of the two snow columns. Despite its name, the first holds the unfiltered depth.
 DEPTH_HEADERS = {"snow_depth": "DistanceSensToGnd(m)", "snow_depth_filtered": "SnowDepthFilter(m)"}
 
+_EMPTY_FIELD = "(?<![^,])(?![^,])"
+# The low bits of a monotonically increasing id count the rows of one task.
+_IDS_PER_TASK = 2**33
+
 
 def published_names(dictionary: DataFrame) -> dict[str, str]:
     """The header of each weather and soil channel according to the variable dictionary."""
@@ -27,7 +31,8 @@ def published_names(dictionary: DataFrame) -> dict[str, str]:
 def write_hourly_csv(product: DataFrame, folder: str, names: Mapping[str, str] = LOGGER_NAMES) -> None:
     """Write each station's hours, in time order, to one file in ``<folder>/station=<code>``."""
     headers = {"ts": TIME_HEADER, **{channel: names[channel] for channel in MET_CHANNELS}, **DEPTH_HEADERS}
-    write_station_csv(product.select("station", *headers).toDF("station", *headers.values()), folder, [TIME_HEADER])
+    published = product.select("station", *headers).toDF("station", *headers.values())
+    write_csv_files(published, folder, ["station"], [TIME_HEADER])
 
 
 def describe_hourly_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,25 +40,26 @@ def describe_hourly_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark may cut a long file into splits. Each is checked on its own, and then against the one before.
     """
-    lines = spark.read.schema("value string, station string").text(folder)
+    # The files hold no tabs, so each line arrives whole. Unlike the text source, this also reads an empty folder.
+    lines = spark.read.csv(folder, "value string, station string", sep="\t", quote="")
     lines = lines.select(
         F.coalesce("station", F.lit("")).alias("station"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
+        (F.monotonically_increasing_id() % _IDS_PER_TASK).alias("position"),
         "value",
     )
     line, is_record = F.col("value"), ~F.col("value").startswith(TIME_HEADER)
     ts = parse_time(F.substring_index(line, ",", 1))
-    # Records are an hour apart exactly if their time less one hour per line is always the same.
-    hours_ahead = (ts - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint") / 3600 - F.col("position") % 2**33
+    # Records are an hour apart exactly if their time, less one hour per line, is always the same.
+    lead_seconds = step_number(ts, SECOND) - F.col("position") * (HOUR // SECOND)
     splits = lines.groupBy("station", "path", "split").agg(
         F.min_by(line, "position").alias("header"),
         F.count_if(is_record).alias("records"),
         F.min_by(ts, F.when(is_record, F.col("position"))).alias("first_ts"),
         F.max_by(ts, F.when(is_record, F.col("position"))).alias("last_ts"),
-        F.sum(F.when(is_record, F.regexp_count(line, F.lit("(?<![^,])(?![^,])"))).otherwise(0)).alias("empty_fields"),
-        ((F.count(ts) == F.count_if(is_record)) & F.min(hours_ahead).eqNullSafe(F.max(hours_ahead))).alias("steady"),
+        F.sum(F.when(is_record, F.regexp_count(line, F.lit(_EMPTY_FIELD))).otherwise(0)).alias("empty_fields"),
+        ((F.count(ts) == F.count_if(is_record)) & F.min(lead_seconds).eqNullSafe(F.max(lead_seconds))).alias("steady"),
     )
     previous_end = F.lag("last_ts").over(Window.partitionBy("station", "path").orderBy("split"))
     joined = splits.withColumn("follows", ~holds(F.col("first_ts") != previous_end + interval(HOUR)))

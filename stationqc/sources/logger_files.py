@@ -50,9 +50,14 @@ def _first_field(line: Column) -> Column:
     return strip_quotes(F.substring_index(line, ",", 1))
 
 
+def _fields(line: Column) -> Column:
+    """Every comma separates fields, and these lose all quotes at both ends."""
+    return F.split(strip_quotes(line), '(?:(?<!")"++)?,"*+')
+
+
 def _header(lines: Column) -> Column:
     candidates = F.filter(F.slice(lines, 1, 2), lambda line: _first_field(line) == TIME_HEADER)
-    return F.transform(F.split(F.get(candidates, 0), ","), strip_quotes)
+    return _fields(F.get(candidates, 0))
 
 
 def _opened(files: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def _with_other_columns(opened: DataFrame) -> DataFrame:
 
 
 def _field_at(index: str) -> str:
-    return f"""nullif(btrim(get(fields, {index}), '"'), '')"""
+    return f"nullif(get(fields, {index}), '')"
 
 
 def logger_records(
@@ -113,7 +118,7 @@ def logger_records(
     timed = lines.withColumns(
         {
             "ts": F.when(F.col("header").isNotNull(), parse_time(_first_field(F.col("line")))),
-            "fields": F.split("line", ","),
+            "fields": _fields(F.col("line")),
         }
     )
     return drop_invalid_times(timed).selectExpr(

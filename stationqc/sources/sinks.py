@@ -1,27 +1,43 @@
 """Writing results, and reading them back as they were stored.
 
 Jobs give each table a subfolder of their output folder and let Spark's writer replace it on a rerun.
+A small marker beside the table makes sure that this never happens to a folder of someone else's.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationqc.sources.filesystem import Folder
+
 CSV_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "escape": '"'}
 
 
-def _replacing(rows: DataFrame, keep_other_partitions: bool = False) -> DataFrameWriter:
+def _claim(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as a table of this library, unless it is already something else."""
+    parent_path, name = posixpath.split(path.rstrip("/"))
+    parent, marker = Folder(spark, parent_path or "."), f"_{name}.stationqc"
+    if parent.has(marker):
+        return
+    if parent.has(name):
+        raise FileExistsError(f"{path} was not written by stationqc, so it is left alone; choose another output folder")
+    parent.create_text(marker, f"stationqc writes the table '{name}' and replaces it on a rerun.\n")
+
+
+def _replacing(rows: DataFrame, path: str, keep_other_partitions: bool = False) -> DataFrameWriter:
+    _claim(rows.sparkSession, path)
     mode = "dynamic" if keep_other_partitions else "static"
     return rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the Parquet table ``path`` and return the stored rows."""
-    _replacing(rows).parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -35,7 +51,7 @@ def write_by_station(
     """
     keys = ["station", "ts", *ties]
     arranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    _replacing(arranged, keep_other_stations).partitionBy("station").parquet(path)
+    _replacing(arranged, path, keep_other_stations).partitionBy("station").parquet(path)
     return read_by_station(rows.sparkSession, path, rows.schema)
 
 
@@ -49,12 +65,13 @@ def read_by_station(spark: SparkSession, path: str, schema: StructType | None =
     return stored.withColumn("station", F.coalesce("station", F.lit(""))).select(schema.names)
 
 
-def write_station_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Store ``rows`` as exactly one CSV file per station, sorted by ``order``; nulls are empty fields."""
-    arranged = rows.repartition("station").sortWithinPartitions("station", *order)
-    _replacing(arranged).options(maxRecordsPerFile=0, **CSV_OPTIONS).partitionBy("station").csv(path)
+def write_csv_files(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Write, or replace, exactly one CSV file per value of ``keys``, sorted by ``order``; nulls are empty fields."""
+    arranged = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    writer = _replacing(arranged, path, keep_other_partitions=True)
+    writer.options(maxRecordsPerFile=0, **CSV_OPTIONS).partitionBy(*keys).csv(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, key: str) -> None:
     """Replace the subfolders of the values of ``key`` that occur in ``rows``, and touch no others."""
-    _replacing(rows.hint("rebalance", key), keep_other_partitions=True).partitionBy(key).parquet(path)
+    _replacing(rows.hint("rebalance", key), path, keep_other_partitions=True).partitionBy(key).parquet(path)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationqc.channels import CHANNELS
-from stationqc.functions.text import parse_time, to_numeric
+from stationqc.functions.text import is_wrapped, parse_time, to_numeric, unwrap
 from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.headers import TIME_HEADER, channel_positions
 
@@ -30,14 +30,14 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_deliveries(spark, folder).select(F.col("file_id").alias("csv_id"), "file_name", text.alias("csv_text"))
 
 
-def _fields(record: str) -> str:
-    """SQL for a record's fields, without the index column of the legacy layout."""
-    fields = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})')"
-    return f"filter({fields}, (field, i) -> i > 0 OR NOT legacy)"
+def _unquoted(field: Column) -> Column:
+    return F.when(is_wrapped(field), F.replace(unwrap(field), F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _unquoted(field: str) -> str:
-    return f"""if({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+def _fields(record: Column) -> Column:
+    """The values of a record's fields, without the index column of the legacy layout."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.transform(F.filter(fields, lambda _, index: (index > 0) | ~F.col("legacy")), _unquoted)
 
 
 def _rows(files: DataFrame, channels: Sequence[str]) -> DataFrame:
@@ -47,7 +47,7 @@ def _rows(files: DataFrame, channels: Sequence[str]) -> DataFrame:
         "file_name",
         F.col("file_name").endswith(LEGACY_SUFFIX).alias("legacy"),
         F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("records"),
-    ).withColumn("header", F.expr(f"transform({_fields('get(records, 0)')}, name -> {_unquoted('name')})"))
+    ).withColumn("header", _fields(F.get("records", 0)))
     located = opened.withColumns(
         {
             "time_position": F.expr(f"int(coalesce(array_position(header, '{TIME_HEADER}'), 0)) - 1"),
@@ -56,8 +56,8 @@ def _rows(files: DataFrame, channels: Sequence[str]) -> DataFrame:
     )
     return (
         located.select("*", F.posexplode_outer(F.slice("records", 2, F.size("records"))).alias("row_no", "record"))
-        .withColumns({"row_no": (F.col("row_no") + 1).cast("bigint"), "fields": F.expr(_fields("record"))})
-        .withColumn("ts", parse_time(F.expr(_unquoted("get(fields, time_position)"))))
+        .withColumns({"row_no": (F.col("row_no") + 1).cast("bigint"), "fields": _fields(F.col("record"))})
+        .withColumn("ts", parse_time(F.get("fields", "time_position")))
     )
 
 
@@ -77,9 +77,7 @@ def refused_files(files: DataFrame) -> DataFrame:
 def csv_readings(files: DataFrame, refused: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """One numeric row per record of the files that are not among ``refused``, numbered from 1 in each file."""
     rows = _rows(files.join(refused, "csv_id", "left_anti"), channels).where("row_no IS NOT NULL")
-    texts = rows.withColumns(
-        {name: F.expr(_unquoted(f"get(fields, positions[{i}])")) for i, name in enumerate(channels)}
-    )
+    texts = rows.withColumns({name: F.expr(f"get(fields, positions[{i}])") for i, name in enumerate(channels)})
     station = F.substring_index("file_name", "_", 1).alias("station")
     numbers = texts.withColumns({name: to_numeric(name) for name in channels})
     return numbers.select("csv_id", "row_no", station, "ts", *channels)

@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterable
 from pathlib import Path
 
-STATEMENT_FOLDERS = tuple(Path(__file__).parent / package / "sql" for package in ("sources", "plans", "models"))
+STATEMENT_FOLDERS = tuple(sorted(Path(__file__).parent.glob("*/sql")))
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 

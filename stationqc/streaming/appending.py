@@ -43,7 +43,8 @@ def range_alerts(
     reading = F.col("reading")
     side = F.when(reading <= F.get(lows, "position"), "low").when(reading >= F.get(highs, "position"), "high")
     alerts = cells.withColumns({"channel": F.get(text_array(channels), "position"), "side": side})
-    unexpected = with_blacked_out(alerts.where("side IS NOT NULL"), rules).where("NOT array_contains(blacked_out, channel)")
+    ruled = with_blacked_out(alerts.where("side IS NOT NULL"), rules)
+    unexpected = ruled.where("NOT array_contains(blacked_out, channel)")
     return unexpected.select("seq", "channel", "station", "ts", "reading", "side")
 
 

@@ -88,7 +88,7 @@ def _records(rng: random.Random) -> list[dict]:
         for first, end in ranges
         for slot in range(first, end)
     ]
-    between = [(station, ts + timedelta(seconds=rng.choice([0.5, 420])), n) for station, ts, n in rng.sample(times, 150)]
+    between = [(code, ts + timedelta(seconds=rng.choice([0.5, 420])), n) for code, ts, n in rng.sample(times, 150)]
     between += [("7", slot_time(slot + 0.5, SPRING), slot) for slot in range(100, 450)]
     times += rng.sample(times, 300) + between + [times[40]] * 400
     rng.shuffle(times)
@@ -115,7 +115,8 @@ def _logger_files() -> list[tuple]:
         "2020-03-08 02:20:00,4,,😀,3,301,surplus",
         " 2020-03-08 02:40:00,5,1,2,3,4",
     )
-    banner = "banner\r\nTIMESTAMP,TCDT_Avg\r\n\r\n\r\n2020-03-05 00:00:00,2.5\r\n2021-01-01 00:00:00,\ud83d\r\n\udc00x\r"
+    banner = "banner\r\nTIMESTAMP,TCDT_Avg\r\n\r\n\r\n2020-03-05 00:00:00,2.5\r\n"
+    banner += "2021-01-01 00:00:00,\ud83d\r\n\udc00x\r"
     files = [
         ("007_Table1.dat", body.encode("utf-16")),
         ("007_Table1.dat", b"\xfe\xff" + body.encode("utf-16-be")[:-41]),

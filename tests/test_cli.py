@@ -26,7 +26,7 @@ def run(spark, tmp_path):
 def test_ingest_then_hourly(run, tmp_path):
     run("ingest @raw @out --csv")
     run("hourly @out/clean @out --rules @rules.csv --fill --csv")
-    [clean], [published] = ((tmp_path / "out" / name).glob("station=007/*.csv") for name in ("clean_csv", "published"))
+    [clean], [published] = (tmp_path.glob(f"out/{name}/station=007/**/*.csv") for name in ("clean_csv", "published"))
     assert list(pd.read_csv(clean)["other_columns"]) == ['{"RECORD":"2"}', '{"RECORD":"1"}']
     assert list(pd.read_csv(published)["AirTC_10ft_Avg"]) == [2.5, 6]
     assert list(pd.read_parquet(tmp_path / "out/quarantine")["line"]) == ["broken"]

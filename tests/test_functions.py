@@ -18,7 +18,8 @@ def evaluate(spark, kind, values, expression):
 def test_only_finite_decimal_text_is_a_number(spark):
     numbers = {"7": 7, "7.": 7, ".5": 0.5, " -1.5 ": -1.5, "+5": 5, "1e3": 1000, "2.5E-1": 0.25, "-7999": -7999}
     junk = [None, "", " ", "NAN", '"NAN"', "inf", "Infinity", "1d", "2f", "1_0", "0x1A", "1,5", "１２", "1e999", "7\n"]
-    assert evaluate(spark, "string", [*numbers, *junk], text.to_numeric("x")) == [*numbers.values()] + [None] * len(junk)
+    assert evaluate(spark, "string", numbers, text.to_numeric("x")) == list(numbers.values())
+    assert evaluate(spark, "string", junk, text.to_numeric("x")) == [None] * len(junk)
 
 
 def test_random_text_is_a_number_exactly_if_the_grammar_says_so(spark):
@@ -72,7 +73,8 @@ def test_water_years_and_weeks(spark):
 def test_the_season_follows_the_day_of_the_year(spark):
     days = ["2019-07-01", "2019-07-02", "2019-09-16", "2019-09-17"]
     days += ["2020-06-30", "2020-07-01", "2020-09-15", "2020-09-16"]
-    assert evaluate(spark, "date", map(date.fromisoformat, days), times.in_season("x")) == [False, True, True, False] * 2
+    flags = evaluate(spark, "date", map(date.fromisoformat, days), times.in_season("x"))
+    assert flags == [False, True, True, False] * 2
 
 
 @pytest.mark.parametrize(

@@ -48,7 +48,8 @@ def test_interpolation_and_gap_lengths_across_blocks_match_pandas(spark):
 def test_limited_filling_across_blocks_matches_pandas(spark, max_gap):
     series = gappy_series(seed=2)
     filled = fill_gaps(grid(spark, series.index[0], **{AIR: series.tolist()}), [AIR], max_gap)
-    np.testing.assert_allclose(by_time(filled)[AIR], series.interpolate().mask(run_lengths(series) > max_gap), atol=1e-9)
+    expected = series.interpolate().mask(run_lengths(series) > max_gap)
+    np.testing.assert_allclose(by_time(filled)[AIR], expected, atol=1e-9)
 
 
 def test_gaps_measured_on_another_channel(spark):

@@ -20,7 +20,7 @@ def test_a_patch_replaces_values_even_with_null(spark):
 @pytest.mark.parametrize(("session", "broadcast"), [("spark", True), ("spark_at_scale", False)])
 def test_a_summary_is_broadcast_only_if_small(request, session, broadcast):
     rows = frame(request.getfixturevalue(session), SERIES, [("AAAB"[n % 4], slot_time(n), 1.0) for n in range(40)])
-    joined = join_summary(rows, rows.groupBy("station").count(), ["station"])
+    joined = join_summary(rows, rows.groupBy("station").count())
     assert ("Broadcast" in physical_plan(joined)) == broadcast
     assert column(joined, "count") == [30] * 30 + [10] * 10
 

@@ -59,8 +59,10 @@ def test_offsets_solve_the_full_least_squares_problem(spark, stations_per_task):
     design -= design.groupby(levels).transform("mean")
     expected = np.linalg.lstsq(design.drop(columns="air_c"), design["air_c"], rcond=1e-9)[0]
 
-    hours = frame(spark, "station string, ts timestamp_ntz, air_c double", [(s, slot_time(6 * h), x) for s, h, x in values])
-    found = tuples(temperature_offsets(hours, frame(spark, "station string, site string", sites.items()), stations_per_task))
+    timed = [(station, slot_time(6 * hour), value) for station, hour, value in values]
+    hours = frame(spark, "station string, ts timestamp_ntz, air_c double", timed)
+    stations = frame(spark, "station string, site string", sites.items())
+    found = tuples(temperature_offsets(hours, stations, stations_per_task))
     assert [row[:3] for row in found] == [(s, sites[s], n) for s, n in kept.groupby("station").size().items()]
     assert [row[3] for row in found] == pytest.approx(expected, abs=1e-8)
 
@@ -99,7 +101,7 @@ def test_weather_regimes_of_very_few_days(spark, temperatures):
 def test_longwave_faults_are_found_on_held_out_days(spark, sample_dir):
     scored = as_pandas(queries.longwave_fault_classifier(spark, sample_dir))
     verdicts = pd.read_parquet(f"{sample_dir}/longwave_reviews.parquet").dropna().sort_values("review_id")
-    readings = as_pandas(queries.latest_readings(spark, sample_dir).where("ldnco_avg IS NOT NULL").select("station", "ts"))
+    readings = as_pandas(queries.latest_readings(spark, sample_dir).dropna(subset="ldnco_avg").select("station", "ts"))
     labeled = readings.merge(verdicts.drop_duplicates(["station", "ts"], keep="last"))
     assert len(scored) == len(readings) == len(scored.merge(readings))
     assert scored["is_faulty"].count() == len(labeled) == len(labeled.merge(scored))
@@ -115,7 +117,8 @@ def test_snow_cover_is_found_on_held_out_days_whose_labels_have_no_effect(spark,
         for name, labels in {"given": observations, "flipped": flipped.repartition(3)}.items()
     )
     logged, seen = as_pandas(records.select("station", "ts")), as_pandas(observations)
-    in_logged_hours = seen.assign(ts=seen["observed_at"].dt.floor("h")).merge(logged.assign(ts=logged["ts"].dt.floor("h")))
+    logged["ts"], seen["ts"] = logged["ts"].dt.floor("h"), seen["observed_at"].dt.floor("h")
+    in_logged_hours = seen.merge(logged)
     assert list(scored.index) == sorted(set(in_logged_hours["obs_id"]))
     assert balanced_accuracy(scored, "snow_present") >= 0.85
     np.testing.assert_allclose(scored["probability"], again["probability"], atol=1e-12)

@@ -67,7 +67,8 @@ def test_the_day_sample_is_uniform_and_repeatable(spark):
     rows = records(spark, made)
     drawn = tuples(sample_days(rows, size=3, seed=1))
     assert drawn[-1] == ("short", 1, MONDAY.date(), 1, 1)
-    assert [row[1] for row in drawn[:-1]] == [1, 2, 3] * 400 and drawn == sorted(drawn, key=lambda row: (row[0], row[2]))
+    assert [row[1] for row in drawn[:-1]] == [1, 2, 3] * 400
+    assert drawn == sorted(drawn, key=lambda row: (row[0], row[2]))
     assert {row[3:] for row in drawn[:-1]} == {(30, 10), (1, 10)}
     assert np.bincount([(row[2] - MONDAY.date()).days for row in drawn]) == pytest.approx([120] * 10, abs=35)
     assert tuples(sample_days(rows.where("station = 'S0'").repartition(3), size=3, seed=1)) == drawn[:3]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationqc.channels import AIR
 from stationqc.functions.times import HOUR, TEN_MINUTES
-from stationqc.operators.runs import day_runs, merge_spans, slot_runs, state_runs
+from stationqc.operators.runs import day_runs, merge_spans, null_runs, slot_runs, state_runs
 from tests.building import frame, gappy_series, grid, slot_time, tuples
 
 
@@ -20,9 +20,19 @@ def test_runs_of_slots(spark):
     assert tuples(slot_runs(missing, ["station"])) == [("A", gap[0], gap[-1], len(gap)) for gap in gaps]
 
 
+def test_null_runs_of_more_channels_than_one_mask_holds(spark):
+    series, names = gappy_series(seed=8, slots=4500), [f"copy_{n:02}" for n in range(70)]
+    slots = grid(spark, series.index[0], **{AIR: series.tolist()}).withColumns(dict.fromkeys(names, F.col(AIR)))
+    gaps = [list(run) for is_gap, run in groupby(series.index, series.isna().get) if is_gap]
+    assert tuples(null_runs(slots, names)) == [
+        ("A", name, gap[0], gap[-1], gap is gaps[0], gap is gaps[-1], len(gap)) for name in names for gap in gaps
+    ]
+
+
 def test_runs_of_days(spark):
-    days = frame(spark, "station string, day date", [("A", date(2000, 1, 1) + timedelta(n)) for n in range(5000) if n != 9])
-    assert tuples(day_runs(days, ["station"]), "first_day", "n_days") == [(date(2000, 1, 1), 9), (date(2000, 1, 11), 4990)]
+    days = [("A", date(2000, 1, 1) + timedelta(n)) for n in range(5000) if n != 9]
+    runs = day_runs(frame(spark, "station string, day date", days), ["station"])
+    assert tuples(runs, "first_day", "n_days") == [(date(2000, 1, 1), 9), (date(2000, 1, 11), 4990)]
 
 
 @pytest.mark.parametrize("max_gap", [0, 1, 9])

@@ -12,7 +12,8 @@ WEEK = 1008
 
 def snow_grid(spark, distances, start=MONDAY, **channels):
     steady = {AIR: 0, INFRARED: -5, DISTANCE_STD: 0.01}
-    return grid(spark, start, **{DISTANCE: distances, **{k: [v] * len(distances) for k, v in steady.items()}, **channels})
+    defaults = {name: [value] * len(distances) for name, value in steady.items()}
+    return grid(spark, start, **{DISTANCE: distances, **defaults, **channels})
 
 
 def test_the_factor_is_interpolated_and_not_the_temperature(spark):

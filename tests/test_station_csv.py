@@ -13,7 +13,8 @@ TIME = "2020-03-08 02:30:00"
 
 
 def csv_files(spark, files):
-    return frame(spark, "csv_id bigint, file_name string, csv_text string", [(i, *f) for i, f in enumerate(files.items())])
+    numbered = [(number, *file) for number, file in enumerate(files.items())]
+    return frame(spark, "csv_id bigint, file_name string, csv_text string", numbered)
 
 
 def load(files):

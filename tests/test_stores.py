@@ -23,7 +23,8 @@ def text(*slots):
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in f for f in materialize(spark.range(3), "test").inputFiles())
+    files = materialize(spark.range(3), "test").inputFiles()
+    assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -101,7 +102,8 @@ def test_a_stopped_archive_run_neither_loses_nor_doubles_records(spark, tmp_path
         if number == stop_at:
             raise InterruptedError
 
-    files = logger_files(spark, (1, "A_T.dat", text(0)), (2, "A_T.dat", b""), (3, "B_T.dat", text(0, 1)), (4, "A_T.dat", text(0)))
+    bodies = [text(0), b"", text(0, 1), text(0)]
+    files = logger_files(spark, *((number, "A_T.dat", body) for number, body in enumerate(bodies, start=1)))
     archive = LoggerArchive(spark, str(tmp_path))
     with pytest.raises(InterruptedError):
         archive.load(files, "stopped", batches=2, on_written=stop)

@@ -141,7 +141,8 @@ def test_range_alerts(spark, replay):
     blackouts = rules(spark, ("blackout", "B", AIR), ("blackout", None, AIR, slot_time(9)))
     values = [(0, "A", -55), (0, "A", 45), (1, "A", 44), (2, "A", "INF"), (3, "B", 99), (9, "A", 99)]
     arrivals = [record(seq, slot_time(n), s, **{AIR: x, LONGWAVE_OUT: 1e9}) for seq, (n, s, x) in enumerate(values)]
-    alerts = replay(partial(RangeAlertStream, dictionary=dictionary, rules=blackouts), in_thirds(RECORDS_SCHEMA, arrivals))
+    open_job = partial(RangeAlertStream, dictionary=dictionary, rules=blackouts)
+    alerts = replay(open_job, in_thirds(RECORDS_SCHEMA, arrivals))
     assert tuples(alerts) == [(0, AIR, "A", MONDAY, -55, "low"), (1, AIR, "A", MONDAY, 45, "high")]
 
 

@@ -35,7 +35,8 @@ def test_differences_across_blocks_match_pandas(spark):
 @pytest.mark.parametrize(("slots", "min_periods"), [(288, 1), (7, None), (1, None), (3000, 100)])
 def test_rolling_means_across_blocks_match_pandas(spark, slots, min_periods):
     series = gappy_series(seed=4)
-    means = by_time(windows.rolling_mean(grid(spark, series.index[0], **{AIR: series.tolist()}), AIR, slots, min_periods))
+    values = grid(spark, series.index[0], **{AIR: series.tolist()})
+    means = by_time(windows.rolling_mean(values, AIR, slots, min_periods))
     np.testing.assert_allclose(means["rolling_mean"], series.rolling(slots, min_periods).mean(), atol=1e-9)
     np.testing.assert_array_equal(means["valid_slots"], series.rolling(slots, 0).count())
 
