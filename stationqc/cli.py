@@ -6,12 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationqc import queries
-from stationqc.channels import CHANNELS, LONGWAVE_CHANNELS
+from stationqc.channels import CHANNELS, LONGWAVE_CHANNELS, MissingColumnsError
 from stationqc.jobs import extracts, ingest, product
 from stationqc.jobs.archive import CleanedFiles, LoggerArchive
 from stationqc.jobs.reading_store import ReadingStore
@@ -49,7 +49,10 @@ ACTIVITY_STREAMS = {
 def _product_options(args: argparse.Namespace, columns: Sequence[str] = ()) -> ProductOptions:
     """The options given, with whichever row order the input's ``columns`` offer."""
     order = next((order for order in (FILE_ORDER, CSV_ORDER) if set(order) <= set(columns)), RECORD_ORDER)
-    return ProductOptions(fill=args.fill, max_gap=args.max_gap, wrap=args.wrap, keep=args.keep, order=order)
+    max_span = timedelta(days=args.max_days) if args.max_days else None
+    return ProductOptions(
+        fill=args.fill, max_gap=args.max_gap, wrap=args.wrap, order=order, keep=args.keep, max_span=max_span
+    )
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,6 +157,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _folder(path: str) -> str:
+    return path.rstrip("/") or path
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
@@ -165,6 +172,7 @@ def _product_arguments() -> argparse.ArgumentParser:
     shared.add_argument("--max-gap", type=int, default=SHORT_GAP_SLOTS, help="longest gap to fill, in slots")
     shared.add_argument("--wrap", action="store_true", help="give wind directions within [0, 360)")
     shared.add_argument("--keep", choices=["first", "last"], default="last", help="which repeated row counts")
+    shared.add_argument("--max-days", type=int, help="stop if a station's record is longer, as after a wrong date")
     return shared
 
 
@@ -189,7 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = _summary(about or run)
         command = commands.add_parser(name, parents=shared, help=summary, description=summary)
         command.add_argument("input", help="folder or table to read")
-        command.add_argument("output", help="folder in which the job keeps its tables")
+        command.add_argument("output", type=_folder, help="folder in which the job keeps its tables")
         command.set_defaults(run=run)
         return command
 
@@ -225,7 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names below")
     query.add_argument("data_dir", help="folder that holds the tables as <name>.parquet")
-    query.add_argument("--output", help="store the result in a subfolder of this folder instead of showing it")
+    query.add_argument("--output", type=_folder, help="store the result below this folder instead of showing it")
     query.set_defaults(run=_query)
     return parser
 
@@ -234,4 +242,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.run(session_builder(f"stationqc {args.command}").getOrCreate(), args)
+    try:
+        args.run(session_builder(f"stationqc {args.command}").getOrCreate(), args)
+    except (MissingColumnsError, FileExistsError) as refusal:
+        raise SystemExit(f"stationqc: {refusal}") from refusal

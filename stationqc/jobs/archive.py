@@ -80,7 +80,10 @@ class LoggerArchive:
 
 
 class CleanedFiles:
-    """One cleaned output per file name, which a newer delivery under that name replaces whole."""
+    """One cleaned output per file name, which a newer delivery under that name replaces whole.
+
+    Every name has a folder of its own. For millions of files, :class:`LoggerArchive` is the better fit.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -98,10 +101,11 @@ class CleanedFiles:
         if n_names:
             records = _records_of(files, newer, n_names)
             # A row without a line stands for each delivery, so that one without records replaces too.
-            replace_partitions(records.unionByName(newer, allowMissingColumns=True), self._outputs, "file_name")
+            outputs = records.unionByName(with_station(newer), allowMissingColumns=True)
+            replace_partitions(outputs, self._outputs, ["station", "file_name"])
             newer.write.mode("append").parquet(self._ledger)
         return n_names
 
     def records(self) -> DataFrame:
         """The stored records of the newest delivery of every name."""
-        return read_if_written(self._spark, CLEAN_SCHEMA, self._outputs).where("line_no IS NOT NULL")
+        return with_station(read_if_written(self._spark, CLEAN_SCHEMA, self._outputs)).where("line_no IS NOT NULL")

@@ -18,6 +18,17 @@ def with_numbers(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: to_numeric(name) if name.lower() in textual else finite(name) for name in channels})
 
 
+def pack(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Move ``channels`` into the struct ``packed``, which sorts and windows copy at once and not field by field."""
+    others = (name for name in rows.columns if name not in channels)
+    return rows.selectExpr(*map(identifier, others), f"struct({', '.join(map(identifier, channels))}) AS packed")
+
+
+def unpack(rows: DataFrame) -> DataFrame:
+    """Undo :func:`pack`; a null struct gives null channels."""
+    return rows.select("*", "packed.*").drop("packed")
+
+
 def where_after_conversion(rows: DataFrame, condition: str) -> DataFrame:
     """Like ``rows.where(condition)``, for conditions on channels that were just converted to numbers.
 

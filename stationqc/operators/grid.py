@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.channels import select_channels
-from stationqc.functions.text import identifier
 from stationqc.functions.times import (
     DAY,
     TEN_MINUTES,
@@ -24,7 +23,7 @@ from stationqc.functions.times import (
     time_literal,
 )
 from stationqc.operators.blocks import BLOCK_KEYS, BLOCK_SLOTS, block_of, with_slots
-from stationqc.operators.columns import with_numbers
+from stationqc.operators.columns import pack, unpack, with_numbers
 from stationqc.operators.dedup import RECORD_ORDER, Keep, deduplicate, preference
 from stationqc.operators.joins import join_summary
 from stationqc.sources.scratch import checkpoint
@@ -134,7 +133,7 @@ def regularize(
     One wrong timestamp can shift or inflate a grid. With ``origin``, only readings a whole number of
     steps from that time count. With ``max_span``, a longer record stops the job.
     """
-    records = select_channels(records, channels, keep=order)
+    records = pack(select_channels(records, channels, keep=order), channels)
     if origin is not None:
         records = records.where(step_phase("ts", step) == step_phase(time_literal(origin), step))
     extents = checkpoint(_with_slot_range(time_extent(records), step).withColumn("phase", step_phase("first_ts", step)))
@@ -152,10 +151,10 @@ def regularize(
         {
             "slot": F.expr("slot + ahead"),
             "observed": F.expr("observed AND ahead = 0"),
-            **{name: F.expr(f"if(ahead = 0, {identifier(name)}, NULL)") for name in channels},
+            "packed": F.expr("if(ahead = 0, packed, NULL)"),
         }
     )
-    return with_numbers(_with_slot_time(dense, step).select(*GRID_COLUMNS, "observed", *channels), channels)
+    return with_numbers(unpack(_with_slot_time(dense, step).select(*GRID_COLUMNS, "observed", "packed")), channels)
 
 
 def _readings_on_slots(

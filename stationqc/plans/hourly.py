@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ class ProductOptions:
         wrap: Give wind directions within [0, 360) instead of [-180, 180].
         order: The columns that tell in which order the rows of a repeated time were logged.
         keep: Which row of a repeated time counts.
+        max_span: Stop if a station's record is longer than this, which points to a wrong timestamp.
         longwave: Thresholds for despiking.
         snow: Thresholds for snow depth.
     """
@@ -56,6 +58,7 @@ class ProductOptions:
     wrap: bool = False
     order: Sequence[str] = RECORD_ORDER
     keep: Keep = "last"
+    max_span: timedelta | None = None
     longwave: LongwaveLimits = LongwaveLimits()
     snow: SnowLimits = SnowLimits()
 
@@ -75,7 +78,8 @@ def hourly_wind_direction(
 
 def product_grid(records: DataFrame, options: ProductOptions = ProductOptions()) -> DataFrame:
     """The ten-minute grid of all inputs of the product, stored so that its branches parse and shuffle once."""
-    return materialize(regularize(records, PRODUCT_INPUTS, order=options.order, keep=options.keep), "grid")
+    grid = regularize(records, PRODUCT_INPUTS, order=options.order, keep=options.keep, max_span=options.max_span)
+    return materialize(grid, "grid")
 
 
 def _hourly_average(slots: DataFrame, columns: Sequence[str], options: ProductOptions) -> DataFrame:

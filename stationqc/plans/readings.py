@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationqc.channels import CHANNELS, MET_CHANNELS, select_channels
 from stationqc.functions.text import text_array, to_numeric
 from stationqc.functions.times import TEN_MINUTES, interval, seconds_between, steps_between
-from stationqc.operators.columns import melt, where_after_conversion, with_numbers
+from stationqc.operators.columns import melt, pack, unpack, where_after_conversion, with_numbers
 from stationqc.operators.dedup import RECORD_ORDER, Keep, deduplicate
 from stationqc.operators.grid import regularize, time_extent
 from stationqc.operators.joins import join_summary
@@ -21,7 +21,8 @@ def latest_readings(
     records: DataFrame, channels: Sequence[str] = CHANNELS, keep: Keep = "last", order: Sequence[str] = RECORD_ORDER
 ) -> DataFrame:
     """One numeric row per station and time: the last that was logged, or the first."""
-    return with_numbers(deduplicate(select_channels(records, channels, keep=order), order, keep), channels)
+    packed = pack(select_channels(records, channels, keep=order), channels)
+    return with_numbers(unpack(deduplicate(packed, order, keep)), channels)
 
 
 def ten_minute_grid(records: DataFrame, channels: Sequence[str] = CHANNELS, keep: Keep = "last") -> DataFrame:

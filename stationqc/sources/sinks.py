@@ -72,6 +72,6 @@ def write_csv_files(rows: DataFrame, path: str, keys: Sequence[str], order: Sequ
     writer.options(maxRecordsPerFile=0, **CSV_OPTIONS).partitionBy(*keys).csv(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, key: str) -> None:
-    """Replace the subfolders of the values of ``key`` that occur in ``rows``, and touch no others."""
-    _replacing(rows.hint("rebalance", key), path, keep_other_partitions=True).partitionBy(key).parquet(path)
+def replace_partitions(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Replace the subfolders of the values of ``keys`` that occur in ``rows``, and touch no others."""
+    _replacing(rows.hint("rebalance", *keys), path, keep_other_partitions=True).partitionBy(*keys).parquet(path)

@@ -55,6 +55,10 @@ class Version:
     folders: dict[str, str] = field(default_factory=dict)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def distinct_parts(rows: DataFrame, *parts: Column) -> list[int]:
     """The partition numbers that any of ``parts`` takes in ``rows``; there are few, however many rows."""
     numbers = rows.select(F.explode(F.array(*parts)).alias("part")).where("part IS NOT NULL").distinct()
@@ -72,22 +76,19 @@ class VersionedTable:
         self._columns = StructType.fromDDL(schema).names
         self._versions = Folder(spark, f"{folder}/versions")
         self._known = Version(repr(layout))
-        for name in self._versions.names()[-1:]:
-            self._load(name)
-
-    def _load(self, name: str) -> None:
-        self._known = Version(**json.loads(self._versions.read_text(name)))
-        if self._known.layout != repr(self.layout):
-            raise ValueError(f"{self._folder} is laid out {self._known.layout}, not {self.layout}")
-
-    @staticmethod
-    def _file_name(number: int) -> str:
-        return f"{number:012d}.json"
+        if self.current().layout != repr(layout):
+            raise ValueError(f"{folder} is laid out {self.current().layout}, not {layout}")
 
     def current(self) -> Version:
-        """The newest complete version."""
-        while self._versions.has(name := self._file_name(self._known.number + 1)):
-            self._load(name)
+        """The newest complete version, found in doubling strides because a stream leaves many."""
+        number, stride = self._known.number, 1
+        while stride:
+            if self._versions.has(_version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > self._known.number:
+            self._known = Version(**json.loads(self._versions.read_text(_version_file(number))))
         return self._known
 
     def _paths(self, parts: Iterable[int] | None) -> list[str]:
@@ -121,7 +122,7 @@ class VersionedTable:
             previous.batch_id if batch_id is None else batch_id,
             untouched | dict.fromkeys(written, name),
         )
-        self._versions.create_text(self._file_name(version.number), json.dumps(asdict(version)))
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def superseded(self) -> list[str]:
         """The partition folders that the current version does not use, for a retention job to expire."""

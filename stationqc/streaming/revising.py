@@ -27,7 +27,7 @@ from stationqc.streaming.job import StreamJob
 
 
 class LatestReadingsStream(StreamJob):
-    """Keeps one numeric row per station and time: the one with the greatest ``seq`` so far."""
+    """Keeps one numeric row per station and time: the last that was logged, in whatever order they arrive."""
 
     def __init__(
         self, spark: SparkSession, folder: str, channels: Sequence[str] = CHANNELS, layout: ByTime = ByTime()

@@ -45,6 +45,11 @@ def test_files_are_loaded_once(run, capsys, command):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["1", "0"]
 
 
+def test_a_wrong_table_ends_with_a_plain_message(run, sample_dir):
+    with pytest.raises(SystemExit, match="Columns missing from the station records: ts, seq"):
+        run(f"hourly {sample_dir}/stations.parquet @out --rules @rules.csv")
+
+
 def test_extract(run, tmp_path):
     run(f"extract @records @out --first-day 2019-01-07 --last-day 2019-01-07 --channels {AIR}")
     assert list(pd.read_parquet(tmp_path / "out/extract")[AIR]) == [8, 9]
@@ -55,6 +60,22 @@ def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
     assert StationStatusStream(spark, str(tmp_path / "out")).result().first().air_c == 9
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("stream-hourly --partition-days 1", "hours"),
+        ("stream-matches --observations @none", "readings"),
+        ("stream-alerts --rules @rules.csv --dictionary @dictionary.parquet", "alerts"),
+    ],
+)
+def test_streams_with_options(run, tmp_path, command, table):
+    (tmp_path / "none").mkdir()
+    dictionary = arrow_table("channel string, valid_above double, valid_below double", [(AIR, 0.0, 9.0)])
+    pq.write_table(dictionary, tmp_path / "dictionary.parquet")
+    run(f"{command} @records @out")
+    assert list(tmp_path.glob(f"out/{table}/**/*.parquet"))
+
+
 def test_named_queries(run, tmp_path, sample_dir, capsys):
     run(f"query station_time_census {sample_dir} --output @out")
     assert pd.read_parquet(tmp_path / "out/station_time_census")["duplicates"].sum() > 0

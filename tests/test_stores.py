@@ -61,6 +61,13 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
         VersionedTable(spark, str(tmp_path), SERIES, ByTime(days=1))
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SERIES, ByTime())
+    for number in range(1, 12):
+        table.replace([], frame(spark, SERIES), batch_id=number)
+        assert VersionedTable(spark, str(tmp_path), SERIES, ByTime()).current().batch_id == number
+
+
 def test_upserts_keep_the_greatest_seq_and_ignore_replays(spark, tmp_path):
     def batch(*rows):
         return records(spark, [record(seq, slot_time(slot), **{AIR: air}) for seq, slot, air in rows])
