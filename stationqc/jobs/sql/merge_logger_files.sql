@@ -4,12 +4,14 @@ WITH newest AS (
     FROM logger_records
     QUALIFY row_number() OVER (PARTITION BY station, ts ORDER BY file_id DESC, line_no DESC) = 1
 ), cells AS (
-    SELECT station, ts, if((station, ts) IN (SELECT (station, ts) FROM station_records), 'replaced', 'inserted') AS action,
-    channel, CASE
-        WHEN regexp_full_match(token, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-            AND isfinite(TRY_CAST(token AS DOUBLE))
-        THEN TRY_CAST(token AS DOUBLE)
-    END AS value
+    SELECT station, ts,
+        if((station, ts) IN (SELECT (station, ts) FROM station_records), 'replaced', 'inserted') AS action,
+        channel,
+        CASE
+            WHEN regexp_full_match(token, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+                AND isfinite(TRY_CAST(token AS DOUBLE))
+            THEN TRY_CAST(token AS DOUBLE)
+        END AS value
     FROM newest UNPIVOT INCLUDE NULLS (token FOR channel IN (COLUMNS(* EXCLUDE (station, ts))))
     UNION ALL
     SELECT station, ts, 'kept', channel, value FROM latest_cells ANTI JOIN newest USING (station, ts)

@@ -1,13 +1,11 @@
 """Stations whose temperatures move together: groups for cross-checks, and donors for long gaps.
 
-``hours`` is the result of :func:`stationqc.plans.neighbors.hourly_air`. Values meet by place *and*
-hour, so no key is hot, and they are summed per pair of stations in the same task, so pairs of values
-are never shuffled.
+``hours`` is the result of :func:`stationqc.plans.neighbors.hourly_air`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.functions.statistics import correlation
@@ -15,43 +13,28 @@ from stationqc.functions.times import HOUR
 from stationqc.operators.graph import connected_components
 from stationqc.operators.grid import reindex, time_extent, time_grid
 from stationqc.operators.joins import join_summary
-from stationqc.plans.neighbors import at_sites
+from stationqc.operators.pairs import nearby_partners, paired_values, site_partners
 from stationqc.sources.scratch import checkpoint, materialize
 
-# A cell and half of those around it: every two adjacent cells are compared exactly once.
-_HALF_NEIGHBORHOOD = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
-
+# Correlations that agree in this many digits count as equal; the rest is floating-point noise.
 _CORRELATION_DIGITS = 12
 
 
-def station_links(
-    hours: DataFrame, stations: DataFrame, max_distance_m: float, min_hours: int, min_correlation: float
-) -> DataFrame:
-    """Each pair of nearby, well-correlated stations once, as ``station`` and ``partner``.
+def pair_fits(hours: DataFrame, pairs: DataFrame, min_hours: int) -> DataFrame:
+    """The ``correlation`` of each pair, and the least-squares line from the partner's values to the station's.
 
-    The map is cut into cells as wide as the distance limit, so only adjacent cells need comparing.
+    Pairs that share fewer than ``min_hours`` hours, or in which either series is constant, are left out.
     """
-    cells = {"cell_x": F.floor(F.col("x") / max_distance_m), "cell_y": F.floor(F.col("y") / max_distance_m)}
-    places = stations.selectExpr("station", "easting_m AS x", "northing_m AS y").dropna().withColumns(cells)
-    residents = join_summary(hours, places, at_most=stations.count())
-    shifts = F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _HALF_NEIGHBORHOOD))
-    visitors = residents.select("*", F.inline(shifts)).selectExpr(
-        "ts",
-        "cell_x + dx AS cell_x",
-        "cell_y + dy AS cell_y",
-        "dx = 0 AND dy = 0 AS at_home",
-        "station AS partner",
-        "air_c AS partner_c",
-        "x AS partner_x",
-        "y AS partner_y",
-    )
-    nearby = F.expr("pow(x - partner_x, 2) + pow(y - partner_y, 2)") <= max_distance_m**2
     return (
-        residents.join(visitors, ["ts", "cell_x", "cell_y"])
-        .where(nearby & F.expr("NOT at_home OR station < partner"))
+        paired_values(hours, hours, pairs, "air_c", HOUR)
         .groupBy("station", "partner")
-        .agg(F.count("*").alias("shared_hours"), correlation("air_c", "partner_c").alias("correlation"))
-        .where((F.col("shared_hours") >= min_hours) & (F.col("correlation") >= min_correlation))
+        .agg(
+            F.count("*").alias("shared_hours"),
+            correlation("value", "partner_value").alias("correlation"),
+            F.regr_slope("value", "partner_value").alias("slope"),
+            F.regr_intercept("value", "partner_value").alias("intercept"),
+        )
+        .where((F.col("shared_hours") >= min_hours) & F.col("correlation").isNotNull())
     )
 
 
@@ -63,8 +46,11 @@ def coherent_groups(
     min_hours: int = 12,
     min_correlation: float = 0.9,
 ) -> DataFrame:
-    """For every station of ``records``, the group that chains of :func:`station_links` connect it to."""
-    links = checkpoint(station_links(hours, stations, max_distance_m, min_hours, min_correlation))
+    """For every station of ``records``, the group that chains of nearby, well-correlated stations link it to."""
+    hours = materialize(hours, "hourly-air")
+    reporting = stations.join(hours.select("station").distinct(), "station")
+    fits = pair_fits(hours, nearby_partners(reporting, max_distance_m), min_hours)
+    links = checkpoint(fits.where(F.col("correlation") >= min_correlation).select("station", "partner"))
     groups = connected_components(links, "station", "partner").withColumnRenamed("node", "station")
     degrees = links.selectExpr("explode(array(station, partner)) AS station").groupBy("station").count()
     members = records.select("station").distinct().join(groups, "station", "left").join(degrees, "station", "left")
@@ -73,35 +59,14 @@ def coherent_groups(
     return members.join(sizes, "group_id").select("station", "group_id", "group_size", "links")
 
 
-def _best_donor() -> Column:
-    """Aggregate: the donor with the greatest correlation, noise in the last digits aside, then the least code."""
-    rank = F.when(F.col("correlation").isNotNull(), F.struct("weakness", "donor"))
-    estimate = F.col("intercept") + F.col("slope") * F.col("donor_c")
-    return F.min_by(F.struct("donor", "correlation", estimate.alias("estimate_c")), rank)
-
-
 def regression_fill(hours: DataFrame, stations: DataFrame, min_hours: int = 12) -> DataFrame:
     """Estimate each hour missing inside a station's record from the best-correlated site neighbor that has it."""
     hours = materialize(hours, "hourly-air")
-    located = at_sites(hours, stations)
-    offers = located.selectExpr("site", "ts", "station AS donor", "air_c AS donor_c")
-    fits = (
-        located.join(offers, ["site", "ts"])
-        .where("station != donor")
-        .groupBy("station", "donor")
-        .agg(
-            F.count("*").alias("shared_hours"),
-            correlation("air_c", "donor_c").alias("correlation"),
-            F.regr_slope("air_c", "donor_c").alias("slope"),
-            F.regr_intercept("air_c", "donor_c").alias("intercept"),
-        )
-        .where((F.col("shared_hours") >= min_hours) & F.col("correlation").isNotNull())
-        .withColumn("weakness", -F.round("correlation", _CORRELATION_DIGITS))
-    )
+    fits = pair_fits(hours, site_partners(stations), min_hours).withColumnRenamed("partner", "donor")
+    fits = fits.withColumn("rank", F.struct(-F.round("correlation", _CORRELATION_DIGITS), "donor"))
     gaps = reindex(hours, time_grid(time_extent(hours), HOUR)).where("air_c IS NULL").select("station", "ts")
-    candidates = (
-        join_summary(gaps, stations.select("station", "site"), how="left", at_most=stations.count())
-        .join(offers, ["site", "ts"], "left")
-        .join(fits, ["station", "donor"], "left")
-    )
-    return candidates.groupBy("station", "ts").agg(_best_donor().alias("best")).select("station", "ts", "best.*")
+    offers = hours.withColumnRenamed("station", "donor")
+    candidates = join_summary(gaps, fits, how="left").join(offers, ["donor", "ts"], "left")
+    estimate = F.struct("donor", "correlation", F.expr("intercept + slope * air_c AS estimate_c"))
+    best = F.min_by(estimate, F.when(F.col("air_c").isNotNull(), F.col("rank")))
+    return candidates.groupBy("station", "ts").agg(best.alias("best")).select("station", "ts", "best.*")

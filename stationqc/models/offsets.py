@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationqc.plans.neighbors import at_sites
+from stationqc.operators.pairs import at_sites
 from stationqc.sources.scratch import materialize
 
 # A site of this many stations has at most 4,096 crews.

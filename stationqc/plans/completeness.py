@@ -18,6 +18,7 @@ from stationqc.operators.blocks import BLOCK_KEYS, slot_order, with_margins, wit
 from stationqc.operators.columns import melt
 from stationqc.operators.gaps import SHORT_GAP_SLOTS
 from stationqc.operators.grid import GRID_COLUMNS
+from stationqc.operators.pairs import at_sites
 from stationqc.operators.runs import merge_spans, null_runs, slot_runs
 
 # One hour, two hours, just under three hours, one day and three days, in slots.
@@ -120,8 +121,7 @@ def concurrent_site_outages(outages: DataFrame, stations: DataFrame, at_least: i
 
     Outages are cut at block boundaries, so the running count of stations down needs only its own block.
     """
-    sites = stations.where("site IS NOT NULL").select("station", "site")
-    down = outages.join(sites, "station").withColumn("end_ts", F.col("last_ts") + interval(TEN_MINUTES))
+    down = at_sites(outages, stations, "first_ts").withColumn("end_ts", F.col("last_ts") + interval(TEN_MINUTES))
     blocks = F.sequence(step_number("first_ts", _SWEEP_BLOCK), step_number("end_ts", _SWEEP_BLOCK))
     pieces = down.withColumn("block", F.explode(blocks)).withColumns(
         {

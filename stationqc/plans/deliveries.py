@@ -59,6 +59,7 @@ def _newest_time_before_arrival(records: DataFrame) -> DataFrame:
 def delivery_lateness(records: DataFrame) -> DataFrame:
     """Per station, how late its rows arrive and how many are older than a row that came before."""
     delays = records.select("station", "ts", "received_at", seconds_between("ts", "received_at").alias("delay"))
+    # Both sides of this join come straight from a shuffle, so adaptive execution can split one huge delivery.
     figures = (
         delays.join(_newest_time_before_arrival(records), ["station", "received_at"])
         .groupBy("station")

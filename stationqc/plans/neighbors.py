@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stationqc.channels import AIR, LONGWAVE_OUT
 from stationqc.functions.statistics import root_mean_square, stable_mean
-from stationqc.functions.times import HOUR
+from stationqc.functions.times import HOUR, TEN_MINUTES
 from stationqc.operators.columns import melt
 from stationqc.operators.grid import regularize
 from stationqc.operators.joins import join_summary
+from stationqc.operators.pairs import paired_values, site_partners
 from stationqc.operators.resample import resample
 from stationqc.plans.longwave import despike_faulty_periods, screen_longwave
 from stationqc.plans.readings import range_checked_readings
@@ -22,11 +23,6 @@ def hourly_air(records: DataFrame, dictionary: DataFrame) -> DataFrame:
     return hours.where("air_c IS NOT NULL")
 
 
-def at_sites(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """The rows of the stations that belong to a site, with that ``site``."""
-    return join_summary(rows, stations.where("site IS NOT NULL").select("station", "site"), at_most=stations.count())
-
-
 def temperature_check(hours: DataFrame, stations: DataFrame, tolerance_c: float = 5.0) -> DataFrame:
     """Compare each value of :func:`hourly_air` with the median of the site's other stations in that hour.
 
@@ -54,21 +50,16 @@ def temperature_check(hours: DataFrame, stations: DataFrame, tolerance_c: float
 
 
 def longwave_comparison(records: DataFrame, rules: DataFrame, stations: DataFrame) -> DataFrame:
-    """How a despiked station's longwave agrees with each site neighbor's, before and after despiking.
-
-    Slots meet by site and time, and are summed per pair of stations before anything is shuffled again.
-    """
-    despiked = despike_faulty_periods(records, rules).where("raw_value IS NOT NULL")
-    own = at_sites(despiked, stations).selectExpr(
-        "site", "ts", "station", "raw_value AS raw", f"{LONGWAVE_OUT} AS despiked"
-    )
-    screened = screen_longwave(regularize(records, [LONGWAVE_OUT])).where("status = 'kept'")
-    others = at_sites(screened, stations).selectExpr("site", "ts", "station AS neighbor", f"{LONGWAVE_OUT} AS nearby")
-    matched = own.join(others, ["site", "ts"]).where("station != neighbor")
-    error = F.col("value") - F.col("nearby")
+    """How a despiked station's longwave agrees with each site neighbor's, before and after despiking."""
+    stages = F.struct(F.col("raw_value").alias("raw"), F.col(LONGWAVE_OUT).alias("despiked"))
+    own = despike_faulty_periods(records, rules).where("raw_value IS NOT NULL").withColumn(LONGWAVE_OUT, stages)
+    others = screen_longwave(regularize(records, [LONGWAVE_OUT])).where("status = 'kept'")
+    matched = paired_values(own, others, site_partners(stations), LONGWAVE_OUT, TEN_MINUTES)
+    kept = ["station", "partner", "partner_value"]
+    error = F.col("value") - F.col("partner_value")
     return (
-        melt(matched, ["station", "neighbor", "nearby"], ["raw", "despiked"])
+        melt(matched.select(*kept, "value.*"), kept, ["raw", "despiked"])
         .where("value IS NOT NULL")
-        .groupBy("station", "neighbor", F.col("channel").alias("stage"))
+        .groupBy("station", F.col("partner").alias("neighbor"), F.col("channel").alias("stage"))
         .agg(F.count("*").alias("pairs"), F.avg(error).alias("bias"), root_mean_square(error).alias("rms_diff"))
     )

@@ -7,6 +7,7 @@ SELECT seq, station, ts, received_at, channel, is_met, is_direction, token,
         THEN TRY_CAST(token AS DOUBLE)
     END AS value
 FROM (
-    FROM station_records UNPIVOT INCLUDE NULLS (token FOR channel IN (COLUMNS(* EXCLUDE (seq, station, ts, received_at))))
+    FROM station_records
+    UNPIVOT INCLUDE NULLS (token FOR channel IN (COLUMNS(* EXCLUDE (seq, station, ts, received_at))))
 )
 JOIN channel_names USING (channel)

@@ -17,7 +17,9 @@ WITH temperatures AS (
     QUALIFY row_number() OVER (PARTITION BY s.station ORDER BY r.station IS NULL, rule_id DESC) = 1
 )
 SELECT station, first_sunday + 14 * ceil((ts::DATE - first_sunday) / 14)::INTEGER AS period_end, kind, threshold,
-    avg(if(kind = 'warm_air', airtc_10ft_avg, coalesce(surface, v0 + (v1 - v0) / (s1 - s0) * (slot - s0), v0))) AS mean_c
+    avg(
+        if(kind = 'warm_air', airtc_10ft_avg, coalesce(surface, v0 + (v1 - v0) / (s1 - s0) * (slot - s0), v0))
+    ) AS mean_c
 FROM bracketed
 JOIN ruled USING (station)
 GROUP BY ALL
