@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.functions.text import fold_case
-from stationqc.functions.times import DAY, day_of, seconds_between
+from stationqc.functions.times import DAY, MICROSECOND, day_of, seconds_between, step_number
 from stationqc.operators.quantiles import exact_median
 from stationqc.sources.logger_files import logger_headers
 
+# A backlog of years can arrive in one delivery, so deliveries are cut into parcels of bounded size.
+_PARCEL = ["station", "received_at", "parcel"]
+_PARCEL_ROWS = 4096
+
 
 def header_layouts(files: DataFrame) -> DataFrame:
     """Each column layout that a station's logger files have used, with its first and last delivery."""
@@ -41,27 +45,28 @@ def missing_channels(files: DataFrame, needs: DataFrame) -> DataFrame:
     )
 
 
-def _newest_time_before_arrival(records: DataFrame) -> DataFrame:
-    """Per station and ``received_at``, the greatest ``ts`` that had arrived earlier, as ``newest_ts``.
+def _newest_time_before_arrival(parcels: DataFrame) -> DataFrame:
+    """Per parcel, the greatest ``ts`` of its station that had arrived strictly earlier, as ``newest_ts``.
 
     The running maximum is taken within each day of arrival, and across days on one row per day.
     """
-    arrivals = records.groupBy("station", "received_at").agg(F.max("ts").alias("ts"))
-    arrivals = arrivals.withColumn("day", day_of("received_at"))
+    dated = parcels.withColumn("day", day_of("received_at"))
+    arrivals = dated.groupBy(*_PARCEL, "day").agg(F.max("ts").alias("ts"))
+    days = dated.groupBy("station", "day").agg(F.max("ts").alias("ts"))
     earlier_days = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = records.groupBy("station", day_of("received_at").alias("day")).agg(F.max("ts").alias("ts"))
     days = days.select("station", "day", F.max("ts").over(earlier_days).alias("by_midnight"))
-    same_day = Window.partitionBy("station", "day").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    newest = F.greatest(F.max("ts").over(same_day), "by_midnight")
-    return arrivals.join(days, ["station", "day"]).select("station", "received_at", newest.alias("newest_ts"))
+    by_arrival = Window.partitionBy("station", "day").orderBy(step_number("received_at", MICROSECOND))
+    newest = F.greatest(F.max("ts").over(by_arrival.rangeBetween(Window.unboundedPreceding, -1)), "by_midnight")
+    return arrivals.join(days, ["station", "day"]).select(*_PARCEL, newest.alias("newest_ts"))
 
 
 def delivery_lateness(records: DataFrame) -> DataFrame:
     """Per station, how late its rows arrive and how many are older than a row that came before."""
-    delays = records.select("station", "ts", "received_at", seconds_between("ts", "received_at").alias("delay"))
-    # Both sides of this join come straight from a shuffle, so adaptive execution can split one huge delivery.
+    delays = records.withColumns(
+        {"delay": seconds_between("ts", "received_at"), "parcel": F.expr(f"seq DIV {_PARCEL_ROWS}")}
+    )
     figures = (
-        delays.join(_newest_time_before_arrival(records), ["station", "received_at"])
+        delays.join(_newest_time_before_arrival(delays), _PARCEL)
         .groupBy("station")
         .agg(
             F.count("*").alias("n_rows"),
