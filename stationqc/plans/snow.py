@@ -23,6 +23,7 @@ from stationqc.operators.joins import join_summary
 from stationqc.operators.resample import multiweek_mean, upsample_periods, weekly_median
 from stationqc.operators.rules import WARM_AIR, with_warmth_rule
 from stationqc.operators.windows import mask_rows
+from stationqc.session import side_by_side
 from stationqc.sources.scratch import materialize
 
 DEPTH_COLUMNS = ("snow_depth", "snow_depth_filtered")
@@ -124,8 +125,12 @@ def flag_snow_free(grid: DataFrame, warmth: DataFrame, limits: SnowLimits = Snow
 def snow_depth(grid: DataFrame, rules: DataFrame, limits: SnowLimits = SnowLimits()) -> DataFrame:
     """Ten-minute snow depth, and the same with null, never zero, in the slots that count as snow-free."""
     screened = stored_screened_distance(grid, limits)
-    slots = flag_snow_free(unfiltered_depth(screened, limits), two_week_warmth(screened, rules, limits), limits)
-    return slots.select(
+    depths, warmth = side_by_side(
+        grid.sparkSession,
+        lambda: unfiltered_depth(screened, limits),
+        lambda: materialize(two_week_warmth(screened, rules, limits), "warmth"),
+    )
+    return flag_snow_free(depths, warmth, limits).select(
         "station",
         "ts",
         "distance_m",

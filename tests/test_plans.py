@@ -49,6 +49,7 @@ def test_dates_and_columns_reach_the_scan(spark, sample_dir):
         queries.daily_station_summary,
         queries.despike_longwave,
         queries.screened_distance,
+        queries.two_week_warmth,
         queries.channel_gap_runs,
         queries.two_day_rolling_mean,
         queries.delivery_lateness,
