@@ -16,7 +16,9 @@ logger = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY_DAYS = 4
 
-# Far below every real feature value, so that a tree can give missing values a branch of their own.
+# Features are clamped, because the forest refuses infinities. Missing ones get a value far below that
+# range, so that a tree can give them a branch of their own.
+_FEATURE_LIMIT = 1e6
 _MISSING = -1e9
 _EXAMPLES_PER_TASK = 100_000
 
@@ -27,7 +29,11 @@ def is_held_out(ts: str) -> Column:
 
 
 def _feature_array(features: Sequence[str]) -> Column:
-    return F.array(*(F.coalesce(name, F.lit(_MISSING)) for name in features))
+    def prepared(name: str) -> Column:
+        clamped = F.greatest(F.least(name, F.lit(_FEATURE_LIMIT)), F.lit(-_FEATURE_LIMIT))
+        return F.when(F.isnull(name), _MISSING).otherwise(clamped)
+
+    return F.array(*map(prepared, features))
 
 
 def train(examples: DataFrame, features: Sequence[str], label: str, model_path: str, seed: int = 0) -> bool:

@@ -126,7 +126,8 @@ def test_snow_cover_is_found_on_held_out_days_whose_labels_have_no_effect(spark,
 
 
 @pytest.mark.parametrize(("label", "probability"), [(None, 0), (False, 0), (True, 1)])
-def test_a_classifier_copes_with_one_class_or_none(spark, tmp_path, label, probability):
-    rows = frame(spark, "x double, label boolean, held_out boolean", [(x, label, False) for x in [*range(30), None]])
+def test_a_classifier_copes_with_one_class_or_none_and_with_any_value(spark, tmp_path, label, probability):
+    values = [*range(30), None, np.inf]
+    rows = frame(spark, "x double, label boolean, held_out boolean", [(x, label, False) for x in values])
     scored = classifier.train_and_score(rows, ["x"], "label", str(tmp_path / "model"))
     assert set(tuples(scored, "probability", "predicted")) == {(probability, bool(probability))}
