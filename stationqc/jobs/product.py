@@ -60,7 +60,7 @@ def build_hourly_product(
 def publish_hourly_files(product: DataFrame, output_folder: str, names: Mapping[str, str] = LOGGER_NAMES) -> DataFrame:
     """Replace the CSV files of these stations in ``<output_folder>/published``, and describe all as read back."""
     folder = f"{output_folder}/published"
-    write_hourly_csv(product, folder, names)
+    write_hourly_csv(product, folder, names, keep_other_stations=True)
     return describe_hourly_csv(product.sparkSession, folder)
 
 

@@ -28,11 +28,13 @@ def published_names(dictionary: DataFrame) -> dict[str, str]:
     return {**LOGGER_NAMES, **dict(entries.collect())}
 
 
-def write_hourly_csv(product: DataFrame, folder: str, names: Mapping[str, str] = LOGGER_NAMES) -> None:
+def write_hourly_csv(
+    product: DataFrame, folder: str, names: Mapping[str, str] = LOGGER_NAMES, keep_other_stations: bool = False
+) -> None:
     """Write each station's hours, in time order, to one file in ``<folder>/station=<code>``."""
     headers = {"ts": TIME_HEADER, **{channel: names[channel] for channel in MET_CHANNELS}, **DEPTH_HEADERS}
     published = product.select("station", *headers).toDF("station", *headers.values())
-    write_csv_files(published, folder, ["station"], [TIME_HEADER])
+    write_csv_files(published, folder, ["station"], [TIME_HEADER], keep_other_stations)
 
 
 def describe_hourly_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,10 +65,12 @@ def read_by_station(spark: SparkSession, path: str, schema: StructType | None =
     return stored.withColumn("station", F.coalesce("station", F.lit(""))).select(schema.names)
 
 
-def write_csv_files(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Write, or replace, exactly one CSV file per value of ``keys``, sorted by ``order``; nulls are empty fields."""
+def write_csv_files(
+    rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], keep_other_files: bool = False
+) -> None:
+    """Store exactly one CSV file per value of ``keys``, sorted by ``order``; nulls are empty fields."""
     arranged = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    writer = _replacing(arranged, path, keep_other_partitions=True)
+    writer = _replacing(arranged, path, keep_other_files)
     writer.options(maxRecordsPerFile=0, **CSV_OPTIONS).partitionBy(*keys).csv(path)
 
 
