@@ -25,7 +25,7 @@ from stationqc.llm.words import bounds_of
 
 LAYOUTS_PER_PAGE = 4
 TRAINING_BLOCKS = 80
-_LEAST_SEQUENCES = 400
+_LEAST_SEQUENCES = 2000
 _FILLER = (
     "The river rose through the night, and by morning the lower meadows lay under a sheet of brown water that "
     "reached from the mill to the foot of the old stone bridge.",
@@ -57,7 +57,7 @@ def _training_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         )
 
 
-def fit_block_labeller(pages: DataFrame, max_pages: int = 400, updates: int = 400) -> Network:
+def fit_block_labeller(pages: DataFrame, max_pages: int = 400, updates: int = 700) -> Network:
     """Train the labeller on at most ``max_pages`` of ``pages`` (``page_id``, ``html``), which need no labels.
 
     Executors turn each sampled page into five sequences of at most 80 blocks, so the training set has a fixed

@@ -21,7 +21,12 @@ _FURNITURE = sum(
 
 # Page furniture by kind. Braces are filled with text of the page, and [...] is repeated a few times.
 _PARTS = {
-    "header": ("<a href=/>{words}</a>", "<h1><a href=/>{words}</a></h1><p>{words}</p>", "<div>{words}</div>Sign in"),
+    "header": (
+        "<a href=/>{words}</a>",
+        "<h1><a href=/>{words}</a></h1><p>{words}</p>",
+        "<h1>{code}</h1><nav><ul>[<li><a href=/>{words}</a>]</ul></nav>",
+        "<div>{words}</div>Sign in",
+    ),
     "menu": ("<ul>[<li><a href=/>{words}</a>]</ul>", "<a href=/>Home</a>[ | <a href=/>{words}</a>]"),
     "notice": (
         "<p>We use cookies. {sentence}</p><button>Accept</button>",
@@ -42,7 +47,7 @@ _PARTS = {
     "footer": ("&copy; {words}. All rights reserved.", "<p>Copyright {words}</p>[<a href=/>{words}</a> ]"),
     "unseen": ("<noscript>{sentence}</noscript>", "<div hidden><p>{paragraph}</p></div>", "<p hidden>{paragraph}</p>"),
 }
-_PART_TAGS = {"header": "header", "menu": "nav", "aside": "aside", "footer": "footer"}
+_PART_TAGS = {"header": "<header>", "menu": "<nav>", "aside": "<aside>", "footer": "<footer>"}
 _BEFORE, _WITHIN = ("notice", "header", "menu", "advert", "aside"), ("advert", "aside", "form", "notice", "unseen")
 _AFTER = ("aside", "comments", "form", "advert", "menu", "footer", "notice")
 _ARTICLE_WRAPPERS = (
@@ -66,6 +71,9 @@ _PROSE = (
     "<p>{sentence} <a href=/>{words}</a> {sentence}</p>",
     "{paragraph}",
 )
+_REMARKS = ("<p>{words}</p>", "[<p>{code}.</p>]", "<h1>{code}</h1>", "<p>All rights reserved.</p>", "<p>Copyright {words}")
+_HEADLINES = ("<h1>{sentence}</h1>", "<h1>{words}</h1>", "")
+_LOOKALIKES = ("[<p>{paragraph}</p>]", "[<article><p>{paragraph}</p></article>]", "<h1>{words}</h1>", "<h1>{code}</h1>")
 
 
 def markup_labels(blocks: Sequence[Block]) -> list[int]:
@@ -89,6 +97,8 @@ def composed_page(paragraphs: Sequence[str], random: Random) -> tuple[list[Block
     frame = random.choice(("", "<html><body>", "<html><body>", "<html><body><div>", "<html><body><div><div><div>"))
 
     def text(slot: re.Match) -> str:
+        if slot[1] == "code":
+            return f"{random.getrandbits(32):x}"
         words = random.choice(paragraphs).split()
         count = {"words": random.randint(1, 3), "sentence": random.randint(4, 16), "paragraph": len(words)}[slot[1]]
         return html.escape(" ".join(words[:count]))
@@ -99,41 +109,41 @@ def composed_page(paragraphs: Sequence[str], random: Random) -> tuple[list[Block
         blocks.extend(found)
         labels.extend([label] * len(found))
 
-    def add_part(context: str, kind: str) -> None:
+    def add_part(context: str, kind: str, named: bool) -> None:
         wrapper, template = "<div>", random.choice(_PARTS[kind])
-        if kind in HINTS and random.random() < naming:
-            hinted = f"{random.choice(('div', 'div', 'ul'))} class={HINTS[kind].split()[0]}"
-            wrapper = f"<{random.choice((hinted, _PART_TAGS.get(kind, hinted)))}>"
+        if named and kind in HINTS:
+            hint = f"class={HINTS[kind].split()[0]}"
+            wrapper = random.choice((f"<div {hint}>", _PART_TAGS.get(kind, f"<section {hint}>")))
             # A named part may hold anything, even what looks like an article.
-            lookalikes = (random.choice(_PROSE), "[<p>{paragraph}</p>]", "[<article><p>{paragraph}</p></article>]")
-            template = random.choice((template, template, "{paragraph}", *lookalikes))
+            template = random.choice((template, template, "{paragraph}", random.choice(_PROSE), *_LOOKALIKES))
             if template == "{paragraph}" and random.random() < 0.4:
-                wrapper = f"<p class={HINTS[kind].split()[0]}>"
-            elif kind == "header" and random.random() < 0.3:
-                template = "<h1>{words}</h1>"
+                wrapper = f"<p {hint}>"
         add(context + wrapper, template, OTHER)
 
     def add_parts(context: str, kinds: Sequence[str], chance: float) -> None:
         for kind in kinds:
             if random.random() < chance:
-                add_part(context, kind)
+                # Within a named article, only markup and links set a part off; its words could be the author's.
+                must_be_named = named_article and context == article and kind != "menu"
+                add_part(context, kind, must_be_named or random.random() < naming)
 
-    clutter = random.choice((0.0, 0.4, 0.6, 0.6, 0.8))
+    clutter = random.choice((0.0, 0.2, 0.4, 0.6, 0.8))
     named_article = random.random() < naming
     article = frame + random.choice(_ARTICLE_WRAPPERS if named_article else _PLAIN_WRAPPERS)
     paragraph = random.choice(("<p>{paragraph}</p>",) * 5 + ("<div>{paragraph}</div>",))
+    variations = _PROSE + _REMARKS * named_article
 
     def add_stray_text() -> None:
-        if named_article and random.random() < clutter / 2:
-            add(frame + "<div>", random.choice(("{sentence}", "<p>{paragraph}</p>", *_PROSE)), OTHER)
+        if named_article and random.random() < 0.35:
+            add(frame + "<div>", random.choice(("{sentence}", paragraph, random.choice(_PROSE))), OTHER)
 
     add_parts(frame, _BEFORE, clutter)
     add_stray_text()
-    add(article, random.choice(("<h1>{sentence}</h1>", "<h1>{words}</h1>", "<header><h1>{sentence}</h1>", "")), MAIN)
+    add(article, random.choice(_HEADLINES + ("<header><h1>{sentence}</h1>",) * named_article), MAIN)
     for place in range(random.choice((1, 2, 4, 8, 16))):
-        add(article, random.choice(_PROSE) if place and random.random() < 0.3 else paragraph, MAIN)
-        add_parts(article, _WITHIN, clutter / 15)
-    add_parts(article, ("menu", "footer", "comments"), clutter / 4)
+        add(article, random.choice(variations) if (place or named_article) and random.random() < 0.35 else paragraph, MAIN)
+        add_parts(article, _WITHIN, clutter / 12)
+    add_parts(article, ("menu", "footer", "comments"), clutter / 3)
     add_stray_text()
     add_parts(frame, _AFTER, clutter)
     return blocks, labels
