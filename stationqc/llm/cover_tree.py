@@ -11,13 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 
+from stationqc.llm.words import ranges
+
 # Each level's covering radius is this many times smaller than that of the level above.
 BASE = 1.3
 # In many dimensions all points lie far apart, and a level would otherwise get a child for every point.
 MAX_CHILDREN = 64
 NO_SCORE = -np.iinfo(np.int64).max
 
-_BATCH_POINTS = 1024
+_BATCH_POINTS = 512
 
 
 class CoverTree(NamedTuple):
@@ -48,7 +50,7 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
-def build_tree(ids: np.ndarray, points: np.ndarray, leaf_size: int = 128) -> CoverTree:
+def build_tree(ids: np.ndarray, points: np.ndarray, leaf_size: int = 64) -> CoverTree:
     """Index at least one point. A node's children are its own centre and, farthest first, the uncovered points."""
     order, coordinates = np.arange(len(ids)), points.astype(np.float64)
     nodes, radii, children = [(0, len(ids))], [], []
@@ -112,12 +114,18 @@ class DualTreeSearch:
         if batch < len(nodes):
             return [(group, nodes[batch:]), (group, nodes[:batch])]
         if wide.any():
-            return [(group, np.concatenate([nodes[~wide], *map(np.arange, first[wide], last[wide])]))]
+            return [(group, np.concatenate([nodes[~wide], ranges(first[wide], (last - first)[wide])]))]
         if not subgroups:
-            self._score(rows, np.concatenate([*map(np.arange, data.start[nodes], data.end[nodes])]))
+            self._score(rows, nodes)
         return [(subgroup, nodes) for subgroup in subgroups]
 
-    def _score(self, rows: slice, members: np.ndarray) -> None:
+    def _score(self, group: slice, leaves: np.ndarray) -> None:
+        """Score a leaf of queries against data leaves, less those that each single query's bound rules out."""
+        points = self.queries.points[group].astype(np.float64)
+        bounds = points @ self._data_centres[leaves].T + np.outer(_lengths(points), self.data.radius[leaves])
+        hopeful = bounds + self._rounding >= self.scores[group, -1:]
+        rows, leaves = group.start + np.flatnonzero(hopeful.any(axis=1)), leaves[hopeful.any(axis=0)]
+        members = ranges(self.data.start[leaves], self.data.end[leaves] - self.data.start[leaves])
         asking = self.queries.points[rows].astype(self._number)
         for part in np.split(members, range(_BATCH_POINTS, len(members), _BATCH_POINTS)):
             scores, ids = (asking @ self.data.points[part].astype(self._number).T).astype(np.int64), self.data.ids[part]

@@ -32,7 +32,10 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
         "vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
     )
     stored = materialize(whole.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
-    count, dimensions = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
+    too_long = F.expr("aggregate(vector, 0D, (total, x) -> total + pow(x, 2)) >= pow(2, 63)")
+    count, dimensions, overflows = stored.agg(F.count("*"), F.max(F.size("vector")), F.bool_or(too_long)).first()
+    if overflows:
+        raise OverflowError("A vector is so long that its inner products may not fit into 64 bits")
     return stored, count, dimensions or 0
 
 
@@ -41,8 +44,6 @@ def _trees(vectors: DataFrame, blocks: int, dimensions: int, leaf_size: int) ->
         points = np.zeros((len(rows), dimensions), np.int64)
         filled = np.arange(dimensions) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
         points[filled] = pc.list_flatten(rows["vector"]).to_numpy()
-        if np.square(points, dtype=np.float64).sum(axis=1).max() >= 2.0**63:
-            raise OverflowError("A vector is so long that its inner products may not fit into 64 bits")
         tree = build_tree(rows["vec_id"].to_numpy(), points, leaf_size)
         return pa.table({"block": rows["block"][:1], "tree": [tree.to_bytes()]})
 
@@ -51,7 +52,7 @@ def _trees(vectors: DataFrame, blocks: int, dimensions: int, leaf_size: int) ->
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, block_values: int = 1 << 19, leaf_size: int = 128
+    queries: DataFrame, vectors: DataFrame, k: int, block_values: int = 1 << 19, leaf_size: int = 64
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best vectors, or of all.
 
