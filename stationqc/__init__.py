@@ -1,3 +1,3 @@
 """Quality control and hourly products for weather-station time series, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

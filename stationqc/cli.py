@@ -18,11 +18,19 @@ from stationqc.jobs.reading_store import ReadingStore
 from stationqc.operators.dedup import CSV_ORDER, FILE_ORDER, RECORD_ORDER
 from stationqc.operators.gaps import SHORT_GAP_SLOTS
 from stationqc.plans.hourly import ProductOptions
+from stationqc.plans.longwave import LongwaveLimits
 from stationqc.session import session_builder
 from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.logger_files import PREAMBLE_LINES
 from stationqc.sources.sinks import read_by_station, write_table
-from stationqc.sources.tables import LOGGER_FILES_SCHEMA, OBSERVATIONS_SCHEMA, RECORDS_SCHEMA, read_rules
+from stationqc.sources.tables import (
+    LOGGER_FILES_SCHEMA,
+    OBSERVATIONS_SCHEMA,
+    PATCHES_SCHEMA,
+    RECORDS_SCHEMA,
+    read_folders,
+    read_rules,
+)
 from stationqc.sources.versioned import ByTime
 from stationqc.streaming import activity, appending, revising
 from stationqc.streaming.job import StreamJob, read_landing
@@ -50,9 +58,9 @@ def _product_options(args: argparse.Namespace, columns: Sequence[str] = ()) -> P
     """The options given, with whichever row order the input's ``columns`` offer."""
     order = next((order for order in (FILE_ORDER, CSV_ORDER) if set(order) <= set(columns)), RECORD_ORDER)
     max_span = timedelta(days=args.max_days) if args.max_days else None
-    return ProductOptions(
-        fill=args.fill, max_gap=args.max_gap, wrap=args.wrap, order=order, keep=args.keep, max_span=max_span
-    )
+    given = {name: getattr(args, name) for name in ("fill", "max_gap", "wrap", "keep", "origin")}
+    longwave = LongwaveLimits(min_periods=args.min_periods)
+    return ProductOptions(**given, order=order, max_span=max_span, longwave=longwave)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,6 +84,13 @@ def _hourly(spark: SparkSession, args: argparse.Namespace) -> None:
         product.publish_hourly_files(hours, args.output).drop("header").show(truncate=False)
 
 
+def _ten_minute(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the flagged ten-minute product from a ten-minute Parquet table."""
+    records, rules = read_by_station(spark, args.input), read_rules(spark, args.rules)
+    patches = read_folders(spark, PATCHES_SCHEMA, [args.patches] if args.patches else [])
+    product.write_ten_minute_table(records, rules, patches, args.output, _product_options(args, records.columns))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from a folder of raw logger files all the way to the published hourly CSV files."""
     rules, options = read_rules(spark, args.rules), _product_options(args)
@@ -83,7 +98,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Redo the stored hourly product for the stations that have received rows since it was built."""
+    """Redo the hourly table, quality report and CSV files for the stations that have received rows since."""
     records, rules = read_by_station(spark, args.input), read_rules(spark, args.rules)
     product.refresh_hourly_table(records, rules, args.output, args.since, _product_options(args, records.columns))
 
@@ -172,6 +187,10 @@ def _product_arguments() -> argparse.ArgumentParser:
     shared.add_argument("--max-gap", type=int, default=SHORT_GAP_SLOTS, help="longest gap to fill, in slots")
     shared.add_argument("--wrap", action="store_true", help="give wind directions within [0, 360)")
     shared.add_argument("--keep", choices=["first", "last"], default="last", help="which repeated row counts")
+    shared.add_argument("--origin", type=datetime.fromisoformat, help="any time on the marks that slots should follow")
+    shared.add_argument(
+        "--min-periods", type=int, default=LongwaveLimits().min_periods, help="slots that the despike baseline needs"
+    )
     shared.add_argument("--max-days", type=int, help="stop if a station's record is longer, as after a wrong date")
     return shared
 
@@ -191,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     raw_files = argparse.ArgumentParser(add_help=False)
     raw_files.add_argument("--skip-lines", type=int, default=PREAMBLE_LINES, help="lines before the first record")
     stores = argparse.ArgumentParser(add_help=False)
-    stores.add_argument("--partition-days", type=int, default=ByTime().days, help="days that are rewritten together")
+    stores.add_argument("--partition-days", type=int, default=ByTime().days, help="days that share a partition")
 
     def job(name: str, run: Command, *shared: argparse.ArgumentParser, about: object = None) -> argparse.ArgumentParser:
         summary = _summary(about or run)
@@ -204,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     job("ingest", _ingest, raw_files).add_argument("--csv", action="store_true", help="also write CSV files")
     job("load-csv", _load_csv)
     job("hourly", _hourly, products).add_argument("--csv", action="store_true", help="also publish CSV files")
+    job("ten-minute", _ten_minute, products).add_argument("--patches", help="manual corrections, as Parquet")
     job("run", _run, products, raw_files).add_argument("--resume", action="store_true", help="reuse the clean table")
     job("refresh", _refresh, products).add_argument("--since", required=True, type=datetime.fromisoformat)
     extract = job("extract", _extract)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from stationqc.functions.text import identifier
 
+# Limits for an ultrasonic distance, in metres, and for a longwave peak, in W/m2.
+NOISE_LIMIT, NEAR_ZERO, PEAK_LIMIT = 0.04, 0.001, 1000.0
+
 
 def holds(test: Column) -> Column:
     """``test``, with false where it is unknown."""
@@ -32,7 +35,17 @@ def mask_range(name: str, above: float | None = None, below: float | None = None
     return F.expr(f"CASE WHEN {' AND '.join(tests)} THEN {value} END" if tests else value)
 
 
-def flag_extreme(value: Column, limit: float = 1000.0) -> Column:
+def is_quiet(deviation: Column, limit: float = NOISE_LIMIT) -> Column:
+    """Whether the logger's own standard deviation for the slot is known to be below ``limit``."""
+    return holds(deviation < limit)
+
+
+def is_clear_of_zero(value: Column, tolerance: float = NEAR_ZERO) -> Column:
+    """Whether ``value`` is known to be above ``tolerance``."""
+    return holds(value > tolerance)
+
+
+def flag_extreme(value: Column, limit: float = PEAK_LIMIT) -> Column:
     """1 where the magnitude of ``value`` exceeds ``limit``, else 0, also where it is missing."""
     return holds(F.abs(value) > limit).cast("int")
 

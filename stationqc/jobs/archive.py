@@ -1,34 +1,41 @@
-"""Growing stores of cleaned logger files that take each delivery once.
-
-Both keep a ledger of finished deliveries, which is appended to only after their records are written.
-"""
+"""Growing stores of cleaned logger files that take each delivery once, and open no file that they have taken."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationqc.jobs.ingest import CLEAN_SCHEMA
-from stationqc.operators.joins import join_summary
 from stationqc.sources.deliveries import with_station
 from stationqc.sources.logger_files import logger_records
-from stationqc.sources.scratch import checkpoint
-from stationqc.sources.sinks import replace_partitions
-from stationqc.sources.tables import read_folders, read_if_written
+from stationqc.sources.scratch import materialize_counted
+from stationqc.sources.tables import read_if_written
+from stationqc.sources.versioned import ByNumber, VersionedTable, distinct_parts
+
+MAX_BATCH_FILES = 50_000
 
 
-def _records_of(files: DataFrame, chosen: DataFrame, n_chosen: int) -> DataFrame:
-    """The records of those ``files`` whose id is among the ``chosen``."""
-    key = ["file_id"]
-    return logger_records(join_summary(files, chosen, key, "left_semi", spread_by=key, at_most=n_chosen))
+def _in_batches(files: DataFrame, pending: DataFrame, count: int, size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The ``count`` pending entries, ``size`` at a time by rising id, each batch with its ``files``.
+
+    The ids become a literal filter, by which a folder's listing and a Parquet scan skip all other payloads.
+    """
+    remaining = pending.select("file_id")
+    for _ in range(0, count, size):
+        ids = [row.file_id for row in remaining.orderBy("file_id").limit(size).collect()]
+        in_range = F.col("file_id").between(ids[0], ids[-1])
+        yield pending.where(in_range), files.where(in_range).where(f"file_id IN ({', '.join(map(str, ids))})")
+        remaining = pending.select("file_id").where(F.col("file_id") > ids[-1])
 
 
 class LoggerArchive:
-    """The records of every delivery, loaded in batches by runs that may be stopped at any point."""
+    """The records of every delivery, loaded in batches by runs that may be stopped at any point.
+
+    A ledger of finished deliveries is appended to only after their records are written.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -47,30 +54,20 @@ class LoggerArchive:
         ``on_written(number, total)`` is called when a batch is written but not yet entered in the ledger.
         """
         offered = with_station(files).select("file_id", "station")
-        pending = checkpoint(offered.join(self.ledger(), "file_id", "left_anti"))
-        cuts = F.percentile_approx("file_id", [number / batches for number in range(1, batches + 1)])
-        n_files, least, greatest, cuts = pending.agg(F.count("*"), F.min("file_id"), F.max("file_id"), cuts).first()
-        if not n_files:
-            return 0
-        # Batches are ranges of ids, which lets a Parquet scan skip the payloads of all other files.
-        ranges = list(pairwise(sorted({least - 1, *cuts[:-1], greatest})))
-        for number, (after, through) in enumerate(ranges, start=1):
-            in_batch = F.col("file_id").between(after + 1, through)
+        pending, n_files = materialize_counted(offered.join(self.ledger(), "file_id", "left_anti"), "pending")
+        size = min(max(1, -(-n_files // batches)), MAX_BATCH_FILES)
+        for number, (entries, chosen) in enumerate(_in_batches(files, pending, n_files, size), start=1):
             batch = uuid.uuid4().hex
-            records = _records_of(files.where(in_batch), pending, n_files)
-            records.withColumn("batch", F.lit(batch)).write.parquet(f"{self._records}/{batch}")
+            logger_records(chosen).write.parquet(f"{self._records}/batch={batch}")
             if on_written:
-                on_written(number, len(ranges))
-            entries = pending.where(in_batch).withColumns({"run": F.lit(run), "batch": F.lit(batch)})
-            entries.write.mode("append").parquet(self._ledger)
+                on_written(number, -(-n_files // size))
+            entries.withColumns({"run": F.lit(run), "batch": F.lit(batch)}).write.mode("append").parquet(self._ledger)
         return n_files
 
     def records(self) -> DataFrame:
         """The records of the finished files. What a stopped run left behind is never among them."""
-        ledger = self.ledger()
-        folders = [f"{self._records}/{entry.batch}" for entry in ledger.select("batch").distinct().collect()]
-        written = read_folders(self._spark, f"{CLEAN_SCHEMA}, batch string", folders)
-        return written.join(ledger, ["file_id", "batch"], "left_semi").drop("batch")
+        written = read_if_written(self._spark, f"{CLEAN_SCHEMA}, batch string", self._records)
+        return written.join(self.ledger(), ["file_id", "batch"], "left_semi").drop("batch")
 
     def contents(self) -> DataFrame:
         """Per finished file, the number and time range of the records that are stored for it."""
@@ -82,30 +79,34 @@ class LoggerArchive:
 class CleanedFiles:
     """One cleaned output per file name, which a newer delivery under that name replaces whole.
 
-    Every name has a folder of its own. For millions of files, :class:`LoggerArchive` is the better fit.
+    The outputs of about ``bundle_files`` deliveries that were loaded together share a folder. A load rewrites
+    only the bundles that hold a replaced delivery, and takes effect whole or not at all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._outputs = f"{folder}/outputs"
-        self._ledger = f"{folder}/ledger"
+    def __init__(self, spark: SparkSession, folder: str, bundle_files: int = 500) -> None:
+        self.table = VersionedTable(spark, folder, f"{CLEAN_SCHEMA}, bundle bigint", ByNumber("bundle"))
+        self._bundle_files = bundle_files
 
     def load(self, files: DataFrame) -> int:
         """Replace the output of each name for which ``files`` has a newer delivery; return how many there were."""
-        loaded = read_if_written(self._spark, "file_name string, file_id bigint", self._ledger)
-        loaded = loaded.groupBy("file_name").agg(F.max("file_id").alias("loaded_id"))
+        loaded = self.table.read().where("line_no IS NULL").selectExpr("file_name", "file_id AS old_id", "bundle")
         offered = files.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
-        newer = offered.join(loaded, "file_name", "left").where("loaded_id IS NULL OR file_id > loaded_id")
-        newer = checkpoint(newer.drop("loaded_id"))
-        n_names = newer.count()
-        if n_names:
-            records = _records_of(files, newer, n_names)
-            # A row without a line stands for each delivery, so that one without records replaces too.
-            outputs = records.unionByName(with_station(newer), allowMissingColumns=True)
-            replace_partitions(outputs, self._outputs, ["station", "file_name"])
-            newer.write.mode("append").parquet(self._ledger)
+        newer = offered.join(loaded, "file_name", "left").where("old_id IS NULL OR file_id > old_id")
+        newer, n_names = materialize_counted(newer, "pending")
+        for entries, chosen in _in_batches(files, newer, n_names, MAX_BATCH_FILES):
+            self._replace(entries, chosen, -(-min(n_names, MAX_BATCH_FILES) // self._bundle_files))
         return n_names
 
     def records(self) -> DataFrame:
         """The stored records of the newest delivery of every name."""
-        return with_station(read_if_written(self._spark, CLEAN_SCHEMA, self._outputs)).where("line_no IS NOT NULL")
+        return self.table.read().where("line_no IS NOT NULL").drop("bundle")
+
+    def _replace(self, entries: DataFrame, files: DataFrame, n_bundles: int) -> None:
+        touched = distinct_parts(entries, F.col("bundle"))
+        staying = self.table.read(touched).join(entries.selectExpr("old_id AS file_id"), "file_id", "left_anti")
+        # A row without a line stands for each delivery, so that one without records is known too.
+        marks = with_station(entries.select("file_id", "file_name"))
+        outputs = logger_records(files).unionByName(marks, allowMissingColumns=True)
+        first = max(map(int, self.table.current().folders), default=0) + 1
+        bundled = outputs.withColumn("bundle", first + F.pmod(F.xxhash64("file_name"), F.lit(n_bundles)))
+        self.table.replace([*touched, *range(first, first + n_bundles)], staying.unionByName(bundled))

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationqc.channels import CHANNELS, LOGGER_NAMES
-from stationqc.operators.dedup import CSV_ORDER, FILE_ORDER
+from stationqc.channels import CHANNELS
+from stationqc.operators.dedup import CSV_ORDER, FILE_ORDER, deduplicate
 from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.filesystem import Folder
-from stationqc.sources.headers import TIME_HEADER
-from stationqc.sources.logger_files import PREAMBLE_LINES, logger_records, rejected_lines
+from stationqc.sources.logger_files import PREAMBLE_LINES, rejected_lines, stored_records_and_headers
 from stationqc.sources.scratch import materialize
-from stationqc.sources.sinks import read_by_station, write_by_station, write_csv_files, write_table
-from stationqc.sources.station_csv import csv_readings, read_csv_files, refused_files
+from stationqc.sources.sinks import read_by_station, write_by_station, write_table
+from stationqc.sources.station_csv import csv_readings, read_csv_files, refused_files, write_delivery_csv
 
 logger = logging.getLogger(__name__)
 
@@ -35,11 +34,13 @@ def ingest_folder(
     """Clean the raw logger files below ``input_folder`` into the table ``<output_folder>/clean``.
 
     The table is stored by station and sorted by time. It keeps repeated times, junk text, each
-    record's file and line, and the columns that are no known channel. A rerun replaces it.
+    record's file and line, and the columns that are no known channel. ``<output_folder>/deliveries``
+    lists all files with their headers. A rerun replaces both.
     """
-    records = logger_records(read_deliveries(spark, input_folder), skip_lines=skip_lines)
     # Sorting samples its input first. Sampling Parquet is far cheaper than reading every raw file twice.
-    return write_by_station(materialize(records, "parsed"), f"{output_folder}/clean", ties=FILE_ORDER)
+    records, headers = stored_records_and_headers(read_deliveries(spark, input_folder), skip_lines)
+    write_table(headers, f"{output_folder}/deliveries")
+    return write_by_station(records, f"{output_folder}/clean", ties=FILE_ORDER)
 
 
 def finished_clean_table(spark: SparkSession, output_folder: str) -> DataFrame | None:
@@ -48,12 +49,19 @@ def finished_clean_table(spark: SparkSession, output_folder: str) -> DataFrame |
     return read_by_station(spark, folder.path, StructType.fromDDL(CLEAN_SCHEMA)) if folder.has("_SUCCESS") else None
 
 
-def export_clean_csv(clean: DataFrame, output_folder: str) -> None:
-    """Copy a clean table to one time-sorted CSV file per raw file in ``<output_folder>/clean_csv``."""
-    flat = clean.withColumn("other_columns", F.to_json("other_columns"))
-    named = flat.select("station", "ts", *CHANNELS, "other_columns", *FILE_ORDER)
-    named = named.withColumnsRenamed({"ts": TIME_HEADER, **LOGGER_NAMES})
-    write_csv_files(named, f"{output_folder}/clean_csv", ["station", "file_id"], [TIME_HEADER, "line_no"])
+def ingested_deliveries(spark: SparkSession, output_folder: str) -> DataFrame:
+    """``file_id``, ``file_name``, ``station`` and ``header`` of every file that :func:`ingest_folder` was given."""
+    return spark.read.parquet(f"{output_folder}/deliveries")
+
+
+def export_clean_csv(clean: DataFrame, output_folder: str) -> str:
+    """Copy the clean table of ``output_folder`` to one CSV file per raw file, and return the folder of these.
+
+    :func:`load_csv_folder` reads them back with their stations, and with their deliveries' ids as ``csv_id``.
+    """
+    folder = f"{output_folder}/clean_csv"
+    write_delivery_csv(clean, ingested_deliveries(clean.sparkSession, output_folder), folder)
+    return folder
 
 
 def quarantine_lines(files: DataFrame, output_folder: str, skip_lines: int = PREAMBLE_LINES) -> DataFrame:
@@ -72,3 +80,12 @@ def load_csv_folder(spark: SparkSession, input_folder: str, output_folder: str)
         logger.warning("Refused %s (%s); %s/refused lists all such files", file.file_name, file.reason, output_folder)
     readings = materialize(csv_readings(files, refused), "parsed")
     return write_by_station(readings, f"{output_folder}/readings", ties=CSV_ORDER)
+
+
+def hand_over_as_csv(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Ingest raw files, export them as CSV and load these; of repeated times, one row ``wins``."""
+    exported = export_clean_csv(ingest_folder(spark, input_folder, output_folder), output_folder)
+    readings = load_csv_folder(spark, exported, output_folder)
+    winners = deduplicate(readings, CSV_ORDER).select(*CSV_ORDER, F.lit(True).alias("wins"))
+    marked = readings.join(winners, list(CSV_ORDER), "left").fillna({"wins": False})
+    return marked.select(F.col("csv_id").alias("file_id"), "row_no", "station", "ts", "wins", *CHANNELS)

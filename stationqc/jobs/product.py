@@ -9,54 +9,86 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stationqc.channels import LOGGER_NAMES, MET_CHANNELS, SNOW_CHANNELS, require_columns
+from stationqc.channels import LOGGER_NAMES, MET_CHANNELS, SNOW_CHANNELS, require_columns, select_channels
 from stationqc.functions.masks import holds
 from stationqc.functions.times import HOUR, TEN_MINUTES, floor_time, interval, steps_between, time_literal
-from stationqc.jobs.ingest import finished_clean_table, ingest_folder
+from stationqc.jobs.ingest import finished_clean_table, ingest_folder, ingested_deliveries
 from stationqc.operators.dedup import FILE_ORDER
-from stationqc.operators.grid import time_census
+from stationqc.operators.grid import is_on_marks, time_census
 from stationqc.operators.joins import join_summary
 from stationqc.operators.rules import RULE_COLUMNS
-from stationqc.plans.completeness import quality_report
+from stationqc.plans.completeness import quality_report, run_report
 from stationqc.plans.deliveries import missing_channels
-from stationqc.plans.hourly import ProductOptions, hourly_product, product_grid
+from stationqc.plans.hourly import PRODUCT_INPUTS, ProductOptions, hourly_product, product_grid
+from stationqc.plans.ten_minute import ten_minute_product
 from stationqc.session import side_by_side
-from stationqc.sources.deliveries import read_deliveries
-from stationqc.sources.hourly_csv import describe_hourly_csv, write_hourly_csv
+from stationqc.sources.filesystem import Folder
+from stationqc.sources.hourly_csv import describe_hourly_csv, published_values, write_hourly_csv
 from stationqc.sources.logger_files import PREAMBLE_LINES
-from stationqc.sources.scratch import checkpoint
-from stationqc.sources.sinks import write_by_station, write_table
+from stationqc.sources.scratch import materialize, materialize_counted
+from stationqc.sources.sinks import read_by_station, write_by_station, write_station_report, write_table
 
 logger = logging.getLogger(__name__)
 
 _REQUIRED_CHANNELS = {"met": MET_CHANNELS, "snow": SNOW_CHANNELS}
+_QUALITY_SCHEMA = (
+    "station string, channel string, duplicates bigint, missing_slots bigint, off_grid_rows bigint, longest_gap bigint"
+)
+
+
+def _store(product: DataFrame, path: str, keep_other_stations: bool = False) -> DataFrame:
+    # Sorting samples its input first, which would run the product's last joins twice.
+    return write_by_station(materialize(product, "product"), path, keep_other_stations=keep_other_stations)
 
 
 def write_hourly_table(
     records: DataFrame, rules: DataFrame, output_folder: str, options: ProductOptions = ProductOptions()
 ) -> DataFrame:
     """Store the hourly product by station, in time order, in ``<output_folder>/hourly``; a rerun replaces it."""
-    return write_by_station(hourly_product(records, rules, options), f"{output_folder}/hourly")
+    return _store(hourly_product(records, rules, options), f"{output_folder}/hourly")
+
+
+def write_ten_minute_table(
+    records: DataFrame,
+    rules: DataFrame,
+    patches: DataFrame,
+    output_folder: str,
+    options: ProductOptions = ProductOptions(),
+) -> DataFrame:
+    """Store the flagged ten-minute product like the hourly one, in ``<output_folder>/ten_minute``."""
+    return _store(ten_minute_product(records, rules, patches, options), f"{output_folder}/ten_minute")
 
 
 def build_hourly_product(
-    records: DataFrame, rules: DataFrame, output_folder: str, options: ProductOptions = ProductOptions()
+    records: DataFrame,
+    rules: DataFrame,
+    output_folder: str,
+    options: ProductOptions = ProductOptions(),
+    keep_other_stations: bool = False,
 ) -> DataFrame:
     """Like :func:`write_hourly_table`, and report duplicates, missing times and gaps in ``<output_folder>/quality``.
 
     Stops before reading any data if a required column is absent.
     """
     require_columns(rules, RULE_COLUMNS, "site rules")
-    grid = product_grid(records, options)
+    records = select_channels(records, PRODUCT_INPUTS, keep=options.order)
+    census = materialize(time_census(records, origin=options.origin), "census")
+    grid = product_grid(records, options, census)
     product, _ = side_by_side(
         records.sparkSession,
-        lambda: write_by_station(hourly_product(records, rules, options, grid), f"{output_folder}/hourly"),
-        lambda: write_table(quality_report(grid, time_census(records)), f"{output_folder}/quality"),
+        lambda: _store(hourly_product(records, rules, options, grid), f"{output_folder}/hourly", keep_other_stations),
+        lambda: write_station_report(quality_report(grid, census), f"{output_folder}/quality", keep_other_stations),
     )
     return product
 
 
+def stored_quality(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The quality report that :func:`build_hourly_product` left in ``output_folder``."""
+    return read_by_station(spark, f"{output_folder}/quality", StructType.fromDDL(_QUALITY_SCHEMA))
+
+
 def publish_hourly_files(product: DataFrame, output_folder: str, names: Mapping[str, str] = LOGGER_NAMES) -> DataFrame:
     """Replace the CSV files of these stations in ``<output_folder>/published``, and describe all as read back."""
     folder = f"{output_folder}/published"
@@ -64,11 +96,11 @@ def publish_hourly_files(product: DataFrame, output_folder: str, names: Mapping[
     return describe_hourly_csv(product.sparkSession, folder)
 
 
-def _report_incomplete_files(files: DataFrame, output_folder: str) -> None:
+def _report_incomplete_files(headers: DataFrame, output_folder: str) -> None:
     pairs = (f"('{job}', '{channel}')" for job, channels in _REQUIRED_CHANNELS.items() for channel in channels)
-    needs = files.sparkSession.sql(f"VALUES {', '.join(pairs)} AS needs(job, channel)")
+    needs = headers.sparkSession.sql(f"VALUES {', '.join(pairs)} AS needs(job, channel)")
     path = f"{output_folder}/missing_channels"
-    if incomplete := write_table(missing_channels(files, needs), path).select("file_id").distinct().count():
+    if incomplete := write_table(missing_channels(headers, needs), path).select("file_id").distinct().count():
         logger.warning("%d files lack required channels, which will be null; see %s", incomplete, path)
 
 
@@ -84,22 +116,26 @@ def raw_files_to_product(
     """Run both stages: raw logger files to the clean table, and that to the hourly table and its CSV files.
 
     All files of a station form one record, in which newer files and later lines win. With ``resume``,
-    a clean table that an earlier run completed is used as it is.
+    a clean table that an earlier run completed is used as it is. ``<output_folder>/report`` accounts
+    for the run per station and channel, and is written last.
     """
     require_columns(rules, RULE_COLUMNS, "site rules")
     clean = finished_clean_table(spark, output_folder) if resume else None
     if clean is None:
-        _report_incomplete_files(read_deliveries(spark, raw_folder), output_folder)
         clean = ingest_folder(spark, raw_folder, output_folder, skip_lines)
-    product = write_hourly_table(clean, rules, output_folder, replace(options, order=FILE_ORDER))
-    write_hourly_csv(product, f"{output_folder}/published")
+    deliveries, published = ingested_deliveries(spark, output_folder), f"{output_folder}/published"
+    _report_incomplete_files(deliveries, output_folder)
+    product = build_hourly_product(clean, rules, output_folder, replace(options, order=FILE_ORDER))
+    write_hourly_csv(product, published)
+    report = run_report(deliveries, clean, stored_quality(spark, output_folder), published_values(spark, published))
+    write_table(report, f"{output_folder}/report")
     return product
 
 
-def _published_hours(records: DataFrame, since: datetime) -> DataFrame:
+def _published_hours(records: DataFrame, since: datetime, origin: datetime | None) -> DataFrame:
     """Per station, whether rows came from ``since`` on, and the first and last hour of the rows before."""
     is_new = F.col("received_at") >= time_literal(since)
-    first, last = (extreme(F.when(~is_new, F.col("ts"))) for extreme in (F.min, F.max))
+    first, last = (extreme(F.when(~is_new & is_on_marks(origin), F.col("ts"))) for extreme in (F.min, F.max))
     last_slot = first + interval(TEN_MINUTES) * steps_between(first, last, TEN_MINUTES)
     return records.groupBy("station").agg(
         F.bool_or(is_new).alias("refreshed"),
@@ -114,20 +150,33 @@ def refresh_hourly_table(
     output_folder: str,
     since: datetime,
     options: ProductOptions = ProductOptions(),
+    names: Mapping[str, str] = LOGGER_NAMES,
 ) -> DataFrame:
     """Update a table built from the rows received before ``since``, redoing only the stations with newer rows.
 
     Such a station is redone whole, because new rows can move its first slot, its ground level and its
-    longwave spread. Nothing is derived from the stored table, so a stopped refresh is simply run again.
+    longwave spread. Its quality rows and its published CSV file are replaced too, if the folder has such
+    tables. Nothing is derived from earlier output, so a stopped refresh is simply run again.
 
     Returns the stored product with ``refreshed``, for redone stations, and ``new_hour``, for added rows.
     """
-    stations = checkpoint(_published_hours(records, since))
-    n_stations = stations.count()
+    stations, n_stations = materialize_counted(_published_hours(records, since, options.origin), "stations")
     outdated = stations.where("refreshed")
     affected = join_summary(records, outdated, how="left_semi", spread_by=options.order, at_most=n_stations)
-    product = hourly_product(affected, rules, options)
-    stored = write_by_station(product, f"{output_folder}/hourly", keep_other_stations=True)
+    output = Folder(records.sparkSession, output_folder)
+    if output.has("quality"):
+        stored = build_hourly_product(affected, rules, output_folder, options, keep_other_stations=True)
+    else:
+        stored = _store(hourly_product(affected, rules, options), output.child("hourly"), keep_other_stations=True)
+    if output.has("published"):
+        redone = join_summary(stored, outdated, how="left_semi", at_most=n_stations)
+        write_hourly_csv(redone, output.child("published"), names, keep_other_stations=True)
     is_new_hour = ~holds(F.col("ts").between(F.col("first_hour"), F.col("last_hour")))
     marked = join_summary(stored, stations, at_most=n_stations)
     return marked.select(*stored.columns, "refreshed", is_new_hour.alias("new_hour"))
+
+
+def publication_summary(spark: SparkSession, output_folder: str) -> DataFrame:
+    """Per station and channel, what the published file holds, beside the stored quality figures."""
+    published = published_values(spark, f"{output_folder}/published")
+    return published.join(stored_quality(spark, output_folder), ["station", "channel"], "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,16 @@ from stationqc.channels import CHANNELS
 from stationqc.functions.text import identifier
 from stationqc.operators.dedup import FILE_ORDER
 from stationqc.plans.readings import latest_readings
+from stationqc.sources.keyed import KeyedTable, Periods, touched_periods
 from stationqc.sources.logger_files import logger_records
-from stationqc.sources.versioned import ByTime, VersionedTable, distinct_parts
+from stationqc.sources.scratch import materialize
+from stationqc.sources.versioned import ByTime
+
+READING_KEYS = ["ts", "station"]
 
 
 class ReadingStore:
-    """One row per station and time. An update rewrites only the time partitions that it changes.
+    """One row per station and time. An update reads only the hours that it touches, and writes only its winning rows.
 
     Each row remembers the table versions that added it and that last changed it.
     """
@@ -27,11 +31,12 @@ class ReadingStore:
         self._channels = channels
         columns = ["station string", "ts timestamp_ntz", "seq bigint", "added_in bigint", "changed_in bigint"]
         schema = ", ".join([*columns, *(f"{identifier(name)} double" for name in channels)])
-        self.table = VersionedTable(spark, folder, schema, layout)
+        self.table = KeyedTable(spark, folder, schema, READING_KEYS, layout)
 
-    def readings(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """The current readings of these time partitions, or of all."""
-        return self.table.read(parts).drop("added_in", "changed_in")
+    def readings(self, periods: Periods | None = None) -> DataFrame:
+        """The current readings of these periods, or of all time."""
+        rows = self.table.read() if periods is None else self.table.read_during(periods)
+        return rows.drop("added_in", "changed_in")
 
     def with_actions(self, version: int | None, changed: str = "updated") -> DataFrame:
         """The current readings with the ``action`` of the update ``version``: inserted, ``changed`` or kept."""
@@ -42,19 +47,14 @@ class ReadingStore:
         )
         return self.table.read().select("station", "ts", "seq", action.alias("action"), *self._channels)
 
-    def upsert(self, records: DataFrame, parts: Sequence[int] | None = None) -> int | None:
+    def upsert(self, records: DataFrame, periods: Periods | None = None) -> int | None:
         """Store each record whose ``seq`` is the greatest so far for its station and time.
 
-        Returns the new version, or ``None`` if nothing changed, as after a replay. Pass ``parts`` if
-        the partitions in which the records lie are already known.
+        Returns the new version, or ``None`` if nothing changed, as after a replay. Pass ``periods`` if
+        some that hold all the records are already known.
         """
-        part = self.table.layout.part()
-        parts = distinct_parts(records, part) if parts is None else parts
-        if self.table.holds_any(parts):
-            offered = records.groupBy("ts", "station").agg(F.max("seq").alias("offered_seq"))
-            compared = offered.join(self.table.read(parts), ["ts", "station"], "left")
-            parts = distinct_parts(compared.where("seq IS NULL OR offered_seq > seq"), part)
-        return self._apply(latest_readings(records, self._channels), parts, "old.seq IS NULL OR new.seq > old.seq")
+        periods = touched_periods(records) if periods is None else periods
+        return self._apply(latest_readings(records, self._channels), periods, "old.seq IS NULL OR new.seq > old.seq")
 
     def merge_files(self, files: DataFrame) -> int | None:
         """Let the records of raw logger files replace the stored rows of their times whole, or add them.
@@ -62,25 +62,17 @@ class ReadingStore:
         Among the files, the newest and then the latest line wins. Returns the new version, if any.
         """
         records = logger_records(files, self._channels)
-        incoming = latest_readings(records, self._channels, order=FILE_ORDER)
-        parts = distinct_parts(records, self.table.layout.part())
-        return self._apply(incoming.withColumn("seq", F.lit(None).cast("bigint")), parts, "true")
+        incoming = materialize(latest_readings(records, self._channels, order=FILE_ORDER), "downloads")
+        return self._apply(incoming.withColumn("seq", F.lit(None).cast("bigint")), touched_periods(incoming), "true")
 
-    def _apply(self, incoming: DataFrame, parts: Sequence[int], replaces_if: str) -> int | None:
-        if not parts:
-            return None
+    def _apply(self, incoming: DataFrame, periods: Periods, replaces_if: str) -> int | None:
         version = self.table.current().number + 1
-        new = incoming.where(self.table.layout.part().isin(list(parts)))
-        rows = new.selectExpr("*", f"{version}L AS added_in", f"{version}L AS changed_in")
-        if self.table.holds_any(parts):
-            replaced = map(identifier, ["changed_in", *self._channels])
-            both = rows.alias("new").join(self.table.read(parts).alias("old"), ["ts", "station"], "full")
-            rows = both.withColumn("wins", F.expr(f"new.added_in IS NOT NULL AND ({replaces_if})")).selectExpr(
-                "station",
-                "ts",
-                "greatest(new.seq, old.seq) AS seq",
-                "coalesce(old.added_in, new.added_in) AS added_in",
-                *(f"if(wins, new.{name}, old.{name}) AS {name}" for name in replaced),
-            )
-        self.table.replace(parts, rows)
-        return version
+        both = incoming.alias("new").join(self.table.read_during(periods).alias("old"), READING_KEYS, "left")
+        winners = both.where(replaces_if).selectExpr(
+            *READING_KEYS,
+            "greatest(new.seq, old.seq) AS seq",
+            f"coalesce(old.added_in, {version}L) AS added_in",
+            f"{version}L AS changed_in",
+            *(f"new.{identifier(name)}" for name in self._channels),
+        )
+        return self.table.update(winners)

@@ -8,10 +8,11 @@ meet in a task: each of their passes is a distributed aggregation. Both ways giv
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.channels import LONGWAVE_OUT
@@ -20,11 +21,20 @@ from stationqc.functions.times import month_start
 from stationqc.operators.columns import drop_missing
 from stationqc.operators.joins import join_summary
 from stationqc.plans.readings import latest_readings
-from stationqc.sources.scratch import checkpoint, materialize
+from stationqc.sources.scratch import materialize, materialize_counted
 
 VALUES_PER_TASK = 50_000
 
 _RESULT = "rounds int, kept bigint, removed bigint, mean double, std double"
+_TIE_TOLERANCE = 1e-12
+
+Number = TypeVar("Number", float, Column)
+
+
+def _accepted_range(mean: Number, magnitude: Number, std: Number, sigmas: float) -> tuple[Number, Number]:
+    """The limits of a pass, just wide enough that rounding cannot remove a value exactly ``sigmas`` away."""
+    reach = std * sigmas + (magnitude + std * sigmas) * _TIE_TOLERANCE
+    return mean - reach, mean + reach
 
 
 def _clip_inside_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
@@ -34,7 +44,8 @@ def _clip_inside_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) ->
         while True:
             kept, mean = weights.sum(), np.average(values, weights=weights)
             std = np.sqrt(np.sum(weights * (values - mean) ** 2) / (kept - 1)) if kept > 1 else np.nan
-            outlying = np.abs(values - mean) > sigmas * std
+            low, high = _accepted_range(mean, abs(mean), std, sigmas)
+            outlying = (values < low) | (values > high)
             if not outlying.any():
                 return pd.DataFrame([(*key, passes, kept, total - kept, mean, std)])
             values, weights, passes = values[~outlying], weights[~outlying], passes + 1
@@ -60,13 +71,13 @@ def _accepted_moments(counts: DataFrame, groups: DataFrame, keys: Sequence[str],
 
 def _clip_across_tasks(counts: DataFrame, groups: DataFrame, keys: Sequence[str], sigmas: float) -> Iterator[DataFrame]:
     """Yield, for each pass, the results of the groups that it finished."""
-    low = F.greatest("low", F.col("mean") - F.col("std") * sigmas)
-    high = F.least("high", F.col("mean") + F.col("std") * sigmas)
+    low, high = _accepted_range(F.col("mean"), F.abs("mean"), F.col("std"), sigmas)
+    low, high = F.greatest("low", low), F.least("high", high)
     has_outliers = holds((F.col("smallest") < low) | (F.col("largest") > high)) & ~F.isnan(low)
     active = groups.selectExpr(*keys, "total", "double('-inf') AS low", "double('inf') AS high")
     passes = 0
     while n_groups := active.count():
-        state = checkpoint(_accepted_moments(counts, active, keys, n_groups))
+        state = materialize(_accepted_moments(counts, active, keys, n_groups), "clipping")
         yield state.where(~has_outliers).selectExpr(
             *keys, f"{passes} AS rounds", "kept", "total - kept AS removed", "mean", "std"
         )
@@ -87,8 +98,8 @@ def sigma_clip(
     values = drop_missing(rows, [value]).select(*keys, F.col(value).alias("value"))
     counts = materialize(values.groupBy(*keys, "value").count(), "value-counts")
     sizes = counts.groupBy(*keys).agg(F.count("*").alias("n_values"), F.sum("count").alias("total"))
-    large = checkpoint(sizes.where(F.col("n_values") > values_per_task))
-    of_small_groups = join_summary(counts, large, keys, "left_anti", spread_by=["value"], at_most=large.count())
+    large, n_large = materialize_counted(sizes.where(F.col("n_values") > values_per_task), "large-groups")
+    of_small_groups = join_summary(counts, large, keys, "left_anti", spread_by=["value"], at_most=n_large)
     result = _clip_inside_tasks(of_small_groups, keys, sigmas)
     for finished in _clip_across_tasks(counts, large, keys, sigmas):
         result = result.unionByName(finished)

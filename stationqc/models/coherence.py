@@ -14,7 +14,7 @@ from stationqc.operators.graph import connected_components
 from stationqc.operators.grid import reindex, time_extent, time_grid
 from stationqc.operators.joins import join_summary
 from stationqc.operators.pairs import nearby_partners, paired_values, site_partners
-from stationqc.sources.scratch import checkpoint, materialize
+from stationqc.sources.scratch import materialize
 
 # Correlations that agree in this many digits count as equal; the rest is floating-point noise.
 _CORRELATION_DIGITS = 12
@@ -50,7 +50,7 @@ def coherent_groups(
     hours = materialize(hours, "hourly-air")
     reporting = stations.join(hours.select("station").distinct(), "station")
     fits = pair_fits(hours, nearby_partners(reporting, max_distance_m), min_hours)
-    links = checkpoint(fits.where(F.col("correlation") >= min_correlation).select("station", "partner"))
+    links = materialize(fits.where(F.col("correlation") >= min_correlation).select("station", "partner"), "links")
     groups = connected_components(links, "station", "partner").withColumnRenamed("node", "station")
     degrees = links.selectExpr("explode(array(station, partner)) AS station").groupBy("station").count()
     members = records.select("station").distinct().join(groups, "station", "left").join(degrees, "station", "left")

@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.operators.pairs import at_sites
-from stationqc.sources.scratch import materialize
+from stationqc.sources.scratch import materialize, materialize_counted
 
 # A site of this many stations has at most 4,096 crews.
 STATIONS_PER_TASK = 12
 
 _RESULT = "station string, site string, shared_hours bigint, offset_c double"
 _RELATIVE_TOLERANCE = 1e-11
+_STEPS_PER_STATION = 10
 
 
 def _crew_members(hours: DataFrame) -> DataFrame:
@@ -92,9 +93,14 @@ def _solve_across_tasks(members: DataFrame) -> DataFrame:
     goal = F.greatest(error, _site_dot("shared_hours", "shared_hours")) * _RELATIVE_TOLERANCE**2
     start = {"offset_c": F.lit(0.0), "direction": F.col("residual"), "error": error, "goal": goal}
     state = materialize(stations.withColumns(start), "offsets")
-    while not state.where("error > goal").isEmpty():
-        state = materialize(_conjugate_gradient_step(members, state), "offsets")
-    return state.select("station", "site", "shared_hours", "offset_c")
+    # Exact arithmetic would finish within one step per station.
+    largest_site = state.groupBy("site").count().agg(F.max("count")).first()[0]
+    for _ in range(_STEPS_PER_STATION * largest_site):
+        moved = _conjugate_gradient_step(members, state)
+        state, _, unsolved = materialize_counted(moved, "offsets", F.count_if(F.col("error") > F.col("goal")))
+        if not unsolved:
+            return state.select("station", "site", "shared_hours", "offset_c")
+    raise ArithmeticError(f"The offsets of site {state.where('error > goal').first().site} do not converge")
 
 
 def temperature_offsets(hours: DataFrame, stations: DataFrame, stations_per_task: int = STATIONS_PER_TASK) -> DataFrame:

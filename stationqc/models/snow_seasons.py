@@ -12,19 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stationqc.channels import SNOW_CHANNELS
+from stationqc.channels import SNOW_CHANNELS, SOIL_MOISTURE
 from stationqc.functions.masks import holds
 from stationqc.functions.times import DAY, day_of, water_year
 from stationqc.models.snow_cover import daily_surface
 from stationqc.operators.blocks import BLOCK_KEYS
-from stationqc.operators.grid import regularize
+from stationqc.operators.grid import stored_grid
 from stationqc.operators.resample import resample
 from stationqc.operators.runs import day_runs
 from stationqc.plans.snow import ground_level, stored_screened_distance
 
 SMOOTHING_DAYS = 3
-# A field depth that puts the ground further than this from the sensor was noted in the wrong unit.
-MAX_MAST_HEIGHT_M = 10.0
+# How far plants and a sinking mast can move the ground from where other days show it.
+GROUND_TOLERANCE_M = 0.6
 
 
 def _vote(value: Column, bare_at: float, snow_at: float, weight: float) -> Column:
@@ -50,9 +50,10 @@ def _by_day() -> WindowSpec:
 
 def _daily_observations(observations: DataFrame) -> DataFrame:
     seen = observations.select("obs_id", "station", "observed_at", "depth_m", "snow_present").distinct()
-    depth = F.when(F.col("depth_m").between(0, MAX_MAST_HEIGHT_M), F.col("depth_m"))
+    # The lower median is one of the notes, never a blend of two in different units.
+    depth = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY if(depth_m >= 0, depth_m, NULL))")
     return seen.groupBy("station", day_of("observed_at").alias("day")).agg(
-        F.avg(F.col("snow_present").cast("int")).alias("seen_share"), F.median(depth).alias("seen_depth")
+        F.avg(F.col("snow_present").cast("int")).alias("seen_share"), depth.alias("seen_depth")
     )
 
 
@@ -62,13 +63,15 @@ def snow_days(records: DataFrame, observations: DataFrame) -> DataFrame:
     ``fixed_depth`` is the depth below the water year's one ground level, ``fixed_ground_m``. The days
     on either side add a little to a day's evidence. A day without any keeps the state of the one before.
     """
-    screened = stored_screened_distance(regularize(records, SNOW_CHANNELS))
+    screened = stored_screened_distance(stored_grid(records, SNOW_CHANNELS))
     distances = resample(screened, {"distance_m": F.median("distance_m")}, DAY, BLOCK_KEYS)
     ground = ground_level(screened).selectExpr("station", "water_year", "ground_m AS fixed_ground_m")
+    # Soil moisture is no evidence here, so a mast need not measure it.
+    surface = daily_surface(records.withColumn(SOIL_MOISTURE, F.lit(None).cast("double")))
     days = (
         distances.withColumns({"day": day_of("ts"), "water_year": water_year("ts")})
         .join(ground, ["station", "water_year"])
-        .join(daily_surface(records), ["station", "day"], "left")
+        .join(surface, ["station", "day"], "left")
         .join(_daily_observations(observations), ["station", "day"], "left")
         .withColumn("fixed_depth", F.col("fixed_ground_m") - F.col("distance_m"))
         .withColumn("evidence", _snow_evidence())
@@ -93,15 +96,31 @@ def _between_anchors(anchor: str) -> Column:
     return F.coalesce(before + (after - before) * progress, before, after)
 
 
+def _with_seen_ground(days: DataFrame) -> DataFrame:
+    """Add ``seen_ground``: the distance to the ground that a day's field depth implies, if that is credible.
+
+    Depths are at times noted in centimetres. So the implied ground is held against the station's bare days or,
+    if it has none, against the level on which most of its notes agree. A note that does not fit is ignored.
+    """
+    distance, depth, station = F.col("distance_m"), F.col("seen_depth"), Window.partitionBy("station")
+    levels = days.withColumns({"bare": F.when(~F.col("snow_covered"), distance), "implied": distance + depth})
+    levels = levels.withColumns({"bare": _between_anchors("bare"), "usual": F.median("implied").over(station)})
+    agreeing = F.count_if(F.abs(F.col("implied") - F.col("usual")) <= GROUND_TOLERANCE_M / 2).over(station)
+    agreed = F.when((agreeing > 1) & (2 * agreeing > F.count("implied").over(station)), F.col("usual"))
+    expected = F.greatest("fixed_ground_m", F.coalesce("bare", agreed))
+    credible = F.when(F.abs(F.col("implied") - expected) <= GROUND_TOLERANCE_M, F.col("implied"))
+    return levels.select(*days.columns, credible.alias("seen_ground"))
+
+
 def _with_moving_ground(days: DataFrame) -> DataFrame:
     covered, distance = F.col("snow_covered"), F.col("distance_m")
     nearby = _by_day().rowsBetween(-SMOOTHING_DAYS, SMOOTHING_DAYS)
     # Bare days and field depths are smoothed apart: plants that stand in autumn lie flat under snow.
-    levels = F.when(covered, F.collect_list(F.when(covered, distance + F.col("seen_depth"))).over(nearby)).otherwise(
+    levels = F.when(covered, F.collect_list(F.when(covered, F.col("seen_ground"))).over(nearby)).otherwise(
         F.collect_list(F.when(~covered, distance)).over(nearby)
     )
     median = F.expr("(get(levels, int((size(levels) - 1) / 2)) + get(levels, int(size(levels) / 2))) / 2")
-    anchored = days.withColumn("levels", F.sort_array(levels)).withColumn("anchor", median)
+    anchored = _with_seen_ground(days).withColumn("levels", F.sort_array(levels)).withColumn("anchor", median)
     traced = anchored.withColumn("traced", _between_anchors("anchor"))
     basis = (
         F.when(F.col("traced").isNull(), "water_year")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationqc.sources.scratch import checkpoint
+from stationqc.sources.scratch import materialize
 
 
 def _rewire(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     logarithmic number of passes in practice.
     """
     oriented = links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    edges = checkpoint(oriented.where("high != low").distinct())
+    edges = materialize(oriented.where("high != low").distinct(), "edges")
     while not _is_stars(edges):
-        edges = checkpoint(_rewire(edges))
+        edges = materialize(_rewire(edges), "edges")
     return edges.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.channels import select_channels
@@ -26,7 +26,7 @@ from stationqc.operators.blocks import BLOCK_KEYS, BLOCK_SLOTS, block_of, with_s
 from stationqc.operators.columns import pack, unpack, with_numbers
 from stationqc.operators.dedup import RECORD_ORDER, Keep, deduplicate, preference
 from stationqc.operators.joins import join_summary
-from stationqc.sources.scratch import checkpoint
+from stationqc.sources.scratch import materialize, materialize_counted
 
 GRID_COLUMNS = ("station", "block", "slot", "first_slot", "last_slot", "ts")
 
@@ -48,10 +48,16 @@ def time_extent(rows: DataFrame) -> DataFrame:
     )
 
 
-def time_census(records: DataFrame, step: timedelta = TEN_MINUTES) -> DataFrame:
+def is_on_marks(origin: datetime | None, step: timedelta = TEN_MINUTES, time: str = "ts") -> Column:
+    """Whether ``time`` lies a whole number of steps from ``origin``; always if there is none."""
+    return F.lit(True) if origin is None else step_phase(time, step) == step_phase(time_literal(origin), step)
+
+
+def time_census(records: DataFrame, step: timedelta = TEN_MINUTES, origin: datetime | None = None) -> DataFrame:
     """Count each station's ``slots``, ``duplicates``, ``missing_slots`` and ``off_grid_rows`` without a grid.
 
     ``missing_slots`` is the number of slots less the distinct times, so times between slots lower it.
+    With ``origin``, the slots are those of :func:`regularize`, and a station may have none.
     """
     times = records.groupBy("station", "ts").agg(F.count("*").alias("n_rows"))
     phases = times.groupBy("station", step_phase("ts", step)).agg(
@@ -60,15 +66,16 @@ def time_census(records: DataFrame, step: timedelta = TEN_MINUTES) -> DataFrame:
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_times"),
     )
-    slots = steps_between(F.min("first_ts"), F.max("last_ts"), step) + 1
+    first, last = (F.when(is_on_marks(origin, step, name), F.col(name)) for name in ("first_ts", "last_ts"))
+    slots = F.zeroifnull(steps_between(F.min(first), F.max(last), step) + 1)
     n_times = F.sum("n_times")
     return phases.groupBy("station").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
+        F.min(first).alias("first_ts"),
+        F.max(last).alias("last_ts"),
         slots.alias("slots"),
         (F.sum("n_rows") - n_times).alias("duplicates"),
         (slots - n_times).alias("missing_slots"),
-        (n_times - F.min_by("n_times", "first_ts")).alias("off_grid_rows"),
+        (n_times - F.zeroifnull(F.min_by("n_times", first))).alias("off_grid_rows"),
     )
 
 
@@ -103,15 +110,18 @@ def reindex(readings: DataFrame, grid: DataFrame) -> DataFrame:
     return grid.join(readings, ["station", "ts"], "left")
 
 
-def subgrid(grid: DataFrame, extents: DataFrame, step: timedelta = TEN_MINUTES) -> DataFrame:
+def subgrid(
+    grid: DataFrame, extents: DataFrame, step: timedelta = TEN_MINUTES, at_most: int | None = None
+) -> DataFrame:
     """The grid that the records within ``extents`` would have, cut from the ``grid`` of all records.
 
     A station whose extent starts between the slots of ``grid`` shares none with it and is left out.
+    ``at_most`` is the number of extents, if known.
     """
     limits = _with_slot_range(extents, step).select(
         "station", "first_slot", "last_slot", step_phase("first_ts", step).alias("phase")
     )
-    placed = join_summary(grid.drop("first_slot", "last_slot"), limits)
+    placed = join_summary(grid.drop("first_slot", "last_slot"), limits, at_most=at_most)
     shared = F.expr("slot BETWEEN first_slot AND last_slot") & (step_phase("ts", step) == F.col("phase"))
     return placed.where(shared).select(grid.columns)
 
@@ -124,6 +134,7 @@ def regularize(
     keep: Keep = "last",
     origin: datetime | None = None,
     max_span: timedelta | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """The grid of numeric ``channels`` for raw ``records``; ``observed`` marks the slots with a reading.
 
@@ -131,16 +142,19 @@ def regularize(
     once and leaves the result partitioned by block.
 
     One wrong timestamp can shift or inflate a grid. With ``origin``, only readings a whole number of
-    steps from that time count. With ``max_span``, a longer record stops the job.
+    steps from that time count. With ``max_span``, a longer record stops the job. A stored
+    :func:`time_census` of the same records, passed as ``census``, saves a pass over them.
     """
-    records = pack(select_channels(records, channels, keep=order), channels)
-    if origin is not None:
-        records = records.where(step_phase("ts", step) == step_phase(time_literal(origin), step))
-    extents = checkpoint(_with_slot_range(time_extent(records), step).withColumn("phase", step_phase("first_ts", step)))
+    records = pack(select_channels(records, channels, keep=order), channels).where(is_on_marks(origin, step))
+    extents = time_extent(records) if census is None else _extents_of(census)
+    extents = _with_slot_range(extents, step).withColumn("phase", step_phase("first_ts", step))
+    extents, stations, most_rows = materialize_counted(extents, "extents", F.zeroifnull(F.max("n_rows")))
     if max_span is not None:
         _refuse_longer_records(extents, max_span)
 
-    readings = _readings_on_slots(records, extents, step, order, keep).withColumn("observed", F.lit(True))
+    placed = join_summary(records, extents, spread_by=order, at_most=stations)
+    on_slots = with_slots(placed.where(step_phase("ts", step) == F.col("phase")), step)
+    readings = _thinned(on_slots, most_rows, order, keep).withColumn("observed", F.lit(True))
     # A placeholder at the start of each block makes blocks inside an outage exist too.
     marks = readings.unionByName(_block_starts(extents).withColumn("observed", F.lit(False)), allowMissingColumns=True)
     winner_last = Window.partitionBy(*BLOCK_KEYS).orderBy("slot", "observed", *preference(order, keep, False))
@@ -157,19 +171,23 @@ def regularize(
     return with_numbers(unpack(_with_slot_time(dense, step).select(*GRID_COLUMNS, "observed", "packed")), channels)
 
 
-def _readings_on_slots(
-    records: DataFrame, extents: DataFrame, step: timedelta, order: Sequence[str], keep: Keep
-) -> DataFrame:
-    """The records that lie on their station's grid, few enough per block for one task."""
-    stations, most_rows = extents.agg(F.count("*"), F.max("n_rows")).first()
-    placed = join_summary(records, extents, spread_by=order, at_most=stations)
-    on_slots = with_slots(placed.where(step_phase("ts", step) == F.col("phase")), step)
+def stored_grid(records: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """:func:`regularize`, computed once for steps that read their grid several times."""
+    return materialize(regularize(records, channels), "grid")
+
+
+def _extents_of(census: DataFrame) -> DataFrame:
+    n_rows = "slots - missing_slots + duplicates AS n_rows"
+    return census.where("slots > 0").selectExpr("station", "first_ts", "last_ts", n_rows)
+
+
+def _thinned(on_slots: DataFrame, most_rows: int, order: Sequence[str], keep: Keep) -> DataFrame:
+    """The readings, few enough per block for one task; no station has more than ``most_rows``."""
     # Only repeated times can overfill a block. A count over two columns tells whether they do, and only
     # then is it worth an extra shuffle to thin them out first.
-    limit = int(records.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    overfull = on_slots.groupBy(*BLOCK_KEYS).count().where(f"count > {limit}")
-    if stations and most_rows > limit and not overfull.isEmpty():
-        on_slots = deduplicate(on_slots, order, keep)
+    limit = int(on_slots.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    if most_rows > limit and not on_slots.groupBy(*BLOCK_KEYS).count().where(f"count > {limit}").isEmpty():
+        return deduplicate(on_slots, order, keep)
     return on_slots
 
 

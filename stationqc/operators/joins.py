@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.functions.times import interval, step_number
-from stationqc.sources.scratch import checkpoint
+from stationqc.sources.scratch import materialize_counted
 
 BROADCAST_ROWS_SETTING = "spark.stationqc.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -33,8 +33,7 @@ def join_summary(
     salted by the columns ``spread_by`` of ``rows`` so that a hot key is split.
     """
     if at_most is None:
-        summary = checkpoint(summary)
-        at_most = summary.count()
+        summary, at_most = materialize_counted(summary, "summary")
     if at_most <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
         return rows.join(F.broadcast(summary), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))

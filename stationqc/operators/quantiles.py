@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stationqc.operators.columns import drop_missing
 from stationqc.operators.joins import join_summary
-from stationqc.sources.scratch import checkpoint
+from stationqc.sources.scratch import materialize
 
 VALUES_PER_TASK = 100_000
 
@@ -48,10 +48,10 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, values_per_ta
     values = drop_missing(rows, [value]).select(*keys, F.col(value).cast("double").alias("value"))
     too_many = F.col("inside") > values_per_task
     large = values.groupBy(*keys).agg(F.count("*").alias("inside")).where(too_many)
-    limits = checkpoint(large.selectExpr("*", "double('-inf') AS low", "double('inf') AS high"))
+    limits = materialize(large.selectExpr("*", "double('-inf') AS low", "double('inf') AS high"), "limits")
     if n_large := limits.count():
         with_limits = partial(join_summary, values, on=keys, spread_by=["value"], at_most=n_large)
         while not limits.where(too_many).isEmpty():
-            limits = checkpoint(_narrowed(with_limits(limits), keys, min(_MAX_CELLS, values_per_task)))
+            limits = materialize(_narrowed(with_limits(limits), keys, min(_MAX_CELLS, values_per_task)), "limits")
         values = with_limits(limits, how="left").selectExpr(*keys, "least(greatest(value, low), high) AS value")
     return values.groupBy(*keys).agg(F.median("value").alias("median"))

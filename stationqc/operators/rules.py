@@ -35,7 +35,7 @@ def with_blacked_out(rows: DataFrame, rules: DataFrame) -> DataFrame:
     periods = F.collect_set(F.struct("channel", "start_ts", "end_ts"))
     own = blackouts.groupBy("station").agg(periods.alias("_own"))
     general = blackouts.where("station IS NULL").agg(periods).scalar()
-    candidates = join_summary(rows, own, how="left", at_most=rules.count()).withColumn("_general", general)
+    candidates = join_summary(rows, own, how="left").withColumn("_general", general)
     in_force = f"filter(concat(coalesce(_own, array()), _general), rule -> {_covers('rule')})"
     return candidates.withColumn("blacked_out", F.expr(f"{in_force}.channel")).drop("_own", "_general")
 
@@ -52,7 +52,7 @@ def in_despike_period(records: DataFrame, rules: DataFrame) -> DataFrame:
     """The records that lie in the period of their station's newest despike rule."""
     newest = F.max_by(F.struct("start_ts", "end_ts"), "rule_id").alias("_period")
     periods = rules.where(F.col("kind") == DESPIKE).groupBy("station").agg(newest)
-    return join_summary(records, periods, at_most=rules.count()).where(_covers("_period")).drop("_period")
+    return join_summary(records, periods).where(_covers("_period")).drop("_period")
 
 
 def with_warmth_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -81,20 +81,26 @@ def mask_implausible(readings: DataFrame, dictionary: DataFrame, channels: Seque
     return with_masked_count(readings, {name: mask_range(name, *bounds[name]) for name in channels})
 
 
-def apply_patches(rows: DataFrame, patches: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Replace single values by their newest patch, even a null one; ``patched`` counts them per row."""
+def with_patches(rows: DataFrame, patches: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Replace single values by their newest patch, even a null one; ``patched_channels`` names them, or is null."""
     newest = (
         patches.withColumn("position", F.array_position(text_array(channels), F.col("channel")).cast("int"))
         .where("position > 0")
-        .groupBy("station", "ts", "position")
+        .groupBy("station", "ts", "channel", "position")
         .agg(F.max_by("patch_value", "patch_id").alias("value"))
     )
     per_row = newest.groupBy("station", "ts").agg(
-        F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("_patches")
+        F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("_patches"),
+        F.collect_list("channel").alias("patched_channels"),
     )
     values = {
         name: F.expr(f"if(map_contains_key(_patches, {position}), _patches[{position}], {identifier(name)})")
         for position, name in enumerate(channels, start=1)
     }
-    patched = F.expr("if(_patches IS NULL, 0, size(_patches))")
-    return rows.join(per_row, ["station", "ts"], "left").withColumns({**values, "patched": patched}).drop("_patches")
+    return rows.join(per_row, ["station", "ts"], "left").withColumns(values).drop("_patches")
+
+
+def apply_patches(rows: DataFrame, patches: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Like :func:`with_patches`, but ``patched`` counts the replaced values per row."""
+    patched = F.zeroifnull(F.array_size("patched_channels"))
+    return with_patches(rows, patches, channels).withColumn("patched", patched).drop("patched_channels")

@@ -7,7 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationqc.functions.masks import change_since_previous, flag_extreme, follows_peak, is_steady
+from stationqc.functions.masks import (
+    NEAR_ZERO,
+    NOISE_LIMIT,
+    PEAK_LIMIT,
+    change_since_previous,
+    flag_extreme,
+    follows_peak,
+    is_clear_of_zero,
+    is_quiet,
+    is_steady,
+)
 from stationqc.operators.blocks import BLOCK_KEYS, slot_order, with_margins, without_margins
 
 
@@ -23,14 +33,14 @@ def mask_rows(rows: DataFrame, keep: Column, channels: Sequence[str]) -> DataFra
     return judged.withColumns({name: F.when(F.col("_keep"), F.col(name)) for name in channels}).drop("_keep")
 
 
-def mask_noisy(rows: DataFrame, deviation: str, channels: Sequence[str], limit: float = 0.04) -> DataFrame:
+def mask_noisy(rows: DataFrame, deviation: str, channels: Sequence[str], limit: float = NOISE_LIMIT) -> DataFrame:
     """Mask ``channels`` unless the logger's own standard deviation for the slot is below ``limit``."""
-    return mask_rows(rows, F.col(deviation) < limit, channels)
+    return mask_rows(rows, is_quiet(F.col(deviation), limit), channels)
 
 
-def mask_near_zero(rows: DataFrame, tested: str, channels: Sequence[str], tolerance: float = 0.001) -> DataFrame:
+def mask_near_zero(rows: DataFrame, tested: str, channels: Sequence[str], tolerance: float = NEAR_ZERO) -> DataFrame:
     """Mask ``channels`` unless the ``tested`` one is above ``tolerance``."""
-    return mask_rows(rows, F.col(tested) > tolerance, channels)
+    return mask_rows(rows, is_clear_of_zero(F.col(tested), tolerance), channels)
 
 
 def mask_steps(grid: DataFrame, tested: str, limit: float, channels: Sequence[str] | None = None) -> DataFrame:
@@ -39,7 +49,7 @@ def mask_steps(grid: DataFrame, tested: str, limit: float, channels: Sequence[st
     return without_margins(mask_rows(with_margins(grid, before=1), steady, channels or [tested]))
 
 
-def mask_after_peak(grid: DataFrame, channel: str, limit: float = 1000.0, slots: int = 6) -> DataFrame:
+def mask_after_peak(grid: DataFrame, channel: str, limit: float = PEAK_LIMIT, slots: int = 6) -> DataFrame:
     """Mask each value of a magnitude above ``limit`` together with the ``slots - 1`` after it."""
     disturbed = follows_peak(flag_extreme(F.col(channel), limit), slots, slot_order())
     return without_margins(mask_rows(with_margins(grid, before=slots - 1), ~disturbed, [channel]))

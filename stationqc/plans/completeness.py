@@ -50,6 +50,21 @@ def quality_report(grid: DataFrame, census: DataFrame, channels: Sequence[str] =
     return counts.join(longest_gap(grid, channels), ["station", "channel"], "left")
 
 
+def run_report(deliveries: DataFrame, clean: DataFrame, quality: DataFrame, published: DataFrame) -> DataFrame:
+    """Per station with a delivery and channel: the files and records taken in, their quality, and the hours published.
+
+    ``published`` is a result of ``published_values``. A station without records has zeros and no longest gap.
+    """
+    files = deliveries.join(clean.groupBy("file_id").agg(F.count("*").alias("n")), "file_id", "left")
+    taken_in = files.groupBy("station").agg(
+        F.count("*").alias("files"), F.count_if(F.isnull("n")).alias("unusable_files"), F.sum("n").alias("records")
+    )
+    cells = taken_in.withColumn("channel", F.explode(text_array(MET_CHANNELS)))
+    hours = published.selectExpr("station", "channel", "records AS hours", "records - n_values AS empty_hours")
+    report = cells.join(quality, ["station", "channel"], "left").join(hours, ["station", "channel"], "left")
+    return report.fillna(0, [name for name in report.columns if name != "longest_gap"])
+
+
 def gap_limit_sensitivity(
     grid: DataFrame, channels: Sequence[str] = MET_CHANNELS, limits: Sequence[int] = CANDIDATE_GAP_LIMITS
 ) -> DataFrame:

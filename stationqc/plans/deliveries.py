@@ -33,10 +33,10 @@ def channel_needs(dictionary: DataFrame) -> DataFrame:
     return dictionary.select(F.explode("needed_by").alias("job"), "channel").where("job IS NOT NULL")
 
 
-def missing_channels(files: DataFrame, needs: DataFrame) -> DataFrame:
-    """One row per logger file and pair of :func:`channel_needs` whose channel its header lacks."""
+def missing_channels(headers: DataFrame, needs: DataFrame) -> DataFrame:
+    """One row per file of ``logger_headers`` and pair of :func:`channel_needs` whose channel its header lacks."""
     wanted = needs.agg(F.collect_set(F.struct("job", "channel"))).scalar()
-    headers = logger_headers(files).withColumns(
+    headers = headers.withColumns(
         {"wanted": wanted, "names": F.transform(F.coalesce("header", F.array()), fold_case)}
     )
     lacking = F.filter("wanted", lambda need: ~F.array_contains("names", fold_case(need["channel"])))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationqc.channels import AIR, DIRECTION_CHANNELS, LINEAR_CHANNELS
 from stationqc.functions.masks import count_present
 from stationqc.operators.gaps import SHORT_GAP_SLOTS, fill_gaps, fill_gaps_circular, interpolate
-from stationqc.operators.grid import regularize
+from stationqc.operators.grid import regularize, stored_grid
 from stationqc.operators.windows import rolling_mean
 
 TWO_DAY_SLOTS = 288
@@ -18,7 +18,7 @@ TWO_DAY_SLOTS = 288
 
 def interpolated_channels(records: DataFrame, channels: Sequence[str] = LINEAR_CHANNELS) -> DataFrame:
     """The ten-minute grid with gaps of any length interpolated."""
-    return interpolate(regularize(records, channels), channels).select("station", "ts", *channels)
+    return interpolate(stored_grid(records, channels), channels).select("station", "ts", *channels)
 
 
 def short_gaps_filled(

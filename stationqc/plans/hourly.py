@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +23,14 @@ from stationqc.operators.columns import melt
 from stationqc.operators.dedup import RECORD_ORDER, Keep
 from stationqc.operators.directions import component_names, with_angles, with_components
 from stationqc.operators.gaps import SHORT_GAP_SLOTS, fill_gaps
-from stationqc.operators.grid import GRID_COLUMNS, regularize, subgrid, time_extent
+from stationqc.operators.grid import GRID_COLUMNS, is_on_marks, regularize, subgrid, time_extent
 from stationqc.operators.joins import attach, join_summary, overlay
 from stationqc.operators.resample import resample, resample_circular, resample_mean
 from stationqc.operators.rules import RULE_COLUMNS, blackout, in_despike_period
 from stationqc.plans.longwave import LongwaveLimits, despike
 from stationqc.plans.snow import DEPTH_COLUMNS, SnowLimits, snow_depth
 from stationqc.session import side_by_side
-from stationqc.sources.scratch import materialize
+from stationqc.sources.scratch import materialize, materialize_counted
 
 PRODUCT_INPUTS = tuple(dict.fromkeys([*MET_CHANNELS, *SNOW_CHANNELS]))
 PRODUCT_COLUMNS = (*MET_CHANNELS, *DEPTH_COLUMNS)
@@ -48,6 +48,7 @@ class ProductOptions:
         wrap: Give wind directions within [0, 360) instead of [-180, 180].
         order: The columns that tell in which order the rows of a repeated time were logged.
         keep: Which row of a repeated time counts.
+        origin: Lay all slots on the ten-minute marks of this time, not of each station's first reading.
         max_span: Stop if a station's record is longer than this, which points to a wrong timestamp.
         longwave: Thresholds for despiking.
         snow: Thresholds for snow depth.
@@ -58,6 +59,7 @@ class ProductOptions:
     wrap: bool = False
     order: Sequence[str] = RECORD_ORDER
     keep: Keep = "last"
+    origin: datetime | None = None
     max_span: timedelta | None = None
     longwave: LongwaveLimits = LongwaveLimits()
     snow: SnowLimits = SnowLimits()
@@ -76,10 +78,20 @@ def hourly_wind_direction(
     return resample_circular(regularize(records, directions), directions, HOUR, wrap, BLOCK_KEYS)
 
 
-def product_grid(records: DataFrame, options: ProductOptions = ProductOptions()) -> DataFrame:
+def product_grid(
+    records: DataFrame, options: ProductOptions = ProductOptions(), census: DataFrame | None = None
+) -> DataFrame:
     """The ten-minute grid of all inputs of the product, stored so that its branches parse and shuffle once."""
-    grid = regularize(records, PRODUCT_INPUTS, order=options.order, keep=options.keep, max_span=options.max_span)
-    return materialize(grid, "grid")
+    choices = {name: getattr(options, name) for name in ("order", "keep", "origin", "max_span")}
+    return materialize(regularize(records, PRODUCT_INPUTS, census=census, **choices), "grid")
+
+
+def despiked_series(grid: DataFrame, records: DataFrame, rules: DataFrame, options: ProductOptions) -> DataFrame:
+    """The whole longwave series of just those stations that have readings in a despike period, despiked there."""
+    faulty = in_despike_period(records, rules).where(is_on_marks(options.origin))
+    periods, n_stations = materialize_counted(time_extent(faulty), "despike-periods")
+    series = join_summary(grid.select(*GRID_COLUMNS, LONGWAVE_OUT), periods, how="left_semi", at_most=n_stations)
+    return overlay(series, despike(subgrid(series, periods, at_most=n_stations), options.longwave), LONGWAVE_OUT)
 
 
 def _hourly_average(slots: DataFrame, columns: Sequence[str], options: ProductOptions) -> DataFrame:
@@ -89,15 +101,13 @@ def _hourly_average(slots: DataFrame, columns: Sequence[str], options: ProductOp
 
 
 def _hourly_weather(grid: DataFrame, options: ProductOptions) -> DataFrame:
-    columns = [*(name for name in LINEAR_CHANNELS if name != LONGWAVE_OUT), *component_names(DIRECTION_CHANNELS)]
+    columns = [*LINEAR_CHANNELS, *component_names(DIRECTION_CHANNELS)]
     hours = _hourly_average(with_components(grid, DIRECTION_CHANNELS), columns, options)
     return with_angles(hours, DIRECTION_CHANNELS, options.wrap)
 
 
 def _hourly_longwave(grid: DataFrame, records: DataFrame, rules: DataFrame, options: ProductOptions) -> DataFrame:
-    series = grid.select(*GRID_COLUMNS, LONGWAVE_OUT)
-    despiked = despike(subgrid(series, time_extent(in_despike_period(records, rules))), options.longwave)
-    return _hourly_average(overlay(series, despiked, LONGWAVE_OUT), [LONGWAVE_OUT], options)
+    return _hourly_average(despiked_series(grid, records, rules, options), [LONGWAVE_OUT], options)
 
 
 def _hourly_snow(grid: DataFrame, rules: DataFrame, options: ProductOptions) -> DataFrame:
@@ -114,14 +124,14 @@ def hourly_product(
     """
     require_columns(rules, RULE_COLUMNS, "site rules")
     grid = product_grid(records, options) if grid is None else grid
-    # Longwave and snow need joins slot by slot, so they go their own narrow ways and rejoin by the hour.
+    # Despiking and snow need joins slot by slot, so they go their own narrow ways and rejoin by the hour.
     weather, longwave, snow = side_by_side(
         records.sparkSession,
         lambda: _hourly_weather(grid, options),
         lambda: materialize(_hourly_longwave(grid, records, rules, options), "hourly-longwave"),
         lambda: _hourly_snow(grid, rules, options),
     )
-    hours = attach(attach(weather, longwave, [LONGWAVE_OUT]), snow, DEPTH_COLUMNS)
+    hours = attach(overlay(weather, longwave, LONGWAVE_OUT), snow, DEPTH_COLUMNS)
     return blackout(hours, rules, MET_CHANNELS).select("station", "ts", *PRODUCT_COLUMNS)
 
 

@@ -7,30 +7,44 @@ a fourth, an upper envelope around the smoothed daily median, during a station's
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.channels import LONGWAVE_OUT
-from stationqc.functions.masks import flag_extreme, follows_peak, holds, is_steady, mask_above_envelope, mask_range
+from stationqc.functions.masks import (
+    PEAK_LIMIT,
+    flag_extreme,
+    follows_peak,
+    holds,
+    is_steady,
+    mask_above_envelope,
+    mask_range,
+)
 from stationqc.functions.times import DAY, TEN_MINUTES, day_of, step_phase
 from stationqc.operators.blocks import BLOCK_KEYS, block_of, slot_order, with_margins, with_slots, without_margins
 from stationqc.operators.grid import regularize
 from stationqc.operators.resample import resample_median_std, upsample_days
 from stationqc.operators.rules import in_despike_period
+from stationqc.sources.scratch import materialize
 
 DAY_SLOTS = DAY // TEN_MINUTES
 
 
 @dataclass(frozen=True)
 class LongwaveLimits:
-    """Thresholds of the longwave tests, all strict; radiation is in W/m2."""
+    """Thresholds of the longwave tests, all strict; radiation is in W/m2.
+
+    The baseline of the envelope needs a daily median in ``min_periods`` of its 288 slots.
+    """
 
     magnitude: float = 600.0
     step: float = 20.0
-    peak: float = 1000.0
+    peak: float = PEAK_LIMIT
     slots_after_peak: int = 5
     envelope_width: float = 2.0
+    min_periods: int = 2 * DAY_SLOTS
 
 
 def screen_longwave(grid: DataFrame, limits: LongwaveLimits = LongwaveLimits()) -> DataFrame:
@@ -82,26 +96,29 @@ def daily_longwave_stats(screened: DataFrame) -> DataFrame:
     )
 
 
-def _two_day_baseline() -> Column:
+def _two_day_baseline(min_periods: int) -> Column:
     """The trailing two-day mean of the daily medians that a slot's predecessors carry.
 
     Those slots cover today so far, all of yesterday and the rest of the day before, so three medians
     and the time of day give the mean without a window over slots.
     """
-    today, yesterday = F.col("median_today"), F.col("median_yesterday")
-    slots_today = F.col("slot") % DAY_SLOTS + 1
-    slots_earlier = DAY_SLOTS - slots_today
-    earlier_excess = F.when(slots_earlier > 0, slots_earlier * (F.col("median_earlier") - yesterday)).otherwise(0.0)
-    mean = yesterday + (slots_today * (today - yesterday) + earlier_excess) / (2 * DAY_SLOTS)
-    return F.when(F.col("slot") - F.col("first_slot") >= 2 * DAY_SLOTS - 1, mean)
+    medians = [F.col(f"median_{day}") for day in ("today", "yesterday", "earlier")]
+    slots_today, slots_so_far = F.col("slot") % DAY_SLOTS + 1, F.col("slot") - F.col("first_slot") + 1
+    day_ends = (F.lit(0), slots_today, slots_today + DAY_SLOTS, F.lit(2 * DAY_SLOTS))
+    reach = [F.least(end, slots_so_far) for end in day_ends]
+    weights = [F.nvl2(median, far - near, F.lit(0)) for median, (near, far) in zip(medians, pairwise(reach))]
+    # Summing departures from one of the medians keeps the mean of equal ones exact.
+    level = F.coalesce(medians[1], medians[0], medians[2])
+    excess = sum(F.zeroifnull(weight * (median - level)) for weight, median in zip(weights, medians))
+    return F.when(sum(weights) >= max(min_periods, 1), level + excess / sum(weights))
 
 
 def despike(grid: DataFrame, limits: LongwaveLimits = LongwaveLimits()) -> DataFrame:
     """Screen longwave and mask what is not below ``baseline + envelope_width * spread``; adds both columns.
 
-    Without a baseline nothing passes: in a series' first two days, and for two days after an empty day.
+    Without a baseline nothing passes: by default in a series' first two days, and for two after an empty day.
     """
-    screened = screen_longwave(grid, limits)
+    screened = materialize(screen_longwave(grid, limits), "longwave")
     by_day = Window.partitionBy("station").orderBy("day")
     days = daily_longwave_stats(screened).select(
         "station",
@@ -111,7 +128,8 @@ def despike(grid: DataFrame, limits: LongwaveLimits = LongwaveLimits()) -> DataF
         F.lag("median_wm2", 2).over(by_day).alias("median_earlier"),
         F.col("mean_daily_std").alias("spread"),
     )
-    slots = upsample_days(screened, days).select(*screened.columns, _two_day_baseline().alias("baseline"), "spread")
+    baseline = _two_day_baseline(limits.min_periods).alias("baseline")
+    slots = upsample_days(screened, days).select(*screened.columns, baseline, "spread")
     kept = mask_above_envelope(F.col(LONGWAVE_OUT), F.col("baseline"), F.col("spread"), limits.envelope_width)
     return slots.withColumn(LONGWAVE_OUT, kept)
 

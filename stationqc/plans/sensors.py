@@ -14,7 +14,7 @@ from stationqc.functions.statistics import root_mean_square
 from stationqc.functions.times import TEN_MINUTES, day_of, interval, month_start
 from stationqc.operators.blocks import slot_order, with_margins, without_margins
 from stationqc.operators.columns import drop_missing, melt
-from stationqc.operators.grid import GRID_COLUMNS, regularize
+from stationqc.operators.grid import GRID_COLUMNS, regularize, stored_grid
 from stationqc.operators.quantiles import exact_median
 from stationqc.operators.rules import BLACKOUT
 from stationqc.operators.runs import slot_runs, state_runs
@@ -113,7 +113,7 @@ def tower_level_consistency(records: DataFrame, dictionary: DataFrame) -> DataFr
 
 def filter_attrition(records: DataFrame) -> DataFrame:
     """Per station and month, the slots that each distance and longwave test removes, and their share."""
-    grid = regularize(records, [*SNOW_CHANNELS, LONGWAVE_OUT])
+    grid = stored_grid(records, [*SNOW_CHANNELS, LONGWAVE_OUT])
     tested = screen_longwave(screen_distance(grid).withColumnRenamed("status", "distance"))
     verdicts = tested.withColumns({"longwave": F.col("status"), "month_start": month_start("ts")})
     counts = (

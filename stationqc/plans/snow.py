@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.channels import AIR, DISTANCE, DISTANCE_STD, INFRARED, SNOW_CHANNELS, require_columns
-from stationqc.functions.masks import holds, is_steady, mask_range
+from stationqc.functions.masks import NEAR_ZERO, NOISE_LIMIT, holds, is_clear_of_zero, is_quiet, is_steady, mask_range
 from stationqc.functions.physics import sonic_factor
 from stationqc.functions.times import in_season, water_year
 from stationqc.operators.blocks import slot_order, with_margins, without_margins
@@ -34,8 +34,8 @@ class SnowLimits:
     """Thresholds of the snow-depth steps; those on values are strict."""
 
     step_m: float = 0.15
-    noise_m: float = 0.04
-    near_zero_m: float = 0.001
+    noise_m: float = NOISE_LIMIT
+    near_zero_m: float = NEAR_ZERO
     max_gap_slots: int = 432
     infrared_floor_c: float = -20.0
     snow_free_after_day: int = 182
@@ -58,8 +58,8 @@ def screen_distance(grid: DataFrame, limits: SnowLimits = SnowLimits()) -> DataF
     status = (
         F.when(distance.isNull(), "missing")
         .when(~is_steady(distance, limits.step_m, slot_order()), "step")
-        .when(~holds(F.col(DISTANCE_STD) < limits.noise_m), "noisy")
-        .when(distance <= limits.near_zero_m, "near_zero")
+        .when(~is_quiet(F.col(DISTANCE_STD), limits.noise_m), "noisy")
+        .when(~is_clear_of_zero(distance, limits.near_zero_m), "near_zero")
         .otherwise("kept")
     )
     tested = without_margins(correct_distance(with_margins(grid, before=1)).withColumn("status", status))

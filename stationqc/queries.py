@@ -24,7 +24,7 @@ from stationqc.models import (
     snow_cover,
     snow_seasons,
 )
-from stationqc.operators.grid import regularize, time_census
+from stationqc.operators.grid import regularize, stored_grid, time_census
 from stationqc.operators.resample import weekly_median
 from stationqc.plans import (
     climate,
@@ -42,7 +42,7 @@ from stationqc.plans import (
 )
 from stationqc.sources import logger_files, station_csv
 from stationqc.sources.hourly_csv import published_names
-from stationqc.sources.scratch import scratch_folder
+from stationqc.sources.scratch import materialize, scratch_folder
 from stationqc.sources.tables import read_table, read_tables
 
 RECORDS = "station_records"
@@ -50,6 +50,8 @@ FILES = "logger_files"
 CSV_FILES = "station_csv_files"
 PATCHES = "channel_patches"
 OBSERVATIONS = "snow_observations"
+MAST_RECORDS = "longterm_records"
+MAST_OBSERVATIONS = "longterm_observations"
 VERDICTS = "longwave_reviews"
 STATIONS = "stations"
 RULES = "site_rules"
@@ -75,7 +77,7 @@ def logger_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_channels_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel that a job asks for and a logger file lacks."""
     files, dictionary = read_tables(spark, data_dir, FILES, DICTIONARY)
-    return deliveries.missing_channels(files, deliveries.channel_needs(dictionary))
+    return deliveries.missing_channels(logger_files.logger_headers(files), deliveries.channel_needs(dictionary))
 
 
 def rejected_logger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +167,8 @@ def station_time_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicated times, missing times and each channel's longest gap per station."""
     records = read_table(spark, data_dir, RECORDS)
-    return completeness.quality_report(regularize(records, MET_CHANNELS), time_census(records))
+    census = materialize(time_census(records), "census")
+    return completeness.quality_report(regularize(records, MET_CHANNELS, census=census), census)
 
 
 def channel_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +226,7 @@ def two_day_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return filling.two_day_rolling_mean(read_table(spark, data_dir, RECORDS))
 
 
-# Hourly tables
+# Hourly and ten-minute products
 
 
 def hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +251,12 @@ def hourly_product_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return product.write_hourly_table(records, rules, scratch_folder(spark, "hourly"), hourly.ProductOptions(fill=True))
 
 
+def ten_minute_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored, quality-controlled ten-minute table, with a flag for how each weather value came about."""
+    tables = read_tables(spark, data_dir, RECORDS, RULES, PATCHES)
+    return product.write_ten_minute_table(*tables, scratch_folder(spark, "ten-minute"))
+
+
 def publish_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each station's published hourly CSV file holds, as read back after writing it."""
     records, rules, dictionary = read_tables(spark, data_dir, RECORDS, RULES, DICTIONARY)
@@ -304,12 +313,12 @@ def longwave_fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snow_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regularize(read_table(spark, data_dir, RECORDS), SNOW_CHANNELS)
+    return stored_grid(read_table(spark, data_dir, RECORDS), SNOW_CHANNELS)
 
 
 def corrected_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ultrasonic distance corrected for the speed of sound at the measured air temperature."""
-    corrected = snow.correct_distance(regularize(read_table(spark, data_dir, RECORDS), [AIR, DISTANCE]))
+    corrected = snow.correct_distance(stored_grid(read_table(spark, data_dir, RECORDS), [AIR, DISTANCE]))
     return corrected.select("station", "ts", "sonic_factor", "distance_m")
 
 
@@ -395,6 +404,21 @@ def ground_drift_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     return snow_seasons.drift_corrected_depth(days)
 
 
+def _mast_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    records, observations = read_tables(spark, data_dir, MAST_RECORDS, MAST_OBSERVATIONS)
+    return snow_seasons.snow_days(records, observations)
+
+
+def longterm_snow_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start and end of every snow cover at the masts that have recorded for several years."""
+    return snow_seasons.snow_seasons(_mast_days(spark, data_dir))
+
+
+def longterm_ground_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily snow depth at those masts, above a ground level that follows years of plants and subsidence."""
+    return snow_seasons.drift_corrected_depth(_mast_days(spark, data_dir))
+
+
 # Sensor health
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationqc.sources.filesystem import empty_files
+
 _NUMBERED_NAME = r"^(-?\d{1,19})~(.*)\z"
 _TIE_BREAK_RANGE = 2**30
 
@@ -19,24 +21,37 @@ def landing_name(file_id: Column, file_name: Column) -> Column:
     return F.concat_ws("~", file_id.cast("string"), F.url_encode(file_name))
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id``, ``file_name``, ``received_at`` and ``payload`` of every file below ``folder``.
+def unescape_path(text: Column) -> Column:
+    """Part of a URI with its ``%`` escapes undone; a plus sign stays."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    Executors read the files, each as a whole. Spark does not list files of zero bytes.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    stored_name = F.substring_index("path", "/", -1)
+
+def _as_deliveries(files: DataFrame, uri: str, modified: str, content: Column) -> DataFrame:
+    path = unescape_path(F.col(uri))
+    stored_name = F.substring_index(path, "/", -1)
     number = F.regexp_extract(stored_name, _NUMBERED_NAME, 1).try_cast("bigint")
     given_name = F.when(number.isNotNull(), F.try_url_decode(F.regexp_extract(stored_name, _NUMBERED_NAME, 2)))
-    by_age = F.unix_seconds("modificationTime") * _TIE_BREAK_RANGE + F.pmod(F.xxhash64("path"), F.lit(_TIE_BREAK_RANGE))
+    by_age = F.unix_seconds(modified) * _TIE_BREAK_RANGE + F.pmod(F.xxhash64(path), F.lit(_TIE_BREAK_RANGE))
     return files.select(
         F.coalesce(number, by_age).alias("file_id"),
         F.coalesce(given_name, stored_name).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("payload"),
+        F.col(modified).cast("timestamp_ntz").alias("received_at"),
+        content.alias("payload"),
+        path.alias("path"),
     )
 
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_id``, ``file_name``, ``received_at``, ``payload`` and ``path`` of every file below ``folder``.
+
+    Executors read the files, each as a whole; empty files are included. All other columns come from the
+    listing, so a file that a filter on them rules out is never opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    filled = _as_deliveries(files, "_metadata.file_path", "_metadata.file_modification_time", F.col("content"))
+    return filled.union(_as_deliveries(empty_files(files), "uri", "modified", F.lit(b"")))
+
+
 def _name_piece(position: int) -> Column:
     return F.get(F.split(F.substring_index("file_name", ".", 1), "_"), position)
 

@@ -3,8 +3,29 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def empty_files(scan: DataFrame) -> DataFrame:
+    """``uri`` and ``modified`` of the files that a ``binaryFile`` scan lists but skips, because they have no bytes.
+
+    The listing that Spark holds for the scan stays in the JVM and is compared with the scan's rows on the
+    executors. No file is opened, and only the empty ones are looked up one by one.
+    """
+    spark = scan.sparkSession
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    uris = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    sightings = DataFrame(listed, spark).union(scan.select(F.input_file_name())).groupBy("value").count()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)) for uri, _ in sightings.where("count = 1").collect()]
+    times = [path.getFileSystem(settings).getFileStatus(path).getModificationTime() for path in paths]
+    plain_uris = pa.array([quote(path.toString(), safe=":/") for path in paths], pa.string())
+    found = spark.createDataFrame(pa.table({"uri": plain_uris, "millis": pa.array(times, pa.int64())}))
+    return found.select("uri", F.timestamp_millis("millis").alias("modified"))
 
 
 class Folder:
@@ -35,6 +56,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in an entry and all below it."""
+        return self._fs.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
+    def remove(self, name: str) -> None:
+        """Delete an entry that the caller has made itself in this run."""
+        self._fs.delete(self._hadoop_path(self.child(name)), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path(self.child(name)))

@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationqc.channels import LOGGER_NAMES, MET_CHANNELS
+from stationqc.channels import DIRECTION_CHANNELS, LOGGER_NAMES, MET_CHANNELS
 from stationqc.functions.masks import holds
 from stationqc.functions.text import parse_time
 from stationqc.functions.times import HOUR, SECOND, interval, step_number
+from stationqc.operators.columns import melt
 from stationqc.sources.headers import TIME_HEADER
-from stationqc.sources.sinks import write_csv_files
+from stationqc.sources.sinks import CSV_OPTIONS, write_csv_files
 
 # The established headers of the two snow columns. Despite its name, the first holds the unfiltered depth.
 DEPTH_HEADERS = {"snow_depth": "DistanceSensToGnd(m)", "snow_depth_filtered": "SnowDepthFilter(m)"}
@@ -37,6 +38,24 @@ def write_hourly_csv(
     write_csv_files(published, folder, ["station"], [TIME_HEADER], keep_other_stations)
 
 
+def published_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the published files back: per station and channel, the file's records and times, and the values in it.
+
+    ``n_values`` counts the filled fields, and ``mean_value`` is their mean; directions have none.
+    """
+    channels = [*MET_CHANNELS, *DEPTH_HEADERS]
+    schema = ", ".join(["ts timestamp_ntz", *(f"{name} double" for name in channels), "station string"])
+    hours = spark.read.options(**CSV_OPTIONS).csv(folder, schema).fillna({"station": ""})
+    cells = melt(hours, ["station", "ts"], channels)
+    return cells.groupBy("station", "channel").agg(
+        F.count("*").alias("records"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("value").alias("n_values"),
+        F.when(~F.col("channel").isin(*DIRECTION_CHANNELS), F.avg("value")).alias("mean_value"),
+    )
+
+
 def describe_hourly_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read the published files back: per station its file, header, time range, empty fields and order.
 

@@ -16,6 +16,7 @@ from stationqc.channels import CHANNELS
 from stationqc.functions.text import identifier, parse_time, strip_quotes, unwrap
 from stationqc.sources.deliveries import with_station
 from stationqc.sources.headers import TIME_HEADER, channel_positions
+from stationqc.sources.scratch import materialize
 
 PREAMBLE_LINES = 4
 
@@ -66,10 +67,15 @@ def _opened(files: DataFrame) -> DataFrame:
     return decoded.drop("payload").withColumn("header", _header(F.col("lines")))
 
 
-def _numbered_lines(opened: DataFrame, skip_lines: int) -> DataFrame:
-    """One row per line after the first ``skip_lines``; the empty rest after a final line end is no line."""
+def _numbered_lines(opened: DataFrame, skip_lines: int, mark_end: bool = False) -> DataFrame:
+    """One row per line after the first ``skip_lines``; the empty rest after a final line end is no line.
+
+    With ``mark_end``, a null line closes every file.
+    """
     n_lines = F.size("lines") - (F.element_at("lines", -1) == "").cast("int")
     wanted = F.slice("lines", skip_lines + 1, F.greatest(n_lines - skip_lines, F.lit(0)))
+    if mark_end:
+        wanted = F.array_append(wanted, F.lit(None).cast("string"))
     exploded = opened.select("*", F.posexplode(wanted).alias("line_no", "line")).drop("lines")
     return exploded.withColumns(
         {"line_no": (F.col("line_no") + (skip_lines + 1)).cast("bigint"), "line": unwrap(F.col("line"))}
@@ -89,39 +95,32 @@ def logger_headers(files: DataFrame) -> DataFrame:
     return _opened(files).drop("lines")
 
 
-def _with_other_columns(opened: DataFrame) -> DataFrame:
-    """Add the indexes and names of the columns that are neither the time nor a known channel.
+def with_layout(headers: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Add the ``positions`` of ``channels`` in ``header``, and the indexes and names of the ``others`` but the time.
 
     A repeated name gets a comma and its index appended, which no real name can contain.
     """
     indexes = "filter(transform(header, (name, i) -> i), i -> i > 0 AND NOT array_contains(positions, i))"
     names = "transform(others, i -> if(array_position(header, header[i]) > i, header[i], concat(header[i], ',', i)))"
-    return opened.withColumn("others", F.expr(indexes)).withColumn("other_names", F.expr(names))
+    placed = headers.withColumn("positions", channel_positions(F.col("header"), channels))
+    return placed.withColumn("others", F.expr(indexes)).withColumn("other_names", F.expr(names))
 
 
 def _field_at(index: str) -> str:
     return f"nullif(get(fields, {index}), '')"
 
 
-def logger_records(
-    files: DataFrame,
-    channels: Sequence[str] = CHANNELS,
-    skip_lines: int = PREAMBLE_LINES,
-) -> DataFrame:
-    """One row per line that follows the preamble of a file with a header and starts with a valid time.
-
-    Channels stay text, junk included, and are null where the field is empty or absent. The map
-    ``other_columns`` keeps whatever else the header names, such as record numbers.
-    """
-    opened = _opened(files).withColumn("positions", channel_positions(F.col("header"), channels))
-    lines = _numbered_lines(_with_other_columns(opened), skip_lines)
-    timed = lines.withColumns(
+def _timed(lines: DataFrame) -> DataFrame:
+    return lines.withColumns(
         {
             "ts": F.when(F.col("header").isNotNull(), parse_time(_first_field(F.col("line")))),
             "fields": _fields(F.col("line")),
         }
     )
-    return drop_invalid_times(timed).selectExpr(
+
+
+def _record_columns(channels: Sequence[str]) -> list[str]:
+    return [
         "file_id",
         "line_no",
         "file_name",
@@ -130,7 +129,30 @@ def logger_records(
         "ts",
         *(f"{_field_at(f'positions[{i}]')} AS {identifier(name)}" for i, name in enumerate(channels)),
         f"map_from_arrays(other_names, transform(others, i -> {_field_at('i')})) AS other_columns",
-    )
+    ]
+
+
+def logger_records(
+    files: DataFrame,
+    channels: Sequence[str] = CHANNELS,
+    skip_lines: int = PREAMBLE_LINES,
+) -> DataFrame:
+    """One row per line that follows the preamble of a file with a header and starts with a valid time.
+
+    Channels stay text, junk included, and are null where the field is empty or absent. The map
+    ``other_columns`` keeps whatever else the header names, such as record numbers.
+    """
+    lines = _numbered_lines(with_layout(_opened(files), channels), skip_lines)
+    return drop_invalid_times(_timed(lines)).selectExpr(*_record_columns(channels))
+
+
+def stored_records_and_headers(files: DataFrame, skip_lines: int = PREAMBLE_LINES) -> tuple[DataFrame, DataFrame]:
+    """:func:`logger_records` and :func:`logger_headers` from one pass over the files."""
+    lines = _timed(_numbered_lines(with_layout(_opened(files)), skip_lines, mark_end=True))
+    rows = lines.where("ts IS NOT NULL OR line IS NULL")
+    stored = materialize(rows.selectExpr(*_record_columns(CHANNELS), "nvl2(line, NULL, header) AS header"), "parsed")
+    headers = stored.where("ts IS NULL").select("file_id", "file_name", "station", "header")
+    return drop_invalid_times(stored).drop("header"), headers
 
 
 def drop_invalid_times(rows: DataFrame) -> DataFrame:

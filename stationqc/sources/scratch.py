@@ -1,10 +1,14 @@
-"""Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
+"""Intermediate results in the cluster's shared folder, where they survive the loss of executors.
+
+Each is a Parquet table in a new folder, which goes away when the application ends.
+"""
 
 from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stationqc.sources.filesystem import Folder
 
@@ -12,16 +16,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``; only a session within one process may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="stationqc-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -30,14 +31,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute a large result once, as Parquet, so that each later reader scans only its own columns."""
+    """Compute a result once and cut its lineage; each later reader scans only its own columns."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a small result once and cut its lineage with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize_counted(rows: DataFrame, purpose: str, *figures: Column) -> tuple:
+    """The stored rows, their number and any aggregate ``figures``, all taken while writing."""
+    seen = Observation()
+    named = (figure.alias(f"figure_{place}") for place, figure in enumerate([F.count("*"), *figures]))
+    return materialize(rows.observe(seen, *named), purpose), *seen.get.values()

@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 from stationqc.sources.filesystem import Folder
 
 CSV_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "escape": '"'}
+NO_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# With two of Unicode's noncharacters as its special ones, the CSV writer passes a line on as it is.
+_VERBATIM_OPTIONS = {"sep": "\ufdd0", "quote": "\ufdd1", "ignoreTrailingWhiteSpace": False}
 
 
 def _claim(spark: SparkSession, path: str) -> None:
@@ -74,6 +78,12 @@ def write_csv_files(
     writer.options(maxRecordsPerFile=0, **CSV_OPTIONS).partitionBy(*keys).csv(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Replace the subfolders of the values of ``keys`` that occur in ``rows``, and touch no others."""
-    _replacing(rows.hint("rebalance", *keys), path, keep_other_partitions=True).partitionBy(*keys).parquet(path)
+def write_csv_lines(lines: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Like :func:`write_csv_files`, for files that differ in their columns: each row is a finished ``line``."""
+    arranged = lines.repartition(*keys).sortWithinPartitions(*keys, *order).select(*keys, "line")
+    _replacing(arranged, path).options(maxRecordsPerFile=0, **_VERBATIM_OPTIONS).partitionBy(*keys).csv(path)
+
+
+def write_station_report(report: DataFrame, path: str, keep_other_stations: bool = False) -> None:
+    """Store a few rows per station as Parquet, in one folder each."""
+    _replacing(report.repartition("station"), path, keep_other_stations).partitionBy("station").parquet(path)

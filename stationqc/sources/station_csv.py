@@ -14,20 +14,56 @@ from pyspark.sql import functions as F
 
 from stationqc.channels import CHANNELS
 from stationqc.functions.text import is_wrapped, parse_time, to_numeric, unwrap
-from stationqc.sources.deliveries import read_deliveries
+from stationqc.sources.deliveries import read_deliveries, unescape_path
 from stationqc.sources.headers import TIME_HEADER, channel_positions
+from stationqc.sources.logger_files import with_layout
+from stationqc.sources.sinks import NO_VALUE_FOLDER, write_csv_lines
 
 LEGACY_SUFFIX = "_legacy.dat"
 
 # A properly closed quoted field may hold commas and line ends; any other field ends at the next one.
 _FIELD = r'(?:"(?:[^"]|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]|\r(?!\n))*+)'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_DELIVERY_FOLDERS = r"/station=([^/]*)/file_id=(-?\d+)/[^/]*\z"
+
+
+def _csv_line(fields: Column) -> Column:
+    def quoted(field: Column) -> Column:
+        escaped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",\r\n]'), escaped).otherwise(field)
+
+    return F.array_join(F.transform(fields, quoted), ",", "")
+
+
+def write_delivery_csv(clean: DataFrame, headers: DataFrame, folder: str) -> None:
+    """Write each delivery's records by time, under its own header, to ``<folder>/station=<code>/file_id=<id>``."""
+    # For each column after the time, its place among the channels followed by the other columns.
+    places = "transform(slice(header, 2, size(header)), (_, i) -> array_position(concat(positions, others), i + 1))"
+    layouts = with_layout(headers.where("header IS NOT NULL")).select(
+        "file_id", _csv_line(F.col("header")).alias("header"), F.expr(places).cast("array<int>").alias("places")
+    )
+    values = F.concat(F.array(*CHANNELS), F.map_values("other_columns"))
+    rows = clean.join(layouts, "file_id").withColumn("values", values)
+    line = _csv_line(F.expr("array_prepend(transform(places, place -> values[place - 1]), string(ts))"))
+    first_lines = layouts.join(clean.select("station", "file_id").distinct(), "file_id")
+    lines = rows.select("station", "file_id", "ts", "line_no", line.alias("line")).unionByName(
+        first_lines.selectExpr("station", "file_id", "header AS line"), allowMissingColumns=True
+    )
+    write_csv_lines(lines, folder, ["station", "file_id"], ["ts", "line_no"])
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``csv_id``, ``file_name`` and ``csv_text`` of every file below ``folder``."""
-    text = F.regexp_replace(F.col("payload").cast("string"), "^\ufeff", "")
-    return read_deliveries(spark, folder).select(F.col("file_id").alias("csv_id"), "file_name", text.alias("csv_text"))
+    """``csv_id``, ``file_name`` and ``csv_text`` of every file below ``folder``.
+
+    A file in the folders of :func:`write_delivery_csv` has their id, and its name is led by their station.
+    """
+    station, file_id = (F.regexp_extract("path", _DELIVERY_FOLDERS, group) for group in (1, 2))
+    led_name = F.concat(unescape_path(F.replace(station, F.lit(NO_VALUE_FOLDER))), F.lit("_"), "file_name")
+    return read_deliveries(spark, folder).select(
+        F.coalesce(file_id.try_cast("bigint"), "file_id").alias("csv_id"),
+        F.when(file_id != "", led_name).otherwise(F.col("file_name")).alias("file_name"),
+        F.regexp_replace(F.col("payload").cast("string"), "^\ufeff", "").alias("csv_text"),
+    )
 
 
 def _unquoted(field: Column) -> Column:

@@ -18,6 +18,7 @@ LOGGER_FILES_SCHEMA = "file_id bigint, file_name string, received_at timestamp_n
 OBSERVATIONS_SCHEMA = (
     "obs_id bigint, station string, observed_at timestamp_ntz, depth_m double, snow_present boolean, remark string"
 )
+PATCHES_SCHEMA = "patch_id bigint, station string, channel string, ts timestamp_ntz, patch_value double"
 RULES_SCHEMA = (
     "rule_id bigint, kind string, station string, channel string, "
     "start_ts timestamp_ntz, end_ts timestamp_ntz, threshold double"

@@ -1,26 +1,29 @@
 """A partitioned Parquet table whose updates take effect whole or not at all.
 
 Overwriting a partition in place loses its rows if the job stops halfway, which is unacceptable when
-the new rows are computed from the old ones. Here Spark writes new partitions to a fresh folder, and
-one small numbered file then names the folder of every current partition. A table has one writer.
+the new rows are computed from the old ones. Here Spark writes new rows to a fresh folder, and one
+small numbered file then names the folders of every partition. A table has one writer.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections import deque
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationqc.functions.times import DAY, interval, step_number
+from stationqc.functions.times import DAY, step_number
 from stationqc.sources.filesystem import Folder
 from stationqc.sources.tables import read_folders
 
+# A reader has the time of so many further versions to finish.
+KEPT_VERSIONS = 8
+
 
 @dataclass(frozen=True)
 class ByTime:
@@ -29,34 +32,39 @@ class ByTime:
     days: int = 28
     column: str = "ts"
 
-    def part(self, shift: timedelta = timedelta(0)) -> Column:
-        """The partition of a row, or of the moment ``shift`` after it."""
-        return step_number(F.col(self.column) + interval(shift), self.days * DAY)
+    def part(self) -> Column:
+        """The partition of a row."""
+        return step_number(self.column, self.days * DAY)
 
 
 @dataclass(frozen=True)
-class ByStation:
-    """A fixed number of partitions, each of which holds all rows of some stations."""
+class ByNumber:
+    """Partitions that the rows name themselves, in ``column``."""
 
-    buckets: int = 8
+    column: str
 
     def part(self) -> Column:
         """The partition of a row."""
-        return F.pmod(F.xxhash64("station"), F.lit(self.buckets))
+        return F.col(self.column)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: where each partition is, and the last stream batch that it includes."""
+    """One state of a table: each partition's folders, oldest first, and the last stream batch that it includes."""
 
     layout: str
     number: int = 0
     batch_id: int = -1
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
 
+    @property
+    def file(self) -> str:
+        return f"{self.number:012d}.json"
 
-def _version_file(number: int) -> str:
-    return f"{number:012d}.json"
+    def folders_of(self, parts: Iterable[int] | None = None) -> list[str]:
+        """The folders of these partitions, or of all."""
+        wanted = self.folders if parts is None else self.folders.keys() & map(str, parts)
+        return [folder for part in sorted(wanted) for folder in self.folders[part]]
 
 
 def distinct_parts(rows: DataFrame, *parts: Column) -> list[int]:
@@ -66,66 +74,76 @@ def distinct_parts(rows: DataFrame, *parts: Column) -> list[int]:
 
 
 class VersionedTable:
-    """The table in ``folder``, which is empty until its first update."""
+    """The table in ``folder``, which is empty until its first update.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, layout: ByTime | ByStation) -> None:
+    A writer removes what it has itself written once none of its last :data:`KEPT_VERSIONS` versions uses it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, layout: ByTime | ByNumber) -> None:
         self.layout = layout
         self._spark = spark
-        self._folder = folder
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._versions = Folder(spark, f"{folder}/versions")
+        self._data, self._versions = Folder(spark, f"{folder}/data"), Folder(spark, f"{folder}/versions")
         self._known = Version(repr(layout))
+        self._own_versions: deque[Version] = deque()
+        self._own_folders: dict[str, set[str]] = {}
         if self.current().layout != repr(layout):
             raise ValueError(f"{folder} is laid out {self.current().layout}, not {layout}")
 
     def current(self) -> Version:
-        """The newest complete version, found in doubling strides because a stream leaves many."""
-        number, stride = self._known.number, 1
-        while stride:
-            if self._versions.has(_version_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number > self._known.number:
-            self._known = Version(**json.loads(self._versions.read_text(_version_file(number))))
+        """The newest complete version."""
+        newest = max(self._versions.names(), default=self._known.file)
+        if newest != self._known.file:
+            self._known = Version(**json.loads(self._versions.read_text(newest)))
         return self._known
 
-    def _paths(self, parts: Iterable[int] | None) -> list[str]:
-        folders = self.current().folders
-        wanted = folders if parts is None else folders.keys() & map(str, parts)
-        return [f"{self._folder}/data/{folders[part]}/part={part}" for part in sorted(wanted)]
-
-    def holds_any(self, parts: Iterable[int]) -> bool:
-        """Whether any of these partitions has rows."""
-        return bool(self._paths(parts))
-
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The current rows of these partitions, or of all. Later updates do not change the result."""
-        return read_folders(self._spark, self._schema, self._paths(parts))
+        return self._rows_in(self.current().folders_of(parts))
 
     def replace(self, parts: Iterable[int], rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of these partitions; one that gets no rows becomes empty."""
-        previous, replaced = self.current(), set(map(str, parts))
-        name = uuid.uuid4().hex
-        target = Folder(self._spark, f"{self._folder}/data/{name}")
-        placed = rows.select(*self._columns, self.layout.part().alias("part"))
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(target.path)
-
-        written = {entry.removeprefix("part=") for entry in target.names()}
-        if not written <= replaced:
-            raise ValueError(f"Rows belong to partitions that are not being replaced: {sorted(written - replaced)}")
-        untouched = {part: folder for part, folder in previous.folders.items() if part not in replaced}
-        version = Version(
-            previous.layout,
-            previous.number + 1,
-            previous.batch_id if batch_id is None else batch_id,
-            untouched | dict.fromkeys(written, name),
-        )
-        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        emptied, written = {str(part): [] for part in parts}, self._write(rows)
+        if strays := sorted(written.keys() - emptied.keys()):
+            raise ValueError(f"Rows belong to partitions that are not being replaced: {strays}")
+        self._commit(emptied | written, batch_id)
 
     def superseded(self) -> list[str]:
-        """The partition folders that the current version does not use, for a retention job to expire."""
-        data = Folder(self._spark, f"{self._folder}/data")
-        writes = (Folder(self._spark, data.child(name)) for name in data.names())
-        return sorted({write.child(part) for write in writes for part in write.names()} - set(self._paths(None)))
+        """The folders that the current version does not use. Those of earlier runs are left to a retention job."""
+        writes = (Folder(self._spark, self._data.child(name)) for name in self._data.names())
+        used = map(self._data.child, self.current().folders_of())
+        return sorted({write.child(part) for write in writes for part in write.names()} - set(used))
+
+    def _rows_in(self, folders: Iterable[str]) -> DataFrame:
+        return read_folders(self._spark, self._schema, [self._data.child(folder) for folder in folders])
+
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+        """Store ``rows``, sorted so that readers can skip most, and give the new folder of each partition."""
+        name = uuid.uuid4().hex
+        target = Folder(self._spark, self._data.child(name))
+        placed = rows.select(*self._columns, self.layout.part().alias("part")).hint("rebalance", "part")
+        placed.sortWithinPartitions("part", self.layout.column).write.partitionBy("part").parquet(target.path)
+        written = {entry.removeprefix("part="): [f"{name}/{entry}"] for entry in target.names()}
+        self._own_folders[name] = {folder for (folder,) in written.values()}
+        return written
+
+    def _commit(self, changes: Mapping[str, list[str]], batch_id: int | None = None) -> int:
+        previous = self.current()
+        folders = {part: own for part, own in {**previous.folders, **changes}.items() if own}
+        last_batch = previous.batch_id if batch_id is None else batch_id
+        version = Version(previous.layout, previous.number + 1, last_batch, folders)
+        self._versions.create_text(version.file, json.dumps(asdict(version)))
+        self._own_versions.append(version)
+        self._expire()
+        return version.number
+
+    def _expire(self) -> None:
+        if len(self._own_versions) <= KEPT_VERSIONS:
+            return
+        self._versions.remove(self._own_versions.popleft().file)
+        used = {folder for version in self._own_versions for folder in version.folders_of()}
+        for name, folders in self._own_folders.items():
+            for unused in folders - used if folders & used else [name]:
+                self._data.remove(unused)
+        self._own_folders = {name: folders & used for name, folders in self._own_folders.items() if folders & used}

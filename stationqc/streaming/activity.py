@@ -2,49 +2,58 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationqc.channels import AIR
-from stationqc.functions.times import DAY, TEN_MINUTES, interval, step_number
+from stationqc.functions.times import DAY, HOUR, TEN_MINUTES, interval, step_number
 from stationqc.operators.columns import with_numbers
 from stationqc.operators.gaps import SHORT_GAP_SLOTS
 from stationqc.operators.runs import merge_spans
-from stationqc.sources.versioned import ByStation, VersionedTable, distinct_parts
+from stationqc.sources.keyed import KeyedTable, touched_periods
+from stationqc.sources.versioned import ByTime
 from stationqc.streaming.job import StreamJob
 
 # The longest pause between two readings that gap filling can still close.
 SESSION_PAUSE = (SHORT_GAP_SLOTS + 1) * TEN_MINUTES
 
+_ALL_TIME = datetime.max - datetime.min + DAY
+
 
 class ReportingSessionsStream(StreamJob):
     """Keeps each station's unbroken reporting periods; late rows extend them or unite them."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, max_pause: timedelta = SESSION_PAUSE, layout: ByStation = ByStation()
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_pause: timedelta = SESSION_PAUSE) -> None:
         super().__init__(spark, folder)
         self._max_pause = max_pause
         schema = "station string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_rows bigint"
-        self._sessions = VersionedTable(spark, f"{folder}/sessions", schema, layout)
+        # Filed under their ends, the sessions that current rows can extend all lie in the newest hours.
+        by_end = ByTime(days=364, column="last_ts")
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["last_ts", "station"], by_end)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return records.select("station", "ts").writeStream.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch, unless the table has it already: its rows must not be counted twice."""
-        if batch_id <= self._sessions.current().batch_id:
+        periods = touched_periods(batch, margin=self._max_pause)
+        if not periods or batch_id <= self._sessions.current().batch_id:
             return
         # Times within one clock interval of the longest pause always share a session.
         spans = batch.groupBy("station", step_number("ts", self._max_pause).alias("interval")).agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_rows")
         )
-        parts = distinct_parts(batch, self._sessions.layout.part())
-        known = self._sessions.read(parts).unionByName(spans.drop("interval"))
-        self._sessions.replace(parts, merge_spans(known, ["station"], self._max_pause, {"n_rows": F.sum}), batch_id)
+        pause = interval(self._max_pause)
+        reach = batch.groupBy("station").agg((F.min("ts") - pause).alias("since"), (F.max("ts") + pause).alias("until"))
+        recent = self._sessions.read_during([(periods[0][0], _ALL_TIME // HOUR)])
+        near = recent.join(reach, "station").where("last_ts >= since AND first_ts <= until").select(recent.columns)
+        both = near.unionByName(spans.drop("interval").withColumn("changed", F.lit(True)), allowMissingColumns=True)
+        merged = merge_spans(both, ["station"], self._max_pause, {"n_rows": F.sum, "changed": F.max})
+        absorbed = near.join(merged, ["last_ts", "station"], "left_anti")
+        self._sessions.update(merged.where("changed").drop("changed"), absorbed, batch_id)
 
     def result(self) -> DataFrame:
         return self._sessions.read()
@@ -64,7 +73,7 @@ class StationStatusStream(StreamJob):
             "station string, n_rows bigint, last_ts timestamp_ntz, last_received timestamp_ntz, "
             "air_ts timestamp_ntz, air_c double"
         )
-        self._board = VersionedTable(spark, f"{folder}/board", schema, ByStation(buckets=1))
+        self._board = KeyedTable(spark, f"{folder}/board", schema, ["station"], ByTime(_ALL_TIME.days, "last_ts"))
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         air = F.when(F.col(AIR).isNotNull(), F.struct("ts", "seq", AIR))
@@ -80,10 +89,7 @@ class StationStatusStream(StreamJob):
 
     def process(self, updated: DataFrame, batch_id: int) -> None:
         """Put the stations that a batch updated on the board."""
-        figures = F.struct(*(name for name in updated.columns if name != "station"))
-        both = self._board.read().unionByName(updated)
-        newest = both.groupBy("station").agg(F.max_by(figures, "n_rows").alias("figures"))
-        self._board.replace([0], newest.select("station", "figures.*"), batch_id)
+        self._board.update(updated, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """The board. A station is ``silent`` if its last delivery is long before the network's last."""

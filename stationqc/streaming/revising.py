@@ -1,6 +1,6 @@
 """Jobs whose earlier results are revised when late or corrected readings arrive.
 
-Each batch is upserted into a table of current readings. The time partitions that the batch can
+Each batch is upserted into a table of current readings. The hours of each station that the batch can
 affect are then derived anew from that table. Both steps give the same result when repeated, so a
 batch that is replayed after a stop does no harm.
 """
@@ -9,23 +9,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stationqc.channels import CHANNELS, DISTANCE, LINEAR_CHANNELS, LONGWAVE_OUT, select_channels
-from stationqc.functions.times import HOUR, TEN_MINUTES
-from stationqc.jobs.reading_store import ReadingStore
+from stationqc.functions.times import HOUR, TEN_MINUTES, step_number
+from stationqc.jobs.reading_store import READING_KEYS, ReadingStore
 from stationqc.operators.dedup import RECORD_ORDER
 from stationqc.operators.joins import asof_join
 from stationqc.operators.resample import resample
 from stationqc.plans.longwave import LongwaveLimits, flag_longwave_readings
-from stationqc.sources.versioned import ByTime, VersionedTable, distinct_parts
+from stationqc.sources.keyed import KeyedTable, touched_periods
+from stationqc.sources.versioned import ByTime
 from stationqc.streaming.job import StreamJob
 
 
+def _station_hours(rows: DataFrame, time: str = "ts", before: int = 0, after: int = 0) -> DataFrame:
+    """The numbered hours in which each station has ``rows``, and so many hours ``before`` and ``after`` these."""
+    own = rows.select("station", step_number(time, HOUR).alias("hour")).distinct()
+    return own.withColumn("hour", F.explode(F.sequence(F.col("hour") - before, F.col("hour") + after)))
+
+
+def _within(rows: DataFrame, station_hours: DataFrame, time: str = "ts") -> DataFrame:
+    placed = rows.withColumn("hour", step_number(time, HOUR))
+    return placed.join(station_hours, ["hour", "station"], "left_semi").select(rows.columns)
+
+
 class LatestReadingsStream(StreamJob):
     """Keeps one numeric row per station and time: the last that was logged, in whatever order they arrive."""
 
@@ -34,7 +45,6 @@ class LatestReadingsStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.channels = channels
-        self.layout = layout
         self.store = ReadingStore(spark, f"{folder}/readings", channels, layout)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
@@ -47,11 +57,6 @@ class LatestReadingsStream(StreamJob):
     def result(self) -> DataFrame:
         return self.store.readings()
 
-    def _readings_leading_into(self, parts: Sequence[int], lookback: timedelta) -> DataFrame:
-        """The readings of these partitions, and those up to ``lookback`` before each."""
-        nearby = self.store.readings({*parts, *(part - 1 for part in parts)})
-        return nearby.where(self.layout.part().isin(parts) | self.layout.part(lookback).isin(parts))
-
 
 class HourlyMeansStream(LatestReadingsStream):
     """Keeps provisional means of the current readings per station and clock hour."""
@@ -61,13 +66,13 @@ class HourlyMeansStream(LatestReadingsStream):
     ) -> None:
         super().__init__(spark, folder, channels, layout)
         schema = "station string, ts timestamp_ntz, readings bigint" + "".join(f", {name} double" for name in channels)
-        self._hours = VersionedTable(spark, f"{folder}/hours", schema, layout)
+        self._hours = KeyedTable(spark, f"{folder}/hours", schema, READING_KEYS, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if parts := distinct_parts(batch, self.layout.part()):
-            self.store.upsert(batch, parts)
+        if periods := touched_periods(batch):
+            self.store.upsert(batch, periods)
             figures = {"readings": F.count("*"), **{name: F.avg(name) for name in self.channels}}
-            self._hours.replace(parts, resample(self.store.readings(parts), figures, HOUR))
+            self._hours.update(resample(_within(self.store.readings(periods), _station_hours(batch)), figures, HOUR))
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -82,14 +87,16 @@ class LongwaveScreenStream(LatestReadingsStream):
         super().__init__(spark, folder, [LONGWAVE_OUT], layout)
         self._limits = limits
         schema = "station string, ts timestamp_ntz, raw_value double, reason string"
-        self._flags = VersionedTable(spark, f"{folder}/flags", schema, layout)
+        self._flags = KeyedTable(spark, f"{folder}/flags", schema, READING_KEYS, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reach = max(1, self._limits.slots_after_peak) * TEN_MINUTES
-        if parts := distinct_parts(batch, self.layout.part(), self.layout.part(reach)):
-            self.store.upsert(batch, parts)
-            flags = flag_longwave_readings(self._readings_leading_into(parts, reach), self._limits)
-            self._flags.replace(parts, flags.where(self.layout.part().isin(parts)))
+        reach = -(-max(1, self._limits.slots_after_peak) * TEN_MINUTES // HOUR)
+        if periods := touched_periods(batch, margin=reach * HOUR):
+            self.store.upsert(batch, periods)
+            nearby = _within(self.store.readings(periods), _station_hours(batch, before=reach, after=reach))
+            affected = _station_hours(batch, after=reach)
+            flags = _within(flag_longwave_readings(nearby, self._limits), affected)
+            self._flags.update(flags, outdated=_within(self._flags.read_during(periods), affected))
 
     def result(self) -> DataFrame:
         return self._flags.read()
@@ -109,7 +116,8 @@ class ObservationMatchStream(LatestReadingsStream):
             "obs_id bigint, station string, observed_at timestamp_ntz, depth_m double, "
             f"seq bigint, ts timestamp_ntz, {DISTANCE} double"
         )
-        self._matches = VersionedTable(spark, f"{folder}/matches", schema, replace(layout, column="observed_at"))
+        by_observation = replace(layout, column="observed_at")
+        self._matches = KeyedTable(spark, f"{folder}/matches", schema, ["obs_id"], by_observation)
 
     def writer(self, records: DataFrame, observations: DataFrame) -> DataStreamWriter:
         readings = select_channels(records, self.channels, RECORD_ORDER)
@@ -117,12 +125,14 @@ class ObservationMatchStream(LatestReadingsStream):
         return both.writeStream.foreachBatch(self.process)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if parts := distinct_parts(batch, self.layout.part(), self.layout.part(HOUR), self._matches.layout.part()):
-            self.store.upsert(batch.where("ts IS NOT NULL"), parts)
+        if periods := touched_periods(batch, F.coalesce("ts", "observed_at"), margin=HOUR):
+            records = batch.where("ts IS NOT NULL")
+            self.store.upsert(records, periods)
+            waiting = _within(self._matches.read_during(periods), _station_hours(records, after=1), "observed_at")
             arrived = batch.where("observed_at IS NOT NULL").select(*self._OBSERVATION)
-            observations = self._matches.read(parts).select(*self._OBSERVATION).union(arrived).distinct()
-            readings = self._readings_leading_into(parts, HOUR)
-            self._matches.replace(parts, asof_join(observations, readings, "observed_at", HOUR))
+            observations = waiting.select(*self._OBSERVATION).union(arrived).distinct()
+            readings = _within(self.store.readings(periods), _station_hours(observations, "observed_at", before=1))
+            self._matches.update(asof_join(observations, readings, "observed_at", HOUR))
 
     def result(self) -> DataFrame:
         return self._matches.read().where("seq IS NOT NULL")

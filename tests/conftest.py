@@ -48,16 +48,22 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample network: 26 stations with a few weeks of readings each."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def seasons_dir() -> str:
     """A larger sample network, whose records are long enough to show snow come and go."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,14 +1,37 @@
-"""Looking at the plan that Spark would run."""
+"""Looking at the plans that Spark runs and at the files that it writes."""
 
 from __future__ import annotations
 
 import io
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
+
+
+def executed_plans(spark: SparkSession, build: Callable[[], DataFrame]) -> list[str]:
+    """The formatted plan of every action that building a result, and then computing it, runs."""
+    history, name = spark._jsparkSession.sharedState().statusStore(), uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(name)
+    try:
+        build().write.format("noop").mode("overwrite").save()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = history.executionsList().takeRight(100)
+    executions = (recent.apply(index) for index in range(recent.size()))
+    return [execution.physicalPlanDescription() for execution in executions if execution.description() == name]
+
+
+def stored_rows(folder: Path) -> dict[Path, int]:
+    """The number of rows in each Parquet file below ``folder``."""
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")}

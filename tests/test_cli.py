@@ -27,11 +27,19 @@ def test_ingest_then_hourly(run, tmp_path):
     run("ingest @raw @out --csv")
     run("hourly @out/clean @out --rules @rules.csv --fill --csv")
     [clean], [published] = (tmp_path.glob(f"out/{name}/station=007/**/*.csv") for name in ("clean_csv", "published"))
-    assert list(pd.read_csv(clean)["other_columns"]) == ['{"RECORD":"2"}', '{"RECORD":"1"}']
+    assert list(pd.read_csv(clean)["RECORD"]) == [2, 1]
     assert list(pd.read_csv(published)["AirTC_10ft_Avg"]) == [2.5, 6]
     assert list(pd.read_parquet(tmp_path / "out/quarantine")["line"]) == ["broken"]
 
 
+def test_the_second_stage_can_start_from_exported_csv_files(run, tmp_path):
+    run("ingest @raw @first --csv")
+    run("load-csv @first/clean_csv @second")
+    run("ten-minute @second/readings @second --rules @rules.csv --origin 2000-01-01T00:00 --min-periods 1")
+    stored = pd.read_parquet(tmp_path / "second/ten_minute/station=007")
+    assert list(stored[AIR]) == list(range(7)) and "".join(stored["flags"].str[4]) == "GFFFFFG"
+
+
 def test_upsert_then_merge(spark, run, tmp_path):
     run("upsert @records @store")
     run("merge @raw @store")

@@ -1,8 +1,9 @@
+import pandas as pd
 import pytest
 
 from stationqc.channels import LONGWAVE_OUT
 from stationqc.plans.longwave import LongwaveLimits, despike, flag_longwave_readings, screen_longwave
-from tests.building import column, frame, grid, slot_time, tuples
+from tests.building import by_time, column, frame, grid, slot_time, tuples
 
 N = None
 
@@ -29,6 +30,14 @@ def test_an_empty_day_erases_the_baseline_for_two_more(spark):
     assert [slot for slot, value in enumerate(baseline) if value is not None] == [287, *range(719, 864)]
 
 
+@pytest.mark.parametrize("min_periods", [1, 100, 288])
+def test_the_baseline_may_do_with_fewer_slots(spark, min_periods):
+    values = [100] * 100 + [200] * 144 + [N] * 144 + [300] * 144 + [400] * 200
+    despiked = despike(grid(spark, slot_time(44), **{LONGWAVE_OUT: values}), LongwaveLimits(min_periods=min_periods))
+    expected = pd.Series(values, dtype=float).rolling(288, min_periods=min_periods).mean()
+    assert list(by_time(despiked)["baseline"]) == pytest.approx(list(expected), nan_ok=True)
+
+
 @pytest.mark.parametrize(("outlier", "kept"), [(315, N), (287, 287)])
 def test_only_high_outliers_fail_the_envelope(spark, outlier, kept):
     values = [300, 302] * 216

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationqc import queries
-from stationqc.models import classifier
+from stationqc.models import classifier, offsets
 from stationqc.models.anomalies import SCORED_CHANNELS
 from stationqc.models.clipping import sigma_clip
 from stationqc.models.offsets import temperature_offsets
@@ -45,6 +45,23 @@ def test_clipping_is_the_same_inside_and_across_tasks(spark, values_per_task):
     assert tuples(sigma_clip(rows, ["key"], "x", values_per_task=values_per_task)) == expected
 
 
+@pytest.mark.parametrize("values_per_task", [0, 10_000])
+def test_values_at_exactly_three_deviations_stay_and_those_just_beyond_go(spark, values_per_task):
+    cases = [(round(301.7 + 3.3 * n, 1), round(0.9 + 0.3 * n, 1)) for n in range(60)]
+    groups = [[mean] * 17 + [round(mean - step, 1), round(mean + step, 1)] for mean, step in cases]
+    groups.append([301.7] * 17 + [300.8, 302.600001])
+    rows = frame(spark, "key int, x double", [(key, x) for key, values in enumerate(groups) for x in values])
+    clipped = tuples(sigma_clip(rows, ["key"], "x", values_per_task=values_per_task))
+    assert [row[1:4] for row in clipped] == [(0, 19, 0)] * 60 + [(2, 17, 2)]
+
+
+def test_offsets_that_do_not_converge_fail_the_job(spark, monkeypatch):
+    monkeypatch.setattr(offsets, "_conjugate_gradient_step", lambda members, state: state)
+    hours = frame(spark, "station string, ts timestamp_ntz, air_c double", [(s, slot_time(0), ord(s)) for s in "AB"])
+    with pytest.raises(ArithmeticError, match="site X"):
+        temperature_offsets(hours, frame(spark, "station string, site string", ["AX", "BX"]), stations_per_task=1)
+
+
 @pytest.mark.parametrize("stations_per_task", [2, 12])
 def test_offsets_solve_the_full_least_squares_problem(spark, stations_per_task):
     rng = np.random.default_rng(2)

@@ -11,7 +11,7 @@ from stationqc.operators.grid import slice_dates
 from stationqc.plans.filling import interpolated_channels, short_gaps_filled
 from stationqc.plans.readings import latest_readings
 from stationqc.sources.tables import read_table
-from tests.inspecting import physical_plan
+from tests.inspecting import executed_plans, physical_plan
 
 
 def shuffles(rows):
@@ -47,6 +47,8 @@ def test_dates_and_columns_reach_the_scan(spark, sample_dir):
     "query",
     [
         queries.daily_station_summary,
+        queries.hourly_product,
+        queries.ten_minute_product,
         queries.despike_longwave,
         queries.screened_distance,
         queries.two_week_warmth,
@@ -58,7 +60,8 @@ def test_dates_and_columns_reach_the_scan(spark, sample_dir):
     ],
 )
 def test_no_python_no_cross_join_and_no_window_over_a_whole_stations_slots(spark_at_scale, odd_dir, query):
-    plan = physical_plan(query(spark_at_scale, odd_dir), "formatted")
+    plan = "\n".join(executed_plans(spark_at_scale, lambda: query(spark_at_scale, odd_dir)))
+    assert re.search("(station_records|logger_files).parquet", plan)
     assert not re.search("Python|Pandas|CartesianProduct|Broadcast", plan)
     for partition, order in re.findall(r"windowspecdefinition\(((?:\w+#\w+, )*)(\w+)#\w+ [AD]", plan):
         assert partition

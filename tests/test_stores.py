@@ -1,7 +1,9 @@
 """The stores under stops, replays and redeliveries, with made-up files and records."""
 
+import random
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,10 +11,14 @@ from pyspark.sql import functions as F
 from stationqc.channels import AIR, HUMIDITY
 from stationqc.jobs.archive import CleanedFiles, LoggerArchive
 from stationqc.jobs.reading_store import ReadingStore
+from stationqc.sources import keyed
+from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.filesystem import Folder
+from stationqc.sources.keyed import MAX_FOLDERS, KeyedTable, touched_periods
 from stationqc.sources.scratch import materialize, shared_folder
-from stationqc.sources.versioned import ByTime, VersionedTable, distinct_parts
+from stationqc.sources.versioned import KEPT_VERSIONS, ByTime, VersionedTable, distinct_parts
 from tests.building import column, frame, logger_files, logger_text, record, records, slot_time, tuples
+from tests.inspecting import physical_plan, stored_rows
 
 SERIES = "station string, ts timestamp_ntz, x double"
 NEXT_YEAR = 52_560
@@ -84,10 +90,64 @@ def test_upserts_keep_the_greatest_seq_and_ignore_replays(spark, tmp_path):
         (1, "inserted", 4),
         (7, "kept", 3),
     ]
-    assert len(before & set(store.readings().inputFiles())) == 1
+    added = set(store.readings().inputFiles()) - before
+    assert before < set(store.readings().inputFiles()) and spark.read.parquet(*added).count() == 2
     assert set(column(store.with_actions(None), "action")) == {"kept"}
 
 
+def test_a_keyed_table_equals_a_dictionary_through_removals_and_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_FOLDERS", 2)
+    rng, table = random.Random(3), KeyedTable(spark, str(tmp_path), SERIES, ["station", "ts"], ByTime(days=1))
+    keys = [("A", slot_time(30 * n)) for n in range(8)]
+    expected = {key: 0.0 for key in keys} | {(str(n), slot_time(0)): rng.random() for n in range(2000)}
+    table.update(frame(spark, SERIES, [(*key, x) for key, x in expected.items()]))
+    for number in range(7):
+        fresh, outdated = dict.fromkeys(rng.sample(keys, 2), float(number)), rng.sample(keys, 3)
+        table.update(frame(spark, SERIES, [(*key, x) for key, x in fresh.items()]), frame(spark, SERIES, outdated))
+        expected = {key: x for key, x in expected.items() if key not in outdated} | fresh
+        assert tuples(table.read()) == sorted((*key, x) for key, x in expected.items())
+    assert table.update(frame(spark, SERIES)) is None
+
+
+def test_few_periods_cover_any_times_and_reach_the_scan(spark, tmp_path):
+    rows = frame(spark, SERIES, [("A", slot_time(n * n), 0.0) for n in range(60)] + [("A", slot_time(NEXT_YEAR), 1.0)])
+    table = KeyedTable(spark, str(tmp_path), SERIES, ["station", "ts"], ByTime())
+    table.update(rows)
+    assert len(touched_periods(rows)) == keyed.MAX_PERIODS
+    assert tuples(table.read_during(touched_periods(rows))) == tuples(rows)
+    latest = table.read_during(touched_periods(rows.where("x = 1")))
+    assert len(latest.inputFiles()) == 1
+    assert "GreaterThanOrEqual(ts,2020-01-07T00:00)" in physical_plan(latest, "formatted")
+
+
+def test_small_upserts_write_little_and_storage_stays_bounded(spark, tmp_path):
+    def batch(*slots):
+        return records(spark, [record(n, slot_time(n), str(s), **{AIR: n * s}) for n in slots for s in range(20)])
+
+    store = ReadingStore(spark, str(tmp_path), [AIR])
+    store.upsert(batch(*range(1000)))
+    first, written = stored_rows(tmp_path), {}
+    for slot in range(1000, 1050):
+        store.upsert(batch(slot))
+        written |= stored_rows(tmp_path)
+    assert first.keys() <= stored_rows(tmp_path).keys()
+    assert sum(written.values()) - 20_000 < 5 * 50 * 20
+    assert len(stored_rows(tmp_path)) <= MAX_FOLDERS + KEPT_VERSIONS
+    assert len(list(tmp_path.glob("versions/*.json"))) == KEPT_VERSIONS
+    assert store.readings().count() == 21_000
+
+
+def test_a_writer_never_removes_what_another_has_written(spark, tmp_path):
+    rows = frame(spark, SERIES, [("A", slot_time(0), 1.0)])
+    earlier, later = (VersionedTable(spark, str(tmp_path), SERIES, ByTime()) for _ in range(2))
+    parts = distinct_parts(rows, earlier.layout.part())
+    earlier.replace(parts, rows)
+    (file,) = stored_rows(tmp_path)
+    for _ in range(KEPT_VERSIONS + 2):
+        later.replace(parts, rows)
+    assert str(file.parent) in later.superseded() and len(stored_rows(tmp_path)) == KEPT_VERSIONS + 1
+
+
 def test_merged_files_replace_whole_rows_and_can_be_merged_again(spark, tmp_path):
     store = ReadingStore(spark, str(tmp_path), [AIR, HUMIDITY])
     store.upsert(records(spark, [record(n, slot_time(n), **{AIR: 9, HUMIDITY: 50}) for n in range(2)]))
@@ -120,10 +180,38 @@ def test_a_stopped_archive_run_neither_loses_nor_doubles_records(spark, tmp_path
     assert tuples(archive.contents(), "file_id", "records") == [(1, 1), (2, 0), (3, 2), (4, 1)]
 
 
+@pytest.mark.parametrize(("kind", "arguments"), [(LoggerArchive, ["run"]), (CleanedFiles, [])])
+def test_a_finished_file_in_a_folder_is_never_opened_again(spark, tmp_path, kind, arguments):
+    store, raw = kind(spark, str(tmp_path / "store")), tmp_path / "raw"
+    raw.mkdir()
+    (raw / "2~A_T.dat").write_text(text(0), encoding="utf-16")
+    assert store.load(read_deliveries(spark, str(raw)), *arguments) == 1
+    # A made-up, wrong checksum fails every further attempt to read the file.
+    (raw / ".2~A_T.dat.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    with pytest.raises(Exception, match="Checksum"):
+        read_deliveries(spark, str(raw)).collect()
+    for name, body in {"1~B_T.dat": text(1), "3~C_T.dat": text(2)}.items():
+        (raw / name).write_text(body, encoding="utf-16")
+    (raw / "4~D_T.dat").touch()
+    assert store.load(read_deliveries(spark, str(raw)), *arguments) == 3
+    assert store.records().count() == 3
+
+
+def test_names_share_folders_and_only_those_with_a_replaced_delivery_are_rewritten(spark, tmp_path):
+    store = CleanedFiles(spark, str(tmp_path), bundle_files=25)
+    store.load(logger_files(spark, *((n, f"S{n}_T.dat", text(0, 1)) for n in range(100))))
+    before = set(store.records().inputFiles())
+    store.load(logger_files(spark, (100, "S7_T.dat", text(5))))
+    after = set(store.records().inputFiles())
+    assert (len(before), len(before - after)) == (4, 1)
+    stored_ids = {n for file in after for n in pq.read_table(file, partitioning=None)["file_id"].to_pylist()}
+    assert stored_ids == set(range(101)) - {7}
+
+
 def test_only_a_newer_delivery_replaces_a_names_output(spark, tmp_path):
     store = CleanedFiles(spark, str(tmp_path))
     first = logger_files(spark, (2, "A_T.dat", text(0, 1)), (3, "a_T.dat", text(2)), (4, "B/x_T.dat", text(3)))
-    assert store.load(first) == 3
+    assert store.load(first.where("file_id = 3")) + store.load(first) == 3
     before = set(store.records().inputFiles())
     assert store.load(logger_files(spark, (5, "A_T.dat", text(7)), (1, "a_T.dat", text(8)), (6, "B/x_T.dat", b""))) == 2
     assert store.load(first) == 0

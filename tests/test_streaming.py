@@ -26,6 +26,7 @@ from stationqc.streaming.revising import (
     ObservationMatchStream,
 )
 from tests.building import MONDAY, arrow_table, frame, logger_text, record, records, rules, slot_time, tuples
+from tests.inspecting import stored_rows
 
 DAILY = ByTime(days=1)
 
@@ -123,6 +124,24 @@ def test_reporting_sessions(replay):
     assert tuples(replay(ReportingSessionsStream, in_thirds(RECORDS_SCHEMA, arrivals))) == expected
 
 
+@pytest.mark.parametrize(
+    "open_job",
+    [LatestReadingsStream, HourlyMeansStream, LongwaveScreenStream, ObservationMatchStream, ReportingSessionsStream],
+)
+def test_a_batch_writes_rows_in_proportion_to_its_own(spark, tmp_path, open_job):
+    def batch(*slots):
+        readings = records(spark, [record(n, slot_time(n), s, **{LONGWAVE_OUT: 700}) for n in slots for s in "ABCDE"])
+        seen = readings.selectExpr("xxhash64(station, ts) AS obs_id", "station", "ts AS observed_at", "0D AS depth_m")
+        return readings.unionByName(seen, allowMissingColumns=True) if open_job is ObservationMatchStream else readings
+
+    job = open_job(spark, str(tmp_path))
+    job.process(batch(*range(0, 2000, 20)), 0)
+    before = stored_rows(tmp_path)
+    job.process(batch(501, 1981), 1)
+    assert 0 < sum(stored_rows(tmp_path).values()) - sum(before.values()) <= 3 * 10
+    assert before.keys() <= stored_rows(tmp_path).keys() and job.result().count() >= 500
+
+
 def test_station_status(replay):
     batches = [
         [record(5, slot_time(1), **{AIR: 1}), record(6, slot_time(2), "B")],
