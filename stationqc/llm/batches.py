@@ -8,12 +8,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stationqc.llm.words import PerText, Words, bounds_of, run_starts, shingles
 
 PIECE_BYTES = 1 << 19
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of 4 MB, unless the session names a size. No result depends on it.
+
+    A task holds several copies of a batch outside the JVM's heap, and whole documents fill the default of 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
 
 
 def _cuts(texts: pa.Array, piece_bytes: int) -> Iterator[tuple[int, int]]:

@@ -16,7 +16,7 @@ from tokenizers import AddedToken, Tokenizer
 from stationqc.llm.batches import over_texts
 from stationqc.llm.words import WHITE_SPACE, PerText, bounds_of, is_among, joined_bytes, ranges, split_bytes
 
-ENCODING_PIECE_BYTES = 1 << 22
+ENCODING_PIECE_BYTES = 1 << 21
 REMEMBERED_WORDS = 1 << 20
 
 _CLAUSE_MARKS = b".,;:!?"

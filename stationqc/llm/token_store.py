@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationqc.llm.batches import row_pieces
+from stationqc.llm.batches import row_pieces, use_small_batches
 from stationqc.llm.encoding import ENCODING_PIECE_BYTES, Encoder
 from stationqc.llm.selection import group_count
 from stationqc.llm.words import PerText, bounds_of
@@ -64,6 +64,7 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder, end_id: int, layo
     written last, so a store whose writing was stopped cannot be read.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
