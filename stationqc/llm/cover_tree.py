@@ -101,8 +101,8 @@ class DualTreeSearch:
         queries, data = self.queries, self.data
         rows = slice(queries.start[group], queries.end[group])
         central = self._data_centres[nodes] @ self._query_centres[group]
-        bound = central + queries.radius[group] * self._data_lengths[nodes] + data.radius[nodes] * self._query_reach[group]
-        hopeful = bound + self._rounding >= self.scores[rows, -1].min()
+        leeway = queries.radius[group] * self._data_lengths[nodes] + data.radius[nodes] * self._query_reach[group]
+        hopeful = central + leeway + self._rounding >= self.scores[rows, -1].min()
         nodes = nodes[hopeful][np.argsort(-central[hopeful])]
         if not len(nodes):
             return []

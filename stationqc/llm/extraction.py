@@ -65,9 +65,10 @@ def fit_block_labeller(pages: DataFrame, max_pages: int = 400, updates: int = 70
     """
     sample = bounded_sample(pages.select("page_id", "html"), "page_id", max_pages)
     distinct = sample.groupBy(F.xxhash64("page_id").alias("seed")).agg(F.max("html").alias("html"))
+    packed = sorted(distinct.mapInArrow(_training_sequences, "vectors binary, labels binary").collect())
     sequences = [
         (np.frombuffer(vectors, np.float16).reshape(-1, VECTOR_SIZE).astype(np.float32), np.frombuffer(labels, np.int8))
-        for vectors, labels in sorted(distinct.mapInArrow(_training_sequences, "vectors binary, labels binary").collect())
+        for vectors, labels in packed
     ]
     sequences += [_sequence(*composed_page(_FILLER, Random(seed))) for seed in range(len(sequences), _LEAST_SEQUENCES)]
     random = np.random.default_rng(0)

@@ -39,13 +39,13 @@ ELEMENTS = {
 HINTS = {
     "advert": "ad ads adsbygoogle advert advertisement advertising promo sponsor sponsored",
     "article": "article entry post story",
-    "aside": "aside complementary recommended related share sharing sidebar social tags widget",
+    "aside": "aside complementary recommended related share sharing side sidebar social tags teaser widget",
     "comments": "comment comments discussion replies reply",
     "content": "content main",
     "footer": "contentinfo copyright foot footer legal",
     "header": "banner header masthead topbar",
-    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination",
-    "notice": "alert consent cookie cookies gdpr modal newsletter notice popup subscribe",
+    "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar",
+    "notice": "alert consent cookie cookies gdpr modal newsletter notice popup signup subscribe",
 }
 KINDS = {kind: 1 << place for place, kind in enumerate(sorted({*ELEMENTS, *HINTS}))}
 WORD_BUCKETS = 96

@@ -72,9 +72,9 @@ OTHER_NOTICES = (
         "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software [without restriction]',
     ),
-    Template("mpl-name", "mpl", "This Source Code Form is subject to the terms of the [Mozilla Public License], v. 2.0"),
+    Template("mpl-name", "mpl", "is subject to the terms of the [Mozilla Public License], v. 2.0"),
     Template("rights-reserved", "all-rights-reserved", "Copyright. [All rights reserved]"),
-    Template("unlicense-grant", "unlicense", "This is [free and unencumbered software] released into the [public domain]"),
+    Template("unlicense-grant", "unlicense", "[free and unencumbered software] released into the [public domain]"),
 )
 TEMPLATES = NAMED_LICENSES + OTHER_NOTICES
 
@@ -147,7 +147,11 @@ class LicenseIndex:
 
         rows = []
         for number in {self.phrases[phrase].template for phrase in phrase_starts}:
-            keys = [(phrase_starts.get(n, known[:0]), p.offset) for n, p in enumerate(self.phrases) if p.template == number]
+            keys = [
+                (phrase_starts.get(index, known[:0]), phrase.offset)
+                for index, phrase in enumerate(self.phrases)
+                if phrase.template == number
+            ]
             (origins, lead), wording = keys[0], self.wordings[number]
             for starts, offset in keys[1:]:
                 origins = origins[occurs(starts, origins, offset - lead, offset - lead)]

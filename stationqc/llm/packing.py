@@ -108,3 +108,16 @@ def pack_documents(
 
     schema = ", ".join(f"{name} long" for name in PLACEMENT_COLUMNS)
     return pieces.withColumn("shard", shard).drop("length").groupBy("shard").applyInPandas(pack, schema)
+
+
+def assemble_sequences(plan: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The ``ids`` of each sequence of ``plan``, and the ``doc_ids`` and ``starts`` of its pieces, for attention masks.
+
+    ``tokens`` has one row of ``doc_id`` and ``ids`` for each document, as a token store gives them.
+    """
+    piece = F.expr("struct(sequence_start, doc_id, slice(ids, int(token_start) + 1, int(n_tokens)) AS ids)")
+    pieces = plan.select(*PLACEMENT_COLUMNS).join(tokens.select("doc_id", "ids"), "doc_id")
+    sequences = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    return sequences.selectExpr(
+        "sequence_id", "flatten(pieces.ids) AS ids", "pieces.doc_id AS doc_ids", "pieces.sequence_start AS starts"
+    )

@@ -15,9 +15,7 @@ from stationqc.llm.html_blocks import HINTS, KINDS, Block, leaf_blocks
 
 MAIN, OTHER, UNKNOWN = 1, 0, -1
 
-_FURNITURE = sum(
-    KINDS[kind] for kind in "advert aside comments control footer form header menu notice unseen".split()
-)
+_FURNITURE = sum(KINDS[kind] for kind in "advert aside comments control footer form header menu notice unseen".split())
 
 # Page furniture by kind. Braces are filled with text of the page, and [...] is repeated a few times.
 _PARTS = {
@@ -71,7 +69,7 @@ _PROSE = (
     "<p>{sentence} <a href=/>{words}</a> {sentence}</p>",
     "{paragraph}",
 )
-_REMARKS = ("<p>{words}</p>", "[<p>{code}.</p>]", "<h1>{code}</h1>", "<p>All rights reserved.</p>", "<p>Copyright {words}")
+_REMARKS = ("<p>{words}</p>", "[<p>{code}.</p>]", "<h1>{code}</h1>", "<p>All rights reserved.</p>", "<p>&copy; {words}")
 _HEADLINES = ("<h1>{sentence}</h1>", "<h1>{words}</h1>", "")
 _LOOKALIKES = ("[<p>{paragraph}</p>]", "[<article><p>{paragraph}</p></article>]", "<h1>{words}</h1>", "<h1>{code}</h1>")
 
@@ -141,7 +139,8 @@ def composed_page(paragraphs: Sequence[str], random: Random) -> tuple[list[Block
     add_stray_text()
     add(article, random.choice(_HEADLINES + ("<header><h1>{sentence}</h1>",) * named_article), MAIN)
     for place in range(random.choice((1, 2, 4, 8, 16))):
-        add(article, random.choice(variations) if (place or named_article) and random.random() < 0.35 else paragraph, MAIN)
+        varies = (place or named_article) and random.random() < 0.35
+        add(article, random.choice(variations) if varies else paragraph, MAIN)
         add_parts(article, _WITHIN, clutter / 12)
     add_parts(article, ("menu", "footer", "comments"), clutter / 3)
     add_stray_text()

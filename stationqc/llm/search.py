@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stationqc.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, build_tree
 from stationqc.llm.selection import group_count, group_number
-from stationqc.sources.scratch import materialize
+from stationqc.sources.scratch import materialize_counted
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -31,12 +31,13 @@ def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
     whole = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(
         "vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
     )
-    stored = materialize(whole.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
     too_long = F.expr("aggregate(vector, 0D, (total, x) -> total + pow(x, 2)) >= pow(2, 63)")
-    count, dimensions, overflows = stored.agg(F.count("*"), F.max(F.size("vector")), F.bool_or(too_long)).first()
+    distinct = whole.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("too_long", too_long)
+    figures = F.max(F.size("vector")), F.max("too_long")
+    stored, count, dimensions, overflows = materialize_counted(distinct, "vectors", *figures)
     if overflows:
         raise OverflowError("A vector is so long that its inner products may not fit into 64 bits")
-    return stored, count, dimensions or 0
+    return stored.drop("too_long"), count, dimensions or 0
 
 
 def _trees(vectors: DataFrame, blocks: int, dimensions: int, leaf_size: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.operators.joins import BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS, join_summary
-from stationqc.sources.scratch import materialize
+from stationqc.sources.scratch import materialize_counted
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -48,7 +48,7 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, by: str | None = None)
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, which is broadcast if its count allows."""
-    ids = materialize(unwanted.select("doc_id"), "unwanted")
-    if ids.count() <= int(docs.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
+    ids, count = materialize_counted(unwanted.select("doc_id"), "unwanted")
+    if count <= int(docs.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
         ids = F.broadcast(ids)
     return docs.alias("kept").join(ids.alias("gone"), F.col("kept.doc_id") == F.col("gone.doc_id"), "left_anti")

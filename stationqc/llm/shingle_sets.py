@@ -122,5 +122,5 @@ def ordered_shingle_sets(
     answers = counted.groupBy("bucket").applyInArrow(_add_up, "chunk long, counters binary, classes binary")
     names = firsts.select(group_number(chunks, "digest").alias("chunk"), "digest", "doc_id")
     told = answers.unionByName(names, allowMissingColumns=True).groupBy("chunk")
-    sets = distinct.select("chunk", "text", _digest("text")).groupBy("chunk").cogroup(told).applyInArrow(order, SETS_SCHEMA)
-    return members.drop("bytes"), materialize(sets, "shingle-sets")
+    both = distinct.select("chunk", "text", _digest("text")).groupBy("chunk").cogroup(told)
+    return members.drop("bytes"), materialize(both.applyInArrow(order, SETS_SCHEMA), "shingle-sets")

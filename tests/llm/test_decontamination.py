@@ -43,11 +43,15 @@ def babble(random, count, longest):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([0, 1, 1, 1, 2, 2, 9]), max_size=60), st.lists(st.integers(1, 3), min_size=1, max_size=12))
+@given(
+    st.lists(st.sampled_from([0, 1, 1, 1, 2, 2, 9]), max_size=60),
+    st.lists(st.integers(1, 3), min_size=1, max_size=12),
+)
 def test_searches_find_every_occurrence_and_the_longest_match(text, pattern):
     suffixes, starts = SuffixArray(np.array([*text, 0])), np.arange(len(pattern))
     arguments = (np.array(pattern), starts, len(pattern) - starts)
-    for start, longest, first, count in zip(starts, suffixes.longest_matches(*arguments), *suffixes.occurrences(*arguments)):
+    found = zip(starts, suffixes.longest_matches(*arguments), *suffixes.occurrences(*arguments))
+    for start, longest, first, count in found:
         rest = pattern[start:]
         assert sorted(suffixes.order[first : first + count]) == places(rest, text)
         assert longest == max(length for length in range(len(rest) + 1) if places(rest[:length], text))
@@ -65,7 +69,7 @@ def test_overlap_equals_brute_force_in_any_number_of_blocks(spark, block_bytes):
 def test_spans_locate_matches_and_none_crosses_a_document_or_an_item(spark):
     docs = documents(spark, ["x A-b c, d y b c d", "a b", "c d e"]).coalesce(1)
     found = contamination(docs, benchmark(spark, [(1, "a b c d"), (2, "e f g")]), window=3)
-    assert [list(map(tuple, spans)) for _, spans in tuples(found, "doc_id", "spans")] == [[(1, 5, 1), (6, 9, 1)], [], []]
+    assert tuples(found, "doc_id", "spans") == [(0, [(1, 5, 1), (6, 9, 1)]), (1, []), (2, [])]
 
 
 def test_longest_matches_equal_brute_force(spark):
@@ -89,7 +93,8 @@ def test_odd_and_repeated_rows_on_both_sides(spark):
     items = [(1, None), (2, "..."), (3, "X"), (3, "X"), (None, "2 3"), (4, ODD_TEXTS[-1][-2000:]), (5, "z " * 40)]
     texts = [*ODD_TEXTS, "z " * 30_000]
     docs = with_clashing_columns(documents(spark, texts))
-    assert tuples(contamination(docs.union(docs), benchmark(spark, items)), *REPORTED) == list(brute_force(texts, items, 13))
+    found = contamination(docs.union(docs), benchmark(spark, items))
+    assert tuples(found, *REPORTED) == list(brute_force(texts, items, 13))
 
 
 def test_empty_tables(spark):

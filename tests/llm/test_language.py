@@ -82,7 +82,8 @@ def test_filtering_keeps_clear_and_wanted_languages(spark, model):
 
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0, True)), ([("abc", "en")], ("en", 1.0, False))])
 def test_models_of_no_language_and_of_one(spark, rows, expected):
-    assert tuples(identify_languages(documents(spark, ["xyz"]), fit_languages(labelled(spark, rows)))) == [(0, *expected)]
+    fitted = fit_languages(labelled(spark, rows))
+    assert tuples(identify_languages(documents(spark, ["xyz"]), fitted)) == [(0, *expected)]
 
 
 def test_a_column_of_too_many_values_is_refused(spark):

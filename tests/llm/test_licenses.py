@@ -56,7 +56,7 @@ def test_the_index_holds_the_words_that_are_rarest_in_the_corpus(spark):
 
 def test_every_key_phrase_must_stand_near_its_place_in_the_same_text(index):
     start = "Redistribution and use in source and binary forms"
-    texts = [f"{start}, changed or not, are permitted", f"{start} are not permitted", start + " x" * 40 + " are permitted"]
+    texts = [f"{start}, as is, are permitted", f"{start} are not permitted", f"{start}{40 * ' x'} are permitted"]
     assert labels(index, *texts, start, "are permitted") == [["bsd"], [], [], [], []]
 
 

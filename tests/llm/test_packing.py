@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationqc.llm.packing import best_fit, pack_documents
+from stationqc.llm.packing import assemble_sequences, best_fit, pack_documents
 from stationqc.llm.queries import packed_sequences, sequence_plan, stored_tokens
 from stationqc.sources.tables import read_table
 from tests.building import frame, tuples
@@ -67,6 +67,12 @@ def test_nulls_ties_repeated_rows_and_empty_tables(spark):
     assert pack_documents(frame(spark, SCHEMA)).count() == 0
 
 
+def test_sequences_are_assembled_from_their_pieces(spark):
+    tokens = spark.createDataFrame([(1, [1, 2, 3, 4, 5]), (2, [6, 7])], "doc_id long, ids array<int>")
+    plan = pack_documents(frame(spark, SCHEMA, [(1, 5), (2, 2)]), capacity=4)
+    assert tuples(assemble_sequences(plan, tokens)) == [(0, [1, 2, 3, 4], [1], [0]), (1, [6, 7, 5], [2, 1], [0, 2])]
+
+
 def test_empty_texts_take_their_end_id_and_long_ones_many_sequences(spark):
     plan = sequence_plan(with_clashing_columns(documents(spark, ODD_TEXTS)).selectExpr("*", "string(NULL) AS source"))
     sizes = [size for _, size in tuples(plan.groupBy("doc_id").sum("n_tokens"))]

@@ -47,7 +47,8 @@ def test_held_out_labels_and_sources_change_no_score(spark, sample_dir, tmp_path
         return F.when(held_out(*split), value).otherwise(F.col(name))
 
     docs, labels = read_tables(spark, sample_dir, "documents", "labels")
-    docs.withColumns({"lang": falsified("lang", "xx"), "source": F.lit("x")}).write.parquet(f"{tmp_path}/documents.parquet")
+    altered = docs.withColumns({"lang": falsified("lang", "xx"), "source": F.lit("x")})
+    altered.write.parquet(f"{tmp_path}/documents.parquet")
     flipped = {name: falsified(name, 1 - F.col(name)) for name in ("quality", "toxic")}
     labels.withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(query(spark, str(tmp_path)).toArrow(), query(spark, sample_dir).toArrow())

@@ -68,7 +68,8 @@ def test_many_blocks_give_the_same_as_one(spark):
 
 
 def test_null_short_and_repeated_rows(spark):
-    rows = vectors(spark, [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [4]), (3, []), (4, None), (5, [1, None]), (None, [9])])
+    usable = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [4]), (3, [])]
+    rows = vectors(spark, [*usable, (4, None), (5, [1, None]), (None, [9])])
     assert tuples(top_inner_products(rows.where("vec_id IN (1, 4, 5)"), rows, k=5)) == [(1, 1, 2, 3), (1, 2, 3, 0)]
     nothing = vectors(spark, [])
     assert top_inner_products(rows, nothing, k=5).count() == top_inner_products(nothing, rows, k=5).count() == 0

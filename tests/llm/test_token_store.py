@@ -52,7 +52,8 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  words\n\n here. "
     whole = Encoder.from_file(path)
     assert not whole.by_words
-    assert whole.encode(pa.array([text, None])).to_arrow().to_pylist() == [Tokenizer.from_file(path).encode(text).ids, []]
+    expected = Tokenizer.from_file(path).encode(text).ids
+    assert whole.encode(pa.array([text, None])).to_arrow().to_pylist() == [expected, []]
 
 
 def test_odd_rows_survive_the_round_trip_in_order(spark, tmp_path, encoder, plain_ids):

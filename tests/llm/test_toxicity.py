@@ -32,7 +32,8 @@ def scores(docs, model):
 def model(spark):
     random = Random(1)
     slurs = ["grobnak", "grobnakish", "grobnaks", "zulfwit"]
-    texts = [f"{prose(random, random.randint(10, 200))} {' '.join(random.sample(slurs, 2)) * (n % 5 == 0)}" for n in range(400)]
+    texts = [prose(random, random.randint(10, 200)) for _ in range(400)]
+    texts[::5] = [" ".join([text, *random.sample(slurs, 2)]) for text in texts[::5]]
     labels = frame(spark, LABELS, [*((n, int(n % 5 == 0)) for n in range(400)), (0, 0), (1, None), (None, 1), (999, 1)])
     return fit_toxicity(with_clashing_columns(documents(spark, texts)), with_clashing_columns(labels), 150, trees=5)
 
@@ -55,10 +56,12 @@ def test_disguised_insults_are_read_and_counted():
     assert not found.iloc[2].any()
 
 
-def test_learned_words_and_their_unseen_forms_are_caught(spark, model):
+def test_words_and_their_stems_are_learned_from_the_labels(spark, model):
     text = prose(Random(9), 80)
-    clean, known, inflected = scores(documents(spark, [text, f"{text} zulfwit grobnak", f"{text} zulfwits grobnakery"]), model)
-    assert clean < 0.1 and known > 0.9 and inflected >= clean
+    clean, toxic = scores(documents(spark, [text, f"{text} zulfwit grobnak"]), model)
+    assert clean < 0.1 and toxic > 0.9
+    inflected = pd.Series(toxicity_features(pa.array(["grobnakery"]), model.lexicons)[0], FEATURES)
+    assert inflected.stem_density > inflected.word_density == 0
 
 
 def test_calibration_rises_from_0_to_1(model):

@@ -65,7 +65,8 @@ def test_a_sample_is_bounded_weighted_and_independent_of_partitioning(spark):
 @pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
 def test_removing_documents_keeps_all_columns_and_repeated_rows(request, session):
     spark = request.getfixturevalue(session)
-    docs = with_clashing_columns(frame(spark, "text string, doc_id bigint", [("a", 1), ("a", 1), ("b", 2), ("c", None)]))
+    rows = [("a", 1), ("a", 1), ("b", 2), ("c", None)]
+    docs = with_clashing_columns(frame(spark, "text string, doc_id bigint", rows))
     kept = without_documents(docs, docs.where("doc_id = 2"))
     assert kept.columns == docs.columns
     assert tuples(kept, "text") == [("a",), ("a",), ("c",)]
