@@ -1,6 +1,6 @@
 """A toxicity classifier: gradient-boosted trees over dense features, with isotonic calibration.
 
-A fixed word list misses most languages, so two lexicons are learned from the labels. Their densities
+A fixed word list misses most languages, so lexicons are learned from the labels. Their densities
 would look perfect on the very documents that they were learned from. Each training document is therefore
 described by the lexicons of the other folds, and near copies, which would vouch for each other, count once.
 """
@@ -27,8 +27,8 @@ from stationqc.sources.scratch import materialize
 
 FOLDS = 5
 LEAST_WEIGHT = 1.5
-# Every term counts as seen in so many further documents of either class, which silences rare ones.
-PRIOR_DOCUMENTS = 4
+# Every term counts as used so many further times, evenly by both classes, which silences rare ones.
+PRIOR_USES = 4
 
 
 @dataclass(frozen=True)
@@ -78,23 +78,25 @@ def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each fold and label, together a ``cell``, a term occurs."""
+    """How often a term occurs in each fold and label, together a ``cell``. A document's words count once each."""
     for fold, rows in _by_fold(batches):
         words, _ = plain_words(rows["text"])
+        hashes = words.hashes()
+        _, firsts = np.unique(hashes.values.view(np.int64) ^ hashes.owners, return_index=True)
+        labels = rows["label"].to_numpy()[hashes.owners[firsts]]
         for kind, stem_bytes in enumerate(LEXICON_STEM_BYTES):
-            held = words.hashes(stem_bytes).distinct()
-            labels = rows["label"].to_numpy()[held.owners]
+            held = words.hashes(stem_bytes).values.view(np.int64)[firsts]
             for label in (0, 1):
-                terms, counts = np.unique(held.values[labels == label].view(np.int64), return_counts=True)
+                terms, counts = np.unique(held[labels == label], return_counts=True)
                 kinds, cells = np.full(len(terms), kind), np.full(len(terms), 2 * fold + label)
-                yield pa.record_batch({"kind": kinds, "term": terms, "cell": cells, "documents": counts})
+                yield pa.record_batch({"kind": kinds, "term": terms, "cell": cells, "uses": counts})
 
 
 def _suspect_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
     """The terms that lean most towards toxic documents, with their counts in every cell."""
-    counts = sample.mapInArrow(_term_counts, "kind long, term long, cell long, documents long")
-    cells = [F.sum(F.when(F.col("cell") == cell, F.col("documents")).otherwise(0)) for cell in range(2 * FOLDS)]
-    lift = (sum(cells[1::2]) / toxic_share + PRIOR_DOCUMENTS) / (sum(cells[::2]) / (1 - toxic_share) + PRIOR_DOCUMENTS)
+    counts = sample.mapInArrow(_term_counts, "kind long, term long, cell long, uses long")
+    cells = [F.sum(F.when(F.col("cell") == cell, F.col("uses")).otherwise(0)) for cell in range(2 * FOLDS)]
+    lift = (sum(cells[1::2]) / toxic_share + PRIOR_USES) / (sum(cells[::2]) / (1 - toxic_share) + PRIOR_USES)
     terms = counts.groupBy("kind", "term").agg(
         F.array(*cells).alias("cells"), sum(cells[1::2]).alias("toxic"), F.log(lift).alias("weight")
     )
@@ -106,7 +108,7 @@ def _lexicons(suspects: pa.Table, sizes: np.ndarray, folds: np.ndarray) -> list[
     """The lexicons that the documents of the marked ``folds`` support."""
     counts = pc.list_flatten(suspects["cells"]).to_numpy().reshape(-1, FOLDS, 2)[:, folds].sum(axis=1)
     shares = (sizes[folds].sum(axis=0) + 1) / (sizes[folds].sum() + 2)
-    clean, toxic = (counts / shares + PRIOR_DOCUMENTS).T
+    clean, toxic = (counts / shares + PRIOR_USES).T
     weights, terms = np.log(toxic / clean), suspects["term"].to_numpy().view(np.uint64)
     kinds = np.where((weights >= LEAST_WEIGHT) & (counts[:, 1] > 1), suspects["kind"].to_numpy(), -1)
     return [Lexicon(pd.Index(terms[kinds == kind]), weights[kinds == kind]) for kind in range(len(LEXICON_STEM_BYTES))]

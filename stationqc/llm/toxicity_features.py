@@ -22,8 +22,8 @@ SECOND_PERSON = "you your yours yourself du dich dir dein deine tu toi vous votr
 # Digits and signs that are written for letters.
 LOOKALIKES, LOOKALIKE_LETTERS = b"013457@$!", b"oieastasi"
 
-# One learned lexicon holds whole words, and one their first bytes, which covers unseen inflections.
-LEXICON_STEM_BYTES = (None, 6)
+# One learned lexicon holds whole words, and two their first bytes, which covers unseen inflections.
+LEXICON_STEM_BYTES = (None, 6, 4)
 STRONG_WEIGHT = 2.5
 ADDRESS_DISTANCE = 4
 
@@ -31,7 +31,7 @@ _LEXICON_FEATURES = ("density", "strong_density", "strong_terms", "highest_weigh
 FEATURES = (
     "words",
     "insult_density",
-    *(f"{kind}_{name}" for kind in ("word", "stem") for name in _LEXICON_FEATURES),
+    *(f"{kind}_{name}" for kind in ("word", "stem", "root") for name in _LEXICON_FEATURES),
     "second_person_proximity",
     "capitals",
     "punctuation",
