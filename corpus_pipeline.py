@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationqc.llm.batches import use_small_batches
 from stationqc.llm.decontamination import decontaminate
 from stationqc.llm.jaccard import drop_near_duplicates
 from stationqc.llm.language import fit_languages, keep_identified_documents
@@ -19,27 +20,32 @@ from stationqc.sources.tables import read_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, trained on ``labels``, takes for junk."""
+    use_small_batches(spark)
     described = docs.select("doc_id", document_statistics().alias("statistics"))
     return keep_good_documents(docs, quality_model(described, sf_dir))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is undetermined or ambiguous."""
+    use_small_batches(spark)
     return keep_identified_documents(docs, fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that a Jaccard index of 0.8 over five-word shingles links."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more lies in 13-word passages of ``benchmark``."""
+    use_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token of the remaining documents its place in a sequence."""
+    use_small_batches(spark)
     return sequence_plan(docs)
 
 
