@@ -12,7 +12,7 @@ from stationqc.llm.batches import use_small_batches
 from stationqc.llm.decontamination import decontaminate
 from stationqc.llm.jaccard import drop_near_duplicates
 from stationqc.llm.language import fit_languages, keep_identified_documents
-from stationqc.llm.quality import document_statistics, keep_good_documents
+from stationqc.llm.quality import keep_good_documents, stored_statistics
 from stationqc.llm.queries import quality_model, sequence_plan
 from stationqc.sources.scratch import materialize
 from stationqc.sources.tables import read_table
@@ -21,8 +21,7 @@ from stationqc.sources.tables import read_table
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, trained on ``labels``, takes for junk."""
     use_small_batches(spark)
-    described = docs.select("doc_id", document_statistics().alias("statistics"))
-    return keep_good_documents(docs, quality_model(described, sf_dir))
+    return keep_good_documents(docs, quality_model(stored_statistics(docs), sf_dir))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

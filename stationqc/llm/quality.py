@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stationqc.llm.batches import over_texts, rows_to_arrow
 from stationqc.llm.words import WHITE_SPACE, Words, is_among, run_starts, shingles
+from stationqc.sources.scratch import materialize
 
 STATISTICS = (
     "words",
@@ -66,6 +67,11 @@ def document_statistics(text: Column | str = "text") -> Column:
     return over_texts(lambda texts: rows_to_arrow(_statistics(texts)), text, "array<double>")
 
 
+def stored_statistics(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``statistics`` of all rows, computed once and apart from the steps that learn from them."""
+    return materialize(docs.select("doc_id", document_statistics().alias("statistics")), "statistics")
+
+
 def _matrix(statistics: pa.Array) -> np.ndarray:
     return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
 

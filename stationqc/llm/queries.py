@@ -13,12 +13,12 @@ from stationqc.llm.jaccard import near_duplicate_groups
 from stationqc.llm.language import fit_languages, identify_languages
 from stationqc.llm.licenses import NAMED_LICENSES, build_license_index, scan_licenses
 from stationqc.llm.packing import pack_documents
-from stationqc.llm.quality import QualityModel, document_statistics, fit_quality
+from stationqc.llm.quality import QualityModel, fit_quality, stored_statistics
 from stationqc.llm.search import quantize, top_inner_products
 from stationqc.llm.selection import held_out
 from stationqc.llm.token_store import ids_checksum, read_tokens, write_tokens
 from stationqc.llm.toxicity import fit_toxicity, score_toxicity
-from stationqc.sources.scratch import materialize, scratch_folder
+from stationqc.sources.scratch import scratch_folder
 from stationqc.sources.tables import read_table, read_tables
 
 TOKENIZER = "word_bpe_49k.json"
@@ -53,8 +53,7 @@ def sequence_plan(docs: DataFrame) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good, with a third of the labels held out."""
-    docs = read_table(spark, data_dir, "documents")
-    described = materialize(docs.select("doc_id", document_statistics().alias("statistics")), "statistics")
+    described = stored_statistics(read_table(spark, data_dir, "documents"))
     score = quality_model(described, data_dir).score("statistics")
     return _verdicts(described.select("doc_id", score.alias("score")), QUALITY_SPLIT, 0.5)
 
