@@ -124,15 +124,17 @@ def gap_lengths(grid: DataFrame, channels: Sequence[str]) -> DataFrame:
     return with_brackets(grid, channels).select(*grid.columns, *lengths)
 
 
-def fill_gaps(grid: DataFrame, channels: Sequence[str], max_gap: int = SHORT_GAP_SLOTS) -> DataFrame:
+def fill_gaps(
+    grid: DataFrame, channels: Sequence[str], max_gap: int = SHORT_GAP_SLOTS, has_margins: bool = False
+) -> DataFrame:
     """Fill the gaps of at most ``max_gap`` slots in ``channels``; a longer gap stays null as a whole.
 
     A margin of ``max_gap`` slots shows each block both ends of every gap that qualifies, so the
-    grid is read only once.
+    grid is read only once. If it ``has_margins`` that wide already, it is not shuffled either.
     """
     if max_gap < 0:
         raise ValueError("max_gap cannot be negative")
-    bracketed = _bracket_in_block(with_margins(grid, max_gap, max_gap), channels, "near")
+    bracketed = _bracket_in_block(grid if has_margins else with_margins(grid, max_gap, max_gap), channels, "near")
     filled = {
         name: F.expr(f"coalesce({identifier(name)}, if({_gap_sql(name)} <= {max_gap}, {_line_sql(name)}, NULL))")
         for name in channels

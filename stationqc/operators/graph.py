@@ -10,7 +10,8 @@ from stationqc.sources.scratch import materialize
 
 def _rewire(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges that point from ``high`` to ``low``."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    # Stored, this side joins through a plain shuffle, so Spark can split the many edges of a large star.
+    least = materialize(edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least")), "parents")
     lifted = edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
     least = lifted.groupBy("high").agg(F.min("low").alias("least"))
     member = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))

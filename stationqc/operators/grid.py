@@ -22,7 +22,7 @@ from stationqc.functions.times import (
     steps_between,
     time_literal,
 )
-from stationqc.operators.blocks import BLOCK_KEYS, BLOCK_SLOTS, block_of, with_slots
+from stationqc.operators.blocks import BLOCK_KEYS, BLOCK_SLOTS, block_of, with_margins, with_slots
 from stationqc.operators.columns import pack, unpack, with_numbers
 from stationqc.operators.dedup import RECORD_ORDER, Keep, deduplicate, preference
 from stationqc.operators.joins import join_summary
@@ -33,8 +33,6 @@ GRID_COLUMNS = ("station", "block", "slot", "first_slot", "last_slot", "ts")
 BLOCK_ROWS_SETTING = "spark.stationqc.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 
-_BLOCK_END = f"least((block + 1) * {BLOCK_SLOTS} - 1, last_slot)"
-
 
 def slice_dates(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The rows from ``first_day`` through all of ``last_day``, as a filter that reaches the scan."""
@@ -86,11 +84,15 @@ def _with_slot_range(extents: DataFrame, step: timedelta) -> DataFrame:
     )
 
 
-def _block_starts(extents: DataFrame) -> DataFrame:
-    """One row per station and block, placed at the station's first slot in that block."""
+def _block_end(margin: int = 0) -> str:
+    return f"least((block + 1) * {BLOCK_SLOTS} - 1 + {margin}, last_slot)"
+
+
+def _block_starts(extents: DataFrame, margin: int = 0) -> DataFrame:
+    """One row per station and block, placed at the station's first slot in that block or its margin."""
     block = F.explode(F.sequence(block_of("first_slot"), block_of("last_slot"))).alias("block")
     blocks = extents.select("station", "first_ts", "first_slot", "last_slot", block)
-    return blocks.withColumn("slot", F.expr(f"greatest(block * {BLOCK_SLOTS}, first_slot)"))
+    return blocks.withColumn("slot", F.expr(f"greatest(block * {BLOCK_SLOTS} - {margin}, first_slot)"))
 
 
 def _with_slot_time(slots: DataFrame, step: timedelta) -> DataFrame:
@@ -101,7 +103,7 @@ def time_grid(extents: DataFrame, step: timedelta = TEN_MINUTES) -> DataFrame:
     """The empty grid for the stations of :func:`time_extent`; its blocks are generated in parallel."""
     tasks = extents.sparkSession.sparkContext.defaultParallelism
     blocks = _block_starts(_with_slot_range(extents, step)).repartition(tasks, *BLOCK_KEYS)
-    slots = blocks.withColumn("slot", F.explode(F.expr(f"sequence(slot, {_BLOCK_END})")))
+    slots = blocks.withColumn("slot", F.explode(F.expr(f"sequence(slot, {_block_end()})")))
     return _with_slot_time(slots, step).select(*GRID_COLUMNS)
 
 
@@ -135,6 +137,7 @@ def regularize(
     origin: datetime | None = None,
     max_span: timedelta | None = None,
     census: DataFrame | None = None,
+    margin: int = 0,
 ) -> DataFrame:
     """The grid of numeric ``channels`` for raw ``records``; ``observed`` marks the slots with a reading.
 
@@ -143,7 +146,8 @@ def regularize(
 
     One wrong timestamp can shift or inflate a grid. With ``origin``, only readings a whole number of
     steps from that time count. With ``max_span``, a longer record stops the job. A stored
-    :func:`time_census` of the same records, passed as ``census``, saves a pass over them.
+    :func:`time_census` of the same records, passed as ``census``, saves a pass over them. With
+    ``margin``, the blocks come as ``with_margins`` would widen them on both sides, which saves a shuffle.
     """
     records = pack(select_channels(records, channels, keep=order), channels).where(is_on_marks(origin, step))
     extents = time_extent(records) if census is None else _extents_of(census)
@@ -155,12 +159,15 @@ def regularize(
     placed = join_summary(records, extents, spread_by=order, at_most=stations)
     on_slots = with_slots(placed.where(step_phase("ts", step) == F.col("phase")), step)
     readings = _thinned(on_slots, most_rows, order, keep).withColumn("observed", F.lit(True))
+    if margin:
+        readings = with_margins(readings, margin, margin)
     # A placeholder at the start of each block makes blocks inside an outage exist too.
-    marks = readings.unionByName(_block_starts(extents).withColumn("observed", F.lit(False)), allowMissingColumns=True)
+    placeholders = _block_starts(extents, margin).withColumn("observed", F.lit(False))
+    marks = readings.unionByName(placeholders, allowMissingColumns=True)
     winner_last = Window.partitionBy(*BLOCK_KEYS).orderBy("slot", "observed", *preference(order, keep, False))
     winners = marks.withColumn("next_slot", F.lead("slot").over(winner_last)).where("NOT next_slot <=> slot")
     # Each winner stands for its own slot and for the empty ones up to the next winner.
-    reach = F.expr(f"sequence(0, coalesce(next_slot - 1, {_BLOCK_END}) - slot)")
+    reach = F.expr(f"sequence(0, coalesce(next_slot - 1, {_block_end(margin)}) - slot)")
     dense = winners.withColumn("ahead", F.explode(reach)).withColumns(
         {
             "slot": F.expr("slot + ahead"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.functions.masks import mask_range
@@ -40,11 +40,14 @@ def with_blacked_out(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return candidates.withColumn("blacked_out", F.expr(f"{in_force}.channel")).drop("_own", "_general")
 
 
+def unless_blacked_out(name: str) -> Column:
+    """The channel, masked where :func:`with_blacked_out` lists it."""
+    return F.expr(f"if(array_contains(blacked_out, {literal(name)}), NULL, {identifier(name)})").alias(name)
+
+
 def blackout(rows: DataFrame, rules: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Mask ``channels`` wherever a blackout rule covers them; ``masked`` counts the values lost per row."""
-    masked = {
-        name: F.expr(f"if(array_contains(blacked_out, {literal(name)}), NULL, {identifier(name)})") for name in channels
-    }
+    masked = {name: unless_blacked_out(name) for name in channels}
     return with_masked_count(with_blacked_out(rows, rules), masked).drop("blacked_out")
 
 

@@ -26,7 +26,8 @@ def short_gaps_filled(
 ) -> DataFrame:
     """The ten-minute grid with gaps of up to ``max_gap`` slots interpolated; ``filled`` counts new values per row."""
     present = count_present(channels)
-    filled = fill_gaps(regularize(records, channels).withColumn("given", present), channels, max_gap)
+    widened = regularize(records, channels, margin=max_gap)
+    filled = fill_gaps(widened.withColumn("given", present), channels, max_gap, has_margins=True)
     return filled.select("station", "ts", *channels, (present - F.col("given")).alias("filled"))
 
 

@@ -26,7 +26,7 @@ from stationqc.operators.gaps import SHORT_GAP_SLOTS, fill_gaps
 from stationqc.operators.grid import GRID_COLUMNS, is_on_marks, regularize, subgrid, time_extent
 from stationqc.operators.joins import attach, join_summary, overlay
 from stationqc.operators.resample import resample, resample_circular, resample_mean
-from stationqc.operators.rules import RULE_COLUMNS, blackout, in_despike_period
+from stationqc.operators.rules import RULE_COLUMNS, in_despike_period, unless_blacked_out, with_blacked_out
 from stationqc.plans.longwave import LongwaveLimits, despike
 from stationqc.plans.snow import DEPTH_COLUMNS, SnowLimits, snow_depth
 from stationqc.session import side_by_side
@@ -127,12 +127,12 @@ def hourly_product(
     # Despiking and snow need joins slot by slot, so they go their own narrow ways and rejoin by the hour.
     weather, longwave, snow = side_by_side(
         records.sparkSession,
-        lambda: _hourly_weather(grid, options),
+        lambda: materialize(with_blacked_out(_hourly_weather(grid, options), rules), "hourly-weather"),
         lambda: materialize(_hourly_longwave(grid, records, rules, options), "hourly-longwave"),
-        lambda: _hourly_snow(grid, rules, options),
+        lambda: materialize(_hourly_snow(grid, rules, options), "hourly-snow"),
     )
     hours = attach(overlay(weather, longwave, LONGWAVE_OUT), snow, DEPTH_COLUMNS)
-    return blackout(hours, rules, MET_CHANNELS).select("station", "ts", *PRODUCT_COLUMNS)
+    return hours.select("station", "ts", *map(unless_blacked_out, MET_CHANNELS), *DEPTH_COLUMNS)
 
 
 def product_audit(product: DataFrame, dictionary: DataFrame, channels: Sequence[str] = LINEAR_CHANNELS) -> DataFrame:

@@ -10,7 +10,7 @@ from stationqc.operators.directions import component_names, with_angles, with_co
 from stationqc.operators.gaps import fill_gaps
 from stationqc.operators.grid import GRID_COLUMNS
 from stationqc.operators.joins import attach, overlay
-from stationqc.operators.rules import RULE_COLUMNS, with_blacked_out, with_patches
+from stationqc.operators.rules import RULE_COLUMNS, unless_blacked_out, with_blacked_out, with_patches
 from stationqc.plans.hourly import ProductOptions, despiked_series, product_grid
 from stationqc.plans.snow import DEPTH_COLUMNS, snow_depth
 from stationqc.session import side_by_side
@@ -50,7 +50,6 @@ def ten_minute_product(
     parts = [*LINEAR_CHANNELS, *component_names(DIRECTION_CHANNELS)]
     filled = fill_gaps(with_components(screened, DIRECTION_CHANNELS), parts, options.max_gap)
     patched = with_patches(with_angles(filled, DIRECTION_CHANNELS, options.wrap), patches, MET_CHANNELS)
-    values = (F.when(~F.array_contains("blacked_out", name), F.col(name)).alias(name) for name in MET_CHANNELS)
     flags = F.concat(*(_flag(position, name) for position, name in enumerate(MET_CHANNELS)))
     ruled = with_blacked_out(attach(patched, depths, DEPTH_COLUMNS), rules)
-    return ruled.select("station", "ts", *values, *DEPTH_COLUMNS, flags.alias("flags"))
+    return ruled.select("station", "ts", *map(unless_blacked_out, MET_CHANNELS), *DEPTH_COLUMNS, flags.alias("flags"))

@@ -18,7 +18,9 @@ def shuffles(rows):
     return physical_plan(rows).count("Exchange hashpartitioning")
 
 
-@pytest.mark.parametrize("query", [queries.ten_minute_grid, queries.hourly_means, queries.latest_readings])
+@pytest.mark.parametrize(
+    "query", [queries.ten_minute_grid, queries.hourly_means, queries.latest_readings, queries.fill_short_gaps]
+)
 def test_grids_and_hourly_means_take_one_shuffle(spark, sample_dir, query):
     assert shuffles(query(spark, sample_dir)) == 1
 
