@@ -95,7 +95,7 @@ def toxicity_features(texts: pa.Array, lexicons: Sequence[Lexicon]) -> np.ndarra
     word_total, byte_total = hashes.counts + 1, np.diff(words.byte_bounds)
     offensive = _is_listed(hashes, INSULTS)
     columns = [np.log(word_total), hashes.count_where(offensive) / word_total]
-    for stem_bytes, lexicon in zip(LEXICON_STEM_BYTES, lexicons):
+    for stem_bytes, lexicon in zip(LEXICON_STEM_BYTES, lexicons, strict=True):
         terms = words.hashes(stem_bytes) if stem_bytes else hashes
         weights = lexicon.weigh(terms.values)
         columns += _lexicon_features(terms, lexicon, weights)

@@ -21,7 +21,7 @@ LABELS = "doc_id bigint, label int"
 def features(*texts):
     listed = Lexicon(pd.Index(Words(pa.array(["zork blat"])).hashes().values), np.array([3.0, 2.0]))
     empty = Lexicon(pd.Index(np.zeros(0, np.uint64)), np.zeros(0))
-    return pd.DataFrame(toxicity_features(pa.array(texts, pa.string()), [listed, empty]), columns=FEATURES)
+    return pd.DataFrame(toxicity_features(pa.array(texts, pa.string()), [listed, empty, empty]), columns=FEATURES)
 
 
 def scores(docs, model):
