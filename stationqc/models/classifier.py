@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationqc.sources.scratch import materialize
+from stationqc.sources.scratch import materialize_counted
 
 logger = logging.getLogger(__name__)
 
@@ -42,8 +42,7 @@ def train(examples: DataFrame, features: Sequence[str], label: str, model_path:
     Rows without a label are skipped. Returns whether there was anything to learn from.
     """
     labeled = examples.select(_feature_array(features).alias("values"), F.col(label).cast("double").alias("label"))
-    labeled = materialize(labeled.where("label IS NOT NULL"), "labeled")
-    total, positives = labeled.agg(F.count("*"), F.sum("label")).first()
+    labeled, total, positives = materialize_counted(labeled.where("label IS NOT NULL"), "labeled", F.sum("label"))
     if not total:
         return False
     weight = F.when(F.col("label") == 1, total / max(positives, 1)).otherwise(total / max(total - positives, 1))
@@ -54,7 +53,7 @@ def train(examples: DataFrame, features: Sequence[str], label: str, model_path:
         array_to_vector("values").alias("features"), "label", (weight * F.col("count")).alias("weight")
     )
     forest = RandomForestClassifier(numTrees=24, maxDepth=6, minInstancesPerNode=3, weightCol="weight", seed=seed)
-    forest.fit(materialize(weighted, "weighted")).save(model_path)
+    forest.fit(weighted).save(model_path)
     return True
 
 
