@@ -172,7 +172,7 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     texts, paths, owns, depths, link_shares = zip(*blocks)
     words = Words(pa.array(texts), NOT_ALPHANUMERIC).hashes()
     cells = words.owners * WORD_BUCKETS + (words.values % WORD_BUCKETS).astype(np.int64)
-    counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(len(blocks), WORD_BUCKETS)
+    present = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(len(blocks), WORD_BUCKETS) > 0
     columns = [
         *(np.array(sets)[:, None] & list(KINDS.values()) > 0 for sets in (paths, owns)),
         np.minimum(depths, 10) / 10,
@@ -181,6 +181,7 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
         words.counts <= 3,
         words.counts >= 25,
         [text[-1] in ".!?" for text in texts],
-        counts / np.maximum(words.counts, 1)[:, None],
+        # No one word weighs much, however often it stands there: its bucket may be that of "Advertisement".
+        present / (present.sum(axis=1, keepdims=True) + 6),
     ]
     return np.column_stack(columns).astype(np.float32)
