@@ -78,7 +78,7 @@ def _pack_shard(pieces: pd.DataFrame, capacity: int, max_per_source: int) -> pd.
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = 2048, max_per_source: int = 1, shard_pieces: int = 4096
+    docs: DataFrame, capacity: int = 2048, max_per_source: int = 3, shard_pieces: int = 4096
 ) -> DataFrame:
     """Place every token of ``docs`` (``doc_id``, ``n_tokens``, ``source``, ``cluster``) in exactly one sequence.
 

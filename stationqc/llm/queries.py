@@ -44,7 +44,7 @@ def quality_model(described: DataFrame, data_dir: str) -> QualityModel:
 
 
 def sequence_plan(docs: DataFrame) -> DataFrame:
-    """Pack the tokens and end ids of ``docs`` into sequences of 2,048, keeping sources and likely copies apart."""
+    """Pack the tokens and end ids of ``docs`` into sequences of 2,048, mixing sources and parting likely copies."""
     n_tokens = Encoder.from_file(tokenizer_file(TOKENIZER)).count_tokens() + 1
     return pack_documents(
         docs.select("doc_id", "source", n_tokens.alias("n_tokens"), copy_signature("text").alias("cluster"))

@@ -82,4 +82,4 @@ def test_empty_texts_take_their_end_id_and_long_ones_many_sequences(spark):
 def test_the_sample_corpus_is_packed_whole_with_copies_apart(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").withColumnRenamed("text", "cluster")
     counted = docs.join(stored_tokens(spark, sample_dir), "doc_id")
-    assert assert_valid(packed_sequences(spark, sample_dir), counted, 2048, 1) > 0.98
+    assert assert_valid(packed_sequences(spark, sample_dir), counted, 2048, 3) > 0.99
