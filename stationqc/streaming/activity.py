@@ -73,6 +73,7 @@ class StationStatusStream(StreamJob):
             "station string, n_rows bigint, last_ts timestamp_ntz, last_received timestamp_ntz, "
             "air_ts timestamp_ntz, air_c double"
         )
+        # One partition spans all time, because a station's row moves on with its last report.
         self._board = KeyedTable(spark, f"{folder}/board", schema, ["station"], ByTime(_ALL_TIME.days, "last_ts"))
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
