@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stationqc.llm.batches import row_pieces
 from stationqc.llm.selection import group_count, group_number
 from stationqc.llm.words import PerText, Words, bounds_of, run_starts, shingles
-from stationqc.sources.scratch import materialize
+from stationqc.sources.scratch import materialize, materialize_counted
 
 # A token is a shingle's hash below its frequency class, so that tokens sort rare-first as plain numbers.
 HASH_BITS = 56
@@ -87,7 +87,7 @@ def ordered_shingle_sets(
     described = texts.select("doc_id", F.struct(_digest("text"), F.octet_length("text").alias("bytes")).alias("about"))
     members = materialize(described.groupBy("doc_id").agg(F.min("about").alias("a")).select("doc_id", "a.*"), "members")
     firsts = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"))
-    total_bytes = firsts.agg(F.sum(F.col("bytes") + F.octet_length("digest"))).first()[0]
+    firsts, _, total_bytes = materialize_counted(firsts, "texts", F.sum(F.col("bytes") + F.octet_length("digest")))
     chunks = buckets = max(group_count(total_bytes, chunk_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
     def count(rows: pa.Table) -> pa.Table:
