@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from tokenizers import AddedToken, Tokenizer
 
 from stationqc.llm.batches import over_texts
-from stationqc.llm.words import WHITE_SPACE, PerText, bounds_of, is_among, joined_bytes, ranges, split_bytes
+from stationqc.llm.words import WHITE_SPACE, PerText, bounds_of, decoded, is_among, joined_bytes, ranges, split_bytes
 
 ENCODING_PIECE_BYTES = 1 << 21
 REMEMBERED_WORDS = 1 << 20
@@ -63,7 +63,7 @@ class Encoder:
         return type(self), (self._definition,)
 
     def encode(self, texts: pa.Array) -> PerText:
-        """The ids of each text; null is the empty text."""
+        """The ids of each text. Null is the empty text, and bytes that are not UTF-8 count as U+FFFD."""
         return self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
 
     def count_tokens(self, text: Column | str = "text") -> Column:
@@ -80,7 +80,7 @@ class Encoder:
         self._word_ids = PerText(np.zeros(0, np.int32), np.zeros(1, np.int64))
 
     def _encode_whole(self, texts: pa.Array) -> PerText:
-        encoded = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+        encoded = self._tokenizer.encode_batch_fast(decoded(texts), add_special_tokens=False)
         bounds = bounds_of(np.array([len(encoding) for encoding in encoded]))
         ids = chain.from_iterable(encoding.ids for encoding in encoded)
         return PerText(np.fromiter(ids, np.int32, bounds[-1]), bounds)

@@ -21,7 +21,7 @@ from stationqc.llm.html_blocks import VECTOR_SIZE, Block, block_vectors, leaf_bl
 from stationqc.llm.lstm import Network, logits, new_network, train
 from stationqc.llm.page_labels import OTHER, composed_page, markup_labels
 from stationqc.llm.selection import bounded_sample
-from stationqc.llm.words import bounds_of
+from stationqc.llm.words import bounds_of, decoded
 
 LAYOUTS_PER_PAGE = 4
 TRAINING_BLOCKS = 80
@@ -43,8 +43,8 @@ def _sequence(blocks: list[Block], labels: list[int]) -> tuple[np.ndarray, np.nd
 
 
 def _training_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-        blocks, random = leaf_blocks(row["html"]), Random(row["seed"])
+    for source, seed in chain.from_iterable(zip(decoded(rows["html"]), rows["seed"].to_pylist()) for rows in batches):
+        blocks, random = leaf_blocks(source), Random(seed)
         labels = markup_labels(blocks)
         paragraphs = [block.text for block, label in zip(blocks, labels) if label != OTHER] or _FILLER
         pages = [(blocks, labels), *(composed_page(paragraphs, random) for _ in range(LAYOUTS_PER_PAGE))]
@@ -81,10 +81,11 @@ def main_text(labeller: Network, html: Column | str = "html") -> Column:
     """The blocks of the whole page that the labeller takes for main text, in order, with an empty line between.
 
     A page that is null, empty or without main text gives the empty string. Equal pages give equal texts.
+    Bytes that are not UTF-8 become U+FFFD.
     """
 
     def extract(sources: pa.Array) -> pa.Array:
-        pages = [leaf_blocks(source) for source in sources.to_pylist()]
+        pages = [leaf_blocks(source) for source in decoded(sources)]
         bounds = bounds_of(np.array([len(blocks) for blocks in pages]))
         is_main = logits(labeller, block_vectors(list(chain.from_iterable(pages))), bounds) > 0
         kept = (compress(blocks, is_main[start:]) for blocks, start in zip(pages, bounds))

@@ -90,7 +90,7 @@ class LanguageModel:
 
         A text is ambiguous if the nearest codeword's loss leads the next by less than ``least_lead``; ties go
         to the first language by name. A text that is null or has no letter, and any text if no language was
-        learned, is ``und``, with score 0, and ambiguous.
+        learned, is ``und``, with score 0, and ambiguous. Bytes that are not UTF-8 count as U+FFFD.
         """
 
         def decode(texts: pa.Array) -> pa.Array:
@@ -105,7 +105,7 @@ class LanguageModel:
             flags = (nearest < 0) | (lead < least_lead)
             return pa.StructArray.from_arrays([names, score, flags], ["lang_pred", "score", "ambiguous"])
 
-        return over_texts(decode, text, PREDICTION_TYPE)
+        return over_texts(decode, F.make_valid_utf8(text), PREDICTION_TYPE)
 
 
 def _summed_cells(partial_sums: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
@@ -150,7 +150,7 @@ def fit_languages(docs: DataFrame, max_examples: int = 5_000) -> LanguageModel:
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values")
     number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
-    examples = sample.select("text", number.alias("language"))
+    examples = sample.select(F.make_valid_utf8("text").alias("text"), number.alias("language"))
 
     counts = _summed_cells(examples.mapInArrow(_ngram_counts, "cell long, amount long"), (len(languages), BUCKETS))
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)

@@ -1,6 +1,6 @@
 """Words and shingles of a batch of texts, as NumPy arrays of 64-bit hashes.
 
-Texts stay UTF-8 bytes and never become Python strings. All separators are ASCII, so a character of
+Words are cut from the UTF-8 bytes, without Python strings. All separators are ASCII, so a character of
 several bytes is never cut. Two different words or shingles share a hash with a chance of about 2**-64.
 """
 
@@ -57,6 +57,11 @@ def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return (padded.buffers()[2][: bounds[-1]].to_pybytes() if len(texts) else b""), bounds
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """The texts as Python strings. Null is the empty text, and bytes that are not UTF-8 become U+FFFD."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
+
+
 def split_bytes(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The strings between consecutive ``bounds`` of ``data``, without a copy."""
     return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
