@@ -46,9 +46,30 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, by: str | None = None)
     return chosen.select(*rows.columns, "weight")
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, which is broadcast if its count allows."""
-    ids, count = materialize_counted(unwanted.select("doc_id"), "unwanted")
+def without_documents(docs: DataFrame, unwanted: DataFrame, **further_keys: Column) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, which is broadcast if its count allows.
+
+    Null counts as an id. Each of ``further_keys`` names a column of ``unwanted`` that a row must match too.
+    """
+    keys = {"doc_id": F.col("doc_id"), **further_keys}
+    gone, count = materialize_counted(unwanted.select(*keys), "unwanted")
     if count <= int(docs.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
-        ids = F.broadcast(ids)
-    return docs.alias("kept").join(ids.alias("gone"), F.col("kept.doc_id") == F.col("gone.doc_id"), "left_anti")
+        gone = F.broadcast(gone)
+    keyed = docs.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))
+    matches = [F.col(f"kept.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in keys]
+    return keyed.alias("kept").join(gone.alias("gone"), matches, "left_anti").select("row.*")
+
+
+def one_row_per_id(docs: DataFrame, preference: Column) -> DataFrame:
+    """``docs`` with, of the rows that share a ``doc_id``, only the least by ``preference``; null ids all stay.
+
+    Ties go by a hash of the whole row, so every run keeps the same one. A table whose ids are distinct is
+    recognized from that column alone, and none of its texts is moved.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    rows = named.select("doc_id", F.struct("*").alias("row"), preference.alias("preference"))
+    order = F.struct("preference", F.xxhash64(F.to_json("row")))
+    firsts = rows.groupBy("doc_id").agg(F.min_by("row", order).alias("row"))
+    return firsts.select("row.*").union(docs.where("doc_id IS NULL"))

@@ -31,8 +31,9 @@ def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return sizes * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
 
 
-def _digest(text: Column | str) -> Column:
-    return F.unhex(F.sha2(text, 256)).alias("digest")
+def text_digest() -> Column:
+    """The SHA-256 of ``text``, by which exact copies are known; null is the empty text."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
 
 
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> PerText:
@@ -84,7 +85,7 @@ def ordered_shingle_sets(
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
     )
-    described = texts.select("doc_id", F.struct(_digest("text"), F.octet_length("text").alias("bytes")).alias("about"))
+    described = texts.select("doc_id", F.struct(text_digest(), F.octet_length("text").alias("bytes")).alias("about"))
     members = materialize(described.groupBy("doc_id").agg(F.min("about").alias("a")).select("doc_id", "a.*"), "members")
     firsts = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"))
     firsts, _, total_bytes = materialize_counted(firsts, "texts", F.sum(F.col("bytes") + F.octet_length("digest")))
@@ -116,11 +117,11 @@ def ordered_shingle_sets(
         return pa.table({"doc_id": doc_ids, "digest": rows["digest"], **found}).drop_null()
 
     # Collecting sets drops a task's copies before the shuffle, so no group of copies swells a chunk.
-    dealt = texts.groupBy(group_number(chunks, _digest("text")).alias("chunk")).agg(F.collect_set("text").alias("all"))
+    dealt = texts.groupBy(group_number(chunks, text_digest()).alias("chunk")).agg(F.collect_set("text").alias("all"))
     distinct = dealt.select("chunk", F.explode_outer("all").alias("text"))
     counted = distinct.groupBy("chunk").applyInArrow(count, "bucket long, chunk long, slots binary, counts binary")
     answers = counted.groupBy("bucket").applyInArrow(_add_up, "chunk long, counters binary, classes binary")
     names = firsts.select(group_number(chunks, "digest").alias("chunk"), "digest", "doc_id")
     told = answers.unionByName(names, allowMissingColumns=True).groupBy("chunk")
-    both = distinct.select("chunk", "text", _digest("text")).groupBy("chunk").cogroup(told)
+    both = distinct.select("chunk", "text", text_digest()).groupBy("chunk").cogroup(told)
     return members.drop("bytes"), materialize(both.applyInArrow(order, SETS_SCHEMA), "shingle-sets")

@@ -21,7 +21,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "score label weight features prediction statistics fold signature found language chunk digest size token node "
-    "component shard start ids spans n_words item_id text_hash findings block rank length about _draw _stratum"
+    "component shard start ids spans n_words item_id text_hash findings block rank length about _draw _stratum "
+    "row kept gone count preference"
 ).split()
 
 
