@@ -9,14 +9,14 @@ sent to the tasks in blocks of about ``block_bytes``; each block takes one pass
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.llm.batches import row_pieces
@@ -26,8 +26,8 @@ from stationqc.llm.words import NOT_ALPHANUMERIC, Words, ranges, run_starts
 
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
-_SPANS_SCHEMA = "doc_id long, text_hash long, n_words long, spans array<struct<start: long, end: long, item_id: long>>"
-_MATCHES_SCHEMA = "item_id long, n_words long, item_start long, doc_id long, doc_start long"
+_SPANS_SCHEMA = "doc_id long, text_hash long, n_words long, spans array<struct<start: long, end: long, item_id: {}>>"
+_MATCHES_SCHEMA = "item_id {}, n_words long, item_start long, doc_id long, doc_start long"
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ class _Shard:
         return np.searchsorted(self.starts, positions, "right") - 1
 
 
-def _covered_spans(items: _Items, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _covered_spans(window: int, items: _Items, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document, the stretches that each item's windows cover without a gap."""
     widths = np.minimum(items.place + items.remaining, window)
     for rows in row_pieces(batches, SHARD_BYTES):
@@ -119,13 +119,43 @@ def _longest_per_item(items: _Items, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
+    items = benchmark.select("item_id", "text").where("text != ''").distinct()
     count = group_count(items.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
     return (_Items.of(items.where(group_number(count, "item_id", "text") == block).toArrow()) for block in range(count))
 
 
+def _searched(texts: DataFrame, benchmark: DataFrame, search: Callable, schema: str, block_bytes: int) -> DataFrame:
+    """What ``search`` finds in ``texts`` for every block. The type of the items' ids completes ``schema``."""
+    schema = schema.format(benchmark.schema["item_id"].dataType.simpleString())
+    passes = (texts.mapInArrow(partial(search, items), schema) for items in _blocks(benchmark, block_bytes))
+    return reduce(DataFrame.union, passes)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+    return docs.select(F.col("doc_id").cast("long"), "text")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64("text")
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, least_percent: int, block_bytes: int) -> DataFrame:
+    """The columns of :func:`contamination` for each distinct ``doc_id``, null included, and ``text_hash``."""
+    if window < 1:
+        raise ValueError("A window must have a word")
+    texts = _texts(docs).withColumn("text_hash", _text_hash())
+    matches = _searched(texts, benchmark, partial(_covered_spans, window), _SPANS_SCHEMA, block_bytes)
+    all_spans = F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans"))))
+    found = matches.groupBy("doc_id", "text_hash", "n_words").agg(all_spans.alias("spans"))
+    n_hit = F.expr("""
+        aggregate(spans, struct(0L AS hit, 0L AS reached), (so_far, span) -> struct(
+            so_far.hit + greatest(0L, span.end - greatest(span.start, so_far.reached)) AS hit,
+            greatest(span.end, so_far.reached) AS reached)).hit""")
+    item_ids = F.array_sort(F.array_distinct(F.array_compact("spans.item_id")))
+    counted = found.select("doc_id", "text_hash", "n_words", n_hit.alias("n_hit"), item_ids.alias("item_ids"), "spans")
+    return counted.withColumn(
+        "contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= least_percent * F.col("n_words"))
+    )
 
 
 def contamination(
@@ -138,24 +168,11 @@ def contamination(
     ``spans`` (each item's stretches of hit words, from ``start`` up to ``end``, counted from 0) and
     ``contaminated``: some words, and at least ``least_percent`` of all, are hit.
 
-    Null texts have no words. An item without an id hits words but is not in ``item_ids``. Documents without an
-    id are left out; all others give one row for each distinct id and text, so repeated rows count once.
+    Null texts have no words. Items may have numbers or strings as ids; one without an id hits words but is not in
+    ``item_ids``. Documents without an id are left out; all others give one row for each distinct id and text, so
+    repeated rows count once.
     """
-    texts = _texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    passes = (
-        texts.mapInArrow(partial(_covered_spans, items, window), _SPANS_SCHEMA)
-        for items in _blocks(benchmark, block_bytes)
-    )
-    all_spans = F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans"))))
-    found = reduce(DataFrame.union, passes).groupBy("doc_id", "text_hash", "n_words").agg(all_spans.alias("spans"))
-    n_hit = F.expr("""
-        aggregate(spans, struct(0L AS hit, 0L AS reached), (so_far, span) -> struct(
-            so_far.hit + greatest(0L, span.end - greatest(span.start, so_far.reached)) AS hit,
-            greatest(span.end, so_far.reached) AS reached)).hit""")
-    item_ids = F.array_sort(F.array_distinct(F.array_compact("spans.item_id")))
-    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), item_ids.alias("item_ids"), "spans").withColumn(
-        "contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= least_percent * F.col("n_words"))
-    )
+    return _overlaps(docs.where("doc_id IS NOT NULL"), benchmark, window, least_percent, block_bytes).drop("text_hash")
 
 
 def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -163,15 +180,18 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
 
     Ties go to the least of these three in turn. An item that shares no word with the corpus has no row.
     """
-    passes = (
-        _texts(docs).mapInArrow(partial(_longest_per_item, items), _MATCHES_SCHEMA)
-        for items in _blocks(benchmark, block_bytes)
-    )
+    texts = _texts(docs.where("doc_id IS NOT NULL"))
+    matches = _searched(texts, benchmark, _longest_per_item, _MATCHES_SCHEMA, block_bytes)
     best = F.min(F.struct((-F.col("n_words")).alias("order"), "n_words", "item_start", "doc_id", "doc_start"))
-    found = reduce(DataFrame.union, passes).groupBy("item_id").agg(best.alias("best"))
-    return found.select("item_id", "best.*").drop("order")
+    return matches.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*").drop("order")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, least_percent: int = 5) -> DataFrame:
-    """The rows of ``docs``, with all columns, but for the ids that :func:`contamination` marks."""
-    return without_documents(docs, contamination(docs, benchmark, window, least_percent).where("contaminated"))
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, least_percent: int = 5, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows of ``docs``, with all columns, but for those contaminated by the rule of :func:`contamination`.
+
+    Each row is judged by its own whole text, even if its id is null or shared. Null and empty texts stay.
+    """
+    found = _overlaps(docs, benchmark, window, least_percent, block_bytes)
+    return without_documents(docs, found.where("contaminated"), text_hash=_text_hash())

@@ -107,3 +107,18 @@ def test_documents_go_from_exactly_a_twentieth_on(spark):
     kept = decontaminate(docs, benchmark(spark, [(1, "Secret")]))
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_rows_with_a_shared_or_missing_id_are_judged_by_their_own_texts(request, session):
+    spark = request.getfixturevalue(session)
+    rows = [(1, "secret"), (1, "clean"), (1, None), (None, "the secret"), (None, "clean")]
+    kept = decontaminate(frame(spark, "doc_id int, text string", rows), benchmark(spark, [(1, "Secret")]))
+    assert sorted(map(tuple, kept.collect()), key=rows.index) == [(1, "clean"), (1, None), (None, "clean")]
+
+
+def test_items_may_have_names_as_ids(spark):
+    docs = documents(spark, ["a b c d", "x"])
+    items = frame(spark, "item_id string, text string", [("quiz/2", "c d"), ("quiz/10", "a b c"), ("quiz/3", "y")])
+    assert tuples(contamination(docs, items), "doc_id", "item_ids") == [(0, ["quiz/10", "quiz/2"]), (1, [])]
+    assert tuples(longest_matches(docs, items)) == [("quiz/10", 3, 0, 0, 0), ("quiz/2", 2, 0, 0, 2)]
