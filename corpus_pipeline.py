@@ -1,7 +1,8 @@
 """From raw documents to a plan of training sequences.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns that they were given, unchanged and whatever their names. All read whole
+texts of any length, take a null in any column, and make an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -19,31 +20,52 @@ from stationqc.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier, trained on ``labels``, takes for junk."""
+    """Drop the documents that the quality classifier, trained on ``labels``, takes for junk.
+
+    Each row is judged by its text alone, so repeated rows fare alike. Null and blank texts go. A score of exactly
+    one half stays, and without any label that is every text's score.
+    """
     use_small_batches(spark)
     return keep_good_documents(docs, quality_model(stored_statistics(docs), sf_dir))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is undetermined or ambiguous."""
+    """Drop the documents whose language is undetermined or ambiguous.
+
+    The languages are learned from the rows that have a ``lang``. Each row is then judged by its text alone, so
+    repeated rows fare alike. Texts that are null, have no letter, or tie between two languages go. If there is no
+    language to learn, nothing can be judged and every row stays.
+    """
     use_small_batches(spark)
-    return keep_identified_documents(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    return keep_identified_documents(docs, model) if model.languages else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that a Jaccard index of 0.8 over five-word shingles links."""
+    """Keep the least id of each group that a Jaccard index of 0.8 over five-word shingles links.
+
+    One row stays of those that repeat an id. Null and blank texts, and rows without an id, link with nothing and stay.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more lies in 13-word passages of ``benchmark``."""
+    """Drop the documents of which a twentieth or more lies in 13-word passages of ``benchmark``.
+
+    Each row is judged by its text alone, so repeated rows fare alike. Null and empty texts stay, and all rows do
+    if the benchmark is empty.
+    """
     use_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of the remaining documents its place in a sequence."""
+    """Give every token of the remaining documents its place in a sequence.
+
+    A null or empty text is just its end token, and a null source conflicts with nothing. Rows without an id get no
+    place, and of rows that share one the longest counts. Of equally long pieces, the lesser id is placed first.
+    """
     use_small_batches(spark)
     return sequence_plan(docs)
 
