@@ -1,5 +1,6 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -8,7 +9,7 @@ import corpus_pipeline
 from stationqc.sources.scratch import materialize
 from stationqc.sources.tables import read_table
 from tests.building import frame
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import CLASHING_NAMES, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -53,3 +54,44 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_a_run_without_labels_or_benchmark(spark, tmp_path, docs, kept):
     write_tables(spark, tmp_path, docs)
     assert ids(corpus_pipeline.run(spark, str(tmp_path))) == kept
+
+
+@pytest.fixture(scope="module")
+def odd_corpus(spark, tmp_path_factory):
+    """Nulls in every column, blank and very long texts, a repeated row, a copy, and benchmark text without an id."""
+    folder, random = tmp_path_factory.mktemp("odd-corpus"), Random(2)
+    repeated, passage = (4, prose(random, 60), "en", "a", 1), prose(random, 30)
+    docs = [(1, None, "en"), (2, ""), (3, " \n"), repeated, repeated, (5, repeated[1]), (6, prose(random, 60_000))]
+    write_tables(spark, folder, [*docs, (None, passage)], [(None, 0), (4, None)], [(None, passage), (1, None)])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("quality", [4, 4, 5, 6, None]),
+        ("language", [4, 4, 5, 6, None]),
+        ("near_duplicates", [1, 2, 3, 4, 6, None]),
+        ("decontamination", [1, 2, 3, 4, 4, 5, 6]),
+    ],
+)
+def test_each_filter_on_its_own_keeps_the_stated_odd_rows_unchanged(spark, odd_corpus, name, expected):
+    docs = read_table(spark, odd_corpus, "documents")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus)
+    rows = kept.collect()
+    assert kept.dtypes == docs.dtypes and set(CLASHING_NAMES) < set(kept.columns)
+    assert Counter(row.doc_id for row in rows) == Counter(expected)
+    assert set(rows) <= set(docs.collect())
+
+
+def test_packing_on_its_own_places_each_id_once(spark, odd_corpus):
+    plan = corpus_pipeline.pack_sequences(spark, read_table(spark, odd_corpus, "documents"), odd_corpus).toPandas()
+    tokens = plan.groupby("doc_id", dropna=False)["n_tokens"].sum()
+    assert tokens.index.tolist() == [1, 2, 3, 4, 5, 6]
+    assert tokens[1] == tokens[2] == tokens[3] == 1 and tokens[4] == tokens[5] and tokens[6] > 60_000
+    assert plan[plan["doc_id"].isin([4, 5])]["sequence_id"].is_unique
+
+
+def test_a_corpus_without_any_named_language_is_kept_whole(spark):
+    docs = frame(spark, DOCUMENTS, [(1, prose(Random(1), 50)), (2, None, "en")])
+    assert ids(corpus_pipeline.filter_language(spark, docs, "unused")) == {1, 2}
