@@ -15,7 +15,6 @@ from stationqc.functions.angles import circular_mean
 from stationqc.functions.times import (
     DAY,
     HOUR,
-    MICROSECOND,
     TEN_MINUTES,
     day_of,
     floor_time,
@@ -25,6 +24,7 @@ from stationqc.functions.times import (
     water_year,
     week_end,
 )
+from stationqc.operators.blocks import BLOCK_KEYS, block_of, with_slots
 
 STATION = ("station",)
 
@@ -95,8 +95,13 @@ def upsample_periods(grid: DataFrame, periods: DataFrame, weeks: int = 2) -> Dat
 
     For this lookup a period ends at 00:00 on its closing Sunday, so the rest of that day reads the
     following period. Slots before the first such moment, or after the last, get nulls.
+
+    Each period is sent to the blocks that it reaches, so slots that are partitioned by block stay where they are.
     """
-    first_sunday = _first_sunday()
-    next_midnight = day_of(F.col("ts") + interval(DAY - MICROSECOND))
-    wanted = F.when(day_of("ts") >= first_sunday, period_end(next_midnight, first_sunday, weeks))
-    return grid.withColumn("period_end", wanted).join(periods, ["station", "period_end"], "left").drop("period_end")
+    length, end = 7 * weeks * DAY, F.col("period_end").cast("timestamp_ntz")
+    reached = F.explode(F.sequence(block_of(f"slot - {length // TEN_MINUTES}"), "block"))
+    sent = with_slots(periods, TEN_MINUTES, "period_end").withColumn("block", reached).drop("slot")
+    keys = {name: f"_{name}" for name in BLOCK_KEYS}
+    same_block = [F.col(name) == F.col(other) for name, other in keys.items()]
+    in_period = (F.col("ts") > end - interval(length)) & (F.col("ts") <= end) & (day_of("ts") >= _first_sunday())
+    return grid.join(sent.withColumnsRenamed(keys), [*same_block, in_period], "left").drop("period_end", *keys.values())

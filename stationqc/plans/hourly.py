@@ -111,7 +111,8 @@ def _hourly_longwave(grid: DataFrame, records: DataFrame, rules: DataFrame, opti
 
 
 def _hourly_snow(grid: DataFrame, rules: DataFrame, options: ProductOptions) -> DataFrame:
-    return resample_mean(snow_depth(grid.select(*GRID_COLUMNS, *SNOW_CHANNELS), rules, options.snow), DEPTH_COLUMNS)
+    depths = snow_depth(grid.select(*GRID_COLUMNS, *SNOW_CHANNELS), rules, options.snow, BLOCK_KEYS)
+    return resample_mean(depths, DEPTH_COLUMNS, keys=BLOCK_KEYS)
 
 
 def hourly_product(

@@ -7,6 +7,7 @@ of :data:`stationqc.channels.SNOW_CHANNELS`, and ``screened`` the result of :fun
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from stationqc.operators.blocks import slot_order, with_margins, without_margins
 from stationqc.operators.gaps import fill_gaps_measured_on, interpolate
 from stationqc.operators.grid import GRID_COLUMNS
 from stationqc.operators.joins import join_summary
-from stationqc.operators.resample import multiweek_mean, upsample_periods, weekly_median
+from stationqc.operators.resample import STATION, multiweek_mean, upsample_periods, weekly_median
 from stationqc.operators.rules import WARM_AIR, with_warmth_rule
 from stationqc.operators.windows import mask_rows
 from stationqc.session import side_by_side
@@ -122,8 +123,13 @@ def flag_snow_free(grid: DataFrame, warmth: DataFrame, limits: SnowLimits = Snow
     return flagged.withColumn("no_snow", F.when(F.col("in_season") | F.col("warm"), 1)).drop("threshold")
 
 
-def snow_depth(grid: DataFrame, rules: DataFrame, limits: SnowLimits = SnowLimits()) -> DataFrame:
-    """Ten-minute snow depth, and the same with null, never zero, in the slots that count as snow-free."""
+def snow_depth(
+    grid: DataFrame, rules: DataFrame, limits: SnowLimits = SnowLimits(), keys: Sequence[str] = STATION
+) -> DataFrame:
+    """Ten-minute snow depth, and the same with null, never zero, in the slots that count as snow-free.
+
+    With ``keys=BLOCK_KEYS`` the rows keep their block, by which they can be resampled without a shuffle.
+    """
     screened = stored_screened_distance(grid, limits)
     depths, warmth = side_by_side(
         grid.sparkSession,
@@ -131,7 +137,7 @@ def snow_depth(grid: DataFrame, rules: DataFrame, limits: SnowLimits = SnowLimit
         lambda: materialize(two_week_warmth(screened, rules, limits), "warmth"),
     )
     return flag_snow_free(depths, warmth, limits).select(
-        "station",
+        *keys,
         "ts",
         "distance_m",
         "water_year",

@@ -7,9 +7,12 @@ import pytest
 
 from stationqc import queries
 from stationqc.channels import AIR, LINEAR_CHANNELS
-from stationqc.operators.grid import slice_dates
+from stationqc.operators.blocks import BLOCK_KEYS
+from stationqc.operators.grid import regularize, slice_dates
+from stationqc.operators.resample import multiweek_mean, resample_mean, upsample_periods
 from stationqc.plans.filling import interpolated_channels, short_gaps_filled
 from stationqc.plans.readings import latest_readings
+from stationqc.sources.scratch import materialize
 from stationqc.sources.tables import read_table
 from tests.inspecting import executed_plans, physical_plan
 
@@ -36,6 +39,12 @@ def test_more_channels_take_no_more_shuffles_or_sorts(spark, sample_dir, plan):
         assert many.count(step) == one.count(step)
 
 
+def test_only_periods_are_shuffled_when_slots_look_them_up_and_are_averaged(spark_at_scale, odd_dir):
+    grid = regularize(read_table(spark_at_scale, odd_dir, "station_records"), [AIR])
+    slots = upsample_periods(grid.drop(AIR), materialize(multiweek_mean(grid, [AIR]), "periods"))
+    assert shuffles(resample_mean(slots, [AIR], keys=BLOCK_KEYS)) == shuffles(grid) + 1
+
+
 def test_dates_and_columns_reach_the_scan(spark, sample_dir):
     records = slice_dates(read_table(spark, sample_dir, "station_records"), date(2019, 1, 1), date(2019, 7, 1))
     plan = physical_plan(latest_readings(records, [AIR]), "formatted")
