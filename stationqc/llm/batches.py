@@ -57,6 +57,19 @@ def rows_to_arrow(matrix: np.ndarray) -> pa.ListArray:
     return PerText(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_arrow()
 
 
+def batch_to_bytes(batch: pa.RecordBatch) -> bytes:
+    """Many rows packed into one compressed value, which Spark moves without looking inside."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def batch_from_bytes(packed: bytes | pa.Buffer) -> pa.RecordBatch:
+    """Undo :func:`batch_to_bytes`."""
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def copy_signature(text: Column | str, shingle_words: int = 5) -> Column:
     """The least shingle hash: equal for exact copies, and for near copies as often as their Jaccard index says.
 
