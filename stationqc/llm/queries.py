@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from stationqc.llm.batches import copy_signature
 from stationqc.llm.decontamination import contamination
+from stationqc.llm.divergence import audit_sources
 from stationqc.llm.encoding import Encoder, tokenizer_file
 from stationqc.llm.extraction import fit_block_labeller, main_text
 from stationqc.llm.jaccard import near_duplicate_groups
 from stationqc.llm.language import fit_languages, identify_languages
 from stationqc.llm.licenses import NAMED_LICENSES, build_license_index, scan_licenses
+from stationqc.llm.mixing import mix_sources, schedules_in_turn, word_count
+from stationqc.llm.negatives import mine_hard_negatives
 from stationqc.llm.packing import pack_documents
 from stationqc.llm.quality import QualityModel, fit_quality, stored_statistics
 from stationqc.llm.search import quantize, top_inner_products
@@ -26,6 +29,8 @@ END_ID = 2
 # The number of folds, and the one that a model does not learn from.
 QUALITY_SPLIT = (3, 1)
 TOXICITY_SPLIT = LANGUAGE_SPLIT = (4, 2)
+# Weights at the start, the middle and the end of training. Over the whole run they come to 3, 1 and 2.
+CURRICULUM = ((4, 3, 2), (0.5, 0.5, 2.5), (1.5, 2.5, 1.5))
 
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str, split: tuple[int, int]) -> DataFrame:
@@ -129,3 +134,15 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return sequence_plan(read_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabulary of every source lies from the others of its language, and its 200 most telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a curriculum of one and a half times the corpus takes, and when."""
+    docs = read_table(spark, data_dir, "documents")
+    sizes = docs.select("doc_id", "source", word_count("text").alias("size"))
+    return mix_sources(sizes, schedules_in_turn(docs, CURRICULUM), total_share=1.5, max_repeats=2).documents

@@ -23,6 +23,8 @@ STATEMENTS = load_statements([Path(queries.__file__).with_name("sql")])
         (queries.duplicate_groups, "duplicate_groups"),
         (queries.benchmark_overlap, "benchmark_overlap"),
         (queries.license_notices, "license_names"),
+        (queries.source_divergence, "source_divergence"),
+        (queries.source_mix, "mixing_targets"),
     ],
 )
 def test_query_equals_its_sql(spark, sample_dir, query, statement):
