@@ -14,7 +14,6 @@ from stationqc.llm.jaccard import near_duplicate_groups
 from stationqc.llm.language import fit_languages, identify_languages
 from stationqc.llm.licenses import NAMED_LICENSES, build_license_index, scan_licenses
 from stationqc.llm.mixing import mix_sources, schedules_in_turn, word_count
-from stationqc.llm.negatives import mine_hard_negatives
 from stationqc.llm.packing import pack_documents
 from stationqc.llm.quality import QualityModel, fit_quality, stored_statistics
 from stationqc.llm.search import quantize, top_inner_products
