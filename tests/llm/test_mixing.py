@@ -144,7 +144,7 @@ def test_sources_take_schedules_in_turn_by_code_point(spark):
 
 
 def test_words_are_parted_by_ascii_white_space_only(spark):
-    texts = [*ODD_TEXTS, "a\x0bb\x0cc\x1cd e f\x85g"]
+    texts = [*ODD_TEXTS, "a\x0bb\x0cc\x1cd\u00a0e\u2003f\x85g"]
     found = tuples(documents(spark, texts).select("doc_id", word_count("text")))
     assert found == [(number, len(spaced_words(text))) for number, text in enumerate(texts)]
 
