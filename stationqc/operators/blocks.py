@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationqc.functions.times import step_number
+from stationqc.sources.scratch import materialize_bucketed
 
 BLOCK_SLOTS = 2016
 BLOCK_KEYS = ("station", "block")
@@ -28,6 +29,11 @@ def with_slots(rows: DataFrame, step: timedelta, time: str = "ts") -> DataFrame:
     return rows.withColumn("slot", slot).withColumn("block", block_of("slot"))
 
 
+def store_blocks(grid: DataFrame, purpose: str) -> DataFrame:
+    """Compute a grid once and keep it partitioned by block, however often it is read."""
+    return materialize_bucketed(grid, purpose, BLOCK_KEYS, ["slot"])
+
+
 def slot_order() -> WindowSpec:
     """The slots of one block in time order. Use :func:`with_margins` to see beyond its ends."""
     return Window.partitionBy(*BLOCK_KEYS).orderBy("slot")

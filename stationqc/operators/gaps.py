@@ -9,15 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.functions.text import identifier
-from stationqc.operators.blocks import BLOCK_KEYS, with_margins, without_margins
+from stationqc.operators.blocks import BLOCK_KEYS, slot_order, with_margins, without_margins
 from stationqc.operators.directions import component_names, with_angles, with_components
+from stationqc.operators.spans import lookup_slots
 
 SHORT_GAP_SLOTS = 12
 
+_CHANNELS_PER_MASK = 63
 _SLOTS_OF_BLOCK = "PARTITION BY station, block ORDER BY slot"
 _BLOCKS_OF_STATION = "PARTITION BY station ORDER BY block"
 
@@ -124,20 +126,52 @@ def gap_lengths(grid: DataFrame, channels: Sequence[str]) -> DataFrame:
     return with_brackets(grid, channels).select(*grid.columns, *lengths)
 
 
+def _run_ends(grid: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """``place`` (among ``channels``) and ``value`` of every value beside a null or the edge of its block.
+
+    A slot's channels are the bits of one number, so two window expressions find the ends of all their runs.
+    """
+    flags = (f"if({identifier(name)} IS NULL, 0L, {1 << place}L)" for place, name in enumerate(channels))
+    values = f"array({', '.join(map(identifier, channels))}) AS values"
+    slots = grid.selectExpr(*BLOCK_KEYS, "slot", "first_slot", "last_slot", f"{' | '.join(flags)} AS present", values)
+    before, after = (neighbor("present", 1, 0).over(slot_order()) for neighbor in (F.lag, F.lead))
+    around = slots.withColumns({"before": before, "after": after})
+    ends = around.withColumn("ends", F.expr("present & ~(before & after)")).where("ends != 0")
+    cells = ends.selectExpr("*", "posexplode(values) AS (place, value)")
+    return cells.where("getbit(ends, place) = 1").selectExpr(
+        *BLOCK_KEYS, "slot", "first_slot", "last_slot", "place", "value", "getbit(after, place) = 0 AS closes_run"
+    )
+
+
+def _short_gap_values(ends: DataFrame, max_gap: int) -> DataFrame:
+    """The ``value`` of each slot in the interval between a run's last value and the next, if that is short."""
+    along_channel = Window.partitionBy(*BLOCK_KEYS, "place").orderBy("slot")
+    nearby = with_margins(ends, max_gap, max_gap).repartition(*BLOCK_KEYS)
+    paired = nearby.withColumn("next", F.lead(F.struct("slot", "value")).over(along_channel))
+    gaps = paired.withColumn("length", F.expr("coalesce(next.slot - 1, last_slot) - slot"))
+    short = gaps.where(f"closes_run AND length BETWEEN 1 AND {max_gap}")
+    line = "coalesce((next.value - value) / (next.slot - slot) * ahead + value, value)"
+    slots = short.withColumn("ahead", F.explode(F.expr("sequence(1L, length)")))
+    return without_margins(slots.selectExpr(*BLOCK_KEYS, "slot + ahead AS slot", "place", f"{line} AS value"))
+
+
 def fill_gaps(grid: DataFrame, channels: Sequence[str], max_gap: int = SHORT_GAP_SLOTS) -> DataFrame:
     """Fill the gaps of at most ``max_gap`` slots in ``channels``; a longer gap stays null as a whole.
 
-    A margin of ``max_gap`` slots shows each block both ends of every gap that qualifies, so the
-    grid is read only once.
+    Only the ends of runs are shuffled. Two that face each other span an interval, whose values are joined back to
+    the slots within their blocks. ``grid`` is read twice, so store it first if it is costly to compute.
     """
     if max_gap < 0:
         raise ValueError("max_gap cannot be negative")
-    bracketed = _bracket_in_block(with_margins(grid, max_gap, max_gap), channels, "near")
-    filled = {
-        name: F.expr(f"coalesce({identifier(name)}, if({_gap_sql(name)} <= {max_gap}, {_line_sql(name)}, NULL))")
-        for name in channels
-    }
-    return without_margins(bracketed).withColumns(filled).select(grid.columns)
+    filled = grid
+    for first in range(0, len(channels), _CHANNELS_PER_MASK):
+        group = channels[first : first + _CHANNELS_PER_MASK]
+        by_channel = ", ".join(f"max(if(place = {place}, value, NULL))" for place in range(len(group)))
+        cells = _short_gap_values(_run_ends(grid, group), max_gap)
+        slots = cells.groupBy(*BLOCK_KEYS, "slot").agg(F.expr(f"array({by_channel}) AS _fill"))
+        values = {name: F.expr(f"coalesce({identifier(name)}, get(_fill, {at}))") for at, name in enumerate(group)}
+        filled = lookup_slots(filled, slots, F.col("_fill"), "_fill").withColumns(values).drop("_fill")
+    return filled
 
 
 def fill_gaps_measured_on(grid: DataFrame, channel: str, gaps_from: str, max_gap: int) -> DataFrame:

@@ -22,11 +22,12 @@ from stationqc.functions.times import (
     steps_between,
     time_literal,
 )
-from stationqc.operators.blocks import BLOCK_KEYS, BLOCK_SLOTS, block_of, with_slots
+from stationqc.operators.blocks import BLOCK_KEYS, BLOCK_SLOTS, block_of, store_blocks, with_slots
 from stationqc.operators.columns import pack, unpack, with_numbers
 from stationqc.operators.dedup import RECORD_ORDER, Keep, deduplicate, preference
 from stationqc.operators.joins import join_summary
-from stationqc.sources.scratch import materialize, materialize_counted
+from stationqc.operators.spans import join_spans
+from stationqc.sources.scratch import materialize_counted
 
 GRID_COLUMNS = ("station", "block", "slot", "first_slot", "last_slot", "ts")
 
@@ -110,20 +111,18 @@ def reindex(readings: DataFrame, grid: DataFrame) -> DataFrame:
     return grid.join(readings, ["station", "ts"], "left")
 
 
-def subgrid(
-    grid: DataFrame, extents: DataFrame, step: timedelta = TEN_MINUTES, at_most: int | None = None
-) -> DataFrame:
+def subgrid(grid: DataFrame, extents: DataFrame, step: timedelta = TEN_MINUTES) -> DataFrame:
     """The grid that the records within ``extents`` would have, cut from the ``grid`` of all records.
 
     A station whose extent starts between the slots of ``grid`` shares none with it and is left out.
-    ``at_most`` is the number of extents, if known.
     """
     limits = _with_slot_range(extents, step).select(
         "station", "first_slot", "last_slot", step_phase("first_ts", step).alias("phase")
     )
-    placed = join_summary(grid.drop("first_slot", "last_slot"), limits, at_most=at_most)
-    shared = F.expr("slot BETWEEN first_slot AND last_slot") & (step_phase("ts", step) == F.col("phase"))
-    return placed.where(shared).select(grid.columns)
+    spans = limits.selectExpr("*", "first_slot AS from_slot", "last_slot AS to_slot")
+    placed = join_spans(grid.drop("first_slot", "last_slot"), spans, "inner")
+    # A plain equality would become a key of the join, and cost the grid its partitioning.
+    return placed.where(step_phase("ts", step) - F.col("phase") == 0).select(grid.columns)
 
 
 def regularize(
@@ -173,7 +172,7 @@ def regularize(
 
 def stored_grid(records: DataFrame, channels: Sequence[str]) -> DataFrame:
     """:func:`regularize`, computed once for steps that read their grid several times."""
-    return materialize(regularize(records, channels), "grid")
+    return store_blocks(regularize(records, channels), "grid")
 
 
 def _extents_of(census: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.functions.times import interval, step_number
+from stationqc.operators.spans import lookup_slots
 from stationqc.sources.scratch import materialize_counted
 
 BROADCAST_ROWS_SETTING = "spark.stationqc.broadcastRows"
@@ -41,16 +42,22 @@ def join_summary(
     return salted.join(copies.hint("shuffle_hash"), [*on, "_salt"], how).drop("_salt")
 
 
+def _with_partner(rows: DataFrame, other: DataFrame, values: Column) -> DataFrame:
+    """Add ``_partner``. Parts of one grid meet within their blocks, and other tables by station and time."""
+    if "slot" in rows.columns and "slot" in other.columns:
+        return lookup_slots(rows, other, values, "_partner")
+    return rows.join(other.select("station", "ts", values.alias("_partner")), ["station", "ts"], "left")
+
+
 def overlay(rows: DataFrame, patch: DataFrame, channel: str) -> DataFrame:
     """Take ``channel`` from ``patch`` wherever that has a row for the station and time, even a null."""
-    replacements = patch.select("station", "ts", F.struct(F.col(channel).alias("value")).alias("_patch"))
-    patched = F.when(F.col("_patch").isNotNull(), F.col("_patch.value")).otherwise(F.col(channel))
-    return rows.join(replacements, ["station", "ts"], "left").withColumn(channel, patched).drop("_patch")
+    patched = F.when(F.col("_partner").isNotNull(), F.col("_partner")[channel]).otherwise(F.col(channel))
+    return _with_partner(rows, patch, F.struct(channel)).withColumn(channel, patched).drop("_partner")
 
 
 def attach(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``columns`` of ``other`` by station and time; ``rows`` alone decides which rows exist."""
-    return rows.join(other.select("station", "ts", *columns), ["station", "ts"], "left")
+    return _with_partner(rows, other, F.struct(*columns)).select("*", "_partner.*").drop("_partner")
 
 
 def asof_join(events: DataFrame, readings: DataFrame, event_time: str, tolerance: timedelta) -> DataFrame:

@@ -20,11 +20,13 @@ from stationqc.functions.times import (
     floor_time,
     interval,
     period_end,
+    step_number,
     step_start,
     water_year,
     week_end,
 )
 from stationqc.operators.blocks import BLOCK_KEYS, block_of, with_slots
+from stationqc.operators.spans import join_spans
 
 STATION = ("station",)
 
@@ -67,9 +69,9 @@ def resample_median_std(
 
 
 def weekly_median(grid: DataFrame, channel: str) -> DataFrame:
-    """The exact ``median`` per Monday-to-Sunday week; a week that spans two water years is split."""
-    weeks = grid.groupBy("station", water_year("ts").alias("water_year"), week_end("ts").alias("week_end"))
-    return weeks.agg(F.count(channel).alias("valid_slots"), F.median(channel).alias("median"))
+    """The exact ``median`` per Monday-to-Sunday week of a ten-minute grid; one in two water years is split."""
+    weeks = grid.groupBy(*BLOCK_KEYS, water_year("ts").alias("water_year"), week_end("ts").alias("week_end"))
+    return weeks.agg(F.count(channel).alias("valid_slots"), F.median(channel).alias("median")).drop("block")
 
 
 def _first_sunday() -> Column:
@@ -85,9 +87,15 @@ def multiweek_mean(grid: DataFrame, channels: Sequence[str], weeks: int = 2) ->
     return grid.groupBy("station", closing_day).agg(*(F.avg(name).alias(name) for name in channels))
 
 
+def slots_of_days(first_day: Column, last_day: Column) -> dict[str, Column]:
+    """``from_slot`` and ``to_slot`` of the ten-minute slots from ``first_day`` through all of ``last_day``."""
+    first, last = (step_number(day.cast("timestamp_ntz"), TEN_MINUTES) for day in (first_day, last_day))
+    return {"from_slot": first, "to_slot": last + DAY // TEN_MINUTES - 1}
+
+
 def upsample_days(grid: DataFrame, days: DataFrame) -> DataFrame:
     """Give each slot the columns of its own ``day``; a missing day is not filled from an earlier one."""
-    return grid.withColumn("day", day_of("ts")).join(days, ["station", "day"], "left").drop("day")
+    return join_spans(grid, days.withColumns(slots_of_days(F.col("day"), F.col("day"))).drop("day"))
 
 
 def upsample_periods(grid: DataFrame, periods: DataFrame, weeks: int = 2) -> DataFrame:

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from stationqc.functions.masks import mask_range
 from stationqc.functions.text import identifier, literal, text_array
+from stationqc.functions.times import TEN_MINUTES
+from stationqc.operators.blocks import BLOCK_KEYS, with_slots
 from stationqc.operators.columns import with_masked_count
 from stationqc.operators.joins import join_summary
+from stationqc.operators.spans import lookup_slots
 
 RULE_COLUMNS = ("rule_id", "kind", "station", "channel", "start_ts", "end_ts", "threshold")
 BLACKOUT = "blackout"
@@ -85,22 +88,31 @@ def mask_implausible(readings: DataFrame, dictionary: DataFrame, channels: Seque
 
 
 def with_patches(rows: DataFrame, patches: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Replace single values by their newest patch, even a null one; ``patched_channels`` names them, or is null."""
+    """Replace single values by their newest patch, even a null one; ``patched_channels`` names them, or is null.
+
+    The rows of a ten-minute grid stay in their blocks, and only the patches are shuffled.
+    """
     newest = (
         patches.withColumn("position", F.array_position(text_array(channels), F.col("channel")).cast("int"))
         .where("position > 0")
         .groupBy("station", "ts", "channel", "position")
         .agg(F.max_by("patch_value", "patch_id").alias("value"))
     )
-    per_row = newest.groupBy("station", "ts").agg(
-        F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("_patches"),
-        F.collect_list("channel").alias("patched_channels"),
-    )
+    cells = F.collect_list(F.struct("position", "value", "channel")).alias("_cells")
+    if "slot" in rows.columns:
+        # Only one of the times that fall into a slot is the slot's own, and the grid alone knows which.
+        by_time = with_slots(newest, TEN_MINUTES).repartition(*BLOCK_KEYS).groupBy(*BLOCK_KEYS, "slot", "ts").agg(cells)
+        by_slot = by_time.groupBy(*BLOCK_KEYS, "slot").agg(F.collect_list(F.struct("ts", "_cells")).alias("_times"))
+        own = F.expr("get(_times._cells, int(array_position(_times.ts, ts)) - 1)")
+        joined = lookup_slots(rows, by_slot, F.col("_times"), "_times").withColumn("_cells", own).drop("_times")
+    else:
+        joined = rows.join(newest.groupBy("station", "ts").agg(cells), ["station", "ts"], "left")
     values = {
         name: F.expr(f"if(map_contains_key(_patches, {position}), _patches[{position}], {identifier(name)})")
         for position, name in enumerate(channels, start=1)
     }
-    return rows.join(per_row, ["station", "ts"], "left").withColumns(values).drop("_patches")
+    patched = joined.withColumn("_patches", F.map_from_arrays("_cells.position", "_cells.value")).withColumns(values)
+    return patched.withColumn("patched_channels", F.col("_cells.channel")).drop("_cells", "_patches")
 
 
 def apply_patches(rows: DataFrame, patches: DataFrame, channels: Sequence[str]) -> DataFrame:

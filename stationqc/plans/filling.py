@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationqc.channels import AIR, DIRECTION_CHANNELS, LINEAR_CHANNELS
 from stationqc.functions.masks import count_present
 from stationqc.operators.gaps import SHORT_GAP_SLOTS, fill_gaps, fill_gaps_circular, interpolate
-from stationqc.operators.grid import regularize, stored_grid
+from stationqc.operators.grid import stored_grid
 from stationqc.operators.windows import rolling_mean
 
 TWO_DAY_SLOTS = 288
@@ -26,7 +26,7 @@ def short_gaps_filled(
 ) -> DataFrame:
     """The ten-minute grid with gaps of up to ``max_gap`` slots interpolated; ``filled`` counts new values per row."""
     present = count_present(channels)
-    filled = fill_gaps(regularize(records, channels).withColumn("given", present), channels, max_gap)
+    filled = fill_gaps(stored_grid(records, channels).withColumn("given", present), channels, max_gap)
     return filled.select("station", "ts", *channels, (present - F.col("given")).alias("filled"))
 
 
@@ -37,13 +37,14 @@ def direction_gaps_filled(
     wrap: bool = False,
 ) -> DataFrame:
     """Ten-minute wind directions with short gaps filled the short way around the compass."""
-    filled = fill_gaps_circular(regularize(records, directions), directions, max_gap, wrap)
+    filled = fill_gaps_circular(stored_grid(records, directions), directions, max_gap, wrap)
     return filled.select("station", "ts", *directions)
 
 
 def two_day_rolling_mean(records: DataFrame, channel: str = AIR) -> DataFrame:
     """Trailing two-day means after filling short gaps: ``mean_2d`` needs every slot, ``partial_mean`` only one."""
-    smoothed = rolling_mean(fill_gaps(regularize(records, [channel]), [channel]), channel, TWO_DAY_SLOTS, min_periods=1)
+    filled = fill_gaps(stored_grid(records, [channel]), [channel])
+    smoothed = rolling_mean(filled, channel, TWO_DAY_SLOTS, min_periods=1)
     mean = F.col("rolling_mean")
     complete = F.when(F.col("valid_slots") == TWO_DAY_SLOTS, mean)
     return smoothed.select("station", "ts", "valid_slots", complete.alias("mean_2d"), mean.alias("partial_mean"))

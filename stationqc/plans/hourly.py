@@ -18,7 +18,7 @@ from stationqc.channels import (
     require_columns,
 )
 from stationqc.functions.times import HOUR
-from stationqc.operators.blocks import BLOCK_KEYS
+from stationqc.operators.blocks import BLOCK_KEYS, store_blocks
 from stationqc.operators.columns import melt
 from stationqc.operators.dedup import RECORD_ORDER, Keep
 from stationqc.operators.directions import component_names, with_angles, with_components
@@ -27,13 +27,15 @@ from stationqc.operators.grid import GRID_COLUMNS, is_on_marks, regularize, subg
 from stationqc.operators.joins import attach, join_summary, overlay
 from stationqc.operators.resample import resample, resample_circular, resample_mean
 from stationqc.operators.rules import RULE_COLUMNS, in_despike_period, unless_blacked_out, with_blacked_out
+from stationqc.operators.strays import StrayLimits, judge_times, kept_records
 from stationqc.plans.longwave import LongwaveLimits, despike
 from stationqc.plans.snow import DEPTH_COLUMNS, SnowLimits, snow_depth
 from stationqc.session import side_by_side
-from stationqc.sources.scratch import materialize, materialize_counted
+from stationqc.sources.scratch import materialize
 
 PRODUCT_INPUTS = tuple(dict.fromkeys([*MET_CHANNELS, *SNOW_CHANNELS]))
 PRODUCT_COLUMNS = (*MET_CHANNELS, *DEPTH_COLUMNS)
+AVERAGED_PARTS = (*LINEAR_CHANNELS, *component_names(DIRECTION_CHANNELS))
 
 _BOUND_TOLERANCE = 1e-9
 
@@ -50,6 +52,7 @@ class ProductOptions:
         keep: Which row of a repeated time counts.
         origin: Lay all slots on the ten-minute marks of this time, not of each station's first reading.
         max_span: Stop if a station's record is longer than this, which points to a wrong timestamp.
+        strays: Leave out the readings with a wrong year or off the station's beat, and go on with the others.
         longwave: Thresholds for despiking.
         snow: Thresholds for snow depth.
     """
@@ -61,6 +64,7 @@ class ProductOptions:
     keep: Keep = "last"
     origin: datetime | None = None
     max_span: timedelta | None = None
+    strays: StrayLimits | None = None
     longwave: LongwaveLimits = LongwaveLimits()
     snow: SnowLimits = SnowLimits()
 
@@ -78,41 +82,35 @@ def hourly_wind_direction(
     return resample_circular(regularize(records, directions), directions, HOUR, wrap, BLOCK_KEYS)
 
 
+def product_records(records: DataFrame, options: ProductOptions) -> DataFrame:
+    """The records that count: all, or those without a stray time if the options say so."""
+    return kept_records(judge_times(records, options.strays, options.order)) if options.strays else records
+
+
 def product_grid(
     records: DataFrame, options: ProductOptions = ProductOptions(), census: DataFrame | None = None
 ) -> DataFrame:
-    """The ten-minute grid of all inputs of the product, stored so that its branches parse and shuffle once."""
+    """The ten-minute grid of all inputs of the product, stored by block so that no branch shuffles it again."""
     choices = {name: getattr(options, name) for name in ("order", "keep", "origin", "max_span")}
-    return materialize(regularize(records, PRODUCT_INPUTS, census=census, **choices), "grid")
-
-
-def despiked_series(grid: DataFrame, records: DataFrame, rules: DataFrame, options: ProductOptions) -> DataFrame:
-    """The whole longwave series of just those stations that have readings in a despike period, despiked there."""
-    faulty = in_despike_period(records, rules).where(is_on_marks(options.origin))
-    periods, n_stations = materialize_counted(time_extent(faulty), "despike-periods")
-    series = join_summary(grid.select(*GRID_COLUMNS, LONGWAVE_OUT), periods, how="left_semi", at_most=n_stations)
-    return overlay(series, despike(subgrid(series, periods, at_most=n_stations), options.longwave), LONGWAVE_OUT)
+    return store_blocks(regularize(records, PRODUCT_INPUTS, census=census, **choices), "grid")
 
 
-def _hourly_average(slots: DataFrame, columns: Sequence[str], options: ProductOptions) -> DataFrame:
-    if options.fill:
-        return resample_mean(fill_gaps(slots, columns, options.max_gap), columns, keys=BLOCK_KEYS)
-    return resample_mean(slots, columns)
-
-
-def _hourly_weather(grid: DataFrame, options: ProductOptions) -> DataFrame:
-    columns = [*LINEAR_CHANNELS, *component_names(DIRECTION_CHANNELS)]
-    hours = _hourly_average(with_components(grid, DIRECTION_CHANNELS), columns, options)
-    return with_angles(hours, DIRECTION_CHANNELS, options.wrap)
+def screened_slots(grid: DataFrame, records: DataFrame, rules: DataFrame, options: ProductOptions) -> list[DataFrame]:
+    """Two tables by block: the grid's weather and soil channels with ``raw_longwave`` despiked, and its snow depths.
 
+    Both steps work on their own few columns, and neither moves the grid's wide rows.
+    """
 
-def _hourly_longwave(grid: DataFrame, records: DataFrame, rules: DataFrame, options: ProductOptions) -> DataFrame:
-    return _hourly_average(despiked_series(grid, records, rules, options), [LONGWAVE_OUT], options)
+    def weather() -> DataFrame:
+        periods = time_extent(in_despike_period(records, rules).where(is_on_marks(options.origin)))
+        longwave = despike(subgrid(grid.select(*GRID_COLUMNS, LONGWAVE_OUT), periods), options.longwave)
+        measured = grid.select(*GRID_COLUMNS, *MET_CHANNELS, F.col(LONGWAVE_OUT).alias("raw_longwave"))
+        return overlay(measured, longwave, LONGWAVE_OUT)
 
+    def depths() -> DataFrame:
+        return snow_depth(grid.select(*GRID_COLUMNS, *SNOW_CHANNELS), rules, options.snow, (*BLOCK_KEYS, "slot"))
 
-def _hourly_snow(grid: DataFrame, rules: DataFrame, options: ProductOptions) -> DataFrame:
-    depths = snow_depth(grid.select(*GRID_COLUMNS, *SNOW_CHANNELS), rules, options.snow, BLOCK_KEYS)
-    return resample_mean(depths, DEPTH_COLUMNS, keys=BLOCK_KEYS)
+    return side_by_side(grid.sparkSession, weather, depths)
 
 
 def hourly_product(
@@ -124,18 +122,33 @@ def hourly_product(
     last. Pass ``grid`` if :func:`product_grid` has already been computed for these records.
     """
     require_columns(rules, RULE_COLUMNS, "site rules")
+    records = product_records(records, options)
     grid = product_grid(records, options) if grid is None else grid
-    # Despiking and snow need joins slot by slot, so they go their own narrow ways and rejoin by the hour.
-    weather, longwave, snow = side_by_side(
-        records.sparkSession,
-        lambda: materialize(with_blacked_out(_hourly_weather(grid, options), rules), "hourly-weather"),
-        lambda: materialize(_hourly_longwave(grid, records, rules, options), "hourly-longwave"),
-        lambda: materialize(_hourly_snow(grid, rules, options), "hourly-snow"),
-    )
-    hours = attach(overlay(weather, longwave, LONGWAVE_OUT), snow, DEPTH_COLUMNS)
+    weather, depths = screened_slots(grid, records, rules, options)
+    slots = with_components(weather, DIRECTION_CHANNELS)
+    if options.fill:
+        slots = fill_gaps(slots, AVERAGED_PARTS, options.max_gap)
+    means = resample_mean(attach(slots, depths, DEPTH_COLUMNS), [*AVERAGED_PARTS, *DEPTH_COLUMNS], keys=BLOCK_KEYS)
+    hours = with_blacked_out(with_angles(means, DIRECTION_CHANNELS, options.wrap), rules)
     return hours.select("station", "ts", *map(unless_blacked_out, MET_CHANNELS), *DEPTH_COLUMNS)
 
 
+def separate_products(
+    records: DataFrame, by: str, rules: DataFrame, options: ProductOptions = ProductOptions()
+) -> DataFrame:
+    """One :func:`hourly_product` for each value of the text column ``by``, from the records with that value alone.
+
+    All are computed at once, each pair of value and station as a series of its own under the station's rules.
+    """
+    require_columns(rules, RULE_COLUMNS, "site rules")
+    series, rules = F.concat(F.url_encode(by), F.lit(" "), "station"), rules.select(*RULE_COLUMNS)
+    own = rules.join(records.select("station", by).distinct(), "station").withColumn("station", series)
+    ruling = materialize(own.select(*RULE_COLUMNS).union(rules.where("station IS NULL")), "rules")
+    parts = F.split("station", " ", 2)
+    hours = hourly_product(records.withColumn("station", series), ruling, options)
+    return hours.select(F.url_decode(parts[0]).alias(by), parts[1].alias("station"), "ts", *PRODUCT_COLUMNS)
+
+
 def product_audit(product: DataFrame, dictionary: DataFrame, channels: Sequence[str] = LINEAR_CHANNELS) -> DataFrame:
     """Per station and channel, the hours of the product that are empty or outside the plausible bounds."""
     bounds = dictionary.where(F.col("channel").isin(*channels)).select("channel", "valid_above", "valid_below")

@@ -23,11 +23,18 @@ from stationqc.functions.masks import (
     mask_range,
 )
 from stationqc.functions.times import DAY, TEN_MINUTES, day_of, step_phase
-from stationqc.operators.blocks import BLOCK_KEYS, block_of, slot_order, with_margins, with_slots, without_margins
+from stationqc.operators.blocks import (
+    BLOCK_KEYS,
+    block_of,
+    slot_order,
+    store_blocks,
+    with_margins,
+    with_slots,
+    without_margins,
+)
 from stationqc.operators.grid import regularize
 from stationqc.operators.resample import resample_median_std, upsample_days
 from stationqc.operators.rules import in_despike_period
-from stationqc.sources.scratch import materialize
 
 DAY_SLOTS = DAY // TEN_MINUTES
 
@@ -118,7 +125,7 @@ def despike(grid: DataFrame, limits: LongwaveLimits = LongwaveLimits()) -> DataF
 
     Without a baseline nothing passes: by default in a series' first two days, and for two after an empty day.
     """
-    screened = materialize(screen_longwave(grid, limits), "longwave")
+    screened = store_blocks(screen_longwave(grid, limits), "longwave")
     by_day = Window.partitionBy("station").orderBy("day")
     days = daily_longwave_stats(screened).select(
         "station",

@@ -17,12 +17,12 @@ from stationqc.channels import AIR, DISTANCE, DISTANCE_STD, INFRARED, SNOW_CHANN
 from stationqc.functions.masks import NEAR_ZERO, NOISE_LIMIT, holds, is_clear_of_zero, is_quiet, is_steady, mask_range
 from stationqc.functions.physics import sonic_factor
 from stationqc.functions.times import in_season, water_year
-from stationqc.operators.blocks import slot_order, with_margins, without_margins
+from stationqc.operators.blocks import slot_order, store_blocks, with_margins, without_margins
 from stationqc.operators.gaps import fill_gaps_measured_on, interpolate
 from stationqc.operators.grid import GRID_COLUMNS
-from stationqc.operators.joins import join_summary
-from stationqc.operators.resample import STATION, multiweek_mean, upsample_periods, weekly_median
+from stationqc.operators.resample import STATION, multiweek_mean, slots_of_days, upsample_periods, weekly_median
 from stationqc.operators.rules import WARM_AIR, with_warmth_rule
+from stationqc.operators.spans import join_spans
 from stationqc.operators.windows import mask_rows
 from stationqc.session import side_by_side
 from stationqc.sources.scratch import materialize
@@ -70,7 +70,7 @@ def screen_distance(grid: DataFrame, limits: SnowLimits = SnowLimits()) -> DataF
 def stored_screened_distance(grid: DataFrame, limits: SnowLimits = SnowLimits()) -> DataFrame:
     """:func:`screen_distance`, computed once for the later steps, each of which reads it several times."""
     require_columns(grid, SNOW_CHANNELS, "ten-minute grid")
-    return materialize(screen_distance(grid, limits).select(*GRID_COLUMNS, "distance_m", AIR, INFRARED), "distance")
+    return store_blocks(screen_distance(grid, limits).select(*GRID_COLUMNS, "distance_m", AIR, INFRARED), "distance")
 
 
 def ground_level(screened: DataFrame) -> DataFrame:
@@ -89,8 +89,9 @@ def ground_level(screened: DataFrame) -> DataFrame:
 
 def depth_from_ground(screened: DataFrame, ground: DataFrame) -> DataFrame:
     """Add ``water_year`` and ``raw_depth``: that year's distance to the ground less the slot's distance."""
-    slots = screened.withColumn("water_year", water_year("ts"))
-    leveled = join_summary(slots, ground.select("station", "water_year", "ground_m"), ["station", "water_year"])
+    year = slots_of_days(F.expr("make_date(water_year - 1, 10, 1)"), F.expr("make_date(water_year, 9, 30)"))
+    levels = ground.withColumns(year).select("station", *year, "ground_m")
+    leveled = join_spans(screened.withColumn("water_year", water_year("ts")), levels)
     return leveled.withColumn("raw_depth", F.col("ground_m") - F.col("distance_m")).drop("ground_m")
 
 

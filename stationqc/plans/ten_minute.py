@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationqc.channels import DIRECTION_CHANNELS, LINEAR_CHANNELS, LONGWAVE_OUT, MET_CHANNELS, require_columns
-from stationqc.operators.directions import component_names, with_angles, with_components
+from stationqc.channels import DIRECTION_CHANNELS, LONGWAVE_OUT, MET_CHANNELS, require_columns
+from stationqc.operators.directions import with_angles, with_components
 from stationqc.operators.gaps import fill_gaps
-from stationqc.operators.grid import GRID_COLUMNS
-from stationqc.operators.joins import attach, overlay
+from stationqc.operators.joins import attach
 from stationqc.operators.rules import RULE_COLUMNS, unless_blacked_out, with_blacked_out, with_patches
-from stationqc.plans.hourly import ProductOptions, despiked_series, product_grid
-from stationqc.plans.snow import DEPTH_COLUMNS, snow_depth
-from stationqc.session import side_by_side
+from stationqc.plans.hourly import AVERAGED_PARTS, ProductOptions, product_grid, product_records, screened_slots
+from stationqc.plans.snow import DEPTH_COLUMNS
 
 
 def _flag(position: int, name: str) -> Column:
@@ -37,18 +35,11 @@ def ten_minute_product(
     Gaps of up to ``options.max_gap`` slots are always filled.
     """
     require_columns(rules, RULE_COLUMNS, "site rules")
-    grid = product_grid(records, options)
-    longwave, depths = side_by_side(
-        records.sparkSession,
-        lambda: despiked_series(grid, records, rules, options),
-        lambda: snow_depth(grid, rules, options.snow),
-    )
-    measured = grid.select(*GRID_COLUMNS, *MET_CHANNELS, F.isnotnull(LONGWAVE_OUT).alias("despiked"))
-    screened = overlay(measured, longwave, LONGWAVE_OUT).withColumns(
-        {"given": F.array(*map(F.isnotnull, MET_CHANNELS)), "despiked": F.col("despiked") & F.isnull(LONGWAVE_OUT)}
-    )
-    parts = [*LINEAR_CHANNELS, *component_names(DIRECTION_CHANNELS)]
-    filled = fill_gaps(with_components(screened, DIRECTION_CHANNELS), parts, options.max_gap)
+    records = product_records(records, options)
+    weather, depths = screened_slots(product_grid(records, options), records, rules, options)
+    despiked = F.isnotnull("raw_longwave") & F.isnull(LONGWAVE_OUT)
+    screened = weather.withColumns({"given": F.array(*map(F.isnotnull, MET_CHANNELS)), "despiked": despiked})
+    filled = fill_gaps(with_components(screened, DIRECTION_CHANNELS), AVERAGED_PARTS, options.max_gap)
     patched = with_patches(with_angles(filled, DIRECTION_CHANNELS, options.wrap), patches, MET_CHANNELS)
     flags = F.concat(*(_flag(position, name) for position, name in enumerate(MET_CHANNELS)))
     ruled = with_blacked_out(attach(patched, depths, DEPTH_COLUMNS), rules)

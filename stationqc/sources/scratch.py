@@ -6,6 +6,8 @@ Each is a Parquet table in a new folder, which goes away when the application en
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, purpose: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`materialize`, but later steps can group, join and window by ``keys`` without a shuffle.
+
+    There is one sorted file for each shuffle partition. Spark keeps a table's bucketing in its catalog, so the
+    table is entered there for the moment that it takes to open it.
+    """
+    spark, name = rows.sparkSession, f"stationqc_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(setting)) for setting in limits)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys, *order)
+    writer.saveAsTable(name, format="parquet", path=f"{scratch_folder(spark, purpose)}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_counted(rows: DataFrame, purpose: str, *figures: Column) -> tuple:
     """The stored rows, their number and any aggregate ``figures``, all taken while writing."""
     seen = Observation()

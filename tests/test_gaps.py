@@ -1,13 +1,18 @@
+from datetime import timedelta
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stationqc.channels import AIR, HUMIDITY, WIND_DIRECTION
 from stationqc.operators.gaps import fill_gaps, fill_gaps_circular, fill_gaps_measured_on, gap_lengths, interpolate
-from tests.building import by_time, column, gappy_series, grid
+from stationqc.operators.grid import stored_grid
+from tests.building import by_time, column, gappy_series, grid, slot_time
 
 N = None
+WEEK = timedelta(weeks=1)
 
 
 def run_lengths(series):
@@ -52,6 +57,18 @@ def test_limited_filling_across_blocks_matches_pandas(spark, max_gap):
     np.testing.assert_allclose(by_time(filled)[AIR], expected, atol=1e-9)
 
 
+def test_many_channels_are_filled_each_by_its_own_gaps_around_a_blocks_edge(spark):
+    rng, names = np.random.default_rng(3), [f"c{number}" for number in range(66)]
+    table = pd.DataFrame(rng.normal(size=(40, 66)), columns=names).mask(rng.random((40, 66)) < np.linspace(0, 1, 66))
+    rows = spark.createDataFrame(table.assign(station="A", seq=0, ts=[str(slot_time(n - 20)) for n in range(40)]))
+    rows = rows.withColumn("ts", rows["ts"].cast("timestamp_ntz"))
+    slots = stored_grid(rows.union(rows.withColumns({"station": F.lit("B"), "ts": F.col("ts") + WEEK})), names)
+    assert slots.select("station", "block").distinct().count() == 3
+    filled = fill_gaps(slots, names, max_gap=3).toPandas().sort_values(["station", "ts"])[names]
+    expected = table.interpolate().mask(table.apply(run_lengths) > 3)
+    np.testing.assert_allclose(filled, pd.concat([expected] * 2), atol=1e-9)
+
+
 def test_gaps_measured_on_another_channel(spark):
     slots = grid(spark, **{AIR: [0, N, N, N, N, N, N, 7], HUMIDITY: [1, 1, 1, N, 1, N, N, 1]})
     filled = fill_gaps_measured_on(slots, AIR, HUMIDITY, max_gap=1)

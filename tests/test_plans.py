@@ -6,14 +6,16 @@ from datetime import date
 import pytest
 
 from stationqc import queries
-from stationqc.channels import AIR, LINEAR_CHANNELS
+from stationqc.channels import AIR, HUMIDITY, LINEAR_CHANNELS
 from stationqc.operators.blocks import BLOCK_KEYS
 from stationqc.operators.grid import regularize, slice_dates
 from stationqc.operators.resample import multiweek_mean, resample_mean, upsample_periods
 from stationqc.plans.filling import interpolated_channels, short_gaps_filled
+from stationqc.plans.hourly import ProductOptions, hourly_product
 from stationqc.plans.readings import latest_readings
+from stationqc.plans.ten_minute import ten_minute_product
 from stationqc.sources.scratch import materialize
-from stationqc.sources.tables import read_table
+from stationqc.sources.tables import read_table, read_tables
 from tests.inspecting import executed_plans, physical_plan
 
 
@@ -75,3 +77,24 @@ def test_no_python_no_cross_join_and_no_window_over_a_whole_stations_slots(spark
     for partition, order in re.findall(r"windowspecdefinition\(((?:\w+#\w+, )*)(\w+)#\w+ [AD]", plan):
         assert partition
         assert order in ("block", "day") or partition.count("#") > 1
+
+
+@pytest.mark.parametrize("product", ["hourly", "gap-filled", "ten-minute"])
+def test_a_product_shuffles_its_wide_grid_once(spark, odd_dir, product):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    records, rules, patches = read_tables(session, odd_dir, "station_records", "site_rules", "channel_patches")
+    builders = {
+        "hourly": lambda: hourly_product(records, rules),
+        "gap-filled": lambda: hourly_product(records, rules, ProductOptions(fill=True)),
+        "ten-minute": lambda: ten_minute_product(records, rules, patches),
+    }
+    plans = "\n".join(executed_plans(session, builders[product]))
+    moved = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", plans)
+    assert ["packed#" in columns for columns in moved if re.search(f"(packed|{HUMIDITY})#", columns)] == [True]
+
+
+def test_short_gaps_are_found_with_three_window_expressions(spark, sample_dir):
+    plan = physical_plan(short_gaps_filled(read_table(spark, sample_dir, "station_records")))
+    assert (plan.count("windowspecdefinition"), plan.count("Exchange")) == (3, 1)
