@@ -1,3 +1,10 @@
 """Quality control and hourly products for weather-station time series, on Spark."""
 
-__version__ = "0.2.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.3.0"
+
+# Task code travels with each job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -81,10 +81,13 @@ class CleanedFiles:
 
     The outputs of about ``bundle_files`` deliveries that were loaded together share a folder. A load rewrites
     only the bundles that hold a replaced delivery, and takes effect whole or not at all.
+
+    A bundle that this store has written itself is removed as soon as it is rewritten, so read the records anew after
+    a load, or give readers more ``kept_versions``. ``table.superseded()`` lists those that an earlier run wrote.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, bundle_files: int = 500) -> None:
-        self.table = VersionedTable(spark, folder, f"{CLEAN_SCHEMA}, bundle bigint", ByNumber("bundle"))
+    def __init__(self, spark: SparkSession, folder: str, bundle_files: int = 500, kept_versions: int = 1) -> None:
+        self.table = VersionedTable(spark, folder, f"{CLEAN_SCHEMA}, bundle bigint", ByNumber("bundle"), kept_versions)
         self._bundle_files = bundle_files
 
     def load(self, files: DataFrame) -> int:

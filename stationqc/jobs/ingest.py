@@ -15,7 +15,7 @@ from stationqc.sources.filesystem import Folder
 from stationqc.sources.logger_files import PREAMBLE_LINES, rejected_lines, stored_records_and_headers
 from stationqc.sources.scratch import materialize
 from stationqc.sources.sinks import read_by_station, write_by_station, write_table
-from stationqc.sources.station_csv import csv_readings, read_csv_files, refused_files, write_delivery_csv
+from stationqc.sources.station_csv import csv_readings, parse_csv, read_csv_files, refused_files, write_delivery_csv
 
 logger = logging.getLogger(__name__)
 
@@ -74,18 +74,22 @@ def load_csv_folder(spark: SparkSession, input_folder: str, output_folder: str)
 
     A file with any bad time is refused whole and listed, with the reason, in ``<output_folder>/refused``.
     """
-    files = read_csv_files(spark, input_folder)
-    refused = write_table(refused_files(files), f"{output_folder}/refused")
+    parsed = materialize(parse_csv(read_csv_files(spark, input_folder)), "parsed")
+    refused = write_table(refused_files(parsed), f"{output_folder}/refused")
     for file in refused.take(_REFUSALS_LOGGED):
         logger.warning("Refused %s (%s); %s/refused lists all such files", file.file_name, file.reason, output_folder)
-    readings = materialize(csv_readings(files, refused), "parsed")
-    return write_by_station(readings, f"{output_folder}/readings", ties=CSV_ORDER)
+    return write_by_station(csv_readings(parsed, refused), f"{output_folder}/readings", ties=CSV_ORDER)
 
 
 def hand_over_as_csv(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Ingest raw files, export them as CSV and load these; of repeated times, one row ``wins``."""
+    """Ingest raw files, export them as CSV and load these; of repeated times, one row ``wins``.
+
+    Fails if an exported file is refused, because its records would be lost between the stages.
+    """
     exported = export_clean_csv(ingest_folder(spark, input_folder, output_folder), output_folder)
     readings = load_csv_folder(spark, exported, output_folder)
+    if not spark.read.parquet(f"{output_folder}/refused").isEmpty():
+        raise RuntimeError(f"Exported files could not be loaded again; see {output_folder}/refused")
     winners = deduplicate(readings, CSV_ORDER).select(*CSV_ORDER, F.lit(True).alias("wins"))
     marked = readings.join(winners, list(CSV_ORDER), "left").fillna({"wins": False})
     return marked.select(F.col("csv_id").alias("file_id"), "row_no", "station", "ts", "wins", *CHANNELS)

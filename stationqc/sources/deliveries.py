@@ -7,10 +7,13 @@ Files under their plain names are numbered by modification time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationqc.sources.filesystem import empty_files
+from stationqc.sources.filesystem import Folder, empty_files
+from stationqc.sources.listing import list_files
 
 _NUMBERED_NAME = r"^(-?\d{1,19})~(.*)\z"
 _TIE_BREAK_RANGE = 2**30
@@ -26,36 +29,53 @@ def unescape_path(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _as_deliveries(files: DataFrame, uri: str, modified: str, content: Column) -> DataFrame:
-    path = unescape_path(F.col(uri))
-    stored_name = F.substring_index(path, "/", -1)
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    stored_name = F.substring_index("path", "/", -1)
     number = F.regexp_extract(stored_name, _NUMBERED_NAME, 1).try_cast("bigint")
     given_name = F.when(number.isNotNull(), F.try_url_decode(F.regexp_extract(stored_name, _NUMBERED_NAME, 2)))
-    by_age = F.unix_seconds(modified) * _TIE_BREAK_RANGE + F.pmod(F.xxhash64(path), F.lit(_TIE_BREAK_RANGE))
+    by_age = F.unix_seconds("modified") * _TIE_BREAK_RANGE + F.pmod(F.xxhash64("path"), F.lit(_TIE_BREAK_RANGE))
     return files.select(
         F.coalesce(number, by_age).alias("file_id"),
         F.coalesce(given_name, stored_name).alias("file_name"),
-        F.col(modified).cast("timestamp_ntz").alias("received_at"),
-        content.alias("payload"),
-        path.alias("path"),
-    )
+        F.col("modified").cast("timestamp_ntz").alias("received_at"),
+        "*",
+    ).drop("modified")
+
+
+def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    filled = scan.select("_metadata.file_path", "_metadata.file_modification_time", "content")
+    files = empty_files(scan).withColumn("payload", F.lit(b"")).union(filled)
+    return files.select(unescape_path(F.col("uri")).alias("path"), "modified", "payload")
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id``, ``file_name``, ``received_at``, ``payload`` and ``path`` of every file below ``folder``.
+    """``file_id``, ``file_name``, ``received_at``, ``path`` and ``size`` of every file below ``folder``.
+
+    The executors make this listing, empty files included. The readers of logger and CSV files open only those
+    that a filter on it leaves, and share a large one among many tasks.
 
-    Executors read the files, each as a whole; empty files are included. All other columns come from the
-    listing, so a file that a filter on them rules out is never opened.
+    A folder that only Hadoop can reach is listed by Spark's own file source instead, in the application's main
+    process. Its rows have a ``payload`` in place of the size, so that each file is read whole.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    filled = _as_deliveries(files, "_metadata.file_path", "_metadata.file_modification_time", F.col("content"))
-    return filled.union(_as_deliveries(empty_files(files), "uri", "modified", F.lit(b"")))
+    listed = Folder(spark, folder).is_open_to_tasks()
+    return _as_deliveries(list_files(spark, folder) if listed else _whole_files(spark, folder))
+
+
+def file_stem() -> Column:
+    """``file_name`` up to its first dot."""
+    return F.substring_index("file_name", ".", 1)
 
 
 def _name_piece(position: int) -> Column:
-    return F.get(F.split(F.substring_index("file_name", ".", 1), "_"), position)
+    return F.get(F.split(file_stem(), "_"), position)
 
 
 def with_station(files: DataFrame) -> DataFrame:
     """Add ``station`` and ``logger_table`` from a ``file_name`` like ``<station>_<table>[_<more>].dat``."""
     return files.withColumns({"station": _name_piece(0), "logger_table": _name_piece(1)})
+
+
+def of_logger_tables(rows: DataFrame, tables: Sequence[str] | None) -> DataFrame:
+    """The rows whose ``file_name`` names one of these logger tables; all rows if there is no choice."""
+    return rows if tables is None else rows.where(_name_piece(1).isin(list(tables)))

@@ -2,13 +2,60 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 import uuid
+from collections.abc import Callable
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SCHEME_AND_HOST = re.compile(r"([^:/]+):(?://([^/]*))?")
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+class TaskFiles:
+    """File access for Python tasks. They cannot call Hadoop, so they reach its fully qualified paths through Arrow."""
+
+    def __init__(self) -> None:
+        self._systems: dict[str, tuple[FileSystem, str]] = {}
+
+    def _locate(self, path: str) -> tuple[FileSystem, str]:
+        start = _SCHEME_AND_HOST.match(path)
+        uri = f"{_ARROW_SCHEMES.get(start[1], start[1])}://{start[2] or ''}/"
+        if uri not in self._systems:
+            self._systems[uri] = FileSystem.from_uri(uri)
+        system, root = self._systems[uri]
+        return system, root.rstrip("/") + path[start.end() :]
+
+    def kind(self, path: str) -> FileType:
+        """Whether ``path`` is a file, a folder or nothing."""
+        system, place = self._locate(path)
+        return system.get_file_info(place).type
+
+    def entries(self, folder: str) -> list[FileInfo]:
+        """The name, kind, size and time of everything directly in ``folder``."""
+        system, place = self._locate(folder)
+        return system.get_file_info(FileSelector(place))
+
+    def open(self, path: str) -> pa.NativeFile:
+        """The file, for reading at any offset."""
+        system, place = self._locate(path)
+        return system.open_input_file(place)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Put a file in the place of ``new_path``, unless another attempt of the task has already done so."""
+        (system, old), (_, new) = self._locate(path), self._locate(new_path)
+        system.create_dir(posixpath.dirname(new))
+        try:
+            system.move(old, new)
+        except OSError:
+            if (self.kind(path), self.kind(new_path)) != (FileType.NotFound, FileType.File):
+                raise
+
 
 def empty_files(scan: DataFrame) -> DataFrame:
     """``uri`` and ``modified`` of the files that a ``binaryFile`` scan lists but skips, because they have no bytes.
@@ -33,10 +80,23 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._context = spark.sparkContext
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._location = self._hadoop_path(self.path)
         self._fs = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._location).toString()
+
+    def is_open_to_tasks(self) -> bool:
+        """Whether :class:`TaskFiles` finds this folder; not if Arrow lacks its file system, or it is a pattern."""
+        try:
+            return TaskFiles().kind(self.qualified) == FileType.Directory
+        except (OSError, pa.ArrowException):
+            return False
+
     def child(self, name: str) -> str:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
@@ -64,6 +124,20 @@ class Folder:
         """Delete an entry that the caller has made itself in this run."""
         self._fs.delete(self._hadoop_path(self.child(name)), True)
 
+    def rename_files(self, target_of: Callable[[str], str]) -> None:
+        """Put each file below the folder in the place that its path maps to, one after the other."""
+        hadoop, moves = self._context._jvm.org.apache.hadoop.fs, []
+        files = self._fs.listFiles(self._location, True)
+        while files.hasNext():
+            moves.append(files.next().getPath())
+        modes = self._context._gateway.new_array(hadoop.Options.Rename, 1)
+        modes[0] = hadoop.Options.Rename.OVERWRITE
+        renamer = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        for path in moves:
+            target = self._hadoop_path(target_of(path.toString()))
+            self._fs.mkdirs(target.getParent())
+            renamer.rename(path, target, modes)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path(self.child(name)))

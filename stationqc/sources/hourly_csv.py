@@ -13,7 +13,10 @@ from stationqc.functions.text import parse_time
 from stationqc.functions.times import HOUR, SECOND, interval, step_number
 from stationqc.operators.columns import melt
 from stationqc.sources.headers import TIME_HEADER
-from stationqc.sources.sinks import CSV_OPTIONS, write_csv_files
+from stationqc.sources.named_files import CSV_OPTIONS, FileNames, write_csv_files
+
+BY_STATION = FileNames(("station",), "{station}_final_output.csv", folders=1)
+BY_LOGGER_TABLE = FileNames(("station", "logger_table"), "{station}_{logger_table}_final_output.csv")
 
 # The established headers of the two snow columns. Despite its name, the first holds the unfiltered depth.
 DEPTH_HEADERS = {"snow_depth": "DistanceSensToGnd(m)", "snow_depth_filtered": "SnowDepthFilter(m)"}
@@ -30,12 +33,16 @@ def published_names(dictionary: DataFrame) -> dict[str, str]:
 
 
 def write_hourly_csv(
-    product: DataFrame, folder: str, names: Mapping[str, str] = LOGGER_NAMES, keep_other_stations: bool = False
+    product: DataFrame,
+    folder: str,
+    names: Mapping[str, str] = LOGGER_NAMES,
+    keep_other_stations: bool = False,
+    files: FileNames = BY_STATION,
 ) -> None:
-    """Write each station's hours, in time order, to one file in ``<folder>/station=<code>``."""
+    """Write each station's hours in time order, by default to ``<folder>/station=<code>/<code>_final_output.csv``."""
     headers = {"ts": TIME_HEADER, **{channel: names[channel] for channel in MET_CHANNELS}, **DEPTH_HEADERS}
-    published = product.select("station", *headers).toDF("station", *headers.values())
-    write_csv_files(published, folder, ["station"], [TIME_HEADER], keep_other_stations)
+    published = product.select(*files.keys, *headers).toDF(*files.keys, *headers.values())
+    write_csv_files(published, folder, files, [TIME_HEADER], keep_other_stations)
 
 
 def published_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Raw logger files: UTF-16 text with stray quotes, moving columns and cut-off ends.
 
-All functions take a table of files (``file_id``, ``file_name``, ``payload``) and need neither a
-shuffle nor Python, so they serve batch jobs and streams alike. A file's header travels with its
-lines, which lets any number of layouts share one scan.
+All functions take a table of files with ``file_id``, ``file_name`` and ``payload``. They parse it with neither
+a shuffle nor Python, so they serve batch jobs and streams alike. They also take the listing of a folder, whose
+files are then read in pieces. A file's header travels with its lines, which lets any number of layouts share
+one scan.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 
 from stationqc.channels import CHANNELS
 from stationqc.functions.text import identifier, parse_time, strip_quotes, unwrap
+from stationqc.sources.boundaries import scan_utf16_lines
 from stationqc.sources.deliveries import with_station
 from stationqc.sources.headers import TIME_HEADER, channel_positions
+from stationqc.sources.pieces import in_pieces
 from stationqc.sources.scratch import materialize
 
 PREAMBLE_LINES = 4
+HEADER_LINES = 2
 
 # One well-formed character as a pattern over bytes: a code unit that is no surrogate, or a pair.
 _CHARACTER = {
@@ -57,29 +61,32 @@ def _fields(line: Column) -> Column:
 
 
 def _header(lines: Column) -> Column:
-    candidates = F.filter(F.slice(lines, 1, 2), lambda line: _first_field(line) == TIME_HEADER)
+    candidates = F.filter(F.slice(lines, 1, HEADER_LINES), lambda line: _first_field(line) == TIME_HEADER)
     return _fields(F.get(candidates, 0))
 
 
 def _opened(files: DataFrame) -> DataFrame:
-    """The files with ``lines`` and ``header`` in place of the payload."""
-    decoded = with_station(files).withColumn("lines", F.split(decode_utf16(F.col("payload")), r"\r?\n"))
-    return decoded.drop("payload").withColumn("header", _header(F.col("lines")))
+    """The files' pieces with ``lines`` and ``header`` in place of their bytes. All start with the header lines."""
+    pieces = with_station(in_pieces(files, scan_utf16_lines, HEADER_LINES))
+    joined = pieces.withColumn("payload", F.concat("head", "payload"))
+    decoded = joined.withColumn("lines", F.split(decode_utf16(F.col("payload")), r"\r?\n"))
+    return decoded.drop("head", "payload").withColumn("header", _header(F.col("lines")))
 
 
 def _numbered_lines(opened: DataFrame, skip_lines: int, mark_end: bool = False) -> DataFrame:
-    """One row per line after the first ``skip_lines``; the empty rest after a final line end is no line.
+    """One row per line after a file's first ``skip_lines``; the empty rest after a final line end is no line.
 
-    With ``mark_end``, a null line closes every file.
+    With ``mark_end``, one null line is added for every file.
     """
+    before = F.col("records_before")
+    passed = F.greatest(before, F.lit(skip_lines))
+    unwanted = (F.least(before, F.lit(HEADER_LINES)) + passed - before).cast("int")
     n_lines = F.size("lines") - (F.element_at("lines", -1) == "").cast("int")
-    wanted = F.slice("lines", skip_lines + 1, F.greatest(n_lines - skip_lines, F.lit(0)))
+    wanted = F.slice("lines", unwanted + 1, F.greatest(n_lines - unwanted, F.lit(0)))
     if mark_end:
-        wanted = F.array_append(wanted, F.lit(None).cast("string"))
+        wanted = F.concat(wanted, F.array_repeat(F.lit(None).cast("string"), (before == 0).cast("int")))
     exploded = opened.select("*", F.posexplode(wanted).alias("line_no", "line")).drop("lines")
-    return exploded.withColumns(
-        {"line_no": (F.col("line_no") + (skip_lines + 1)).cast("bigint"), "line": unwrap(F.col("line"))}
-    )
+    return exploded.withColumns({"line_no": F.col("line_no") + passed + 1, "line": unwrap(F.col("line"))})
 
 
 def logger_lines(files: DataFrame) -> DataFrame:
@@ -92,7 +99,7 @@ def logger_headers(files: DataFrame) -> DataFrame:
 
     The header is the first of lines 1 and 2 that starts with ``TIMESTAMP``.
     """
-    return _opened(files).drop("lines")
+    return _opened(files).where("records_before = 0").drop("lines", "records_before")
 
 
 def with_layout(headers: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:

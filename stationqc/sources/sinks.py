@@ -15,14 +15,8 @@ from pyspark.sql.types import StructType
 
 from stationqc.sources.filesystem import Folder
 
-CSV_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "escape": '"'}
-NO_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# With two of Unicode's noncharacters as its special ones, the CSV writer passes a line on as it is.
-_VERBATIM_OPTIONS = {"sep": "\ufdd0", "quote": "\ufdd1", "ignoreTrailingWhiteSpace": False}
-
-
-def _claim(spark: SparkSession, path: str) -> None:
+def claim(spark: SparkSession, path: str) -> None:
     """Mark ``path`` as a table of this library, unless it is already something else."""
     parent_path, name = posixpath.split(path.rstrip("/"))
     parent, marker = Folder(spark, parent_path or "."), f"_{name}.stationqc"
@@ -33,15 +27,16 @@ def _claim(spark: SparkSession, path: str) -> None:
     parent.create_text(marker, f"stationqc writes the table '{name}' and replaces it on a rerun.\n")
 
 
-def _replacing(rows: DataFrame, path: str, keep_other_partitions: bool = False) -> DataFrameWriter:
-    _claim(rows.sparkSession, path)
+def replacing(rows: DataFrame, path: str, keep_other_partitions: bool = False) -> DataFrameWriter:
+    """A writer that replaces this library's table ``path``, or only the partitions that ``rows`` fill."""
+    claim(rows.sparkSession, path)
     mode = "dynamic" if keep_other_partitions else "static"
     return rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the Parquet table ``path`` and return the stored rows."""
-    _replacing(rows, path).parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -55,7 +50,7 @@ def write_by_station(
     """
     keys = ["station", "ts", *ties]
     arranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    _replacing(arranged, path, keep_other_stations).partitionBy("station").parquet(path)
+    replacing(arranged, path, keep_other_stations).partitionBy("station").parquet(path)
     return read_by_station(rows.sparkSession, path, rows.schema)
 
 
@@ -69,21 +64,6 @@ def read_by_station(spark: SparkSession, path: str, schema: StructType | None =
     return stored.withColumn("station", F.coalesce("station", F.lit(""))).select(schema.names)
 
 
-def write_csv_files(
-    rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], keep_other_files: bool = False
-) -> None:
-    """Store exactly one CSV file per value of ``keys``, sorted by ``order``; nulls are empty fields."""
-    arranged = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    writer = _replacing(arranged, path, keep_other_files)
-    writer.options(maxRecordsPerFile=0, **CSV_OPTIONS).partitionBy(*keys).csv(path)
-
-
-def write_csv_lines(lines: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Like :func:`write_csv_files`, for files that differ in their columns: each row is a finished ``line``."""
-    arranged = lines.repartition(*keys).sortWithinPartitions(*keys, *order).select(*keys, "line")
-    _replacing(arranged, path).options(maxRecordsPerFile=0, **_VERBATIM_OPTIONS).partitionBy(*keys).csv(path)
-
-
 def write_station_report(report: DataFrame, path: str, keep_other_stations: bool = False) -> None:
     """Store a few rows per station as Parquet, in one folder each."""
-    _replacing(report.repartition("station"), path, keep_other_stations).partitionBy("station").parquet(path)
+    replacing(report.repartition("station"), path, keep_other_stations).partitionBy("station").parquet(path)

@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one header to a whole scan and does not number rows. Here every file has
 its own column order and the row order decides between repeated times, so the texts are split with
-built-in string functions instead.
+built-in string functions instead. Files in a folder are read in pieces of whole records.
 """
 
 from __future__ import annotations
@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 
 from stationqc.channels import CHANNELS
 from stationqc.functions.text import is_wrapped, parse_time, to_numeric, unwrap
-from stationqc.sources.deliveries import read_deliveries, unescape_path
+from stationqc.operators.joins import join_summary
+from stationqc.sources.boundaries import scan_csv_records
+from stationqc.sources.deliveries import file_stem, read_deliveries, unescape_path
 from stationqc.sources.headers import TIME_HEADER, channel_positions
 from stationqc.sources.logger_files import with_layout
-from stationqc.sources.sinks import NO_VALUE_FOLDER, write_csv_lines
+from stationqc.sources.named_files import NO_VALUE_FOLDER, FileNames, write_text_files
+from stationqc.sources.pieces import in_pieces
 
 LEGACY_SUFFIX = "_legacy.dat"
+# Deliveries that share a name need folders to stay apart.
+BY_DELIVERY = FileNames(("station", "file_id", "stem"), "{stem}_ready.csv", folders=2)
+BY_STEM = FileNames(("stem",), BY_DELIVERY.template)
 
 # A properly closed quoted field may hold commas and line ends; any other field ends at the next one.
 _FIELD = r'(?:"(?:[^"]|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]|\r(?!\n))*+)'
@@ -35,34 +41,52 @@ def _csv_line(fields: Column) -> Column:
     return F.array_join(F.transform(fields, quoted), ",", "")
 
 
-def write_delivery_csv(clean: DataFrame, headers: DataFrame, folder: str) -> None:
-    """Write each delivery's records by time, under its own header, to ``<folder>/station=<code>/file_id=<id>``."""
+def write_delivery_csv(
+    clean: DataFrame, headers: DataFrame, folder: str, names: FileNames = BY_DELIVERY, keep_other_files: bool = False
+) -> None:
+    """Write each delivery's records by time, under its own header and with every field exactly as it was ingested.
+
+    By default the file is ``<folder>/station=<code>/file_id=<id>/<name up to the first dot>_ready.csv``.
+    """
     # For each column after the time, its place among the channels followed by the other columns.
     places = "transform(slice(header, 2, size(header)), (_, i) -> array_position(concat(positions, others), i + 1))"
     layouts = with_layout(headers.where("header IS NOT NULL")).select(
-        "file_id", _csv_line(F.col("header")).alias("header"), F.expr(places).cast("array<int>").alias("places")
+        "file_id",
+        file_stem().alias("stem"),
+        _csv_line(F.col("header")).alias("header"),
+        F.expr(places).cast("array<int>").alias("places"),
     )
     values = F.concat(F.array(*CHANNELS), F.map_values("other_columns"))
     rows = clean.join(layouts, "file_id").withColumn("values", values)
     line = _csv_line(F.expr("array_prepend(transform(places, place -> values[place - 1]), string(ts))"))
     first_lines = layouts.join(clean.select("station", "file_id").distinct(), "file_id")
-    lines = rows.select("station", "file_id", "ts", "line_no", line.alias("line")).unionByName(
-        first_lines.selectExpr("station", "file_id", "header AS line"), allowMissingColumns=True
+    lines = rows.select(*names.keys, "ts", "line_no", line.alias("line")).unionByName(
+        first_lines.selectExpr(*names.keys, "header AS line"), allowMissingColumns=True
     )
-    write_csv_lines(lines, folder, ["station", "file_id"], ["ts", "line_no"])
+    write_text_files(lines, folder, names, ["ts", "line_no"], keep_other_files)
+
+
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``csv_id``, ``file_name`` and ``csv_text`` of every file below ``folder``.
+    """``csv_id``, ``file_name``, ``path`` and ``csv_text`` of every piece of every file below ``folder``.
 
-    A file in the folders of :func:`write_delivery_csv` has their id, and its name is led by their station.
+    Later pieces of a file also have its ``header_text``, and count the ``records_before`` them, that one included.
+    A file in the folders of :data:`BY_DELIVERY` has their id, and its name is led by their station.
     """
     station, file_id = (F.regexp_extract("path", _DELIVERY_FOLDERS, group) for group in (1, 2))
-    led_name = F.concat(unescape_path(F.replace(station, F.lit(NO_VALUE_FOLDER))), F.lit("_"), "file_name")
-    return read_deliveries(spark, folder).select(
+    lead = F.concat(unescape_path(F.replace(station, F.lit(NO_VALUE_FOLDER))), F.lit("_"))
+    needs_lead = (file_id != "") & ~F.col("file_name").startswith(lead)
+    text, is_first = F.col("payload").cast("string"), F.col("records_before") == 0
+    return in_pieces(read_deliveries(spark, folder), scan_csv_records, head_records=1).select(
         F.coalesce(file_id.try_cast("bigint"), "file_id").alias("csv_id"),
-        F.when(file_id != "", led_name).otherwise(F.col("file_name")).alias("file_name"),
-        F.regexp_replace(F.col("payload").cast("string"), "^\ufeff", "").alias("csv_text"),
+        F.when(needs_lead, F.concat(lead, "file_name")).otherwise(F.col("file_name")).alias("file_name"),
+        "path",
+        F.when(is_first, _without_mark(text)).otherwise(text).alias("csv_text"),
+        _without_mark(F.col("head").cast("string")).alias("header_text"),
+        "records_before",
     )
 
 
@@ -76,44 +100,70 @@ def _fields(record: Column) -> Column:
     return F.transform(F.filter(fields, lambda _, index: (index > 0) | ~F.col("legacy")), _unquoted)
 
 
-def _rows(files: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """One row per record with ``ts`` and ``fields``; a file without records has one row with a null ``row_no``."""
-    opened = files.select(
-        "csv_id",
-        "file_name",
-        F.col("file_name").endswith(LEGACY_SUFFIX).alias("legacy"),
-        F.regexp_extract_all("csv_text", F.lit(_RECORD), 0).alias("records"),
-    ).withColumn("header", _fields(F.get("records", 0)))
+def _records(files: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """One row per record with ``ts`` and ``fields``; a text without records has one row with a null ``row_no``."""
+    if "records_before" not in files.columns:
+        files = files.withColumns({"header_text": F.lit(""), "records_before": F.lit(0).cast("bigint")})
+    is_first = F.col("records_before") == 0
+    header = F.when(is_first, F.get("records", 0)).otherwise(F.regexp_substr("header_text", F.lit(_RECORD)))
+    opened = files.withColumns(
+        {
+            "legacy": F.col("file_name").endswith(LEGACY_SUFFIX),
+            "records": F.regexp_extract_all("csv_text", F.lit(_RECORD), 0),
+        }
+    ).withColumn("header", _fields(header))
     located = opened.withColumns(
         {
             "time_position": F.expr(f"int(coalesce(array_position(header, '{TIME_HEADER}'), 0)) - 1"),
             "positions": channel_positions(F.col("header"), channels),
         }
     )
+    own_records = F.slice("records", 1 + is_first.cast("int"), F.size("records"))
+    row_no = F.col("row_no") + F.greatest("records_before", F.lit(1))
     return (
-        located.select("*", F.posexplode_outer(F.slice("records", 2, F.size("records"))).alias("row_no", "record"))
-        .withColumns({"row_no": (F.col("row_no") + 1).cast("bigint"), "fields": _fields(F.col("record"))})
+        located.select("*", F.posexplode_outer(own_records).alias("row_no", "record"))
+        .withColumns({"row_no": row_no, "fields": _fields(F.col("record"))})
         .withColumn("ts", parse_time(F.get("fields", "time_position")))
     )
 
 
-def refused_files(files: DataFrame) -> DataFrame:
+def parse_csv(files: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """All that :func:`refused_files` and :func:`csv_readings` need of ``files``, so that these are parsed once.
+
+    ``files`` has ``csv_id``, ``file_name`` and ``csv_text``, or is a result of :func:`read_csv_files`.
+    """
+    fields = {name: F.expr(f"get(fields, positions[{i}])") for i, name in enumerate(channels)}
+    numbers = _records(files, channels).withColumns(fields).withColumns({name: to_numeric(name) for name in channels})
+    return numbers.select("csv_id", "file_name", "time_position", "row_no", "ts", *channels)
+
+
+def refused_files(parsed: DataFrame) -> DataFrame:
     """The files that cannot be trusted because they have no time column, or any time that is not valid."""
     bad_row = F.when(F.col("ts").isNull(), F.col("row_no"))
-    verdicts = (
-        _rows(files, CHANNELS)
-        .groupBy("csv_id", "file_name", "time_position")
-        .agg(F.count(bad_row).alias("bad_rows"), F.min(bad_row).alias("first_bad_row"))
+    verdicts = parsed.groupBy("csv_id", "file_name", "time_position").agg(
+        F.count(bad_row).alias("bad_rows"), F.min(bad_row).alias("first_bad_row")
     )
     reason = F.when(F.col("time_position") < 0, "no_time_column").when(F.col("bad_rows") > 0, "bad_time")
     judged = verdicts.select("csv_id", "file_name", reason.alias("reason"), "bad_rows", "first_bad_row")
     return judged.where("reason IS NOT NULL")
 
 
-def csv_readings(files: DataFrame, refused: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+def csv_readings(parsed: DataFrame, refused: DataFrame) -> DataFrame:
     """One numeric row per record of the files that are not among ``refused``, numbered from 1 in each file."""
-    rows = _rows(files.join(refused, "csv_id", "left_anti"), channels).where("row_no IS NOT NULL")
-    texts = rows.withColumns({name: F.expr(f"get(fields, positions[{i}])") for i, name in enumerate(channels)})
+    rows = parsed.where("row_no IS NOT NULL")
+    accepted = join_summary(rows, refused.select("csv_id"), ["csv_id"], "left_anti", spread_by=["row_no"])
     station = F.substring_index("file_name", "_", 1).alias("station")
-    numbers = texts.withColumns({name: to_numeric(name) for name in channels})
-    return numbers.select("csv_id", "row_no", station, "ts", *channels)
+    return accepted.select("csv_id", "row_no", station, *parsed.columns[parsed.columns.index("ts") :])
+
+
+def describe_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read named files back: per ``file_name``, its ``records``, their first and last time and ``empty_fields``."""
+    records = _records(read_csv_files(spark, folder), []).where("row_no IS NOT NULL")
+    name = unescape_path(F.substring_index("path", "/", -1)).alias("file_name")
+    figures = records.groupBy("path").agg(
+        F.count("*").alias("records"),
+        F.min_by("ts", "row_no").alias("first_ts"),
+        F.max_by("ts", "row_no").alias("last_ts"),
+        F.sum(F.size("fields") - F.size(F.array_remove("fields", ""))).alias("empty_fields"),
+    )
+    return figures.select(name, "*").drop("path")

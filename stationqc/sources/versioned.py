@@ -73,15 +73,35 @@ def distinct_parts(rows: DataFrame, *parts: Column) -> list[int]:
     return sorted(row.part for row in numbers.collect())
 
 
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The data folders of the table in ``folder`` that its newest version does not use; none if it has no version."""
+    data, versions = Folder(spark, f"{folder}/data"), Folder(spark, f"{folder}/versions")
+    if not (newest := max(versions.names(), default=None)):
+        return []
+    used = map(data.child, Version(**json.loads(versions.read_text(newest))).folders_of())
+    writes = (Folder(spark, data.child(name)) for name in data.names())
+    return sorted({write.child(part) for write in writes for part in write.names()} - set(used))
+
+
 class VersionedTable:
     """The table in ``folder``, which is empty until its first update.
 
-    A writer removes what it has itself written once none of its last :data:`KEPT_VERSIONS` versions uses it.
+    A writer removes what it has itself written once none of its last ``kept_versions`` versions uses it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, layout: ByTime | ByNumber) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        layout: ByTime | ByNumber,
+        kept_versions: int = KEPT_VERSIONS,
+    ) -> None:
+        if kept_versions < 1:
+            raise ValueError("The current version must be kept")
         self.layout = layout
-        self._spark = spark
+        self._kept_versions = kept_versions
+        self._spark, self._folder = spark, folder
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._data, self._versions = Folder(spark, f"{folder}/data"), Folder(spark, f"{folder}/versions")
@@ -110,10 +130,8 @@ class VersionedTable:
         self._commit(emptied | written, batch_id)
 
     def superseded(self) -> list[str]:
-        """The folders that the current version does not use. Those of earlier runs are left to a retention job."""
-        writes = (Folder(self._spark, self._data.child(name)) for name in self._data.names())
-        used = map(self._data.child, self.current().folders_of())
-        return sorted({write.child(part) for write in writes for part in write.names()} - set(used))
+        """The folders that the current version does not use. Those of earlier runs are never removed here."""
+        return superseded_folders(self._spark, self._folder)
 
     def _rows_in(self, folders: Iterable[str]) -> DataFrame:
         return read_folders(self._spark, self._schema, [self._data.child(folder) for folder in folders])
@@ -139,7 +157,7 @@ class VersionedTable:
         return version.number
 
     def _expire(self) -> None:
-        if len(self._own_versions) <= KEPT_VERSIONS:
+        if len(self._own_versions) <= self._kept_versions:
             return
         self._versions.remove(self._own_versions.popleft().file)
         used = {folder for version in self._own_versions for folder in version.folders_of()}

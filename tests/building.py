@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -73,6 +74,13 @@ def logger_text(header: str, *lines: str) -> str:
     return "\n".join([header, "units", "processing", "program", *lines]) + "\n"
 
 
+def land(folder: Path, name: str, *readings: tuple[float, object]) -> None:
+    """Deliver a logger file with these slots and air temperatures."""
+    folder.mkdir(exist_ok=True)
+    lines = (f'"{slot_time(slot)},{number},{air}"' for number, (slot, air) in enumerate(readings))
+    (folder / name).write_text(logger_text('"TIMESTAMP,""RECORD"",""AirTC_10ft_Avg"""', *lines), encoding="utf-16")
+
+
 def logger_files(spark: SparkSession, *files: tuple[int, str, str | bytes]) -> DataFrame:
     """Deliveries from (id, name, text or bytes)."""
     rows = [(i, name, MONDAY, body.encode("utf-16") if isinstance(body, str) else body) for i, name, body in files]

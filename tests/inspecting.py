@@ -35,3 +35,8 @@ def executed_plans(spark: SparkSession, build: Callable[[], DataFrame]) -> list[
 def stored_rows(folder: Path) -> dict[Path, int]:
     """The number of rows in each Parquet file below ``folder``."""
     return {file: pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")}
+
+
+def data_files(folder: Path) -> list[Path]:
+    """The files below ``folder``, without checksums and markers."""
+    return sorted(file for file in folder.rglob("[!._]*") if file.is_file())

@@ -6,7 +6,7 @@ import random
 from datetime import datetime
 
 from stationqc.channels import AIR, HUMIDITY
-from stationqc.sources.station_csv import csv_readings, refused_files
+from stationqc.sources.station_csv import csv_readings, parse_csv, refused_files
 from tests.building import frame, slot_time, tuples
 
 TIME = "2020-03-08 02:30:00"
@@ -18,7 +18,8 @@ def csv_files(spark, files):
 
 
 def load(files):
-    return tuples(csv_readings(files, refused_files(files), [HUMIDITY, AIR]))
+    parsed = parse_csv(files, [HUMIDITY, AIR])
+    return tuples(csv_readings(parsed, refused_files(parsed)))
 
 
 def test_layouts_quotes_and_cut_off_lines(spark):
@@ -45,7 +46,7 @@ def test_one_bad_time_refuses_the_whole_file(spark):
         "E_ready.csv": "TIMESTAMP",
     }
     files = csv_files(spark, texts)
-    assert tuples(refused_files(files), "file_name", "reason", "bad_rows", "first_bad_row") == [
+    assert tuples(refused_files(parse_csv(files)), "file_name", "reason", "bad_rows", "first_bad_row") == [
         ("A_ready.csv", "bad_time", 2, 2),
         ("B_ready.csv", "no_time_column", 1, 1),
         ("C_ready.csv", "no_time_column", 0, None),

@@ -15,6 +15,7 @@ from stationqc.sources import keyed
 from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.filesystem import Folder
 from stationqc.sources.keyed import MAX_FOLDERS, KeyedTable, touched_periods
+from stationqc.sources.logger_files import logger_records
 from stationqc.sources.scratch import materialize, shared_folder
 from stationqc.sources.versioned import KEPT_VERSIONS, ByTime, VersionedTable, distinct_parts
 from tests.building import column, frame, logger_files, logger_text, record, records, slot_time, tuples
@@ -186,14 +187,15 @@ def test_a_finished_file_in_a_folder_is_never_opened_again(spark, tmp_path, kind
     raw.mkdir()
     (raw / "2~A_T.dat").write_text(text(0), encoding="utf-16")
     assert store.load(read_deliveries(spark, str(raw)), *arguments) == 1
-    # A made-up, wrong checksum fails every further attempt to read the file.
-    (raw / ".2~A_T.dat.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
-    with pytest.raises(Exception, match="Checksum"):
-        read_deliveries(spark, str(raw)).collect()
     for name, body in {"1~B_T.dat": text(1), "3~C_T.dat": text(2)}.items():
         (raw / name).write_text(body, encoding="utf-16")
     (raw / "4~D_T.dat").touch()
-    assert store.load(read_deliveries(spark, str(raw)), *arguments) == 3
+    files = read_deliveries(spark, str(raw))
+    # Cut short after it was listed, the file fails every further attempt to read it.
+    (raw / "2~A_T.dat").write_bytes(b"")
+    with pytest.raises(Exception, match="has become shorter"):
+        logger_records(files).collect()
+    assert store.load(files, *arguments) == 3
     assert store.records().count() == 3
 
 
@@ -217,3 +219,14 @@ def test_only_a_newer_delivery_replaces_a_names_output(spark, tmp_path):
     assert store.load(first) == 0
     assert tuples(store.records(), "file_name", "file_id", AIR) == [("A_T.dat", 5, "7"), ("a_T.dat", 3, "2")]
     assert len(before & set(store.records().inputFiles())) == 1
+
+
+def test_no_file_of_the_store_keeps_a_replaced_row_and_foreign_folders_stay(spark, tmp_path):
+    (tmp_path / "data/notes").mkdir(parents=True)
+    (tmp_path / "data/notes/mine.txt").write_text("not the store's")
+    store = CleanedFiles(spark, str(tmp_path), bundle_files=2)
+    store.load(logger_files(spark, *((n, f"S{n}_T.dat", text(0, 1)) for n in range(8))))
+    store.load(logger_files(spark, (8, "S1_T.dat", text(5)), (9, "S6_T.dat", b"")))
+    on_disk = {n for file in stored_rows(tmp_path) for n in pq.ParquetFile(file).read()["file_id"].to_pylist()}
+    assert on_disk == set(range(10)) - {1, 6} and store.records().count() == 13
+    assert (tmp_path / "data/notes/mine.txt").exists()
