@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationqc import queries
 from stationqc.channels import CHANNELS, LONGWAVE_CHANNELS, MissingColumnsError
-from stationqc.jobs import extracts, ingest, product
+from stationqc.jobs import extracts, ingest, product, quarantine, table_files
 from stationqc.jobs.archive import CleanedFiles, LoggerArchive
 from stationqc.jobs.reading_store import ReadingStore
 from stationqc.operators.dedup import CSV_ORDER, FILE_ORDER, RECORD_ORDER
 from stationqc.operators.gaps import SHORT_GAP_SLOTS
+from stationqc.operators.strays import StrayLimits
 from stationqc.plans.hourly import ProductOptions
 from stationqc.plans.longwave import LongwaveLimits
+from stationqc.plans.releases import release_changes
 from stationqc.session import session_builder
 from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.logger_files import PREAMBLE_LINES
@@ -31,7 +33,7 @@ from stationqc.sources.tables import (
     read_folders,
     read_rules,
 )
-from stationqc.sources.versioned import ByTime
+from stationqc.sources.versioned import ByTime, superseded_folders
 from stationqc.streaming import activity, appending, revising
 from stationqc.streaming.job import StreamJob, read_landing
 
@@ -54,13 +56,21 @@ ACTIVITY_STREAMS = {
 }
 
 
+def _row_order(columns: Sequence[str]) -> Sequence[str]:
+    return next((order for order in (FILE_ORDER, CSV_ORDER) if set(order) <= set(columns)), RECORD_ORDER)
+
+
+def _stray_limits(args: argparse.Namespace) -> StrayLimits:
+    return StrayLimits(timedelta(days=args.max_pause_days), args.min_times)
+
+
 def _product_options(args: argparse.Namespace, columns: Sequence[str] = ()) -> ProductOptions:
     """The options given, with whichever row order the input's ``columns`` offer."""
-    order = next((order for order in (FILE_ORDER, CSV_ORDER) if set(order) <= set(columns)), RECORD_ORDER)
     max_span = timedelta(days=args.max_days) if args.max_days else None
     given = {name: getattr(args, name) for name in ("fill", "max_gap", "wrap", "keep", "origin")}
     longwave = LongwaveLimits(min_periods=args.min_periods)
-    return ProductOptions(**given, order=order, max_span=max_span, longwave=longwave)
+    strays = _stray_limits(args) if getattr(args, "quarantine", False) else None
+    return ProductOptions(**given, order=_row_order(columns), max_span=max_span, strays=strays, longwave=longwave)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +104,35 @@ def _ten_minute(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from a folder of raw logger files all the way to the published hourly CSV files."""
     rules, options = read_rules(spark, args.rules), _product_options(args)
-    product.raw_files_to_product(spark, args.input, rules, args.output, options, args.resume, args.skip_lines)
+    product.raw_files_to_product(
+        spark, args.input, rules, args.output, options, args.resume, args.skip_lines, args.tables
+    )
+
+
+def _table_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn raw logger files into named CSV files, with one hourly product per station and logger table."""
+    rules, options = read_rules(spark, args.rules), _product_options(args)
+    table_files.publish_table_files(
+        spark, args.input, rules, args.output, args.tables, options, skip_lines=args.skip_lines
+    ).show(truncate=False)
+
+
+def _grid(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Quarantine the records with a wrong year or an off-beat time, and store the ten-minute grid of the others."""
+    records = read_by_station(spark, args.input)
+    quarantine.grid_without_stray_times(records, args.output, _stray_limits(args), _row_order(records.columns))
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the values of an earlier hourly table that this one has revised, filled or withdrawn."""
+    old, new = read_by_station(spark, args.earlier), read_by_station(spark, args.input)
+    write_table(release_changes(old, new), f"{args.output}/changes")
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that a store no longer uses; run this while nothing writes to the store."""
+    for folder in superseded_folders(spark, args.store):
+        print(folder)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -195,6 +233,15 @@ def _product_arguments() -> argparse.ArgumentParser:
     return shared
 
 
+def _stray_arguments(optional: bool) -> argparse.ArgumentParser:
+    shared, limits = argparse.ArgumentParser(add_help=False), StrayLimits()
+    if optional:
+        shared.add_argument("--quarantine", action="store_true", help="set aside wrong years and off-beat times")
+    shared.add_argument("--max-pause-days", type=float, default=limits.max_pause.days, help="pause that ends a stretch")
+    shared.add_argument("--min-times", type=int, default=limits.min_times, help="times that make a stretch real")
+    return shared
+
+
 def _stream_arguments() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--every", help='keep running at this interval, such as "10 minutes"')
@@ -206,9 +253,11 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="stationqc", description="Quality control for weather-station data.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    products, streams = _product_arguments(), _stream_arguments()
+    products, strays, streams = _product_arguments(), _stray_arguments(optional=True), _stream_arguments()
     raw_files = argparse.ArgumentParser(add_help=False)
     raw_files.add_argument("--skip-lines", type=int, default=PREAMBLE_LINES, help="lines before the first record")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--tables", nargs="+", metavar="TABLE", help="take only these logger tables, such as Table1")
     stores = argparse.ArgumentParser(add_help=False)
     stores.add_argument("--partition-days", type=int, default=ByTime().days, help="days that share a partition")
 
@@ -222,10 +271,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     job("ingest", _ingest, raw_files).add_argument("--csv", action="store_true", help="also write CSV files")
     job("load-csv", _load_csv)
-    job("hourly", _hourly, products).add_argument("--csv", action="store_true", help="also publish CSV files")
-    job("ten-minute", _ten_minute, products).add_argument("--patches", help="manual corrections, as Parquet")
-    job("run", _run, products, raw_files).add_argument("--resume", action="store_true", help="reuse the clean table")
-    job("refresh", _refresh, products).add_argument("--since", required=True, type=datetime.fromisoformat)
+    job("grid", _grid, _stray_arguments(optional=False))
+    job("hourly", _hourly, products, strays).add_argument("--csv", action="store_true", help="also publish CSV files")
+    job("ten-minute", _ten_minute, products, strays).add_argument("--patches", help="manual corrections, as Parquet")
+    both_stages = job("run", _run, products, strays, raw_files, tables)
+    both_stages.add_argument("--resume", action="store_true", help="reuse the clean table")
+    job("table-files", _table_files, products, raw_files, tables)
+    job("refresh", _refresh, products, strays).add_argument("--since", required=True, type=datetime.fromisoformat)
+    job("changes", _changes).add_argument("--earlier", required=True, help="the hourly table of the earlier release")
     extract = job("extract", _extract)
     extract.add_argument("--first-day", required=True, type=date.fromisoformat)
     extract.add_argument("--last-day", required=True, type=date.fromisoformat)
@@ -245,6 +298,10 @@ def build_parser() -> argparse.ArgumentParser:
     matches = job("stream-matches", _stream_matches, streams, stores)
     matches.add_argument("--observations", required=True, help="folder in which the observations land")
 
+    superseded = commands.add_parser("superseded", help=_summary(_superseded), description=_summary(_superseded))
+    superseded.add_argument("store", type=_folder, help="output folder of redeliver, upsert or merge")
+    superseded.set_defaults(run=_superseded)
+
     query = commands.add_parser(
         "query",
         help=_summary(_query),

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,15 +15,18 @@ from stationqc.channels import LOGGER_NAMES, MET_CHANNELS, SNOW_CHANNELS, requir
 from stationqc.functions.masks import holds
 from stationqc.functions.times import HOUR, TEN_MINUTES, floor_time, interval, steps_between, time_literal
 from stationqc.jobs.ingest import finished_clean_table, ingest_folder, ingested_deliveries
+from stationqc.jobs.quarantine import quarantine_stray_times
 from stationqc.operators.dedup import FILE_ORDER
 from stationqc.operators.grid import is_on_marks, time_census
 from stationqc.operators.joins import join_summary
 from stationqc.operators.rules import RULE_COLUMNS
+from stationqc.operators.strays import kept_records
 from stationqc.plans.completeness import quality_report, run_report
 from stationqc.plans.deliveries import missing_channels
 from stationqc.plans.hourly import PRODUCT_INPUTS, ProductOptions, hourly_product, product_grid
 from stationqc.plans.ten_minute import ten_minute_product
 from stationqc.session import side_by_side
+from stationqc.sources.deliveries import of_logger_tables
 from stationqc.sources.filesystem import Folder
 from stationqc.sources.hourly_csv import describe_hourly_csv, published_values, write_hourly_csv
 from stationqc.sources.logger_files import PREAMBLE_LINES
@@ -43,10 +46,19 @@ def _store(product: DataFrame, path: str, keep_other_stations: bool = False) ->
     return write_by_station(materialize(product, "product"), path, keep_other_stations=keep_other_stations)
 
 
+def _quarantined(records: DataFrame, output_folder: str, options: ProductOptions) -> tuple[DataFrame, ProductOptions]:
+    """The records and options to go on with, after storing the stray times if the options leave these out."""
+    if options.strays is None:
+        return records, options
+    judged = quarantine_stray_times(records, output_folder, options.strays, options.order)
+    return kept_records(judged), replace(options, strays=None)
+
+
 def write_hourly_table(
     records: DataFrame, rules: DataFrame, output_folder: str, options: ProductOptions = ProductOptions()
 ) -> DataFrame:
     """Store the hourly product by station, in time order, in ``<output_folder>/hourly``; a rerun replaces it."""
+    records, options = _quarantined(records, output_folder, options)
     return _store(hourly_product(records, rules, options), f"{output_folder}/hourly")
 
 
@@ -58,6 +70,7 @@ def write_ten_minute_table(
     options: ProductOptions = ProductOptions(),
 ) -> DataFrame:
     """Store the flagged ten-minute product like the hourly one, in ``<output_folder>/ten_minute``."""
+    records, options = _quarantined(records, output_folder, options)
     return _store(ten_minute_product(records, rules, patches, options), f"{output_folder}/ten_minute")
 
 
@@ -73,7 +86,9 @@ def build_hourly_product(
     Stops before reading any data if a required column is absent.
     """
     require_columns(rules, RULE_COLUMNS, "site rules")
-    records = select_channels(records, PRODUCT_INPUTS, keep=options.order)
+    wanted = select_channels(records, PRODUCT_INPUTS, keep=options.order).columns
+    records, options = _quarantined(records, output_folder, options)
+    records = records.select(wanted)
     census = materialize(time_census(records, origin=options.origin), "census")
     grid = product_grid(records, options, census)
     product, _ = side_by_side(
@@ -112,18 +127,20 @@ def raw_files_to_product(
     options: ProductOptions = ProductOptions(),
     resume: bool = False,
     skip_lines: int = PREAMBLE_LINES,
+    tables: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run both stages: raw logger files to the clean table, and that to the hourly table and its CSV files.
 
-    All files of a station form one record, in which newer files and later lines win. With ``resume``,
-    a clean table that an earlier run completed is used as it is. ``<output_folder>/report`` accounts
-    for the run per station and channel, and is written last.
+    All files of a station form one record, in which newer files and later lines win. With ``tables``, the second
+    stage takes only the files of these logger tables. With ``resume``, a clean table that an earlier run completed
+    is used as it is. ``<output_folder>/report`` accounts for the run per station and channel, and is written last.
     """
     require_columns(rules, RULE_COLUMNS, "site rules")
     clean = finished_clean_table(spark, output_folder) if resume else None
     if clean is None:
         clean = ingest_folder(spark, raw_folder, output_folder, skip_lines)
-    deliveries, published = ingested_deliveries(spark, output_folder), f"{output_folder}/published"
+    clean, deliveries = (of_logger_tables(rows, tables) for rows in (clean, ingested_deliveries(spark, output_folder)))
+    published = f"{output_folder}/published"
     _report_incomplete_files(deliveries, output_folder)
     product = build_hourly_product(clean, rules, output_folder, replace(options, order=FILE_ORDER))
     write_hourly_csv(product, published)
@@ -132,9 +149,13 @@ def raw_files_to_product(
     return product
 
 
+def _is_new(since: datetime) -> Column:
+    return F.col("received_at") >= time_literal(since)
+
+
 def _published_hours(records: DataFrame, since: datetime, origin: datetime | None) -> DataFrame:
     """Per station, whether rows came from ``since`` on, and the first and last hour of the rows before."""
-    is_new = F.col("received_at") >= time_literal(since)
+    is_new = _is_new(since)
     first, last = (extreme(F.when(~is_new & is_on_marks(origin), F.col("ts"))) for extreme in (F.min, F.max))
     last_slot = first + interval(TEN_MINUTES) * steps_between(first, last, TEN_MINUTES)
     return records.groupBy("station").agg(
@@ -160,9 +181,12 @@ def refresh_hourly_table(
 
     Returns the stored product with ``refreshed``, for redone stations, and ``new_hour``, for added rows.
     """
-    stations, n_stations = materialize_counted(_published_hours(records, since, options.origin), "stations")
+    kept, options = _quarantined(records, output_folder, options)
+    # A new row that is a stray itself can still make strays of older ones.
+    telling = records if kept is records else kept.unionByName(records.where(_is_new(since)))
+    stations, n_stations = materialize_counted(_published_hours(telling, since, options.origin), "stations")
     outdated = stations.where("refreshed")
-    affected = join_summary(records, outdated, how="left_semi", spread_by=options.order, at_most=n_stations)
+    affected = join_summary(kept, outdated, how="left_semi", spread_by=options.order, at_most=n_stations)
     output = Folder(records.sparkSession, output_folder)
     if output.has("quality"):
         stored = build_hourly_product(affected, rules, output_folder, options, keep_other_stations=True)

@@ -6,12 +6,12 @@ cluster's shared folder for the life of the application; call their job to choos
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationqc.channels import AIR, DISTANCE, INFRARED, LONGWAVE_OUT, MET_CHANNELS, SNOW_CHANNELS
-from stationqc.jobs import extracts, ingest, product
+from stationqc.jobs import extracts, ingest, product, quarantine
 from stationqc.jobs.reading_store import ReadingStore
 from stationqc.models import (
     anomalies,
@@ -36,6 +36,7 @@ from stationqc.plans import (
     neighbors,
     profiling,
     readings,
+    releases,
     sensors,
     snow,
     snowpack,
@@ -59,6 +60,8 @@ DICTIONARY = "channels"
 
 # The first and last day of the season in which the longwave fault was first seen.
 LONGWAVE_FAULT_SEASON = (date(2018, 9, 1), date(2019, 7, 1))
+# The first release of the hourly product held the rows that had been received by then.
+FIRST_RELEASE = datetime(2020, 10, 1)
 
 
 # Delivered files
@@ -87,7 +90,7 @@ def rejected_logger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refused_station_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned CSV files that cannot be loaded, with the reason and the first bad row."""
-    return station_csv.refused_files(read_table(spark, data_dir, CSV_FILES))
+    return station_csv.refused_files(station_csv.parse_csv(read_table(spark, data_dir, CSV_FILES)))
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +119,13 @@ def ten_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.ten_minute_grid(read_table(spark, data_dir, RECORDS))
 
 
+def quarantine_stray_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each record's time is kept, far off or off the beat, after storing the strays and the others' grid."""
+    records = read_table(spark, data_dir, RECORDS)
+    judged = quarantine.grid_without_stray_times(records, scratch_folder(spark, "strays"))
+    return judged.select("seq", "station", "ts", "status", "grid_start", "grid_end")
+
+
 def export_longwave_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five longwave channels at full time resolution for the season of the longwave fault."""
     records = read_table(spark, data_dir, RECORDS)
@@ -264,6 +274,11 @@ def publish_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return product.publish_hourly_files(hourly.hourly_product(records, rules), folder, published_names(dictionary))
 
 
+def hourly_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly values of the first release that later deliveries have revised, filled or withdrawn."""
+    return releases.changes_since(*read_tables(spark, data_dir, RECORDS, RULES), FIRST_RELEASE)
+
+
 def hourly_product_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The implausible values that remain in the hourly product and need a manual rule."""
     records, rules, dictionary = read_tables(spark, data_dir, RECORDS, RULES, DICTIONARY)

@@ -1,7 +1,8 @@
 """The results restated as plain DuckDB SQL, which favors being obviously right over being fast.
 
 Each ``.sql`` file is one ``SELECT`` named for what it computes. It reads the network's tables and the
-results of the other files that its ``-- uses:`` line lists. The tests compare every query with its file.
+results of the other files that its ``-- uses:`` line lists. A ``-- repeats:`` line stands for a whole other
+statement, which then reads the tables as they are defined at that place. The tests compare every query with its file.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pathlib import Path
 STATEMENT_FOLDERS = tuple(sorted(Path(__file__).parent.glob("*/sql")))
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_REPEATS = re.compile(r"^-- repeats: (\w+)$", re.MULTILINE)
 
 
 def load_statements(folders: Iterable[Path] = STATEMENT_FOLDERS) -> dict[str, str]:
@@ -25,6 +27,6 @@ def load_statements(folders: Iterable[Path] = STATEMENT_FOLDERS) -> dict[str, st
 
     def standalone(name: str) -> str:
         steps = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in dict.fromkeys(needed(name)))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+        return f"WITH {_REPEATS.sub(lambda line: standalone(line[1]), steps)}\nSELECT * FROM {name}"
 
     return {name: standalone(name) for name in texts}

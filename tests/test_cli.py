@@ -1,5 +1,7 @@
 """The commands as a user would chain them, on made-up files."""
 
+import os
+
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +11,7 @@ from stationqc.cli import QUERIES, main
 from stationqc.jobs.reading_store import ReadingStore
 from stationqc.sources.tables import RECORDS_SCHEMA
 from stationqc.streaming.activity import StationStatusStream
-from tests.building import arrow_table, column, logger_text, series_rows, slot_time
+from tests.building import arrow_table, column, logger_text, record, series_rows, slot_time
 
 
 @pytest.fixture
@@ -90,3 +92,31 @@ def test_named_queries(run, tmp_path, sample_dir, capsys):
     with pytest.raises(SystemExit):
         run("query --help")
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
+
+
+def test_table_files_of_one_logger_table(run, tmp_path):
+    (tmp_path / "raw/007_Table2.dat").write_bytes((tmp_path / "raw/007_Table1.dat").read_bytes())
+    run("table-files @raw @out --rules @rules.csv --tables Table2")
+    names = sorted(file.name for file in tmp_path.glob("out/*/*.csv"))
+    assert names == ["007_Table2_final_output.csv", "007_Table2_ready.csv"]
+
+
+def test_quarantine_and_the_changes_that_it_makes(run, tmp_path):
+    stray = arrow_table(RECORDS_SCHEMA, [record(9, slot_time(500), "007", **{AIR: 1})])
+    pq.write_table(stray, tmp_path / "records/1.parquet")
+    run("grid @records @out --max-pause-days 2")
+    assert list(pd.read_parquet(tmp_path / "out/grid/station=007")[AIR]) == [8, 9]
+    run("hourly @records @old --rules @rules.csv")
+    run("hourly @records @new --rules @rules.csv --quarantine --max-pause-days 2")
+    run("changes @new/hourly @new --earlier @old/hourly")
+    assert list(pd.read_parquet(tmp_path / "new/stray_times")["status"]) == ["far"]
+    assert list(pd.read_parquet(tmp_path / "new/changes")["change"]) == ["withdrawn"]
+
+
+def test_folders_that_an_earlier_run_left_behind_are_listed(run, tmp_path, capsys):
+    run("redeliver @raw @out")
+    [first] = tmp_path.glob("out/data/*/part=*")
+    os.utime(tmp_path / "raw/007_Table1.dat", (0, 2**32))
+    run("redeliver @raw @out")
+    run("superseded @out")
+    assert capsys.readouterr().out.splitlines()[2:] == [str(first)]
