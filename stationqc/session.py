@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a skewed join even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A Python task holds several copies of a batch outside the JVM's heap, and long rows fill the default of 64 MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
