@@ -20,12 +20,12 @@ from stationqc.llm.batches import over_texts
 from stationqc.llm.html_blocks import VECTOR_SIZE, Block, block_vectors, leaf_blocks
 from stationqc.llm.lstm import Network, logits, new_network, train
 from stationqc.llm.page_labels import OTHER, composed_page, markup_labels
-from stationqc.llm.selection import bounded_sample
+from stationqc.llm.selection import bounded_sample, group_count
 from stationqc.llm.words import bounds_of, decoded
 
 LAYOUTS_PER_PAGE = 4
-TRAINING_BLOCKS = 80
-_LEAST_SEQUENCES = 2000
+FILLER_LAYOUTS = 1000
+WINDOW_BLOCKS = 128
 _FILLER = (
     "The river rose through the night, and by morning the lower meadows lay under a sheet of brown water that "
     "reached from the mill to the foot of the old stone bridge.",
@@ -34,12 +34,10 @@ _FILLER = (
 )
 
 
-def _sequence(blocks: list[Block], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and labels to learn from. Of a long page, both ends are kept, where its parts change."""
-    if len(blocks) > TRAINING_BLOCKS:
-        half = TRAINING_BLOCKS // 2
-        blocks, labels = blocks[:half] + blocks[-half:], labels[:half] + labels[-half:]
-    return block_vectors(blocks), np.array(labels, np.int8)
+def training_windows(blocks: list[Block], labels: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The vectors and labels of all blocks of a page, in equal windows that bound the cost of one update."""
+    count = group_count(len(blocks), WINDOW_BLOCKS)
+    return list(zip(np.array_split(block_vectors(blocks), count), np.array_split(np.array(labels, np.int8), count)))
 
 
 def _training_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +46,7 @@ def _training_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         labels = markup_labels(blocks)
         paragraphs = [block.text for block, label in zip(blocks, labels) if label != OTHER] or _FILLER
         pages = [(blocks, labels), *(composed_page(paragraphs, random) for _ in range(LAYOUTS_PER_PAGE))]
-        vectors, labels = zip(*(_sequence(*page) for page in pages))
+        vectors, labels = zip(*(window for page in pages for window in training_windows(*page)))
         yield pa.record_batch(
             {
                 "vectors": [part.astype(np.float16).tobytes() for part in vectors],
@@ -57,11 +55,12 @@ def _training_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         )
 
 
-def fit_block_labeller(pages: DataFrame, max_pages: int = 400, updates: int = 700) -> Network:
+def fit_block_labeller(pages: DataFrame, max_pages: int = 400, updates: int = 1000) -> Network:
     """Train the labeller on at most ``max_pages`` of ``pages`` (``page_id``, ``html``), which need no labels.
 
-    Executors turn each sampled page into five sequences of at most 80 blocks, so the training set has a fixed
-    bound. Rows that share an id count once. Too few pages, or none, are made up for by layouts of filler text.
+    Executors label every block of each sampled page, and set its paragraphs into four further layouts. A fixed
+    number of layouts of filler text always comes on top, so an empty table gives a labeller too. Of rows that
+    share an id, null included, one is learned from.
     """
     sample = bounded_sample(pages.select("page_id", "html"), "page_id", max_pages)
     distinct = sample.groupBy(F.xxhash64("page_id").alias("seed")).agg(F.max("html").alias("html"))
@@ -70,7 +69,8 @@ def fit_block_labeller(pages: DataFrame, max_pages: int = 400, updates: int = 70
         (np.frombuffer(vectors, np.float16).reshape(-1, VECTOR_SIZE).astype(np.float32), np.frombuffer(labels, np.int8))
         for vectors, labels in packed
     ]
-    sequences += [_sequence(*composed_page(_FILLER, Random(seed))) for seed in range(len(sequences), _LEAST_SEQUENCES)]
+    for seed in range(FILLER_LAYOUTS):
+        sequences += training_windows(*composed_page(_FILLER, Random(seed)))
     random = np.random.default_rng(0)
     network = new_network(VECTOR_SIZE, dense=32, hidden=16, random=random)
     train(network, sequences, updates, random)
@@ -81,7 +81,7 @@ def main_text(labeller: Network, html: Column | str = "html") -> Column:
     """The blocks of the whole page that the labeller takes for main text, in order, with an empty line between.
 
     A page that is null, empty or without main text gives the empty string. Equal pages give equal texts.
-    Bytes that are not UTF-8 become U+FFFD.
+    A block that is as likely furniture as main text is left out. Bytes that are not UTF-8 become U+FFFD.
     """
 
     def extract(sources: pa.Array) -> pa.Array:

@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -48,34 +49,41 @@ HINTS = {
     "notice": "alert consent cookie cookies gdpr modal newsletter notice popup signup subscribe",
 }
 KINDS = {kind: 1 << place for place, kind in enumerate(sorted({*ELEMENTS, *HINTS}))}
+FURNITURE = sum(KINDS[kind] for kind in "advert aside comments control footer form header menu notice unseen".split())
 WORD_BUCKETS = 96
-VECTOR_SIZE = 2 * len(KINDS) + 6 + WORD_BUCKETS
+VECTOR_SIZE = 3 * len(KINDS) + 6 + WORD_BUCKETS
 
 _TAG_KINDS = {tag: KINDS[kind] for kind, tags in ELEMENTS.items() for tag in tags.split()}
 _HINT_KINDS = {word: KINDS[kind] for kind, words in HINTS.items() for word in words.split()}
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY_SIBLING = KINDS["item"] | KINDS["cell"] | KINDS["heading"] | KINDS["headline"]
+_PROSE = KINDS["article"] | KINDS["content"]
 _SET_APART = KINDS["advert"] | KINDS["unseen"]
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+           | (?P<raw>script|style|textarea|title)(?=[\s/>])(?![^>]*+(?<=/)>).*?(?:</(?P=raw)\s*>|\Z)
            | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
            | [!?/][^>]*+>?
            | \Z )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-# A class such as "has-sidebar" tells what stands beside an element, not what it is.
-_HINT_WORD = re.compile(r"\b(?:has|no|with)[-_]\S*+|([a-z]++)")
+# Classes such as "has-sidebar" and "tag-cookies" tell what an element has or is about, not what it is.
+_HINT_WORD = re.compile(r"\b(?:has|no|with|category|tag)[-_]\S*+|([a-z]++)")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags. ``path`` and ``own`` are sets of :data:`KINDS`, as bits."""
+    """A run of text between block-level tags. ``path``, ``wrappers`` and ``own`` are sets of :data:`KINDS`, as bits.
+
+    An ancestor that sounds like furniture but encloses the bulk of the page's prose, as a page-wide form or a
+    ``content-sidebar-wrap`` does, counts among the ``wrappers`` and not in the ``path``.
+    """
 
     text: str
     path: int
+    wrappers: int
     own: int
     depth: int
     link_share: float
@@ -85,37 +93,90 @@ class _Element(NamedTuple):
     tag: str
     path: int
     own: int
+    part: int
+
+
+@dataclass
+class _Part:
+    """An element that sounds like furniture, with the weight of the prose that lies in no further such element."""
+
+    parent: int
+    kinds: int
+    is_certain: bool
+    prose: float = 0.0
+    has_headline: bool = False
 
+    def add(self, length: float, element: _Element) -> None:
+        self.prose += length * (4 if element.path & _PROSE else 1)
+        self.has_headline |= element.tag == "h1"
 
-def _hinted_kinds(attributes: str) -> int:
-    kinds = 0
+    def weight(self) -> float:
+        return 0.0 if self.is_certain else self.prose * (3 if self.has_headline else 1)
+
+
+def _hinted_kinds(attributes: str) -> tuple[int, int]:
+    """All kinds that the attributes hint at, and those that one of them names outright with its first word."""
+    kinds = named = 0
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name in ("class", "id", "role"):
-            for word in _HINT_WORD.findall(value):
-                kinds |= _HINT_KINDS.get(word, 0)
+            named |= _HINT_KINDS.get(value.strip("\"' ").partition(" ")[0], 0)
+            for own_name in value.split():
+                hinted = sum({_HINT_KINDS.get(word, 0) for word in _HINT_WORD.findall(own_name)})
+                # "post-comments" names no post.
+                kinds |= hinted & FURNITURE or hinted
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-            kinds |= KINDS["unseen"]
-    return kinds
+            named |= KINDS["unseen"]
+    return kinds | named, named
 
 
-class _BlockReader:
+class BlockReader:
     """Follows the open elements, supplying omitted end tags and ignoring stray ones."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self.open = [_Element("", 0, 0)]
+        self.leaves: list[tuple[str, _Element, int, float]] = []
+        self.open, self.parts = [_Element("", 0, 0, 0)], [_Part(0, 0, False)]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.in_link, self.link_length = False, 0
 
+    def feed(self, source: str) -> None:
+        """Read on, and end the block in which ``source`` ends."""
+        position = 0
+        for markup in _MARKUP.finditer(source):
+            if markup.start() > position:
+                self.add_text(source[position : markup.start()])
+            position = markup.end()
+            if markup["slash"]:
+                self.end_tag(markup["tag"].lower())
+            elif markup["tag"]:
+                self.start_tag(markup["tag"].lower(), markup["attributes"])
+        self.add_text(source[position:])
+        self.end_block()
+
+    def blocks(self) -> list[Block]:
+        """All blocks read so far."""
+        enclosing, number = set(), max(range(len(self.parts)), key=lambda place: self.parts[place].weight())
+        while number:
+            enclosing.add(number)
+            number = self.parts[number].parent
+        furniture, wrappers = [0], [0]
+        for number, part in enumerate(self.parts[1:], start=1):
+            furniture.append(0 if number in enclosing else furniture[part.parent] | part.kinds)
+            wrappers.append(wrappers[part.parent] | (part.kinds if number in enclosing else 0))
+        return [
+            Block(text, path | furniture[part], wrappers[part], own & (path | furniture[part]), depth, link_share)
+            for text, (_, path, own, part), depth, link_share in self.leaves
+        ]
+
     def add_text(self, text: str) -> None:
         self.pieces.append(html.unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text)
         self.link_length += self.in_link * len(self.pieces[-1])
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            _, path, own = self.open[-1]
-            self.blocks.append(Block(text, path, own, len(self.open), min(1.0, self.link_length / len(text))))
+            element, link_share = self.open[-1], min(1.0, self.link_length / len(text))
+            self.leaves.append((text, element, len(self.open), link_share))
+            self.parts[element.part].add(len(text) * (1 - link_share), element)
             self.in_link = False
         self.pieces, self.link_length = [], 0
 
@@ -127,7 +188,7 @@ class _BlockReader:
         elif tag == "hr":
             self.end_block()
         kind = _TAG_KINDS.get(tag, 0)
-        hints = _hinted_kinds(attributes) if attributes and tag not in ("html", "body") else 0
+        hints, named = _hinted_kinds(attributes) if attributes and tag not in ("html", "body") else (0, 0)
         if tag in _VOID_TAGS or not (kind or hints & _SET_APART) or tag == "svg" and attributes.endswith("/"):
             return
         self.end_block()
@@ -135,7 +196,12 @@ class _BlockReader:
             self.end_tag("p")
         if kind & self.open[-1].own & _ENDED_BY_SIBLING:
             self.end_tag(self.open[-1].tag)
-        self.open.append(_Element(tag, self.open[-1].path | kind | hints, kind | hints))
+        own, (_, path, _, part) = kind | hints, self.open[-1]
+        if own & FURNITURE:
+            is_certain = self.parts[part].is_certain or bool((kind & ~KINDS["form"] | named) & FURNITURE)
+            self.parts.append(_Part(part, own & FURNITURE, is_certain))
+            part = len(self.parts) - 1
+        self.open.append(_Element(tag, path | own & ~FURNITURE, own, part))
         self.open_tags[tag] += 1
 
     def end_tag(self, tag: str) -> None:
@@ -151,30 +217,21 @@ def leaf_blocks(page: str | None) -> list[Block]:
 
     Comments, scripts, styles, the title and a tag that the page's end cuts off hold no text.
     """
-    page, reader, position = page or "", _BlockReader(), 0
-    for markup in _MARKUP.finditer(page):
-        if markup.start() > position:
-            reader.add_text(page[position : markup.start()])
-        position = markup.end()
-        if markup["slash"]:
-            reader.end_tag(markup["tag"].lower())
-        elif markup["tag"]:
-            reader.start_tag(markup["tag"].lower(), markup["attributes"])
-    reader.add_text(page[position:])
-    reader.end_block()
-    return reader.blocks
+    reader = BlockReader()
+    reader.feed(page or "")
+    return reader.blocks()
 
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
-    """A row for each block: its tag path, its own element, six measures of its shape, and its hashed words."""
+    """A row for each block: its tag path, wrappers and own element, six measures of its shape, and its hashed words."""
     if not blocks:
         return np.zeros((0, VECTOR_SIZE), np.float32)
-    texts, paths, owns, depths, link_shares = zip(*blocks)
+    texts, paths, wrappers, owns, depths, link_shares = zip(*blocks)
     words = Words(pa.array(texts), NOT_ALPHANUMERIC).hashes()
     cells = words.owners * WORD_BUCKETS + (words.values % WORD_BUCKETS).astype(np.int64)
     present = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(len(blocks), WORD_BUCKETS) > 0
     columns = [
-        *(np.array(sets)[:, None] & list(KINDS.values()) > 0 for sets in (paths, owns)),
+        *(np.array(sets)[:, None] & list(KINDS.values()) > 0 for sets in (paths, wrappers, owns)),
         np.minimum(depths, 10) / 10,
         link_shares,
         np.log1p(np.minimum(words.counts, 200)) / 3,

@@ -1,22 +1,21 @@
 """Labelled block sequences to learn from, where nobody has labelled a page.
 
 Pages that name their parts label themselves. Their paragraphs are also set into varied layouts, many of
-which name nothing, so that the labeller learns to go by words and context where markup does not help.
+which name nothing or mislead, so that the labeller learns to go by words and context where markup does not help.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from random import Random
 
-from stationqc.llm.html_blocks import HINTS, KINDS, Block, leaf_blocks
+from stationqc.llm.html_blocks import FURNITURE, HINTS, KINDS, Block, BlockReader
 
 MAIN, OTHER, UNKNOWN = 1, 0, -1
 
-_FURNITURE = sum(KINDS[kind] for kind in "advert aside comments control footer form header menu notice unseen".split())
-
 # Page furniture by kind. Braces are filled with text of the page, and [...] is repeated a few times.
 _PARTS = {
     "header": (
@@ -57,6 +56,8 @@ _ARTICLE_WRAPPERS = (
     "<article><div class=entry-content>",
 )
 _PLAIN_WRAPPERS = ("", "<div>", "<div><div>", "<table><tr><td>")
+# Elements around a whole page or article that sound like furniture.
+_MISLEADING_WRAPPERS = ("<form>", "<form><div>", "<div class='site {hint}-on'>", "<div class=main-{hint}-grid>")
 _PROSE = (
     "<h2>{words}</h2><p>{paragraph}</p>",
     "<h2>{sentence}</h2><div>{paragraph}</div>",
@@ -78,7 +79,7 @@ def markup_labels(blocks: Sequence[Block]) -> list[int]:
     """What a page's own markup says about each of its blocks."""
 
     def label(block: Block) -> int:
-        furniture, in_article = block.path & _FURNITURE, block.path & KINDS["article"]
+        furniture, in_article = block.path & FURNITURE, block.path & KINDS["article"]
         if in_article and furniture == KINDS["header"] and block.own & KINDS["headline"]:
             return MAIN
         if furniture:
@@ -90,59 +91,78 @@ def markup_labels(blocks: Sequence[Block]) -> list[int]:
 
 def composed_page(paragraphs: Sequence[str], random: Random) -> tuple[list[Block], list[int]]:
     """The blocks and labels of a page in a random layout, whose text is drawn from ``paragraphs``."""
-    blocks, labels = [], []
-    naming = random.choice((0.0, 0.6, 1.0, 1.0))
-    frame = random.choice(("", "<html><body>", "<html><body>", "<html><body><div>", "<html><body><div><div><div>"))
+    reader, labels = BlockReader(), []
+    naming, misleading = random.choice((0.0, 0.6, 1.0, 1.0)), random.choice((0.0, 0.0, 0.5))
 
     def text(slot: re.Match) -> str:
         if slot[1] == "code":
             return f"{random.getrandbits(32):x}"
+        if slot[1] == "hint":
+            return HINTS[random.choice([kind for kind in HINTS if KINDS[kind] & FURNITURE])].split()[0]
         words = random.choice(paragraphs).split()
         count = {"words": random.randint(1, 3), "sentence": random.randint(4, 16), "paragraph": len(words)}[slot[1]]
         return html.escape(" ".join(words[:count]))
 
-    def add(context: str, template: str, label: int) -> None:
-        repeated = re.sub(r"\[(.*?)]", lambda part: part[1] * random.randint(1, 6), template)
-        found = leaf_blocks(context + re.sub(r"{(\w+)}", text, repeated))
-        blocks.extend(found)
-        labels.extend([label] * len(found))
+    @contextmanager
+    def within(template: str) -> Iterator[None]:
+        depth, repeated = len(reader.open), re.sub(r"\[(.*?)]", lambda part: part[1] * random.randint(1, 6), template)
+        reader.feed(re.sub(r"{(\w+)}", text, repeated))
+        yield
+        while len(reader.open) > depth:
+            reader.end_tag(reader.open[-1].tag)
+
+    def add(template: str, label: int) -> None:
+        with within(template):
+            labels.extend([label] * (len(reader.leaves) - len(labels)))
 
-    def add_part(context: str, kind: str, named: bool) -> None:
+    def add_part(kind: str, named: bool) -> None:
         wrapper, template = "<div>", random.choice(_PARTS[kind])
         if named and kind in HINTS:
             hint = f"class={HINTS[kind].split()[0]}"
             wrapper = random.choice((f"<div {hint}>", _PART_TAGS.get(kind, f"<section {hint}>")))
-            # A named part may hold anything, even what looks like an article.
-            template = random.choice((template, template, "{paragraph}", random.choice(_PROSE), *_LOOKALIKES))
+            if random.random() < 0.2:
+                wrapper = f"<div {hint}-area>"
+            else:
+                # A part that is named outright may hold anything, even what looks like an article.
+                template = random.choice((template, "{paragraph}", random.choice(_PROSE), *_LOOKALIKES))
             if template == "{paragraph}" and random.random() < 0.4:
                 wrapper = f"<p {hint}>"
-        add(context + wrapper, template, OTHER)
+        add(wrapper + template, OTHER)
 
-    def add_parts(context: str, kinds: Sequence[str], chance: float) -> None:
+    def add_parts(kinds: Sequence[str], chance: float, in_article: bool = False) -> None:
         for kind in kinds:
             if random.random() < chance:
                 # Within a named article, only markup and links set a part off; its words could be the author's.
-                must_be_named = named_article and context == article and kind != "menu"
-                add_part(context, kind, must_be_named or random.random() < naming)
+                add_part(kind, named_article and in_article and kind != "menu" or random.random() < naming)
+
+    def add_stray_text() -> None:
+        if named_article and random.random() < 0.35:
+            add("<div>" + random.choice(("{sentence}", paragraph, random.choice(_PROSE))), OTHER)
+
+    def add_article() -> None:
+        wrapper = random.choice(_ARTICLE_WRAPPERS if named_article else _PLAIN_WRAPPERS)
+        if random.random() < misleading:
+            wrapper = wrapper.replace(">", " id={hint}-open>", 1)
+        add_stray_text()
+        with within(perhaps_misleading() + wrapper):
+            add(random.choice(_HEADLINES + ("<header><h1>{sentence}</h1>",) * named_article), MAIN)
+            for place in range(random.choice((1, 2, 4, 8, 16))):
+                varies = (place or named_article) and random.random() < 0.35
+                add(random.choice(_PROSE + _REMARKS * named_article) if varies else paragraph, MAIN)
+                add_parts(_WITHIN, clutter / 12, in_article=True)
+            add_parts(("menu", "footer", "comments"), clutter / 3, in_article=True)
+        add_stray_text()
+
+    def perhaps_misleading() -> str:
+        return random.choice(_MISLEADING_WRAPPERS) if random.random() < misleading else ""
 
     clutter = random.choice((0.0, 0.2, 0.4, 0.6, 0.8))
     named_article = random.random() < naming
-    article = frame + random.choice(_ARTICLE_WRAPPERS if named_article else _PLAIN_WRAPPERS)
     paragraph = random.choice(("<p>{paragraph}</p>",) * 5 + ("<div>{paragraph}</div>",))
-    variations = _PROSE + _REMARKS * named_article
-
-    def add_stray_text() -> None:
-        if named_article and random.random() < 0.35:
-            add(frame + "<div>", random.choice(("{sentence}", paragraph, random.choice(_PROSE))), OTHER)
-
-    add_parts(frame, _BEFORE, clutter)
-    add_stray_text()
-    add(article, random.choice(_HEADLINES + ("<header><h1>{sentence}</h1>",) * named_article), MAIN)
-    for place in range(random.choice((1, 2, 4, 8, 16))):
-        varies = (place or named_article) and random.random() < 0.35
-        add(article, random.choice(variations) if varies else paragraph, MAIN)
-        add_parts(article, _WITHIN, clutter / 12)
-    add_parts(article, ("menu", "footer", "comments"), clutter / 3)
-    add_stray_text()
-    add_parts(frame, _AFTER, clutter)
-    return blocks, labels
+    frame = random.choice(("", "<html><body>", "<html><body>", "<html><body><div>", "<html><body><div><div><div>"))
+    with within(frame + perhaps_misleading()):
+        add_parts(_BEFORE, clutter)
+        if random.random() < 0.95:
+            add_article()
+        add_parts(_AFTER, clutter)
+    return reader.blocks(), labels

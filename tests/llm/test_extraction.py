@@ -6,8 +6,8 @@ import re
 import numpy as np
 import pytest
 
-from stationqc.llm.extraction import fit_block_labeller, main_text
-from stationqc.llm.html_blocks import KINDS, leaf_blocks
+from stationqc.llm.extraction import WINDOW_BLOCKS, fit_block_labeller, main_text, training_windows
+from stationqc.llm.html_blocks import KINDS, block_vectors, leaf_blocks
 from stationqc.llm.lstm import Network, gradients, logits, new_network
 from stationqc.llm.queries import page_texts
 from stationqc.sources.tables import read_table
@@ -34,7 +34,14 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td><h3>Related</h3>{LINKS}</table>",
     "beside": f"<div>{CHAT}</div><article>{BODY}</article><div>{CHAT}</div>",
     "bare": BODY,
+    "icons": f"<svg><title/><style /></svg><nav>{LINKS}</nav><article>{BODY}</article>",
+    "busy thread": f"<article>{BODY}</article><div id=all-replies>" + f"<article class=reply>{CHAT}</article>" * 40,
+    **{
+        name: f"<nav>{LINKS}</nav><article class='post {name}'>{BODY}</article><div id=comments>{CHAT * 9}</div>"
+        for name in ("category-legal", "tag-social-media", "tag-cookies", "comments-open", "sponsored")
+    },
 }
+WRAPPERS = ["<div class='content-sidebar-wrap'>", "<div class='page fixed-header'>", "<form method=post>"]
 
 
 def pages(spark, sources):
@@ -105,8 +112,48 @@ def test_an_item_sees_both_ends_of_its_own_sequence_and_no_other(small_network):
         assert list(changed) == [False] * 2 + [True] * 5
 
 
-def test_the_story_is_found_in_every_layout(spark, labeller):
-    found = extracted(pages(spark, (f"<html><body>{body}</body></html>" for body in LAYOUTS.values())), labeller)
+def test_logits_equal_a_plain_pass_in_each_direction(small_network):
+    network, items, bounds = small_network
+
+    def states(direction, inputs):
+        state = cell = np.zeros(2)
+        for item in inputs:
+            sums = item @ network.input_gates[direction] + state @ network.state_gates[direction]
+            admit, keep, show, offer = np.split(sums + network.gate_bias[direction, 0], 4)
+            cell = cell / (1 + np.exp(-keep)) + np.tanh(offer) / (1 + np.exp(-admit))
+            yield (state := np.tanh(cell) / (1 + np.exp(-show)))
+
+    expected = [
+        np.concatenate(seen) @ network.output + network.output_bias[0]
+        for dense in np.split(np.maximum(items @ network.dense + network.dense_bias, 0), bounds[1:-1])
+        for seen in zip(dense, states(0, dense), list(states(1, dense[::-1]))[::-1])
+    ]
+    assert logits(network, items, bounds) == pytest.approx(expected)
+
+
+def test_every_block_of_a_long_page_is_learned_from():
+    blocks = leaf_blocks("".join(f"<p>word{number}" for number in range(1000)))
+    vectors, labels = zip(*training_windows(blocks, [0, 1] * 500))
+    assert np.array_equal(np.vstack(vectors), block_vectors(blocks)) and np.hstack(labels).tolist() == [0, 1] * 500
+    assert max(map(len, labels)) <= WINDOW_BLOCKS
+
+
+def test_a_block_in_doubt_is_left_out(spark, labeller):
+    undecided = Network(*map(np.zeros_like, labeller))
+    assert extracted(pages(spark, [BODY]), undecided) == [""]
+
+
+def test_rows_with_a_null_or_repeated_id_each_give_their_own_text(spark, tmp_path):
+    rows = [(page_id, "url", f"<article>{BODY * count}</article>") for page_id in (None, 1) for count in (1, 1, 2)]
+    frame(spark, "page_id bigint, url string, html string", rows).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = [(page_id, "\n\n".join(STORY * count)) for page_id in (None, 1) for count in (1, 1, 2)]
+    assert tuples(page_texts(spark, str(tmp_path)), "page_id", "text") == expected
+
+
+@pytest.mark.parametrize("wrapper", ["", *WRAPPERS, "".join(WRAPPERS)])
+def test_the_story_is_found_in_every_layout(spark, labeller, wrapper):
+    sources = (f"<html><body>{wrapper}{body}</body></html>" for body in LAYOUTS.values())
+    found = extracted(pages(spark, sources), labeller)
     assert dict(zip(LAYOUTS, found)) == dict.fromkeys(LAYOUTS, "\n\n".join(STORY))
 
 
