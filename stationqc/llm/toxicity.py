@@ -92,8 +92,8 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"kind": kinds, "term": terms, "cell": cells, "uses": counts})
 
 
-def _suspect_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
-    """The terms that lean most towards toxic documents, with their counts in every cell."""
+def _suspect_terms(sample: DataFrame, toxic_share: float) -> pa.Table:
+    """All terms of the sample that lean towards toxic documents, with their counts in every cell."""
     counts = sample.mapInArrow(_term_counts, "kind long, term long, cell long, uses long")
     cells = [F.sum(F.when(F.col("cell") == cell, F.col("uses")).otherwise(0)) for cell in range(2 * FOLDS)]
     lift = (sum(cells[1::2]) / toxic_share + PRIOR_USES) / (sum(cells[::2]) / (1 - toxic_share) + PRIOR_USES)
@@ -101,7 +101,7 @@ def _suspect_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> pa.
         F.array(*cells).alias("cells"), sum(cells[1::2]).alias("toxic"), F.log(lift).alias("weight")
     )
     leaning = terms.where((F.col("toxic") > 1) & (F.col("weight") > LEAST_WEIGHT / 2))
-    return leaning.orderBy(F.desc("weight"), "kind", "term").limit(max_terms).toArrow()
+    return leaning.select("kind", "term", "cells").toArrow()
 
 
 def _lexicons(suspects: pa.Table, sizes: np.ndarray, folds: np.ndarray) -> list[Lexicon]:
@@ -127,17 +127,12 @@ def _described_out_of_fold(sample: DataFrame, lexicons_without: Sequence[Sequenc
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 10_000,
-    max_terms: int = 50_000,
-    trees: int = 25,
-    depth: int = 3,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, trees: int = 25, depth: int = 3
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``label``) marks as toxic (1) or not (0).
 
-    At most ``max_examples`` documents of each class are used, and the lexicons hold at most ``max_terms``
-    terms. The trees learn from four folds. The fifth calibrates them, weighted to the classes' true shares;
+    At most ``max_examples`` documents of each class are used, and the lexicons hold every term that these
+    support. The trees learn from four folds. The fifth calibrates them, weighted to the classes' true shares;
     if it lacks a class, all folds do. Nulls and other labels are ignored, and of several labels for one
     document the greatest counts. Without examples of both classes, all scores are the share of toxic ones, or 0.
     """
@@ -149,7 +144,7 @@ def fit_toxicity(
     if not 0 < toxic_share < 1:
         return ToxicityModel(toxic_share)
 
-    suspects = _suspect_terms(sample, toxic_share, max_terms)
+    suspects = _suspect_terms(sample, toxic_share)
     described = _described_out_of_fold(sample, [_lexicons(suspects, sizes, ~own) for own in np.eye(FOLDS, dtype=bool)])
     for_trees = for_curve = described
     if sizes[0].all() and sizes[1:].sum(axis=0).all():

@@ -1,5 +1,6 @@
 """Features by hand, and the calibrated trees on held-out labels. The insults are made up for the tests."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -9,11 +10,11 @@ import pytest
 
 from stationqc.llm.queries import toxicity_scores
 from stationqc.llm.toxicity import fit_toxicity, score_toxicity
-from stationqc.llm.toxicity_features import FEATURES, Lexicon, toxicity_features
+from stationqc.llm.toxicity_features import FEATURES, INSULTS, SECOND_PERSON, Lexicon, toxicity_features
 from stationqc.llm.words import Words
 from stationqc.sources.tables import read_table
 from tests.building import frame, tuples
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose, with_clashing_columns
 
 LABELS = "doc_id bigint, label int"
 
@@ -94,3 +95,32 @@ def test_held_out_documents_of_all_languages_are_told_apart(spark, seasons_dir):
     clean, toxic = unseen.groupby("toxic")["predicted"].mean()
     assert clean < 0.01 and toxic > 0.9
     assert unseen["score"].mean() == pytest.approx(unseen["toxic"].mean(), abs=0.015)
+
+
+def test_features_equal_plain_counting():
+    listed = {None: {"zork": 3.0, "blatter": 2.0}, 6: {"blatte": 2.6, "zorkis": 1.5}, 4: {"zork": 1.0, "grob": 4.0}}
+    letters = dict(zip("013457@$!", "oieastasi"))
+
+    def plain_features(text):
+        spelled, disguises = re.subn(r"(?ai)(?<=[a-z])[013457@$!*#_](?=[a-z])", lambda m: letters.get(m[0], m[0]), text)
+        words = plain_words(spelled)
+        total, offensive = len(words) + 1, {at for at, word in enumerate(words) if word in INSULTS}
+        row = [np.log(total), len(offensive) / total]
+        for length, lexicon in listed.items():
+            weights = [lexicon.get(word[:length], 0) for word in words]
+            distinct = sorted(lexicon.get(term, 0) for term in {word[:length] for word in words})
+            strong = {at for at, weight in enumerate(weights) if weight >= 2.5}
+            row += [sum(weights) / total, len(strong) / total, sum(weight >= 2.5 for weight in distinct)]
+            row += [0, 0, *distinct][:-3:-1]
+            offensive |= strong
+        addressed = sum(bool(set(words[max(at - 4, 0) : at + 5]) & set(SECOND_PERSON)) for at in offensive)
+        signs = (len(re.findall(pattern, spelled)) / (len(text.encode()) + 4) for pattern in ("[A-Z]", "[!?]"))
+        return [*row, addressed / total, *signs, disguises / total]
+
+    random, parts = Random(7), "you Tú z0rk ZORK! zorkish blatter gr*b grobs id!ot idiot? and so é 7 ,".split()
+    texts = [" ".join(random.choices(parts, k=random.randrange(25))) for _ in range(200)]
+    lexicons = [
+        Lexicon(pd.Index(Words(pa.array(list(terms))).hashes().values), np.array(list(terms.values())))
+        for terms in listed.values()
+    ]
+    np.testing.assert_allclose(toxicity_features(pa.array(texts), lexicons), [plain_features(text) for text in texts])
