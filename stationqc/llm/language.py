@@ -18,13 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationqc.llm.batches import over_texts, row_pieces
+from stationqc.llm.batches import PIECE_BYTES, over_texts, row_pieces
 from stationqc.llm.selection import bounded_sample
 from stationqc.llm.words import PerText, eight_bytes_from, joined_bytes, mix
 from stationqc.sources.scratch import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 NGRAM_BYTES = (3, 4, 5)
 BUCKETS = 1 << 17
 SMOOTHING = 0.01 / BUCKETS
@@ -51,16 +50,20 @@ def codewords(languages: int) -> np.ndarray:
     return min(tried, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _ngrams(texts: pa.Array) -> Iterator[PerText]:
-    """For each length, the buckets of the n-grams within the texts' lower-cased words, edges included."""
+def _ngrams(texts: pa.Array, part_bytes: int = 2 * PIECE_BYTES) -> Iterator[PerText]:
+    """The buckets of the n-grams within the texts' lower-cased words, edges included.
+
+    They come by length, and from ``part_bytes`` of the texts at a time, however long one of these is.
+    """
     data, bounds = joined_bytes(pc.utf8_lower(texts))
-    data = data.translate(_BLANK_NON_LETTERS)
-    octets = eight_bytes_from(data)
-    letter = np.frombuffer(data + b" " * max(NGRAM_BYTES), np.uint8) != ord(" ")
-    for size in NGRAM_BYTES:
-        starts = np.flatnonzero(np.logical_and.reduce([letter[step : len(data) + step] for step in range(1, size - 1)]))
-        buckets = mix(octets[starts] << np.uint64(64 - 8 * size)).view(np.int64) & (BUCKETS - 1)
-        yield PerText(buckets, np.searchsorted(starts, bounds))
+    for first in range(0, len(data), part_bytes):
+        part = data[first : first + part_bytes + max(NGRAM_BYTES)].translate(_BLANK_NON_LETTERS)
+        octets, length = eight_bytes_from(part), min(len(part), part_bytes)
+        letter = np.frombuffer(part + b" " * max(NGRAM_BYTES), np.uint8) != ord(" ")
+        for size in NGRAM_BYTES:
+            starts = np.flatnonzero(np.logical_and.reduce([letter[at : length + at] for at in range(1, size - 1)]))
+            buckets = mix(octets[starts] << np.uint64(64 - 8 * size)).view(np.int64) & (BUCKETS - 1)
+            yield PerText(buckets, np.searchsorted(starts, bounds - first))
 
 
 @dataclass(frozen=True)
@@ -138,17 +141,18 @@ def _trust(examples: DataFrame, model: LanguageModel) -> np.ndarray:
     return right / right.sum(axis=1, keepdims=True)
 
 
-def fit_languages(docs: DataFrame, max_examples: int = 5_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_examples: int = 5_000, max_languages: int = 256) -> LanguageModel:
     """Learn the values of ``lang`` from the whole texts of at most ``max_examples`` ids for each language.
 
     Rows without a language or a text are ignored, and repeated rows count each time. All languages weigh the
-    same, however many documents they have. The model's size is bounded: more than 256 languages are refused.
+    same, however many documents they have, and an empty table teaches none. More than ``max_languages`` values are
+    refused, as the sign of a wrong column: fitting takes 2 MB for each, and the model of 256 languages is 42 MB.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     sample = materialize(bounded_sample(labelled, "doc_id", max_examples, "lang").where("text != ''"), "languages")
-    languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values")
+    languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().limit(max_languages + 1).collect()))
+    if len(languages) > max_languages:
+        raise ValueError(f"The column lang holds more than {max_languages} values")
     number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
     examples = sample.select(F.make_valid_utf8("text").alias("text"), number.alias("language"))
 

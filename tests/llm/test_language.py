@@ -1,11 +1,17 @@
 """Codewords, their decoding, and language identification on held-out and odd texts."""
 
+import re
+import tracemalloc
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stationqc.llm.language import (
+    BUCKETS,
+    SMOOTHING,
     LanguageModel,
     codewords,
     fit_languages,
@@ -13,6 +19,7 @@ from stationqc.llm.language import (
     keep_identified_documents,
 )
 from stationqc.llm.queries import document_languages
+from stationqc.llm.words import mix
 from stationqc.sources.tables import read_table
 from tests.building import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
@@ -50,6 +57,37 @@ def test_a_bit_counts_as_far_as_it_is_trusted():
     assert (even.losses(bits).argmin(), uneven.losses(bits).argmin()) == (1, 0)
 
 
+def plain_ngram_counts(text):
+    """Of each word, the 3 to 5 bytes that start at or just before a letter and end at or just after one."""
+    words = [b" %b " % word for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())]
+    grams = Counter(word[at : at + n] for word in words for n in (3, 4, 5) for at in range(len(word) + 1 - n))
+    numbers = np.array([int.from_bytes(gram.rjust(8, b"\0"), "little") for gram in grams], np.uint64)
+    return np.bincount((mix(numbers) % BUCKETS).astype(int), list(grams.values()), BUCKETS)
+
+
+def test_bits_equal_plain_naive_bayes(spark):
+    random = Random(4)
+    texts = {language: prose(random, 300, language) for language in sorted(SYLLABLES)}
+    fitted = fit_languages(labelled(spark, [(text, language) for language, text in texts.items()]))
+    shares = np.array([counts / counts.sum() for counts in map(plain_ngram_counts, texts.values())])
+    for text in ["", "Ä-b7c", *(prose(random, 3, language) for language in texts)]:
+        counts = plain_ngram_counts(text)
+        sides = [[np.log(shares[bit == side].mean(axis=0) + SMOOTHING) for bit in fitted.code.T] for side in (1, -1)]
+        expected = np.tanh(np.subtract(*sides) @ counts / (4 * np.sqrt(counts.sum() + 1)))
+        assert fitted.bits(pa.array([text]))[0] == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_very_long_text_is_counted_whole_in_little_memory():
+    sentence, weights = prose(Random(5), 1000) + " ", np.random.default_rng(0).random((1, BUCKETS)) / 5000
+    texts, counts = pa.array(["x", sentence * 3000]), 3000 * plain_ngram_counts(sentence)
+    tracemalloc.start()
+    bits = LanguageModel(("a",), np.ones((1, 1)), weights, np.ones((1, 1))).bits(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert bits[1] == pytest.approx(np.tanh(weights @ counts / (4 * np.sqrt(counts.sum() + 1))), rel=1e-11)
+    assert peak < texts.nbytes + 64_000_000
+
+
 def test_the_whole_text_decides_in_any_case(spark, model):
     random = Random(2)
     texts = [prose(random, 8, language).upper() for language in SYLLABLES]
@@ -89,6 +127,8 @@ def test_models_of_no_language_and_of_one(spark, rows, expected):
 def test_a_column_of_too_many_values_is_refused(spark):
     with pytest.raises(ValueError, match="more than 256"):
         fit_languages(labelled(spark, [("a", str(n)) for n in range(300)]))
+    with pytest.raises(ValueError, match="more than 2 "):
+        fit_languages(labelled(spark, [("a", name) for name in "xyz"]), max_languages=2)
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
