@@ -1,134 +1,144 @@
 """Finding benchmark text in a training corpus with suffix arrays.
 
 Each task builds a suffix array over the words of one shard of documents after another, right where they are
-read, and binary-searches every suffix of every benchmark item in it. Only the matches are shuffled.
+read. The benchmark streams past it from the shared folder, in blocks of about ``block_bytes``, and the suffixes of
+its items are binary-searched. So the corpus is read once for a benchmark of any size, and only matches are shuffled.
 
-Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A benchmark is
-sent to the tasks in blocks of about ``block_bytes``; each block takes one pass over the corpus.
+Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from stationqc.llm.batches import row_pieces
-from stationqc.llm.selection import group_count, group_number, without_documents
+from stationqc.llm.benchmark_store import Items, StoredBenchmark, opening_hashes, store_benchmark
+from stationqc.llm.selection import without_documents
 from stationqc.llm.suffix_array import SuffixArray
-from stationqc.llm.words import NOT_ALPHANUMERIC, Words, ranges, run_starts
+from stationqc.llm.words import NOT_ALPHANUMERIC, PerText, Words, bounds_of, ranges, run_starts
 
 SHARD_BYTES = 4 << 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
+
+_SIEVE_SIZE = 1 << 23
 _SPANS_SCHEMA = "doc_id long, text_hash long, n_words long, spans array<struct<start: long, end: long, item_id: {}>>"
 _MATCHES_SCHEMA = "item_id {}, n_words long, item_start long, doc_id long, doc_start long"
 
 
-@dataclass(frozen=True)
-class _Items:
-    """A block of the benchmark as one sequence of word numbers, with each word's item and place in it."""
-
-    item_ids: pa.Array
-    vocabulary: pd.Index
-    symbols: np.ndarray
-    item: np.ndarray
-    place: np.ndarray
-    remaining: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> _Items:
-        words = Words(rows["text"].combine_chunks(), NOT_ALPHANUMERIC).hashes()
-        vocabulary, numbers = np.unique(words.values, return_inverse=True)
-        item, place = words.owners, ranges(0, words.counts)
-        ids = rows["item_id"].combine_chunks()
-        return cls(ids, pd.Index(vocabulary), numbers + 1, item, place, words.counts[item] - place)
-
-
 class _Shard:
-    """Some documents' suffix array, and the longest match in it of every suffix of ``items``.
+    """The numbered words of some documents, with a break after each, and their suffix array."""
 
-    A word that no item holds cannot be part of a match, so it is a break, like the end of a document.
-    """
-
-    def __init__(self, texts: pa.Array, items: _Items) -> None:
-        words = Words(texts, NOT_ALPHANUMERIC).hashes()
-        self.word_counts, self.starts = words.counts, words.bounds + np.arange(len(words.bounds))
-        self.suffixes = SuffixArray(np.insert(items.vocabulary.get_indexer(words.values) + 1, words.bounds[1:], 0))
-        self.longest = self.suffixes.longest_matches(items.symbols, np.arange(len(items.symbols)), items.remaining)
+    def __init__(self, texts: pa.Array) -> None:
+        self.words = Words(texts, NOT_ALPHANUMERIC).hashes()
+        self.starts = self.words.bounds + np.arange(len(self.words.bounds))
+        self._numbers, vocabulary = pd.factorize(self.words.values)
+        self._vocabulary = pd.Index(vocabulary)
 
-    def locate(self, items: _Items, suffixes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The item suffix and position of every occurrence of the first ``lengths`` words of ``suffixes``.
+    @cached_property
+    def suffixes(self) -> SuffixArray:
+        return SuffixArray(np.insert(self._numbers + 1, self.words.bounds[1:], 0))
 
-        Words that an item repeats are located once, for their first place in it.
-        """
-        first, counts = self.suffixes.occurrences(items.symbols, suffixes, lengths)
-        _, once = np.unique(items.item[suffixes] << 32 | first, return_index=True)
-        return np.repeat(suffixes[once], counts[once]), self.suffixes.order[ranges(first[once], counts[once])]
+    def symbols_of(self, words: np.ndarray) -> np.ndarray:
+        """The numbers that these words have here. One that no document holds gets a number that matches nothing."""
+        return self._vocabulary.get_indexer(words) % (len(self._vocabulary) + 1) + 1
 
     def document_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, positions, "right") - 1
 
 
-def _covered_spans(window: int, items: _Items, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document, the stretches that each item's windows cover without a gap."""
-    widths = np.minimum(items.place + items.remaining, window)
+class _Openings:
+    """The openings that a shard holds. A suffix with any other cannot match for a whole window, and is not searched."""
+
+    def __init__(self, words: np.ndarray, benchmark: StoredBenchmark) -> None:
+        held = [own for length, own in opening_hashes(words, benchmark.window) if length in benchmark.opening_lengths]
+        self._sorted = np.sort(np.concatenate([*held, [~np.uint64(0)]]))
+        self._sieve = np.zeros(_SIEVE_SIZE, bool)
+        self._sieve[self._cells(self._sorted)] = True
+
+    @staticmethod
+    def _cells(hashes: np.ndarray) -> np.ndarray:
+        return (hashes // np.uint64(2**64 // _SIEVE_SIZE)).view(np.int64)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        likely = np.flatnonzero(self._sieve[self._cells(hashes)])
+        return likely[self._sorted[np.searchsorted(self._sorted, hashes[likely])] == hashes[likely]]
+
+
+def _spans_of_block(shard: _Shard, items: Items, suffixes: np.ndarray, window: int) -> pa.StructArray:
+    """The stretches of the shard that the windows of each item cover without a gap, if they start at ``suffixes``."""
+    words = items.words
+    item = np.searchsorted(words.bounds, suffixes, "right") - 1
+    widths = np.minimum(words.counts[item], window)
+    whole = suffixes + widths <= words.bounds[item + 1]
+    suffixes, item, widths = suffixes[whole], item[whole], widths[whole]
+    patterns = PerText(shard.symbols_of(words.values[ranges(suffixes, widths)]), bounds_of(widths))
+    first, counts = shard.suffixes.occurrences(patterns.values, patterns.bounds[:-1], widths)
+    # A window that an item repeats is located once.
+    occurring = np.flatnonzero(counts)
+    once = occurring[np.unique(item[occurring] << 32 | first[occurring], return_index=True)[1]]
+    starts, pattern = shard.suffixes.order[ranges(first[once], counts[once])], np.repeat(once, counts[once])
+    by_item = np.lexsort((starts, item[pattern]))
+    item, starts, ends = item[pattern][by_item], starts[by_item], (starts + widths[pattern])[by_item]
+    opens = run_starts(item) | (starts > np.roll(ends, 1))
+    fields = {"start": starts[opens], "end": ends[np.roll(opens, -1)], "item_id": items.item_ids.take(item[opens])}
+    return pa.record_batch(fields).to_struct_array()
+
+
+def _covered_spans(
+    benchmark: StoredBenchmark, id_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    span_type = pa.struct({"start": pa.int64(), "end": pa.int64(), "item_id": id_type})
     for rows in row_pieces(batches, SHARD_BYTES):
-        shard = _Shard(rows["text"], items)
-        occurring = np.flatnonzero(shard.longest >= widths)
-        suffixes, starts = shard.locate(items, occurring, widths[occurring])
-        by_item = np.lexsort((starts, items.item[suffixes]))
-        item, starts, ends = items.item[suffixes][by_item], starts[by_item], (starts + widths[suffixes])[by_item]
-        opens = run_starts(item) | (starts > np.roll(ends, 1))
-        by_start = np.argsort(starts[opens])
-        item, starts, ends = item[opens][by_start], starts[opens][by_start], ends[np.roll(opens, -1)][by_start]
-        origins = shard.starts[shard.document_at(starts)]
-        fields = {"start": starts - origins, "end": ends - origins, "item_id": items.item_ids.take(item)}
-        bounds = pa.array(np.searchsorted(starts, shard.starts), pa.int32())
-        spans = pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
-        yield rows.drop_columns("text").append_column("n_words", shard.word_counts).append_column("spans", spans)
-
-
-def _longest_per_item(items: _Items, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, found = _Shard(rows["text"]), [pa.array([], span_type)]
+        openings = _Openings(shard.words.values, benchmark)
+        for items in benchmark.blocks():
+            if len(suffixes := openings.find(items.openings.values)):
+                found.append(_spans_of_block(shard, items, suffixes, benchmark.window).cast(span_type))
+        starts, ends, item_ids = pa.concat_arrays(found).sort(by="start").flatten()
+        origins = shard.starts[shard.document_at(starts.to_numpy())]
+        fields = [starts.to_numpy() - origins, ends.to_numpy() - origins, item_ids]
+        bounds = pa.array(np.searchsorted(starts.to_numpy(), shard.starts), pa.int32())
+        spans = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, fields=list(span_type)))
+        yield rows.drop_columns("text").append_column("n_words", shard.words.counts).append_column("spans", spans)
+
+
+def _longest_of_block(shard: _Shard, doc_ids: pa.Array, items: Items) -> pa.RecordBatch:
+    words, best = items.words, np.ones(len(items.item_ids), np.int64)
+    symbols, item, suffixes = shard.symbols_of(words.values), words.owners, np.arange(len(words.values))
+    longest = shard.suffixes.longest_matches(symbols, suffixes, words.bounds[item + 1] - suffixes)
+    np.maximum.at(best, item, longest)
+    leading = np.flatnonzero(longest == best[item])
+    leading = leading[run_starts(item[leading])]
+    first, counts = shard.suffixes.occurrences(symbols, leading, longest[leading])
+    # Positions are renumbered in the order of the ids, so that the least one is the first in the corpus.
+    by_id, sizes = np.argsort(doc_ids.to_numpy(), kind="stable"), np.diff(shard.starts)
+    positions = ranges(shard.starts[by_id], sizes[by_id])
+    numbers = np.argsort(positions)[shard.suffixes.order]
+    chosen = positions[[numbers[start : start + count].min() for start, count in zip(first, counts)]]
+    documents = shard.document_at(chosen)
+    return pa.record_batch(
+        {
+            "item_id": items.item_ids.take(item[leading]),
+            "n_words": longest[leading],
+            "item_start": leading - words.bounds[item[leading]],
+            "doc_id": doc_ids.take(documents),
+            "doc_start": chosen - shard.starts[documents],
+        }
+    )
+
+
+def _longest_per_item(benchmark: StoredBenchmark, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in row_pieces(batches, SHARD_BYTES):
-        shard, best = _Shard(rows["text"], items), np.ones(len(items.item_ids), np.int64)
-        np.maximum.at(best, items.item, shard.longest)
-        leading = np.flatnonzero(shard.longest == best[items.item])
-        leading = leading[run_starts(items.item[leading])]
-        first, counts = shard.suffixes.occurrences(items.symbols, leading, shard.longest[leading])
-        # Positions are renumbered in the order of the ids, so that the least one is the first in the corpus.
-        by_id, sizes = np.argsort(rows["doc_id"].to_numpy(), kind="stable"), np.diff(shard.starts)
-        positions = ranges(shard.starts[by_id], sizes[by_id])
-        numbers = np.argsort(positions)[shard.suffixes.order]
-        chosen = positions[[numbers[start : start + count].min() for start, count in zip(first, counts)]]
-        documents = shard.document_at(chosen)
-        yield pa.record_batch(
-            {
-                "item_id": items.item_ids.take(items.item[leading]),
-                "n_words": shard.longest[leading],
-                "item_start": items.place[leading],
-                "doc_id": rows["doc_id"].take(documents),
-                "doc_start": chosen - shard.starts[documents],
-            }
-        )
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
-    items = benchmark.select("item_id", "text").where("text != ''").distinct()
-    count = group_count(items.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
-    return (_Items.of(items.where(group_number(count, "item_id", "text") == block).toArrow()) for block in range(count))
-
-
-def _searched(texts: DataFrame, benchmark: DataFrame, search: Callable, schema: str, block_bytes: int) -> DataFrame:
-    """What ``search`` finds in ``texts`` for every block. The type of the items' ids completes ``schema``."""
-    schema = schema.format(benchmark.schema["item_id"].dataType.simpleString())
-    passes = (texts.mapInArrow(partial(search, items), schema) for items in _blocks(benchmark, block_bytes))
-    return reduce(DataFrame.union, passes)
+        shard = _Shard(rows["text"])
+        yield from (_longest_of_block(shard, rows["doc_id"], items) for items in benchmark.blocks())
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -143,8 +153,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, least_percent:
     """The columns of :func:`contamination` for each distinct ``doc_id``, null included, and ``text_hash``."""
     if window < 1:
         raise ValueError("A window must have a word")
-    texts = _texts(docs).withColumn("text_hash", _text_hash())
-    matches = _searched(texts, benchmark, partial(_covered_spans, window), _SPANS_SCHEMA, block_bytes)
+    texts, id_type = _texts(docs).withColumn("text_hash", _text_hash()), benchmark.schema["item_id"].dataType
+    search = partial(_covered_spans, store_benchmark(benchmark, window, block_bytes), to_arrow_type(id_type))
+    matches = texts.mapInArrow(search, _SPANS_SCHEMA.format(id_type.simpleString()))
     all_spans = F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans"))))
     found = matches.groupBy("doc_id", "text_hash", "n_words").agg(all_spans.alias("spans"))
     n_hit = F.expr("""
@@ -170,7 +181,7 @@ def contamination(
 
     Null texts have no words. Items may have numbers or strings as ids; one without an id hits words but is not in
     ``item_ids``. Documents without an id are left out; all others give one row for each distinct id and text, so
-    repeated rows count once.
+    repeated rows count once. An empty benchmark hits nothing, and an empty corpus gives no rows.
     """
     return _overlaps(docs.where("doc_id IS NOT NULL"), benchmark, window, least_percent, block_bytes).drop("text_hash")
 
@@ -180,8 +191,9 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
 
     Ties go to the least of these three in turn. An item that shares no word with the corpus has no row.
     """
-    texts = _texts(docs.where("doc_id IS NOT NULL"))
-    matches = _searched(texts, benchmark, _longest_per_item, _MATCHES_SCHEMA, block_bytes)
+    texts, id_type = _texts(docs.where("doc_id IS NOT NULL")), benchmark.schema["item_id"].dataType
+    search = partial(_longest_per_item, store_benchmark(benchmark, 1, block_bytes))
+    matches = texts.mapInArrow(search, _MATCHES_SCHEMA.format(id_type.simpleString()))
     best = F.min(F.struct((-F.col("n_words")).alias("order"), "n_words", "item_start", "doc_id", "doc_start"))
     return matches.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*").drop("order")
 

@@ -7,9 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stationqc.llm.benchmark_store import store_benchmark
 from stationqc.llm.decontamination import contamination, decontaminate, longest_matches
 from stationqc.llm.suffix_array import SuffixArray
+from stationqc.sources.filesystem import Folder
 from tests.building import frame, tuples
+from tests.inspecting import executed_plans
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words, with_clashing_columns
 
 REPORTED = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
@@ -122,3 +125,22 @@ def test_items_may_have_names_as_ids(spark):
     items = frame(spark, "item_id string, text string", [("quiz/2", "c d"), ("quiz/10", "a b c"), ("quiz/3", "y")])
     assert tuples(contamination(docs, items), "doc_id", "item_ids") == [(0, ["quiz/10", "quiz/2"]), (1, [])]
     assert tuples(longest_matches(docs, items)) == [("quiz/10", 3, 0, 0, 0), ("quiz/2", 2, 0, 0, 2)]
+
+
+@pytest.mark.parametrize("window", [1, 5, 13])
+def test_the_corpus_is_read_once_for_any_number_of_blocks(spark, tmp_path, window):
+    random = Random(window)
+    texts, items = babble(random, 60, 80), list(enumerate(babble(random, 200, 20)))
+    items += [(900 + number, text[20:70]) for number, text in enumerate(texts[::4])]
+    documents(spark, texts).write.parquet(f"{tmp_path}/corpus")
+    docs, table = spark.read.parquet(f"{tmp_path}/corpus"), benchmark(spark, items)
+    assert sum(1 for _ in store_benchmark(table, window, block_bytes=1000).blocks()) > 20
+    assert tuples(contamination(docs, table, window, 5, 1000), *REPORTED) == list(brute_force(texts, items, window))
+    plans = executed_plans(spark, lambda: contamination(docs, table, window, block_bytes=1000))
+    assert "".join(plans).count("ReadSchema: struct<doc_id") == 1
+
+
+def test_a_shared_folder_that_tasks_cannot_reach_is_shipped_to_them(spark, monkeypatch):
+    monkeypatch.setattr(Folder, "is_open_to_tasks", lambda folder: False)
+    found = contamination(documents(spark, ["a b", "c"]), benchmark(spark, [(1, "b")]))
+    assert tuples(found, "doc_id", "n_hit") == [(0, 1), (1, 0)]
