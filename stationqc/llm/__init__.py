@@ -3,10 +3,3 @@
 Documents are rows with an integer ``doc_id`` and a ``text``. Operators read only the columns that they
 name, so further columns never clash with their own. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -76,13 +76,13 @@ def build_tree(ids: np.ndarray, points: np.ndarray, leaf_size: int = 64) -> Cove
 class DualTreeSearch:
     """The ``k`` best ``scores`` and ``ids`` in ``data`` for each point of ``queries``, never its own id.
 
-    Ties go to the smaller id, and missing places hold :data:`NO_SCORE`. ``scored`` counts the inner products
-    that pruning did not save.
+    Ties go to the smaller id. Only scores above a query's entry in ``bars`` are sought, and missing places hold
+    that bar. ``scored`` counts the inner products that pruning did not save.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, bars: np.ndarray | int = NO_SCORE) -> None:
         self.queries, self.data, self.k, self.scored = queries, data, k, 0
-        self.scores = np.full((len(queries.ids), k), NO_SCORE)
+        self.scores = np.full((len(queries.ids), k), np.reshape(bars, (-1, 1)))
         self.ids = np.zeros_like(self.scores)
         self._query_centres = queries.points[queries.start].astype(np.float64)
         self._data_centres = data.points[data.start].astype(np.float64)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stationqc.llm.selection import group_count, group_number
 from stationqc.sources.scratch import materialize
 
+MAX_PER_SOURCE = 3
 PLACEMENT_COLUMNS = ("doc_id", "token_start", "n_tokens", "sequence_id", "sequence_start")
 
 
@@ -78,7 +79,7 @@ def _pack_shard(pieces: pd.DataFrame, capacity: int, max_per_source: int) -> pd.
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = 2048, max_per_source: int = 3, shard_pieces: int = 4096
+    docs: DataFrame, capacity: int = 2048, max_per_source: int = MAX_PER_SOURCE, shard_pieces: int = 4096
 ) -> DataFrame:
     """Place every token of ``docs`` (``doc_id``, ``n_tokens``, ``source``, ``cluster``) in exactly one sequence.
 
@@ -87,7 +88,8 @@ def pack_documents(
     document, from ``token_start`` on, stand in ``sequence_id`` from ``sequence_start`` on. Sequence ids are unique
     but not consecutive. Ties go to the lesser id and the older sequence, so the result is the same on every run.
 
-    Rows without an id or without tokens get no piece, and of rows that share an id the longest counts.
+    Rows without an id or without tokens get no piece, and of rows that share an id the longest counts. An empty
+    table gives an empty plan.
     """
     if min(capacity, max_per_source, shard_pieces) < 1:
         raise ValueError("The capacity, the limit for a source and the size of a shard must be positive")

@@ -1,11 +1,14 @@
-"""The corpus operators applied to whole tables. Each function takes a session and the folder of the tables."""
+"""The corpus operators applied to whole tables. Each function takes a session and the folder of the tables.
+
+Every one of them gives an empty result, with its usual columns, if its tables are empty.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationqc.llm.batches import copy_signature
+from stationqc.llm.batches import copy_signature, use_small_batches
 from stationqc.llm.decontamination import contamination
 from stationqc.llm.divergence import audit_sources
 from stationqc.llm.encoding import Encoder, tokenizer_file
@@ -14,12 +17,13 @@ from stationqc.llm.jaccard import near_duplicate_groups
 from stationqc.llm.language import fit_languages, identify_languages
 from stationqc.llm.licenses import NAMED_LICENSES, build_license_index, scan_licenses
 from stationqc.llm.mixing import mix_sources, schedules_in_turn, word_count
-from stationqc.llm.packing import pack_documents
+from stationqc.llm.packing import MAX_PER_SOURCE, pack_documents
 from stationqc.llm.quality import QualityModel, fit_quality, stored_statistics
-from stationqc.llm.search import quantize, top_inner_products
+from stationqc.llm.search import top_inner_products
 from stationqc.llm.selection import held_out
 from stationqc.llm.token_store import ids_checksum, read_tokens, write_tokens
 from stationqc.llm.toxicity import fit_toxicity, score_toxicity
+from stationqc.llm.vectors import quantize
 from stationqc.sources.scratch import scratch_folder
 from stationqc.sources.tables import read_table, read_tables
 
@@ -47,12 +51,18 @@ def quality_model(described: DataFrame, data_dir: str) -> QualityModel:
     return fit_quality(described.join(labels, "doc_id"))
 
 
-def sequence_plan(docs: DataFrame) -> DataFrame:
-    """Pack the tokens and end ids of ``docs`` into sequences of 2,048, mixing sources and parting likely copies."""
-    n_tokens = Encoder.from_file(tokenizer_file(TOKENIZER)).count_tokens() + 1
-    return pack_documents(
-        docs.select("doc_id", "source", n_tokens.alias("n_tokens"), copy_signature("text").alias("cluster"))
-    )
+def sequence_plan(docs: DataFrame, max_per_source: int = MAX_PER_SOURCE, exact_groups: bool = False) -> DataFrame:
+    """Pack the tokens and end ids of ``docs`` into sequences of 2,048, mixing sources and parting likely copies.
+
+    With ``exact_groups``, the Jaccard join names the copies, so that no two near duplicates can share a sequence.
+    """
+    n_tokens = (Encoder.from_file(tokenizer_file(TOKENIZER)).count_tokens() + 1).alias("n_tokens")
+    if exact_groups:
+        clusters = near_duplicate_groups(docs).selectExpr("doc_id", "component_id AS cluster")
+        described = docs.select("doc_id", "source", n_tokens).join(clusters, "doc_id")
+    else:
+        described = docs.select("doc_id", "source", n_tokens, copy_signature("text").alias("cluster"))
+    return pack_documents(described, max_per_source=max_per_source)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +95,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token ids, and read back each document's place, length and checksum."""
+    use_small_batches(spark)
     store = f"{scratch_folder(spark, 'tokens')}/store"
     write_tokens(read_table(spark, data_dir, "documents"), store, Encoder.from_file(tokenizer_file(TOKENIZER)), END_ID)
     return read_tokens(spark, store).select("doc_id", "start", "n_tokens", ids_checksum().alias("ids_crc32"))
@@ -130,9 +141,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, max_per_source: int = MAX_PER_SOURCE, exact_groups: bool = False
+) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return sequence_plan(read_table(spark, data_dir, "documents"))
+    return sequence_plan(read_table(spark, data_dir, "documents"), max_per_source, exact_groups)
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,86 +1,160 @@
 """Exact top-k search by inner product.
 
-Queries and vectors are dealt into blocks by id, so equal vectors make no hot block, and each block is indexed
-once as a cover tree. Every query tree is then walked together with every data tree, and only each query's
-``k`` best of a pair of trees leave the task.
+The top level of a cover tree divides the vectors into cells. A large cell is dealt into blocks by id, so equal
+vectors make no hot block, and each block is indexed once as a cover tree. Every query first takes a kth score
+from a block of its most promising cell. It then goes only to the cells whose centre and radius allow as much.
+The queries that go to a cell together form a tree of their own, which is walked with the trees of its blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch, build_tree
 from stationqc.llm.selection import group_count, group_number
-from stationqc.sources.scratch import materialize_counted
+from stationqc.llm.vectors import StoredVectors, as_matrix, store_vectors
+from stationqc.llm.words import bounds_of
+from stationqc.sources.scratch import materialize
+
+SAMPLE_PER_CELL = 8
+
+_CELLS_PER_BLOCK = 2
+_STRIP_POINTS = 1024
+
+
+def _best_centres(points: np.ndarray, centres: np.ndarray, handicaps: np.ndarray) -> np.ndarray:
+    """For each point, the centre with the greatest inner product less its handicap."""
+    strips = np.array_split(points, group_count(len(points), _STRIP_POINTS))
+    return np.concatenate([(strip @ centres.T - handicaps).argmax(axis=1) for strip in strips])
+
+
+def _spread_centres(vectors: DataFrame, count: int, dimensions: int) -> np.ndarray:
+    """Up to ``count`` points of a repeatable sample, each the farthest from those before it."""
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_PER_CELL * count).toArrow()
+    points = as_matrix(sample["vector"], dimensions).astype(np.float64) if len(sample) else np.zeros((1, dimensions))
+    chosen, nearest = [], np.full(len(points), np.inf)
+    while len(chosen) < count and nearest.max() > 0:
+        chosen.append(nearest.argmax())
+        nearest = np.minimum(nearest, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    return points[chosen]
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Cell ``n`` has the blocks from ``blocks[n]`` to ``blocks[n + 1]``, all within ``radii[n]`` of its centre."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    blocks: np.ndarray
+
+    def most_promising(self, points: np.ndarray) -> Iterator[tuple[range, np.ndarray]]:
+        """One block of each cell, and the points that score highest with its centre."""
+        best = _best_centres(points, self.centres, np.where(np.diff(self.blocks), 0, np.inf))
+        return ((range(self.blocks[cell], self.blocks[cell] + 1), best == cell) for cell in np.unique(best))
+
+    def hopeful(self, points: np.ndarray, bars: np.ndarray) -> Iterator[tuple[range, np.ndarray]]:
+        """The blocks of each cell, and the points for which it may hold a score above their bar."""
+        lengths = np.linalg.norm(points := points.astype(np.float64), axis=1)
+        for cell in np.flatnonzero(np.diff(self.blocks)):
+            centre, radius = self.centres[cell], self.radii[cell]
+            leeway = radius + 1e-9 * (np.linalg.norm(centre) + radius)
+            if np.any(chosen := points @ centre + lengths * leeway >= bars):
+                yield range(*self.blocks[cell : cell + 2]), chosen
+
+
+def build_index(
+    vectors: StoredVectors, dimensions: int, block_values: int, leaf_size: int, max_cells: int
+) -> tuple[Cells, DataFrame]:
+    """The cells of all ``vectors``, and the stored ``tree`` of each ``block``."""
+    block_rows = max(1, block_values // dimensions)
+    wanted = min(max_cells, _CELLS_PER_BLOCK * group_count(vectors.count, block_rows))
+    centres = _spread_centres(vectors.rows, wanted, dimensions)
+
+    def locate(lists: pa.Array) -> pa.Array:
+        points = as_matrix(lists, dimensions)
+        cells = _best_centres(points, centres, np.square(centres).sum(axis=1) / 2)
+        distances = np.linalg.norm(points - centres[cells], axis=1)
+        return pa.StructArray.from_arrays([cells.astype(np.int32), distances], ["cell", "distance"])
 
-
-def quantize(vector: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of every component; null if the vector or a component is null, or one is not finite."""
-    finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
-
-
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
-    """One stored vector for each id, their number, and the length of the longest."""
-    whole = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(
-        "vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
-    )
-    too_long = F.expr("aggregate(vector, 0D, (total, x) -> total + pow(x, 2)) >= pow(2, 63)")
-    distinct = whole.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("too_long", too_long)
-    figures = F.max(F.size("vector")), F.max("too_long")
-    stored, count, dimensions, overflows = materialize_counted(distinct, "vectors", *figures)
-    if overflows:
-        raise OverflowError("A vector is so long that its inner products may not fit into 64 bits")
-    return stored.drop("too_long"), count, dimensions or 0
-
-
-def _trees(vectors: DataFrame, blocks: int, dimensions: int, leaf_size: int) -> DataFrame:
     def index(rows: pa.Table) -> pa.Table:
-        points = np.zeros((len(rows), dimensions), np.int64)
-        filled = np.arange(dimensions) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
-        points[filled] = pc.list_flatten(rows["vector"]).to_numpy()
-        tree = build_tree(rows["vec_id"].to_numpy(), points, leaf_size)
+        tree = build_tree(rows["vec_id"].to_numpy(), as_matrix(rows["vector"], dimensions), leaf_size)
         return pa.table({"block": rows["block"][:1], "tree": [tree.to_bytes()]})
 
-    dealt = vectors.withColumn("block", group_number(blocks, "vec_id"))
-    return dealt.groupBy("block").applyInArrow(index, "block long, tree binary")
+    place = F.arrow_udf(locate, "struct<cell: int, distance: double>")("vector")
+    placed = materialize(vectors.rows.withColumn("place", place).select("vec_id", "vector", "place.*"), "cells")
+    radii, parts = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
+    for cell, count, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+        radii[cell], parts[cell] = radius, group_count(count, block_rows)
+    cells = Cells(centres, radii, bounds_of(parts))
+    first, end = (F.get(F.lit(cells.blocks), F.col("cell") + step) for step in (0, 1))
+    dealt = placed.select("vec_id", "vector", (first + F.pmod(F.xxhash64("vec_id"), end - first)).alias("block"))
+    return cells, materialize(dealt.groupBy("block").applyInArrow(index, "block long, tree binary"), "trees")
 
 
-def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, block_values: int = 1 << 19, leaf_size: int = 64
-) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best vectors, or of all.
+def route_queries(queries: DataFrame, cells: Cells, leaf_size: int) -> DataFrame:
+    """For each ``group`` of queries, a ``query_tree`` with its ``bars`` for every ``block`` that it has to visit.
 
-    Both tables have ``vec_id`` and an integer array ``vector``. A query never finds its own id, and ties go to
-    the smaller id. Rows with a null id, vector or component take no part. Of rows that share an id, the least
-    vector counts. Shorter vectors, and empty ones, are padded with zeros. Scores are exact: a vector whose
-    squared length exceeds 64 bits fails the job. A block holds about ``block_values`` components.
+    Queries without the column ``bar`` only go to their most promising block.
     """
-    (queries, query_count, query_dimensions), (vectors, count, dimensions) = _usable(queries), _usable(vectors)
-    dimensions = max(dimensions, query_dimensions, 1)
-    query_blocks, data_blocks = (group_count(rows * dimensions, block_values) for rows in (query_count, count))
+    has_bars = "bar" in queries.columns
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, previous = pa.Table.from_batches(batches).sort_by("vec_id"), None
+        ids, points = rows["vec_id"].to_numpy(), as_matrix(rows["vector"], cells.centres.shape[1])
+        bars = rows["bar"].fill_null(NO_SCORE).to_numpy() if has_bars else np.full(len(ids), NO_SCORE)
+        for blocks, chosen in cells.hopeful(points, bars) if has_bars else cells.most_promising(points):
+            if not np.array_equal(chosen, previous):
+                tree, previous = build_tree(ids[chosen], points[chosen], leaf_size), chosen
+                packed = {"query_tree": [tree.to_bytes()], "bars": [bars[np.searchsorted(ids, tree.ids)]]}
+            yield from (pa.record_batch({"block": [block], **packed}) for block in blocks)
+
+    return queries.groupBy("group").applyInArrow(route, "block long, query_tree binary, bars array<long>")
 
+
+def _best_found(visits: DataFrame, trees: DataFrame, k: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in zip(batch["query_tree"], batch["data_tree"]):
-                best = DualTreeSearch(*(CoverTree.from_bytes(tree.as_py()) for tree in pair), k)
-                found = best.scores != NO_SCORE
+            for bars, *pair in zip(batch["bars"], batch["query_tree"], batch["tree"]):
+                bars = bars.values.to_numpy()
+                best = DualTreeSearch(*(CoverTree.from_bytes(tree.as_py()) for tree in pair), k, bars)
+                found = best.scores > bars[:, None]
                 asking = np.repeat(best.queries.ids, found.sum(axis=1))
                 yield pa.record_batch({"query_id": asking, "vec_id": best.ids[found], "score": best.scores[found]})
 
-    query_trees = _trees(queries, query_blocks, dimensions, leaf_size).selectExpr(
-        "block AS query_block", f"explode(sequence(0L, {data_blocks - 1})) AS data_block", "tree AS query_tree"
-    )
-    data_trees = _trees(vectors, data_blocks, dimensions, leaf_size).selectExpr(
-        f"explode(sequence(0L, {query_blocks - 1})) AS query_block", "block AS data_block", "tree AS data_tree"
-    )
-    pairs = query_trees.hint("merge").join(data_trees, ["query_block", "data_block"])
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+    found = visits.hint("merge").join(trees, "block").mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def top_inner_products(
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    block_values: int = 1 << 19,
+    leaf_size: int = 64,
+    max_cells: int = 2048,
+) -> DataFrame:
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's ``k`` best vectors, or of all.
+
+    Both tables have ``vec_id`` and an integer array ``vector``. A query never finds its own id, and ties go to
+    the smaller id. Rows with a null id, vector or component take no part. Of rows that share an id, the least
+    vector counts. Shorter vectors, and empty ones, are padded with zeros. If either table is empty, so is the
+    result. Scores are exact: a vector whose squared length exceeds 64 bits fails the job.
+
+    A block holds about ``block_values`` components at most. The centres of up to ``max_cells`` cells are picked
+    from eight sampled rows for each; they only decide how much work is saved, never the result.
+    """
+    queries, vectors = store_vectors(queries), store_vectors(vectors)
+    dimensions = max(queries.dimensions, vectors.dimensions, 1)
+    cells, trees = build_index(vectors, dimensions, block_values, leaf_size, max_cells)
+    group = group_number(group_count(queries.count * dimensions, block_values), "vec_id")
+    asking = queries.rows.withColumn("group", group)
+    nearby = _best_found(route_queries(asking, cells, leaf_size), trees, k)
+    bars = nearby.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score - 1 AS bar")
+    return _best_found(route_queries(asking.join(bars, "vec_id", "left"), cells, leaf_size), trees, k)

@@ -10,7 +10,7 @@ from stationqc.llm.packing import assemble_sequences, best_fit, pack_documents
 from stationqc.llm.queries import packed_sequences, sequence_plan, stored_tokens
 from stationqc.sources.tables import read_table
 from tests.building import frame, tuples
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
 
@@ -83,3 +83,12 @@ def test_the_sample_corpus_is_packed_whole_with_copies_apart(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents").withColumnRenamed("text", "cluster")
     counted = docs.join(stored_tokens(spark, sample_dir), "doc_id")
     assert assert_valid(packed_sequences(spark, sample_dir), counted, 2048, 3) > 0.99
+
+
+def test_the_limit_for_a_source_can_be_raised_and_linked_documents_never_meet(spark):
+    words = prose(Random(2), 400).split()
+    chain = [" ".join(words[start : start + 100]) for start in range(0, 300, 10)]
+    docs = documents(spark, [*chain, *(prose(Random(seed), 20) for seed in range(10, 130))])
+    plan = sequence_plan(docs.selectExpr("*", "'only' AS source"), max_per_source=100, exact_groups=True).toPandas()
+    assert plan["sequence_id"][plan["doc_id"] < len(chain)].is_unique
+    assert plan["sequence_id"].nunique() == len(chain) and plan["sequence_id"].value_counts().max() > 20

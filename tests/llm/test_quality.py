@@ -1,17 +1,19 @@
 """The quadratic discriminant against its textbook formula, on held-out labels and on odd rows."""
 
+import re
 import zlib
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from stationqc.llm.quality import STATISTICS, document_statistics, fit_quality, keep_good_documents
+from stationqc.llm.quality import STATISTICS, SYMBOLS, document_statistics, fit_quality, keep_good_documents
 from stationqc.llm.queries import quality_scores
 from stationqc.sources.tables import read_table
 from tests.building import tuples
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, spaced_words, with_clashing_columns
 
 
 def junk(random):
@@ -89,3 +91,26 @@ def test_filtering_keeps_prose_with_all_its_columns(spark, model):
 def test_without_both_classes_all_documents_get_the_prior(spark, labels, expected):
     fitted = fit_quality(examples(spark, np.ones((len(labels), len(STATISTICS))), labels))
     assert scores(documents(spark, ["a b", None]), fitted) == pytest.approx([expected] * 2)
+
+
+def test_statistics_equal_plain_counting(spark):
+    def statistics(text):
+        words, symbols = spaced_words(text), SYMBOLS.decode()
+        phrases = list(zip(words, words[1:], words[2:]))
+        n_words, n_bytes = len(words) + 8, len("".join(words).encode()) + 40
+        shares = [
+            sum(map(text.count, symbols)) / n_bytes,
+            sum(word[-1] in symbols for word in words) / n_words,
+            len(re.findall("[A-Z]", text)) / n_bytes,
+            (len(re.findall("[.,;:?]", text)) + 1) / n_bytes,
+            (sum(len(word.encode()) in (2, 3) for word in words) + 2) / n_words,
+            sum(first == second for first, second in pairwise(words)) / n_words,
+            (len(words) - len(set(words))) / n_words,
+            (len(phrases) - len(set(phrases))) / n_words,
+        ]
+        return [np.log(n_words), np.log(n_bytes / n_words), *np.arcsin(np.sqrt(shares))]
+
+    random = Random(6)
+    texts = [*ODD_TEXTS, "x", "X x", *(junk(random) for _ in range(9))]
+    found = tuples(documents(spark, texts).coalesce(1).select("doc_id", document_statistics()))
+    np.testing.assert_allclose([row for _, row in found], [statistics(text or "") for text in texts])

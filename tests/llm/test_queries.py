@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +55,32 @@ def test_held_out_labels_and_sources_change_no_score(spark, sample_dir, tmp_path
     flipped = {name: falsified(name, 1 - F.col(name)) for name in ("quality", "toxic")}
     labels.withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(query(spark, str(tmp_path)).toArrow(), query(spark, sample_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def empty_dir(sample_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
+        pq.write_table(pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.quality_scores,
+        queries.toxicity_scores,
+        queries.document_languages,
+        queries.page_texts,
+        queries.stored_tokens,
+        queries.nearest_vectors,
+        queries.duplicate_groups,
+        queries.benchmark_overlap,
+        queries.license_notices,
+        queries.packed_sequences,
+        queries.source_divergence,
+        queries.source_mix,
+    ],
+)
+def test_empty_tables_give_an_empty_result(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

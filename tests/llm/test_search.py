@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from stationqc.llm.cover_tree import BASE, NO_SCORE, CoverTree, DualTreeSearch, build_tree
-from stationqc.llm.search import quantize, top_inner_products
+from stationqc.llm.search import build_index, route_queries, top_inner_products
+from stationqc.llm.vectors import quantize, store_vectors
 from tests.building import tuples
 from tests.llm.corpus import with_clashing_columns
 
@@ -67,6 +68,19 @@ def test_many_blocks_give_the_same_as_one(spark):
     assert tuples(found) == brute_force(np.arange(600), points, range(0, 600, 3), 4)
 
 
+def test_clustered_queries_visit_few_blocks_and_still_find_every_tie(spark):
+    points = CLOUDS["clustered"][:3000] // 20 * 20
+    rows, asking = vectors(spark, list(enumerate(points.tolist()))), range(0, 3000, 7)
+    expected = brute_force(np.arange(3000), points, asking, 6)
+    assert tuples(top_inner_products(rows.where("vec_id % 7 = 0"), rows, k=6, block_values=1000)) == expected
+    assert sum(fifth[3] == sixth[3] for fifth, sixth in zip(expected[4::6], expected[5::6])) > 10
+
+    cells, trees = build_index(store_vectors(rows), 16, block_values=1000, leaf_size=64, max_cells=100)
+    barred = [(n, points[n].tolist(), int(last[3]) - 1, n % 30) for n, last in zip(asking, expected[5::6])]
+    queries = spark.createDataFrame(barred, "vec_id long, vector array<long>, bar long, group long")
+    assert trees.count() > 48 and route_queries(queries, cells, 64).count() < 30 * trees.count() / 10
+
+
 def test_null_short_and_repeated_rows(spark):
     usable = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (2, [4]), (3, [])]
     rows = vectors(spark, [*usable, (4, None), (5, [1, None]), (None, [9])])
