@@ -18,6 +18,9 @@ from stationqc.llm.queries import quality_model, sequence_plan
 from stationqc.sources.scratch import materialize
 from stationqc.sources.tables import read_table
 
+# The pieces of one source that a sequence takes. Raise this if one source of short texts dominates the corpus.
+MAX_PER_SOURCE = 3
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, trained on ``labels``, takes for junk.
@@ -67,7 +70,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     place, and of rows that share one the longest counts. Of equally long pieces, the lesser id is placed first.
     """
     use_small_batches(spark)
-    return sequence_plan(docs)
+    return sequence_plan(docs, MAX_PER_SOURCE)
 
 
 STAGES = [
