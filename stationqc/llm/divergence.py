@@ -23,6 +23,7 @@ from stationqc.sources.scratch import materialize, materialize_counted
 SCALE = 10**9
 
 _GROUP = ["lang", "source_key"]
+_POSTINGS_PER_PAIR, _LEAST_SLICE_POSTINGS = 64, 1 << 14
 
 
 def _share(count: str, tokens: str) -> Column:
@@ -132,15 +133,17 @@ def audit_sources(
 
     Ranks run from 1 by falling value, and ties go by the item's UTF-8 bytes. Terms, nulls, long texts and repeated
     rows are as in :func:`term_frequencies`. An empty table gives an empty report. A task corrects the pairs for
-    about ``slice_postings`` postings at a time, and holds the sums of one source only.
+    at most about ``slice_postings`` postings at a time, and holds the sums of one source only.
     """
     indexed = term_frequencies(docs, min_documents, block_bytes=block_bytes)
     lang_count = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     frequencies = materialize(indexed.withColumn("lang_count", lang_count), "frequencies")
+    # Small slices spread over many tasks, but each should read far more postings than it emits pairs.
+    worthwhile = F.greatest(_POSTINGS_PER_PAIR * F.max(F.size("counts")) ** 2, F.lit(_LEAST_SLICE_POSTINGS))
     vocabularies = frequencies.groupBy("lang").agg(
         F.count("*").alias("terms"),
         F.sum("lang_count").alias("lang_tokens"),
-        F.ceil(F.sum(F.size("counts")) / slice_postings).alias("slices"),
+        F.ceil(F.sum(F.size("counts")) / F.least(worthwhile, F.lit(slice_postings))).alias("slices"),
     )
     vocabularies, n_langs = materialize_counted(vocabularies, "vocabularies")
     postings = frequencies.select("lang", F.inline(F.arrays_zip("source_keys", "counts")).alias("source_key", "count"))
