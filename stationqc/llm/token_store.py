@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationqc.llm.batches import row_pieces, use_small_batches
+from stationqc.llm.batches import row_pieces
 from stationqc.llm.encoding import ENCODING_PIECE_BYTES, Encoder
 from stationqc.llm.selection import group_count
 from stationqc.llm.words import PerText, bounds_of
@@ -31,10 +31,14 @@ SHARDS_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_docs long, n_
 
 @dataclass(frozen=True)
 class Layout:
-    """Sizes and encoding of the files. The rising metadata columns are always delta-encoded."""
+    """Sizes and encoding of the files. The rising metadata columns are always delta-encoded.
+
+    There are enough shards for the average one to stay within both ``shard_documents`` and ``shard_text_bytes``.
+    """
 
     id_encoding: Literal["dictionary", "delta"] = "dictionary"
     shard_documents: int = 25_000
+    shard_text_bytes: int = 32 << 20
     row_group_bytes: int = 16 << 20
     page_bytes: int = 256 << 10
     page_documents: int = 256
@@ -61,10 +65,9 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder, end_id: int, layo
 
     A null or empty text is just its end id. Rows that share an id are all kept, in the order of their texts,
     and rows without an id come first. Texts are shuffled once, before they grow into ids. ``shards`` is
-    written last, so a store whose writing was stopped cannot be read.
+    written last, so a store whose writing was stopped cannot be read. An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    use_small_batches(spark)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
@@ -76,7 +79,9 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder, end_id: int, layo
             written += len(ended.values)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    shards = max(group_count(texts.count(), layout.shard_documents), spark.sparkContext.defaultParallelism)
+    count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    needed = max(group_count(count, layout.shard_documents), group_count(size, layout.shard_text_bytes))
+    shards = max(needed, spark.sparkContext.defaultParallelism)
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode_shard, TOKENS_SCHEMA)
     encoded.write.options(**layout.writer_options()).parquet(f"{path}/tokens")

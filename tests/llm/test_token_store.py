@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from stationqc.llm import encoding
+from stationqc.llm.batches import BATCH_BYTES_SETTING
 from stationqc.llm.encoding import Encoder, tokenizer_file
 from stationqc.llm.queries import TOKENIZER, stored_tokens
 from stationqc.llm.token_store import Layout, read_shards, read_token_range, read_tokens, write_tokens
@@ -100,3 +101,10 @@ def test_the_sample_corpus_reads_back_as_it_was_encoded(spark, sample_dir, plain
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
         start += len(ids)
     assert tuples(stored_tokens(spark, sample_dir)) == expected
+
+
+def test_long_texts_make_more_shards_and_the_session_is_left_as_it_was(spark, tmp_path, encoder):
+    session = spark.newSession()
+    session.conf.unset(BATCH_BYTES_SETTING)
+    write_tokens(documents(session, ["word " * 200] * 100), str(tmp_path), encoder, 2, Layout(shard_text_bytes=2000))
+    assert read_shards(session, str(tmp_path)).count() >= 50 and session.conf.get(BATCH_BYTES_SETTING, None) is None
