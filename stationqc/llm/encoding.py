@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from stationqc.llm.batches import over_texts
@@ -32,7 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives each whole text, without adding special tokens.
 
-    A tokenizer that marks word ends and drops white space treats a word alike wherever it stands. A task
+    A tokenizer that marks word ends and drops white space treats a word alike wherever it stands. A worker
     then encodes each distinct word once and remembers up to :data:`REMEMBERED_WORDS`, which is several times
     faster. Other tokenizers get the texts as they are.
     """
@@ -66,9 +67,21 @@ class Encoder:
         """The ids of each text. Null is the empty text, and bytes that are not UTF-8 count as U+FFFD."""
         return self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
 
+    def for_workers(self) -> Callable[[], Encoder]:
+        """A function that gives all tasks of one Python worker the same encoder, with the words that it remembers."""
+        shared = SparkSession.active().sparkContext.broadcast({"definition": self._definition})
+
+        def workers_encoder() -> Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(shared.value["definition"])
+            return shared.value["encoder"]
+
+        return workers_encoder
+
     def count_tokens(self, text: Column | str = "text") -> Column:
         """The number of ids of a whole text; 0 for null."""
-        return over_texts(lambda texts: pa.array(self.encode(texts).counts), text, "bigint", ENCODING_PIECE_BYTES)
+        encoder = self.for_workers()
+        return over_texts(lambda texts: pa.array(encoder().encode(texts).counts), text, "bigint", ENCODING_PIECE_BYTES)
 
     def _load(self) -> None:
         self._tokenizer = Tokenizer.from_str(self._definition)
