@@ -21,7 +21,8 @@ ENCODING_PIECE_BYTES = 1 << 21
 REMEMBERED_WORDS = 1 << 20
 
 _CLAUSE_MARKS = b".,;:!?"
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _PROBE = "It's 12.5%,  isn't\tit?!\n\nΣΟΦΟΣ. Café ́x a.b,'s\x0b日本語 \r\n(end)... "
 
 
@@ -44,12 +45,13 @@ class Encoder:
         self._definition = definition
         self._load()
         self.by_words = False
-        if getattr(self._tokenizer.model, "end_of_word_suffix", None):
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             specials = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
             probe = pa.array([_PROBE, "x".join(specials)])
             expected = self._encode_whole(probe)
             # No word holds a line end, so that can stand between the words of one call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            self._word_ends = [own for token, own in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
             self._forget_words()
             self.by_words = all(map(np.array_equal, self._encode_by_words(probe), expected))
             if not self.by_words:
@@ -98,14 +100,25 @@ class Encoder:
         ids = chain.from_iterable(encoding.ids for encoding in encoded)
         return PerText(np.fromiter(ids, np.int32, bounds[-1]), bounds)
 
-    def _remember(self, words: pa.Array) -> None:
+    def _encode_joined(self, words: pa.Array, separator: str) -> np.ndarray:
         calls = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words)
-        ids = self._encode_whole(pc.binary_join_element_wise(pc.binary_join(calls, "\n"), "", "\n")).values
+        return self._encode_whole(pc.binary_join_element_wise(pc.binary_join(calls, separator), "", separator)).values
+
+    def _encode_lines(self, words: pa.Array) -> PerText:
+        ids = self._encode_joined(words, "\n")
         is_end = ids == self._tokenizer.token_to_id("\n")
-        known_ids, known_bounds = self._word_ids
-        ends = known_bounds[-1] + np.flatnonzero(is_end) - np.arange(len(words))
+        return PerText(ids[~is_end], np.append(0, np.flatnonzero(is_end) - np.arange(len(words))))
+
+    def _encode_spaced(self, words: pa.Array) -> PerText:
+        """Words of letters alone show by their own last token where they end, which saves a third of the time."""
+        ids = self._encode_joined(words, " ")
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        return PerText(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_lines(words)
+
+    def _remember(self, words: pa.Array, ids: PerText) -> None:
+        known, bounds = self._word_ids
         self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = PerText(np.concatenate([known_ids, ids[~is_end]]), np.concatenate([known_bounds, ends]))
+        self._word_ids = PerText(np.append(known, ids.values), np.append(bounds, bounds[-1] + ids.bounds[1:]))
 
     def _places(self, distinct: pa.Array) -> np.ndarray:
         """Where each of these words is remembered, once the new ones have been encoded."""
@@ -115,8 +128,10 @@ class Encoder:
         places = np.full(len(distinct), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._remember(distinct.take(new))
+        is_latin = pc.match_substring_regex(distinct.take(new), _LATIN_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((new[is_latin], self._encode_spaced), (new[~is_latin], self._encode_lines)):
+            places[chosen], words = len(self._words) + np.arange(len(chosen)), distinct.take(chosen)
+            self._remember(words, encode(words))
         return places
 
     def _encode_by_words(self, texts: pa.Array) -> PerText:
