@@ -17,7 +17,7 @@ from stationqc.channels import (
     SNOW_CHANNELS,
     require_columns,
 )
-from stationqc.functions.times import HOUR
+from stationqc.functions.times import HOUR, TEN_MINUTES, step_start
 from stationqc.operators.blocks import BLOCK_KEYS, store_blocks
 from stationqc.operators.columns import melt
 from stationqc.operators.dedup import RECORD_ORDER, Keep
@@ -25,7 +25,7 @@ from stationqc.operators.directions import component_names, with_angles, with_co
 from stationqc.operators.gaps import SHORT_GAP_SLOTS, fill_gaps
 from stationqc.operators.grid import GRID_COLUMNS, is_on_marks, regularize, subgrid, time_extent
 from stationqc.operators.joins import attach, join_summary, overlay
-from stationqc.operators.resample import resample, resample_circular, resample_mean
+from stationqc.operators.resample import resample, resample_circular
 from stationqc.operators.rules import RULE_COLUMNS, in_despike_period, unless_blacked_out, with_blacked_out
 from stationqc.operators.strays import StrayLimits, judge_times, kept_records
 from stationqc.plans.longwave import LongwaveLimits, despike
@@ -113,6 +113,12 @@ def screened_slots(grid: DataFrame, records: DataFrame, rules: DataFrame, option
     return side_by_side(grid.sparkSession, weather, depths)
 
 
+def _hours_of_blocks(slots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Hourly means that keep their block, and the hour's first slot, by which they can be joined in place."""
+    hours = slots.groupBy(*BLOCK_KEYS, F.expr(f"slot - slot % {HOUR // TEN_MINUTES}").alias("slot"))
+    return hours.agg(*(F.avg(name).alias(name) for name in columns)).withColumn("ts", step_start("slot", TEN_MINUTES))
+
+
 def hourly_product(
     records: DataFrame, rules: DataFrame, options: ProductOptions = ProductOptions(), grid: DataFrame | None = None
 ) -> DataFrame:
@@ -128,7 +134,7 @@ def hourly_product(
     slots = with_components(weather, DIRECTION_CHANNELS)
     if options.fill:
         slots = fill_gaps(slots, AVERAGED_PARTS, options.max_gap)
-    means = resample_mean(attach(slots, depths, DEPTH_COLUMNS), [*AVERAGED_PARTS, *DEPTH_COLUMNS], keys=BLOCK_KEYS)
+    means = attach(_hours_of_blocks(slots, AVERAGED_PARTS), _hours_of_blocks(depths, DEPTH_COLUMNS), DEPTH_COLUMNS)
     hours = with_blacked_out(with_angles(means, DIRECTION_CHANNELS, options.wrap), rules)
     return hours.select("station", "ts", *map(unless_blacked_out, MET_CHANNELS), *DEPTH_COLUMNS)
 
