@@ -67,12 +67,12 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder, end_id: int, layo
     and rows without an id come first. Texts are shuffled once, before they grow into ids. ``shards`` is
     written last, so a store whose writing was stopped cannot be read. An empty table gives an empty store.
     """
-    spark = docs.sparkSession
+    spark, workers_encoder = docs.sparkSession, encoder.for_workers()
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for rows in row_pieces(batches, ENCODING_PIECE_BYTES):
-            ids, bounds = encoder.encode(rows["text"])
+            ids, bounds = workers_encoder().encode(rows["text"])
             ended = PerText(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
             places = {"shard_start": written + ended.bounds[:-1], "shard_end": written + ended.bounds[1:]}
             yield pa.record_batch({"doc_id": rows["doc_id"], "shard": rows["shard"], **places, "ids": ended.to_arrow()})
