@@ -196,6 +196,7 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     A finding is a place in the whole text where all key phrases of a template stand. It has the ``word``, from 0,
     at which the first begins, the ``template``'s name, its ``label``, and a ``score`` from 0 to 1: the share of the
     template's words, weighted by IDF, that stand there too. Findings are sorted by word, then by template.
+    An empty table gives no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

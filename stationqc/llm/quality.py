@@ -62,7 +62,8 @@ def _statistics(texts: pa.Array) -> np.ndarray:
 def document_statistics(text: Column | str = "text") -> Column:
     """The :data:`STATISTICS` of a whole text: sizes as logarithms, shares as arcsines of their roots.
 
-    All are finite for any text, and null counts as the empty text.
+    All are finite for any text, and null counts as the empty text. A text is never split, and takes about ten
+    times its size in memory.
     """
     return over_texts(lambda texts: rows_to_arrow(_statistics(texts)), text, "array<double>")
 
@@ -162,6 +163,7 @@ def fit_quality(examples: DataFrame, pooling: float = 0.05, shrinkage: float = 0
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all columns, whose text scores ``threshold`` or more.
 
-    Each row is judged alone by its whole text, so copies and repeated rows fare alike. Null and blank texts go.
+    Each row is judged alone by its whole text, so copies and repeated rows fare alike. Null and blank texts go,
+    and an empty table stays empty.
     """
     return docs.where(F.col("text").rlike(r"\S") & (model.score(document_statistics()) >= threshold))

@@ -49,6 +49,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the calibrated chance that the whole text is toxic, for every row of ``docs``.
 
     Each row is scored alone, whatever its id, so copies and repeated rows score alike. Null is the empty text.
+    An empty table has no scores.
     """
     if model.trees is None:
         return docs.select("doc_id", F.lit(model.base_rate).alias("score"))
