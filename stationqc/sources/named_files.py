@@ -25,6 +25,12 @@ CSV_OPTIONS = {"header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "esc
 NO_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 _DRAFTS = ".drafts"
+# Spark's mark of success would come before the files have their names.
+_DRAFT_OPTIONS = {
+    "maxRecordsPerFile": 0,
+    "compression": "none",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 _UNSAFE = re.compile(r"^[._]|[%/:\\\x00-\x1f]")
 
 
@@ -77,7 +83,7 @@ def _write(
     claim(spark, path)
     drafted = arranged.withColumn(_DRAFTS, F.lit(run))
     writer = drafted.write.mode("append") if keep_other_files else replacing(drafted, path)
-    writer.save(path, partitionBy=[_DRAFTS, *names.keys], maxRecordsPerFile=0, compression="none", **options)
+    writer.options(**_DRAFT_OPTIONS).save(path, partitionBy=[_DRAFTS, *names.keys], **options)
     output, drafts = Folder(spark, path), f"{_DRAFTS}={run}"
     if output.has(drafts):
         root = output.qualified
