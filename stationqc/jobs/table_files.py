@@ -16,6 +16,7 @@ from stationqc.session import side_by_side
 from stationqc.sources.deliveries import file_stem, of_logger_tables, read_deliveries, with_station
 from stationqc.sources.hourly_csv import BY_LOGGER_TABLE, write_hourly_csv
 from stationqc.sources.logger_files import PREAMBLE_LINES, stored_records_and_headers
+from stationqc.sources.scratch import materialize
 from stationqc.sources.station_csv import BY_STEM, describe_csv_files, write_delivery_csv
 
 STAGE_FOLDERS = {"clean": "clean_files", "hourly": "hourly_files"}
@@ -53,7 +54,7 @@ def publish_table_files(
 
     def publish_hours() -> None:
         hours = separate_products(records, "logger_table", rules, replace(options, order=FILE_ORDER))
-        write_hourly_csv(hours, hourly_folder, names, keep_others, BY_LOGGER_TABLE)
+        write_hourly_csv(materialize(hours, "product"), hourly_folder, names, keep_others, BY_LOGGER_TABLE)
 
     side_by_side(spark, lambda: write_delivery_csv(records, headers, clean_folder, BY_STEM, keep_others), publish_hours)
     return describe_table_files(spark, output_folder)

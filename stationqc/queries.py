@@ -270,8 +270,8 @@ def ten_minute_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each station's published hourly CSV file holds, as read back after writing it."""
     records, rules, dictionary = read_tables(spark, data_dir, RECORDS, RULES, DICTIONARY)
-    folder = scratch_folder(spark, "publish")
-    return product.publish_hourly_files(hourly.hourly_product(records, rules), folder, published_names(dictionary))
+    hours = materialize(hourly.hourly_product(records, rules), "product")
+    return product.publish_hourly_files(hours, scratch_folder(spark, "publish"), published_names(dictionary))
 
 
 def hourly_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:

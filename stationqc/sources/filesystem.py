@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
+import shutil
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 _SCHEME_AND_HOST = re.compile(r"([^:/]+):(?://([^/]*))?")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_COPY_BYTES = 4 << 20
 
 
 class TaskFiles:
@@ -56,6 +59,21 @@ class TaskFiles:
             if (self.kind(path), self.kind(new_path)) != (FileType.NotFound, FileType.File):
                 raise
 
+    def join(self, parts: Sequence[str], path: str, header_lines: int = 0) -> None:
+        """Put the bytes of ``parts`` in the place of ``path``, with the header that they all begin with only once.
+
+        The file grows beside the first part and is renamed when it is whole. The parts stay, so this can be repeated.
+        """
+        draft = f"{posixpath.dirname(parts[0])}/_joined-{uuid.uuid4().hex}"
+        system, place = self._locate(draft)
+        with system.open_output_stream(place, compression=None) as whole:
+            for number, part in enumerate(parts):
+                with io.BufferedReader(self.open(part)) as lines:
+                    for _ in range(header_lines if number else 0):
+                        lines.readline()
+                    shutil.copyfileobj(lines, whole, _COPY_BYTES)
+        self.rename(draft, path)
+
 
 def empty_files(scan: DataFrame) -> DataFrame:
     """``uri`` and ``modified`` of the files that a ``binaryFile`` scan lists but skips, because they have no bytes.

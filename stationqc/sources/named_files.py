@@ -1,7 +1,8 @@
 """Writing one file per key under a name of its own, such as ``ME_Table1_final_output.csv``.
 
-Spark writes the files as drafts into a hidden subfolder. Once all are complete, the executors rename each into
-place. A stopped run therefore never leaves half a file under a final name, and a task may be repeated.
+Spark writes the files as drafts into a hidden subfolder. Tasks take even ranges of the rows, so a large file is
+sorted and formatted in parts by many. Once all are complete, the executors join each file's parts and rename it
+into place. A stopped run therefore never leaves half a file under a final name, and a task may be repeated.
 """
 
 from __future__ import annotations
@@ -58,16 +59,28 @@ class FileNames:
         return "/".join([*folders[: self.folders], name])
 
 
+def _parts_of_files(drafts: DataFrame) -> DataFrame:
+    """For each file, the paths of its ``parts`` in the order of their rows. A task writes one part of it at most."""
+    task = F.regexp_extract("path", r"/part-(\d+)-[^/]*\z", 1).cast("int").alias("task")
+    folders = drafts.withColumn("folder", F.regexp_replace("path", r"/[^/]*\z", ""))
+    spread = folders.repartition(drafts.sparkSession.sparkContext.defaultParallelism, "folder")
+    in_order = F.sort_array(F.collect_list(F.struct(task, "path")))
+    return spread.groupBy("folder").agg(in_order["path"].alias("parts")).select("parts")
+
+
 def _rename_drafts(spark: SparkSession, drafts: Folder, target_of: Callable[[str], str]) -> None:
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = TaskFiles()
         for batch in batches:
-            for draft in batch["path"].to_pylist():
-                store.rename(draft, target_of(draft))
+            for first, *others in batch["parts"].to_pylist():
+                if others:
+                    store.join([first, *others], target_of(first), header_lines=int(first.endswith(".csv")))
+                else:
+                    store.rename(first, target_of(first))
             yield batch
 
     if drafts.is_open_to_tasks():
-        renamed = list_files(spark, drafts.path).select("path").mapInArrow(rename, "path string")
+        renamed = _parts_of_files(list_files(spark, drafts.path)).mapInArrow(rename, "parts array<string>")
         renamed.write.format("noop").mode("append").save()
     else:
         drafts.rename_files(target_of)
@@ -77,10 +90,12 @@ def _write(
     rows: DataFrame, path: str, names: FileNames, order: Sequence[str], keep_other_files: bool, **options: object
 ) -> None:
     spark, run = rows.sparkSession, uuid.uuid4().hex
-    arranged = rows.repartition(*names.keys).sortWithinPartitions(*names.keys, *order)
+    claim(spark, path)
+    can_join_parts = Folder(spark, posixpath.dirname(path.rstrip("/")) or ".").is_open_to_tasks()
+    shared = rows.repartitionByRange(*names.keys, *order) if can_join_parts else rows.repartition(*names.keys)
+    arranged = shared.sortWithinPartitions(*names.keys, *order)
     if options["format"] == "text":
         arranged = arranged.select(*names.keys, "line")
-    claim(spark, path)
     drafted = arranged.withColumn(_DRAFTS, F.lit(run))
     writer = drafted.write.mode("append") if keep_other_files else replacing(drafted, path)
     writer.options(**_DRAFT_OPTIONS).save(path, partitionBy=[_DRAFTS, *names.keys], **options)
@@ -97,7 +112,7 @@ def write_csv_files(
     """Store exactly one CSV file with a header per key, sorted by ``order``; nulls are empty fields.
 
     The files become the whole table ``path``. With ``keep_other_files``, each only takes the place of its namesake,
-    which stays readable until that moment.
+    which stays readable until that moment. ``rows`` is read twice, so store it first if it is costly to compute.
     """
     _write(rows, path, names, order, keep_other_files, format="csv", **CSV_OPTIONS)
 

@@ -21,6 +21,7 @@ from stationqc.sources.headers import TIME_HEADER, channel_positions
 from stationqc.sources.logger_files import with_layout
 from stationqc.sources.named_files import NO_VALUE_FOLDER, FileNames, write_text_files
 from stationqc.sources.pieces import in_pieces
+from stationqc.sources.scratch import materialize, materialize_counted
 
 LEGACY_SUFFIX = "_legacy.dat"
 # Deliveries that share a name need folders to stay apart.
@@ -56,14 +57,16 @@ def write_delivery_csv(
         _csv_line(F.col("header")).alias("header"),
         F.expr(places).cast("array<int>").alias("places"),
     )
+    layouts, n_files = materialize_counted(layouts, "layouts")
     values = F.concat(F.array(*CHANNELS), F.map_values("other_columns"))
-    rows = clean.join(layouts, "file_id").withColumn("values", values)
+    placed = join_summary(clean, layouts.drop("header"), ["file_id"], spread_by=["line_no"], at_most=n_files)
+    rows = placed.withColumn("values", values)
     line = _csv_line(F.expr("array_prepend(transform(places, place -> values[place - 1]), string(ts))"))
     first_lines = layouts.join(clean.select("station", "file_id").distinct(), "file_id")
     lines = rows.select(*names.keys, "ts", "line_no", line.alias("line")).unionByName(
         first_lines.selectExpr(*names.keys, "header AS line"), allowMissingColumns=True
     )
-    write_text_files(lines, folder, names, ["ts", "line_no"], keep_other_files)
+    write_text_files(materialize(lines, "lines"), folder, names, ["ts", "line_no"], keep_other_files)
 
 
 def _without_mark(text: Column) -> Column:

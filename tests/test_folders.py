@@ -1,6 +1,7 @@
 """Listing folders and writing named files, both on the executors."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.filesystem import Folder, TaskFiles
 from stationqc.sources.listing import OWN_SUBFOLDERS, list_files
 from stationqc.sources.logger_files import logger_headers, logger_lines
-from stationqc.sources.named_files import FileNames, write_text_files
+from stationqc.sources.named_files import FileNames, write_csv_files, write_text_files
 from tests.building import frame, tuples
 from tests.inspecting import executed_plans
 
@@ -78,6 +79,41 @@ def test_lines_are_written_byte_for_byte_and_in_order(spark, tmp_path):
     assert not list(tmp_path.rglob(".drafts*"))
 
 
+@pytest.mark.parametrize(
+    "write, header, record", [(write_text_files, "", "é{0}\n"), (write_csv_files, "place,line\n", "{0},é{0}\n")]
+)
+def test_many_tasks_share_the_rows_of_a_large_file(spark, tmp_path, monkeypatch, write, header, record):
+    session, sizes, part_rows = spark.newSession(), {"A": 1, "HOT": 12_000, "Z": 40}, []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    rename = named_files._rename_drafts
+
+    def count_rows_and_rename(*arguments):
+        part_rows.extend(part.read_bytes().count(b"\n") for part in tmp_path.rglob("part-*"))
+        rename(*arguments)
+
+    monkeypatch.setattr(named_files, "_rename_drafts", count_rows_and_rename)
+    rows = [(station, place, f"é{place}") for station, size in sizes.items() for place in range(size)]
+    write(frame(session, LINES, rows[::-1]).repartition(4), str(tmp_path / "out"), FLAT, ["place"])
+    expected = {f"{station}.txt": header + "".join(map(record.format, range(size))) for station, size in sizes.items()}
+    assert contents(tmp_path / "out") == expected
+    assert max(part_rows) < sizes["HOT"] / 4 and not list(tmp_path.rglob(".drafts*"))
+
+
+def test_joining_parts_may_stop_and_be_repeated(tmp_path):
+    parts, target = [f"file:{tmp_path}/.drafts/{number}" for number in range(2)], f"file:{tmp_path}/name"
+    (tmp_path / ".drafts").mkdir()
+    (tmp_path / ".drafts/0").write_text("header\n0\n")
+    (tmp_path / "name").write_text("old")
+    with pytest.raises(OSError):
+        TaskFiles().join(parts, target, header_lines=1)
+    assert contents(tmp_path) == {"name": "old"}
+    (tmp_path / ".drafts/1").write_text("header\n1\n")
+    for _ in range(2):
+        TaskFiles().join(parts, target, header_lines=1)
+        assert contents(tmp_path) == {"name": "header\n0\n1\n"}
+
+
 def test_names_are_changed_only_where_a_path_could_not_hold_them(spark, tmp_path):
     names = {"é 7+=?": "é 7+=?", "../x": "%2E.%2Fx", "_a": "%5Fa", "%5Fa": "%255Fa", "c:d": "c%3Ad", "a": "a", "A": "A"}
     rows = frame(spark, LINES, [(station, 0, station) for station in [*names, ""]])
@@ -117,10 +153,11 @@ def test_a_repeated_task_finds_its_renaming_done(tmp_path):
         TaskFiles().rename(f"file:{tmp_path}/draft", f"file:{tmp_path}/other")
 
 
-def test_named_files_take_one_shuffle_and_leave_foreign_folders_alone(spark, tmp_path):
+def test_named_files_shuffle_their_rows_once_and_leave_foreign_folders_alone(spark, tmp_path):
     rows = frame(spark, LINES, [("A", 0, "a")])
     plans = executed_plans(spark, lambda: write_text_files(rows, str(tmp_path / "out"), FLAT, ["place"]) or rows)
-    assert sum("Exchange" in plan for plan in plans) == 1
+    moved = [set(re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", re.sub(r"#\d+L?", "", plan))) for plan in plans]
+    assert list(filter(None, moved)) == [{"station, place, line"}, {"path, folder"}]
     (tmp_path / "theirs").mkdir()
     with pytest.raises(FileExistsError, match="left alone"):
         write_text_files(rows, str(tmp_path / "theirs"), FLAT, ["place"], keep_other_files=True)
