@@ -22,7 +22,7 @@ from stationqc.plans.hourly import ProductOptions
 from stationqc.plans.longwave import LongwaveLimits
 from stationqc.plans.releases import release_changes
 from stationqc.session import session_builder
-from stationqc.sources.deliveries import read_deliveries
+from stationqc.sources.deliveries import RepeatedNumberError, read_deliveries
 from stationqc.sources.logger_files import PREAMBLE_LINES
 from stationqc.sources.sinks import read_by_station, write_table
 from stationqc.sources.tables import (
@@ -321,5 +321,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.run(session_builder(f"stationqc {args.command}").getOrCreate(), args)
-    except (MissingColumnsError, FileExistsError) as refusal:
+    except (MissingColumnsError, FileExistsError, RepeatedNumberError) as refusal:
         raise SystemExit(f"stationqc: {refusal}") from refusal

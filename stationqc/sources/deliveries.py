@@ -1,24 +1,29 @@
 """A folder of delivered files as a table with one row per file.
 
 Stations send files under the same name again and again. A landing folder keeps them apart by
-storing each as ``<delivery number>~<URL-encoded name>``, where a greater number is newer.
-Files under their plain names are numbered by modification time.
+storing each as ``<delivery number>~<URL-encoded name>``, where no number comes twice and a greater
+one is newer. Files under their plain names are numbered by modification time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationqc.sources.filesystem import Folder, empty_files
 from stationqc.sources.listing import list_files
+from stationqc.sources.scratch import materialize
 
 _NUMBERED_NAME = r"^(-?\d{1,19})~(.*)\z"
 _TIE_BREAK_RANGE = 2**30
 
 
+class RepeatedNumberError(ValueError):
+    """Two files of a landing folder bear the same delivery number."""
+
+
 def landing_name(file_id: Column, file_name: Column) -> Column:
     """The name under which a delivery is stored in a landing folder."""
     return F.concat_ws("~", file_id.cast("string"), F.url_encode(file_name))
@@ -29,11 +34,15 @@ def unescape_path(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _tie_break(number: Column) -> Column:
+    return F.pmod(number, F.lit(_TIE_BREAK_RANGE))
+
+
 def _as_deliveries(files: DataFrame) -> DataFrame:
     stored_name = F.substring_index("path", "/", -1)
     number = F.regexp_extract(stored_name, _NUMBERED_NAME, 1).try_cast("bigint")
     given_name = F.when(number.isNotNull(), F.try_url_decode(F.regexp_extract(stored_name, _NUMBERED_NAME, 2)))
-    by_age = F.unix_seconds("modified") * _TIE_BREAK_RANGE + F.pmod(F.xxhash64("path"), F.lit(_TIE_BREAK_RANGE))
+    by_age = F.unix_seconds("modified") * _TIE_BREAK_RANGE + _tie_break(F.xxhash64("path"))
     return files.select(
         F.coalesce(number, by_age).alias("file_id"),
         F.coalesce(given_name, stored_name).alias("file_name"),
@@ -49,7 +58,7 @@ def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(unescape_path(F.col("uri")).alias("path"), "modified", "payload")
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id``, ``file_name``, ``received_at``, ``path`` and ``size`` of every file below ``folder``.
 
     The executors make this listing, empty files included. The readers of logger and CSV files open only those
@@ -62,6 +71,28 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return _as_deliveries(list_files(spark, folder) if listed else _whole_files(spark, folder))
 
 
+def with_distinct_ids(files: DataFrame) -> DataFrame:
+    """The listed files, of which no two share a ``file_id``, since that alone tells whose a record is.
+
+    Files of the same second are told apart by a hash of their paths, and among tens of thousands some draw the same.
+    These move up to the next free id, in the order of their paths. Two files that were given one number are refused.
+    """
+    is_drawn = _tie_break(F.col("file_id")) == _tie_break(F.xxhash64("path"))
+    marked, given = files.withColumn("_drawn", is_drawn), F.when(~F.col("_drawn"), F.col("path"))
+    figures = F.count("*").alias("files"), F.min(given).alias("one"), F.max(given).alias("other")
+    earlier = F.row_number().over(Window.partitionBy("file_id").orderBy("_drawn", "path")) - 1
+    while clash := marked.groupBy("file_id").agg(*figures).where("files > 1").orderBy(F.expr("one <=> other")).first():
+        if clash.one != clash.other:
+            raise RepeatedNumberError(f"{clash.one} and {clash.other} have the same delivery number; change one")
+        marked = materialize(marked.withColumn("file_id", F.col("file_id") + earlier), "listing")
+    return marked.drop("_drawn")
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that :func:`list_deliveries` finds below ``folder``, each with an id of its own."""
+    return with_distinct_ids(list_deliveries(spark, folder))
+
+
 def file_stem() -> Column:
     """``file_name`` up to its first dot."""
     return F.substring_index("file_name", ".", 1)

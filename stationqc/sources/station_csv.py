@@ -16,7 +16,7 @@ from stationqc.channels import CHANNELS
 from stationqc.functions.text import is_wrapped, parse_time, to_numeric, unwrap
 from stationqc.operators.joins import join_summary
 from stationqc.sources.boundaries import scan_csv_records
-from stationqc.sources.deliveries import file_stem, read_deliveries, unescape_path
+from stationqc.sources.deliveries import file_stem, list_deliveries, unescape_path, with_distinct_ids
 from stationqc.sources.headers import TIME_HEADER, channel_positions
 from stationqc.sources.logger_files import with_layout
 from stationqc.sources.named_files import NO_VALUE_FOLDER, FileNames, write_text_files
@@ -73,6 +73,18 @@ def _without_mark(text: Column) -> Column:
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def _csv_pieces(files: DataFrame) -> DataFrame:
+    text, is_first = F.col("payload").cast("string"), F.col("records_before") == 0
+    return in_pieces(files, scan_csv_records, head_records=1).select(
+        F.col("file_id").alias("csv_id"),
+        "file_name",
+        "path",
+        F.when(is_first, _without_mark(text)).otherwise(text).alias("csv_text"),
+        _without_mark(F.col("head").cast("string")).alias("header_text"),
+        "records_before",
+    )
+
+
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """``csv_id``, ``file_name``, ``path`` and ``csv_text`` of every piece of every file below ``folder``.
 
@@ -82,15 +94,11 @@ def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     station, file_id = (F.regexp_extract("path", _DELIVERY_FOLDERS, group) for group in (1, 2))
     lead = F.concat(unescape_path(F.replace(station, F.lit(NO_VALUE_FOLDER))), F.lit("_"))
     needs_lead = (file_id != "") & ~F.col("file_name").startswith(lead)
-    text, is_first = F.col("payload").cast("string"), F.col("records_before") == 0
-    return in_pieces(read_deliveries(spark, folder), scan_csv_records, head_records=1).select(
-        F.coalesce(file_id.try_cast("bigint"), "file_id").alias("csv_id"),
-        F.when(needs_lead, F.concat(lead, "file_name")).otherwise(F.col("file_name")).alias("file_name"),
-        "path",
-        F.when(is_first, _without_mark(text)).otherwise(text).alias("csv_text"),
-        _without_mark(F.col("head").cast("string")).alias("header_text"),
-        "records_before",
-    )
+    owners = {
+        "file_id": F.coalesce(file_id.try_cast("bigint"), "file_id"),
+        "file_name": F.when(needs_lead, F.concat(lead, "file_name")).otherwise(F.col("file_name")),
+    }
+    return _csv_pieces(with_distinct_ids(list_deliveries(spark, folder).withColumns(owners)))
 
 
 def _unquoted(field: Column) -> Column:
@@ -161,7 +169,7 @@ def csv_readings(parsed: DataFrame, refused: DataFrame) -> DataFrame:
 
 def describe_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read named files back: per ``file_name``, its ``records``, their first and last time and ``empty_fields``."""
-    records = _records(read_csv_files(spark, folder), []).where("row_no IS NOT NULL")
+    records = _records(_csv_pieces(list_deliveries(spark, folder)), []).where("row_no IS NOT NULL")
     name = unescape_path(F.substring_index("path", "/", -1)).alias("file_name")
     figures = records.groupBy("path").agg(
         F.count("*").alias("records"),

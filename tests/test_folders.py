@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stationqc.sources import named_files
+from stationqc.sources import deliveries, named_files
 from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.filesystem import Folder, TaskFiles
 from stationqc.sources.listing import OWN_SUBFOLDERS, list_files
@@ -71,6 +71,23 @@ def test_an_empty_folder_has_no_deliveries_and_an_absent_one_is_an_error(spark,
         read_deliveries(spark, str(tmp_path / "absent"))
 
 
+def test_files_of_one_second_get_distinct_ids_that_every_listing_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "_TIE_BREAK_RANGE", 64)
+    for name, second in [("old", 900), *((f"S{number}", 1000) for number in range(24)), ("new", 1100)]:
+        (tmp_path / name).touch()
+        os.utime(tmp_path / name, (0, second))
+    found, again = (tuples(read_deliveries(spark, str(tmp_path)), "file_id", "file_name") for _ in range(2))
+    assert len(dict(found)) == 26 and found == again
+    assert (found[0][1], found[-1][1]) == ("old", "new")
+
+
+def test_two_files_under_one_delivery_number_are_refused(spark, tmp_path):
+    for name in ("1~A_T.dat", "1~B_T.dat", "2~A_T.dat"):
+        (tmp_path / name).touch()
+    with pytest.raises(ValueError, match="1~A_T.dat and .*1~B_T.dat"):
+        read_deliveries(spark, str(tmp_path))
+
+
 def test_lines_are_written_byte_for_byte_and_in_order(spark, tmp_path):
     lines = ["", " padded ", "a\r", '"quoted,"', "\ufdd0\ufdd1\x00\\", *map(str, range(500))]
     rows = [(station, place, line) for place, line in enumerate(lines) for station in "AB"]
