@@ -81,15 +81,34 @@ def load_csv_folder(spark: SparkSession, input_folder: str, output_folder: str)
     return write_by_station(csv_readings(parsed, refused), f"{output_folder}/readings", ties=CSV_ORDER)
 
 
+def unmatched_deliveries(clean: DataFrame, readings: DataFrame) -> DataFrame:
+    """``file_id``, ``station``, and the records ``sent`` and ``loaded``, where the two stages disagree.
+
+    They agree on a delivery if they hold as many of its records, under the same station and with the same
+    checksum of times. Both are summed before the shuffle, so this moves a few rows per file.
+    """
+    sent = clean.selectExpr("file_id", "station", "ts", "1 AS side")
+    loaded = readings.selectExpr("csv_id AS file_id", "station", "ts", "-1 AS side")
+    balance = sent.union(loaded).groupBy("file_id", "station").agg(
+        F.count_if(F.col("side") > 0).alias("sent"),
+        F.count_if(F.col("side") < 0).alias("loaded"),
+        F.sum(F.xxhash64("ts").cast("decimal(20)") * F.col("side")).alias("checksum"),
+    )
+    return balance.where("sent != loaded OR checksum != 0").drop("checksum")
+
+
 def hand_over_as_csv(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Ingest raw files, export them as CSV and load these; of repeated times, one row ``wins``.
 
-    Fails if an exported file is refused, because its records would be lost between the stages.
+    Fails rather than lose records between the stages: if an exported file is refused, or if there are
+    :func:`unmatched_deliveries`, which ``<output_folder>/unmatched`` lists.
     """
-    exported = export_clean_csv(ingest_folder(spark, input_folder, output_folder), output_folder)
-    readings = load_csv_folder(spark, exported, output_folder)
+    clean = ingest_folder(spark, input_folder, output_folder)
+    readings = load_csv_folder(spark, export_clean_csv(clean, output_folder), output_folder)
     if not spark.read.parquet(f"{output_folder}/refused").isEmpty():
         raise RuntimeError(f"Exported files could not be loaded again; see {output_folder}/refused")
+    if not write_table(unmatched_deliveries(clean, readings), f"{output_folder}/unmatched").isEmpty():
+        raise RuntimeError(f"Some deliveries did not come back as they were exported; see {output_folder}/unmatched")
     winners = deduplicate(readings, CSV_ORDER).select(*CSV_ORDER, F.lit(True).alias("wins"))
     marked = readings.join(winners, list(CSV_ORDER), "left").fillna({"wins": False})
     return marked.select(F.col("csv_id").alias("file_id"), "row_no", "station", "ts", "wins", *CHANNELS)

@@ -80,3 +80,22 @@ def test_a_hand_off_fails_rather_than_lose_a_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest, "export_clean_csv", lambda clean, folder: f"{folder}/spoiled")
     with pytest.raises(RuntimeError, match="could not be loaded again"):
         ingest.hand_over_as_csv(spark, str(tmp_path / "raw"), str(tmp_path))
+
+
+def test_a_hand_off_names_the_deliveries_that_did_not_arrive_as_they_were_sent(spark, tmp_path, monkeypatch):
+    for number in range(1, 5):
+        land(tmp_path / "raw", f"{number}~A_T.dat", (0, 1), (1, 2))
+    export = ingest.export_clean_csv
+
+    def export_and_spoil(clean, folder):
+        exported = export(clean, folder)
+        emptied, shortened, shifted, _ = data_files(tmp_path / "clean_csv")
+        emptied.write_text("TIMESTAMP\n")
+        shortened.write_text("".join(shortened.read_text().splitlines(keepends=True)[:-1]))
+        shifted.write_text(shifted.read_text().replace(str(slot_time(1)), str(slot_time(2))))
+        return exported
+
+    monkeypatch.setattr(ingest, "export_clean_csv", export_and_spoil)
+    with pytest.raises(RuntimeError, match="did not come back"):
+        ingest.hand_over_as_csv(spark, str(tmp_path / "raw"), str(tmp_path))
+    assert tuples(spark.read.parquet(str(tmp_path / "unmatched"))) == [(1, "A", 2, 0), (2, "A", 2, 1), (3, "A", 2, 2)]
