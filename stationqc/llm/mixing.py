@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationqc.llm.running_sums import in_ranges, with_sums_before
 from stationqc.llm.selection import group_count
 from stationqc.operators.joins import join_summary
 from stationqc.sources.scratch import materialize, materialize_counted
@@ -47,32 +48,12 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.array(F.col("source").cast("string")))
 
 
-def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """The stored rows with a ``bucket`` that never falls along ``order``."""
-    return materialize(rows.repartitionByRange(*order).withColumn("bucket", F.spark_partition_id()), "ranges")
-
-
-def _with_sums_before(rows: DataFrame, by: Sequence[str], order: Sequence, **amounts: Column) -> DataFrame:
-    """Sum each amount over the earlier rows of the same ``by``, where rows go by ``bucket`` and then by ``order``.
-
-    Only the rows of one bucket meet in a task; a whole group is seen as one row per bucket.
-    """
-    keys = [*by, "bucket"]
-    buckets = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy(*keys).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    carried = totals.select(*keys, *(F.zeroifnull(F.sum(name).over(buckets)).alias(name) for name in amounts))
-    return rows.join(carried, keys).withColumns(
-        {name: F.col(name) + F.zeroifnull(F.sum(amount).over(within)) for name, amount in amounts.items()}
-    )
-
-
 def schedules_in_turn(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """``source`` and ``schedule``: the sources of ``docs`` by code point, null last, take ``schedules`` in turn."""
     by_name = F.asc_nulls_last("source")
-    sources = _in_ranges(docs.select(F.col("source").cast("string")).distinct(), by_name)
+    sources = in_ranges(docs.select(F.col("source").cast("string")).distinct(), by_name)
     choices = F.array(*(F.array(*(F.lit(float(weight)) for weight in schedule)) for schedule in schedules))
-    numbered = _with_sums_before(sources, [], [by_name], number=F.lit(1))
+    numbered = with_sums_before(sources, [], [by_name], number=F.lit(1))
     return numbered.select("source", F.get(choices, (F.col("number") % len(schedules)).cast("int")).alias("schedule"))
 
 
@@ -102,7 +83,7 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: float) -> Data
     """
     weighted = sources.where("weight > 0").selectExpr("key", "source_size", "weight", "source_size / weight AS depth")
     sums = {"full_size": F.col("source_size"), "full_weight": F.col("weight")}
-    filled = _with_sums_before(_in_ranges(weighted, "depth", "key"), [], ["depth", "key"], **sums)
+    filled = with_sums_before(in_ranges(weighted, "depth", "key"), [], ["depth", "key"], **sums)
     open_weight = F.lit(weighted.agg(F.zeroifnull(F.sum("weight"))).first()[0]) - F.col("full_weight")
     level = filled.agg(F.max((budget - max_repeats * F.col("full_size")) / open_weight)).first()[0] or 0.0
     return sources.withColumn("target", F.least(level * F.col("weight"), max_repeats * F.col("source_size")))
@@ -124,7 +105,7 @@ def _draws(placed: DataFrame, seed: int, bucket_rows: int) -> DataFrame:
         .withColumn("turn", _uniform("doc_id", "epoch", F.lit(seed)))
         .withColumn("bucket", F.floor(F.col("turn") * buckets))
     )
-    queued = _with_sums_before(offered, ["key", "epoch"], ["turn", "doc_id"], ahead=F.col("size"))
+    queued = with_sums_before(offered, ["key", "epoch"], ["turn", "doc_id"], ahead=F.col("size"))
     supplied = F.col("epoch") * F.col("source_size") + F.col("ahead")
     taken = F.least("size", words - supplied)
     # A random word of the document stands for it, or else all sources of one document would be due at once.
@@ -182,7 +163,7 @@ def mix_sources(
     timed = _with_position(with_source(draws, "schedule", "areas"))
     timed = materialize(timed.select("position", "doc_id", source, "epoch", "taken", bucket), "positions")
     by_position = ["position", "doc_id", "epoch"]
-    counted = _with_sums_before(timed, [], by_position, start=F.col("taken"))
+    counted = with_sums_before(timed, [], by_position, start=F.col("taken"))
     order = counted.select("position", "start", "doc_id", "source", "epoch", "taken").orderBy(*by_position)
     order = materialize(order, "training-order")
 
