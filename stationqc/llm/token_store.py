@@ -8,7 +8,7 @@ and metadata are separate columns. ``shards`` has one row per file and tells whe
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Literal
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from stationqc.llm.batches import row_pieces
 from stationqc.llm.encoding import ENCODING_PIECE_BYTES, Encoder
+from stationqc.llm.running_sums import in_ranges, with_sums_before
 from stationqc.llm.selection import group_count
 from stationqc.llm.words import PerText, bounds_of
 from stationqc.operators.joins import join_summary
+from stationqc.sources.scratch import materialize_counted
 
 TOKENS_SCHEMA = "doc_id long, shard int, shard_start long, shard_end long, ids array<int>"
 SHARDS_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, start long"
@@ -33,7 +35,7 @@ SHARDS_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_docs long, n_
 class Layout:
     """Sizes and encoding of the files. The rising metadata columns are always delta-encoded.
 
-    There are enough shards for the average one to stay within both ``shard_documents`` and ``shard_text_bytes``.
+    A shard stays within both ``shard_documents`` and ``shard_text_bytes``, but for its first and last id.
     """
 
     id_encoding: Literal["dictionary", "delta"] = "dictionary"
@@ -60,6 +62,30 @@ class Layout:
         }
 
 
+def _first_ids(texts: DataFrame, layout: Layout) -> list[int]:
+    """The rising ids at which a new shard begins, from a running sum of the texts' bytes.
+
+    A short text counts as its share of a full shard of documents, so that one sum keeps both limits.
+    """
+    load = F.greatest(F.octet_length("text"), F.lit(group_count(layout.shard_text_bytes, layout.shard_documents)))
+    loads, _, total = materialize_counted(texts.select("doc_id", load.alias("load")), "loads", F.sum("load"))
+    shard_load = min(layout.shard_text_bytes, group_count(total, texts.sparkSession.sparkContext.defaultParallelism))
+    placed = with_sums_before(in_ranges(loads, "doc_id"), [], ["doc_id"], before=F.col("load"))
+    later = placed.selectExpr("doc_id", f"before DIV {shard_load} AS shard").where("shard > 0 AND doc_id IS NOT NULL")
+    return sorted({first for _, first in later.groupBy("shard").agg(F.min("doc_id")).collect()})
+
+
+def _shard_number(first_ids: Sequence[int]) -> Column:
+    """How many of ``first_ids`` a row's ``doc_id`` has reached, by binary search."""
+    firsts = F.split(F.lit(",".join(map(str, first_ids))), ",").try_cast("array<long>")
+    steps = F.array(*(F.lit(1 << bit) for bit in range(len(first_ids).bit_length(), -1, -1)))
+
+    def advanced(reached: Column, step: Column) -> Column:
+        return F.when(F.get(firsts, reached + step - 1) <= F.col("doc_id"), reached + step).otherwise(reached)
+
+    return F.aggregate(steps, F.lit(0), advanced)
+
+
 def write_tokens(docs: DataFrame, path: str, encoder: Encoder, end_id: int, layout: Layout = Layout()) -> None:
     """Encode every whole text, append ``end_id``, and store the ids in the new folder ``path``.
 
@@ -79,11 +105,9 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder, end_id: int, layo
             written += len(ended.values)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    needed = max(group_count(count, layout.shard_documents), group_count(size, layout.shard_text_bytes))
-    shards = max(needed, spark.sparkContext.defaultParallelism)
-    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode_shard, TOKENS_SCHEMA)
+    first_ids = _first_ids(texts, layout)
+    sharded = texts.withColumn("shard", _shard_number(first_ids)).repartitionById(len(first_ids) + 1, "shard")
+    encoded = sharded.sortWithinPartitions("doc_id", "text").mapInArrow(encode_shard, TOKENS_SCHEMA)
     encoded.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
 
     sizes = _stored(spark, path).groupBy("shard").agg(

@@ -108,3 +108,11 @@ def test_long_texts_make_more_shards_and_the_session_is_left_as_it_was(spark, tm
     session.conf.unset(BATCH_BYTES_SETTING)
     write_tokens(documents(session, ["word " * 200] * 100), str(tmp_path), encoder, 2, Layout(shard_text_bytes=2000))
     assert read_shards(session, str(tmp_path)).count() >= 50 and session.conf.get(BATCH_BYTES_SETTING, None) is None
+
+
+def test_long_texts_in_one_range_of_ids_overfill_no_shard(spark, tmp_path, encoder):
+    texts = ["word " * (200 if 500 <= number < 600 else 1) for number in range(2000)]
+    write_tokens(documents(spark, texts), str(tmp_path), encoder, 2, Layout(shard_documents=250, shard_text_bytes=5000))
+    shards = tuples(read_shards(spark, str(tmp_path)), "first_doc_id", "last_doc_id")
+    assert [number for first, last in shards for number in range(first, last + 1)] == list(range(2000))
+    assert all(last - first < 250 and sum(map(len, texts[first:last])) < 5000 for first, last in shards)
