@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.llm.running_sums import in_ranges, with_sums_before
-from stationqc.llm.selection import group_count
+from stationqc.llm.selection import group_count, one_row_per_id
 from stationqc.operators.joins import join_summary
 from stationqc.sources.scratch import materialize, materialize_counted
 
 BUCKET_ROWS = 1 << 10
 MOST_BUCKETS = 1 << 20
+SHARD_WORDS = 1 << 25
 
 
 class Mix(NamedTuple):
@@ -177,3 +178,33 @@ def mix_sources(
         F.coalesce(F.sort_array("positions"), F.array()).alias("positions"),
     )
     return Mix(sources.select(source, "source_size", F.col("weight").cast("double"), "target"), order, documents)
+
+
+def _taken_text() -> Column:
+    """``text`` up to the end of its ``taken``-th word, or all of it if that is its last."""
+    # A possessive repetition is a loop in Java's matcher, so no number of words can exhaust the stack.
+    opening = F.format_string(r"\A(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){%d}+", "taken")
+    lacking = F.raise_error(F.format_string("Document %s lacks the %d words that the mix takes", "doc_id", "taken"))
+    whole, cut = F.col("words") == F.col("taken"), F.col("words") > F.col("taken")
+    return F.when(whole, F.col("text")).when(cut, F.regexp_substr("text", opening)).otherwise(lacking)
+
+
+def write_mix(mix: Mix, docs: DataFrame, path: str, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """Store the texts of a run in training order in the new folder ``path``, and return the stored rows.
+
+    These are the rows of ``mix.order`` with the ``text`` that each takes of ``docs``; ``mix`` must have been planned
+    with :func:`word_count` as size. The Parquet file with the number ``shard`` holds the uses that start within that
+    stretch of ``shard_words`` words, so files are even however large a source is, and sorting needs no sample.
+
+    Texts of any length stay as they are, but for each source's last, which may be cut after a word. Null and blank
+    ones are never used, and of rows that share an id the one with the most words is. An empty plan gives an empty
+    table. A planned document that is absent, or has become too short, fails the job.
+    """
+    texts = one_row_per_id(docs.select("doc_id", "text", word_count("text").alias("words")), -F.col("words"))
+    shards = group_count(mix.order.agg(F.sum("taken")).first()[0], shard_words)
+    shard = F.expr(f"int(start DIV {shard_words:d})").alias("shard")
+    uses = mix.order.join(texts.hint("merge"), "doc_id", "left")
+    rows = uses.select(*mix.order.columns, shard, _taken_text().alias("text"))
+    arranged = rows.repartitionById(shards, "shard").sortWithinPartitions("start")
+    arranged.write.option("maxRecordsPerFile", 0).parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stationqc.llm.mixing import mix_sources, schedules_in_turn, word_count
+from stationqc.llm.mixing import mix_sources, schedules_in_turn, word_count, write_mix
 from stationqc.llm.queries import source_mix
 from tests.building import frame, tuples
 from tests.inspecting import executed_plans
@@ -123,9 +123,34 @@ def test_odd_rows_and_a_budget_that_no_source_can_meet(spark):
     ]
 
 
-def test_an_empty_table_has_an_empty_plan(spark):
+def test_an_empty_table_has_an_empty_plan(spark, tmp_path):
     docs = frame(spark, SCHEMA)
-    assert [table.collect() for table in mix_sources(docs, schedules_in_turn(docs, [[1]]))] == [[], [], []]
+    mix = mix_sources(docs, schedules_in_turn(docs, [[1]]))
+    assert [table.collect() for table in mix] == [[], [], []]
+    assert write_mix(mix, documents(spark, []), str(tmp_path / "run")).collect() == []
+
+
+def test_the_written_run_holds_the_planned_words_in_order(spark, tmp_path):
+    texts = dict(enumerate([*ODD_TEXTS, *(f" a\u00a0{n}\x0bb\r\n" * (1 + 40 * n) for n in range(60))]))
+    rows = [(n, text, "long" if n == len(ODD_TEXTS) - 1 else [None, "web"][n % 2]) for n, text in texts.items()]
+    docs = frame(spark, "doc_id bigint, text string, source string", [*rows, rows[20], (21, "short"), (None, "no id")])
+    schedules = schedule_table(spark, [("long", [1]), ("web", [2, 0]), (None, [0, 2])])
+    mix, path = mix_sources(docs.withColumn("size", word_count("text")), schedules), tmp_path / "run"
+    clashing = with_clashing_columns(docs).withColumns(dict.fromkeys(["words", "taken", "position"], F.lit(0)))
+    plans = executed_plans(spark, lambda: write_mix(mix, clashing, str(path), shard_words=20_000))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+
+    files = [pq.read_table(file).to_pylist() for file in sorted(path.glob("part-*"))]
+    stored = [row for file in files for row in file]
+    assert [tuple(row.values())[:-2] for row in stored] == tuples(mix.order)
+    assert len(files) > 5 and all(len({row["start"] // 20_000 for row in file}) == 1 for file in files)
+    for row in stored:
+        whole = texts[row["doc_id"]]
+        ends = [word.end() for word in re.finditer(r"[^\x20\x09-\x0D]+", whole)]
+        assert row["text"] == (whole if row["taken"] == len(ends) else whole[: ends[row["taken"] - 1]])
+    assert max(row["taken"] for row in stored if row["text"] != texts[row["doc_id"]]) > 50_000
+    with pytest.raises(Exception, match="Document 30 lacks"):
+        write_mix(mix, docs.where("doc_id != 30"), str(tmp_path / "incomplete"))
 
 
 @pytest.mark.parametrize("weights", [[[1], [2]], [[]], [None], [[1, -1]], [[float("nan")]]])
