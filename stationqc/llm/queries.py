@@ -20,7 +20,7 @@ from stationqc.llm.mixing import mix_sources, schedules_in_turn, word_count
 from stationqc.llm.packing import MAX_PER_SOURCE, pack_documents
 from stationqc.llm.quality import QualityModel, fit_quality, stored_statistics
 from stationqc.llm.search import top_inner_products
-from stationqc.llm.selection import held_out
+from stationqc.llm.selection import held_out, narrowed_to
 from stationqc.llm.token_store import ids_checksum, read_tokens, write_tokens
 from stationqc.llm.toxicity import fit_toxicity, score_toxicity
 from stationqc.llm.vectors import quantize
@@ -51,6 +51,13 @@ def quality_model(described: DataFrame, data_dir: str) -> QualityModel:
     return fit_quality(described.join(labels, "doc_id"))
 
 
+def quality_model_of_texts(docs: DataFrame, data_dir: str) -> QualityModel:
+    """The :func:`quality_model` of ``docs``, without describing texts that it is known not to learn from."""
+    labels = _training_labels(docs.sparkSession, data_dir, "quality", QUALITY_SPLIT)
+    examples = narrowed_to(docs.select("doc_id", "text").where(~held_out(*QUALITY_SPLIT)), labels)
+    return quality_model(stored_statistics(examples), data_dir)
+
+
 def sequence_plan(docs: DataFrame, max_per_source: int = MAX_PER_SOURCE, exact_groups: bool = False) -> DataFrame:
     """Pack the tokens and end ids of ``docs`` into sequences of 2,048, mixing sources and parting likely copies.
 

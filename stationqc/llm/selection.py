@@ -46,6 +46,17 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, by: str | None = None)
     return chosen.select(*rows.columns, "weight")
 
 
+def narrowed_to(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows of ``docs`` whose ``doc_id`` is in ``wanted``, to spare work ahead of an exact join.
+
+    The others are dropped if ``wanted`` is small enough to broadcast. Otherwise they stay, so no text is shuffled.
+    """
+    ids, count = materialize_counted(wanted.select("doc_id"), "wanted")
+    if count > int(docs.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))):
+        return docs
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame, **further_keys: Column) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``, which is broadcast if its count allows.
 

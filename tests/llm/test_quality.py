@@ -9,10 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stationqc.llm.quality import STATISTICS, SYMBOLS, document_statistics, fit_quality, keep_good_documents
-from stationqc.llm.queries import quality_scores
+from stationqc.llm.quality import (
+    STATISTICS,
+    SYMBOLS,
+    document_statistics,
+    fit_quality,
+    keep_good_documents,
+    stored_statistics,
+)
+from stationqc.llm.queries import quality_model, quality_model_of_texts, quality_scores
 from stationqc.sources.tables import read_table
 from tests.building import tuples
+from tests.inspecting import executed_plans
 from tests.llm.corpus import ODD_TEXTS, documents, prose, spaced_words, with_clashing_columns
 
 
@@ -114,3 +122,14 @@ def test_statistics_equal_plain_counting(spark):
     texts = [*ODD_TEXTS, "x", "X x", *(junk(random) for _ in range(9))]
     found = tuples(documents(spark, texts).coalesce(1).select("doc_id", document_statistics()))
     np.testing.assert_allclose([row for _, row in found], [statistics(text or "") for text in texts])
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_describing_only_the_examples_gives_the_same_model_and_shuffles_no_text(request, session, sample_dir):
+    spark, models = request.getfixturevalue(session), []
+    docs = read_table(spark, sample_dir, "documents")
+    plans = "".join(executed_plans(spark, lambda: models.append(quality_model_of_texts(docs, sample_dir)) or docs))
+    assert ("LeftSemi" in plans) == (session == "spark") and not re.search(r"Exchange\nInput.*text#", plans)
+    expected = quality_model(stored_statistics(docs), sample_dir)
+    for found, wanted in ((models[0].poor, expected.poor), (models[0].good, expected.good)):
+        assert all(np.allclose(value, getattr(wanted, name)) for name, value in vars(found).items())
