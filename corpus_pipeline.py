@@ -13,8 +13,8 @@ from stationqc.llm.batches import use_small_batches
 from stationqc.llm.decontamination import decontaminate
 from stationqc.llm.jaccard import drop_near_duplicates
 from stationqc.llm.language import fit_languages, keep_identified_documents
-from stationqc.llm.quality import keep_good_documents, stored_statistics
-from stationqc.llm.queries import quality_model, sequence_plan
+from stationqc.llm.quality import keep_good_documents
+from stationqc.llm.queries import quality_model_of_texts, sequence_plan
 from stationqc.sources.scratch import materialize
 from stationqc.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     one half stays, and without any label that is every text's score.
     """
     use_small_batches(spark)
-    return keep_good_documents(docs, quality_model(stored_statistics(docs), sf_dir))
+    return keep_good_documents(docs, quality_model_of_texts(docs, sf_dir))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
