@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import io
+import os
 import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +35,28 @@ class TaskFiles:
         system, root = self._systems[uri]
         return system, root.rstrip("/") + path[start.end() :]
 
+    def look_up(self, path: str) -> FileInfo:
+        """The kind, size and time of ``path``."""
+        system, place = self._locate(path)
+        return system.get_file_info(place)
+
     def kind(self, path: str) -> FileType:
         """Whether ``path`` is a file, a folder or nothing."""
-        system, place = self._locate(path)
-        return system.get_file_info(place).type
+        return self.look_up(path).type
 
-    def entries(self, folder: str) -> list[FileInfo]:
-        """The name, kind, size and time of everything directly in ``folder``."""
+    def entries(self, folder: str) -> Iterator[FileInfo]:
+        """Everything directly in ``folder``, with as much as its file system tells in a listing.
+
+        Remote stores give sizes and times along with the names. A mounted folder would need a call for each file,
+        so only its names are streamed, and all but subfolders are of unknown kind until they are looked up.
+        """
         system, place = self._locate(folder)
-        return system.get_file_info(FileSelector(place))
+        if not isinstance(system, LocalFileSystem):
+            yield from system.get_file_info(FileSelector(place))
+            return
+        with os.scandir(place) as names:
+            for entry in names:
+                yield FileInfo(entry.path, FileType.Directory if entry.is_dir() else FileType.Unknown)
 
     def open(self, path: str) -> pa.NativeFile:
         """The file, for reading at any offset."""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import islice
+from itertools import chain, islice
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileType
+from pyarrow.fs import FileInfo, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,48 +18,81 @@ from stationqc.sources.scratch import materialize_counted
 
 # A task opens so many of the subfolders that it finds itself, and hands the others back to be shared out.
 OWN_SUBFOLDERS = 64
+# The same for files whose size and time must be looked up one by one.
+OWN_LOOKUPS = 10_000
 
 _FOLDERS_PER_TASK = 1000
-_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64(), "micros": pa.int64()})
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "micros": pa.int64()})
 
 
-def _walk(folders: list[str]) -> Iterator[tuple[str, int | None, int | None]]:
-    """The files below ``folders``, and without a size the subfolders that are left for others."""
-    store, waiting = TaskFiles(), deque(folders)
-    for _ in range(len(folders) + OWN_SUBFOLDERS):
+class _Entry(NamedTuple):
+    """A file, or without a size a file or folder that is left for another task."""
+
+    path: str
+    is_folder: bool = False
+    size: int | None = None
+    micros: int | None = None
+
+
+def _if_file(path: str, found: FileInfo) -> Iterator[_Entry]:
+    if found.is_file:
+        yield _Entry(path, size=found.size, micros=found.mtime_ns // 1000)
+
+
+def _walk(store: TaskFiles, folders: Iterable[str], lookups: int) -> Iterator[_Entry]:
+    waiting = deque(folders)
+    for _ in range(len(waiting) + OWN_SUBFOLDERS):
         if not waiting:
             return
         folder = waiting.popleft()
         for entry in store.entries(folder):
             if entry.base_name.startswith((".", "_")) or entry.base_name.endswith("._COPYING_"):
                 continue
-            if entry.is_file:
-                yield f"{folder}/{entry.base_name}", entry.size, entry.mtime_ns // 1000
-            elif entry.type == FileType.Directory:
-                waiting.append(f"{folder}/{entry.base_name}")
-    yield from ((folder, None, None) for folder in waiting)
+            path = f"{folder}/{entry.base_name}"
+            if entry.type == FileType.Directory:
+                waiting.append(path)
+            elif entry.type != FileType.Unknown:
+                yield from _if_file(path, entry)
+            elif lookups:
+                lookups -= 1
+                yield from _if_file(path, store.look_up(path))
+            else:
+                yield _Entry(path)
+    yield from (_Entry(folder, is_folder=True) for folder in waiting)
+
+
+def _explored(waiting: DataFrame, lookups: int) -> DataFrame:
+    """What is found by opening each waiting folder and looking up each waiting file."""
 
+    def explore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = TaskFiles()
+        for batch in batches:
+            given = [_Entry(**row) for row in batch.to_pylist()]
+            files = (_if_file(entry.path, store.look_up(entry.path)) for entry in given if not entry.is_folder)
+            folders = (entry.path for entry in given if entry.is_folder)
+            entries = chain(chain.from_iterable(files), _walk(store, folders, lookups))
+            while part := list(islice(entries, 10_000)):
+                yield pa.record_batch(list(zip(*part)), _ENTRY)
 
-def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries = _walk(batch["path"].to_pylist())
-        while part := list(islice(entries, 10_000)):
-            yield pa.record_batch(list(zip(*part)), _ENTRY)
+    return waiting.mapInArrow(explore, "path string, is_folder boolean, size long, micros long")
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, lookups: int = OWN_LOOKUPS) -> DataFrame:
     """``path``, ``size`` and ``modified`` of every file below ``folder``, as they were when this was called.
 
     Empty files are listed like all others. As in Spark's own sources, names that start with a dot or an underscore
-    are hidden, and so are uploads that are still ``._COPYING_``. The entries of one folder are fetched by one task;
-    many folders are shared among many.
+    are hidden, and so are uploads that are still ``._COPYING_``. Many folders are shared among many tasks. The names
+    in one folder are fetched by one, but where sizes and times do not come with them, many tasks look these up,
+    about ``lookups`` each. A file that goes away meanwhile is left out.
     """
-    waiting, found = spark.range(1, numPartitions=1).select(F.lit(Folder(spark, folder).qualified).alias("path")), []
+    top = F.lit(Folder(spark, folder).qualified).alias("path"), F.lit(True).alias("is_folder")
+    waiting, found = spark.range(1, numPartitions=1).select(*top), []
     while True:
-        entries = waiting.mapInArrow(_list_folders, "path string, size long, micros long")
-        entries, count, n_files = materialize_counted(entries, "listing", F.count("size"))
+        figures = F.count("size"), F.count_if("is_folder")
+        entries, count, n_files, n_folders = materialize_counted(_explored(waiting, lookups), "listing", *figures)
         found.append(entries.where("size IS NOT NULL"))
-        if not (n_folders := count - n_files):
+        if not (n_waiting := count - n_files):
             return reduce(DataFrame.union, found).select("path", "size", F.timestamp_micros("micros").alias("modified"))
-        tasks = max(min(n_folders, spark.sparkContext.defaultParallelism), n_folders // _FOLDERS_PER_TASK)
-        waiting = entries.where("size IS NULL").select("path").repartition(tasks)
+        full_tasks = n_folders // _FOLDERS_PER_TASK + (n_waiting - n_folders) // lookups
+        tasks = max(min(n_waiting, spark.sparkContext.defaultParallelism), full_tasks)
+        waiting = entries.where("size IS NULL").select("path", "is_folder").repartition(tasks)

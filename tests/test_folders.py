@@ -3,10 +3,12 @@
 import os
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
-from stationqc.sources import deliveries, named_files
+from stationqc.sources import deliveries, listing, named_files
 from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.filesystem import Folder, TaskFiles
 from stationqc.sources.listing import OWN_SUBFOLDERS, list_files
@@ -53,6 +55,30 @@ def test_a_wide_and_deep_tree_is_listed_by_many_tasks(spark, tmp_path):
     assert len(found.inputFiles()) > 2
 
 
+def test_many_tasks_look_up_the_files_of_one_flat_folder(spark, tmp_path):
+    names = [*(f"{number}.dat" for number in range(400)), "below/deep.dat"]
+    (tmp_path / "below").mkdir()
+    for size, name in enumerate(names):
+        (tmp_path / name).write_bytes(bytes(size))
+        os.utime(tmp_path / name, (0, 1_000_000 + size))
+        (tmp_path / f"{name}.gone").symlink_to(tmp_path / "nothing")
+    found = list_files(spark, str(tmp_path), lookups=40)
+    expected = sorted((f"file:{tmp_path}/{name}", size, 1_000_000 + size) for size, name in enumerate(names))
+    assert tuples(found.select("path", "size", F.unix_seconds("modified"))) == expected
+    sizes_by_task = (pq.read_table(part)["size"].drop_null() for part in found.inputFiles())
+    assert max(map(len, sizes_by_task)) <= 45
+
+
+def test_a_store_that_lists_sizes_with_names_needs_no_lookups(tmp_path, monkeypatch):
+    (tmp_path / "raw/below").mkdir(parents=True)
+    (tmp_path / "raw/empty").touch()
+    (tmp_path / "raw/below/file").write_text("abc")
+    remote = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    monkeypatch.setattr(TaskFiles, "_locate", lambda _, path: (remote, path))
+    found = listing._walk(TaskFiles(), ["raw"], lookups=0)
+    assert {entry.path: entry.size for entry in found} == {"raw/empty": 0, "raw/below/file": 3}
+
+
 def test_thousands_of_empty_files_cost_the_main_process_no_more_than_one(spark, tmp_path, monkeypatch):
     def count_files():
         return logger_headers(read_deliveries(spark, str(tmp_path))).where("header IS NULL").count()
