@@ -8,6 +8,7 @@ pages, which arrive in the order of their first keys, so the merge holds one pag
 from __future__ import annotations
 
 import heapq
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
@@ -25,7 +26,9 @@ from stationqc.llm.words import PerText, Words, bounds_of, run_starts, split_byt
 NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 BLOCK_BYTES = 96 << 20
 PAGE_BYTES = 1 << 18
+PASSAGE_BYTES = 1 << 21
 
+_TERM_END = re.compile(rb"[%s]|\Z" % re.escape(NOT_LETTERS))
 _POSTING = np.dtype([("source", "<i8"), ("count", "<i8")])
 _DICTIONARY_ENTRY_BYTES = 120
 _RUNS_SUMMED_AT_ONCE = 256
@@ -44,6 +47,15 @@ def _values(array: pa.Array) -> list:
     return array.to_numpy(zero_copy_only=False).tolist()
 
 
+def _passages(text: pa.Buffer, passage_bytes: int) -> Iterator[pa.Array]:
+    """Parts of a text that exceed ``passage_bytes`` by one term at most and cut none, without a copy."""
+    start = 0
+    while start < len(text):
+        end = _TERM_END.search(text, start + passage_bytes).start()
+        yield split_bytes(text[start:end], np.array([0, end - start]))
+        start = end
+
+
 class Block:
     """The postings of the documents that a task has read since it last spilled."""
 
@@ -59,19 +71,41 @@ class Block:
         self.size += (len(dictionary) - known) * _DICTIONARY_ENTRY_BYTES
         return np.array(numbers, np.int32)
 
-    def add(self, rows: pa.RecordBatch) -> None:
-        """Post the term, the group and the count of every distinct term of each document."""
-        words, known = Words(rows["text"], NOT_LETTERS), len(self._terms)
-        if not len(words.starts):
-            return
+    def _term_numbers(self, texts: pa.Array) -> PerText:
+        words, known = Words(texts, NOT_LETTERS), len(self._terms)
         letters = words.data.lower().translate(None, NOT_LETTERS)
         spelled = split_bytes(letters, bounds_of(words.lengths)).view(pa.binary()).dictionary_encode()
         terms = self._numbers(self._terms, _values(spelled.dictionary))
-        groups = self._numbers(self._groups, zip(_values(rows["lang"]), _values(rows["source_key"])))
-        found = PerText(spelled.indices.to_numpy().astype(np.int64), words.bounds)
-        cells, counts = np.unique(found.values * len(rows) + found.owners, return_counts=True)
-        self._postings.append(np.stack([terms[cells // len(rows)], groups[cells % len(rows)], counts], dtype=np.int32))
-        self.size += self._postings[-1].nbytes + pc.binary_length(spelled.dictionary).to_numpy()[terms >= known].sum()
+        self.size += pc.binary_length(spelled.dictionary).to_numpy()[terms >= known].sum()
+        return PerText(terms.astype(np.int64)[spelled.indices.to_numpy()], words.bounds)
+
+    def _post(self, rows: pa.RecordBatch, terms: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> None:
+        if len(terms):
+            groups = self._numbers(self._groups, zip(_values(rows["lang"]), _values(rows["source_key"])))
+            self._postings.append(np.stack([terms, groups[owners], counts], dtype=np.int32))
+            self.size += self._postings[-1].nbytes
+
+    def _add_long(self, row: pa.RecordBatch, passage_bytes: int) -> None:
+        counts = np.zeros(0, np.int64)
+        for passage in _passages(row["text"][0].as_buffer(), passage_bytes):
+            found = self._term_numbers(passage).values
+            counts = np.pad(counts, (0, len(self._terms) - len(counts)))
+            np.add.at(counts, found, 1)
+        terms = np.flatnonzero(counts)
+        self._post(row, terms, np.zeros_like(terms), counts[terms])
+
+    def add(self, rows: pa.RecordBatch, passage_bytes: int = PASSAGE_BYTES) -> None:
+        """Post the term, the group and the count of every distinct term of each document.
+
+        A text beyond ``passage_bytes`` is counted passage by passage, and still posts each of its terms once.
+        """
+        is_long = pc.binary_length(rows["text"]).fill_null(0).to_numpy() > passage_bytes
+        for place in np.flatnonzero(is_long):
+            self._add_long(rows[place : place + 1], passage_bytes)
+        if len(short := rows.filter(~is_long) if is_long.any() else rows):
+            found = self._term_numbers(short["text"])
+            cells, counts = np.unique(found.values * len(short) + found.owners, return_counts=True)
+            self._post(short, *np.divmod(cells, len(short)), counts)
 
     def _entries(self) -> pa.RecordBatch:
         groups = sorted(self._groups)
@@ -183,14 +217,16 @@ def term_frequencies(
     of ``docs`` (``text``, ``lang``, ``source``) is a document, a repeated one too, and a null reads as the empty
     string. Texts and terms of any length count whole. An empty table has no terms.
 
-    A task spills when it holds ``block_bytes``. There are as many ``shards`` as shuffle partitions unless given.
+    A task spills when it holds ``block_bytes``, but only between documents: a long text is split into terms 2 MB
+    at a time, and needs room for its distinct ones. There are as many ``shards`` as shuffle partitions unless given.
     """
+    passage_bytes = min(block_bytes, PASSAGE_BYTES)
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = Block()
-        for rows in row_pieces(batches, min(block_bytes, 1 << 21)):
-            block.add(rows)
+        for rows in row_pieces(batches, passage_bytes):
+            block.add(rows, passage_bytes)
             if block.size >= block_bytes:
                 yield from block.spill(shards, page_bytes)
                 block = Block()

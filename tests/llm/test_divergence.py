@@ -1,13 +1,14 @@
 """The term index and the audit against counting in plain Python. All texts are made up."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationqc.llm.batches import batch_from_bytes
@@ -97,6 +98,37 @@ def test_a_block_spills_one_sorted_run_for_each_shard():
     assert sorted(sum(runs.values(), [])) == sorted(expected)
 
 
+def one_source(texts):
+    group = {"lang": [b""] * len(texts), "source_key": [0] * len(texts)}
+    return pa.record_batch({"text": pa.array(texts, pa.string()), **group})
+
+
+def documents_and_counts(block):
+    pages = (batch_from_bytes(page.as_py()) for spilled in block.spill(1, 1 << 20) for page in spilled["page"])
+    entries = (entry.values() for page in pages for entry in page.to_pylist())
+    return {key[:-1].decode(): (documents, np.frombuffer(postings, "<i8")[1]) for key, documents, postings in entries}
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("aAé😀 1]\\\x00\n", max_size=30), min_size=1, max_size=5), st.integers(1, 20))
+def test_passages_cut_no_term_and_count_no_document_twice(texts, passage_bytes):
+    block, terms = Block(), list(map(terms_of, texts))
+    block.add(one_source(["before", *texts])[1:], passage_bytes)
+    counts = Counter(sum(terms, []))
+    assert documents_and_counts(block) == {term: (sum(term in own for own in terms), n) for term, n in counts.items()}
+
+
+def test_a_very_long_text_is_counted_in_less_memory_than_it_takes():
+    paragraph, block = prose(Random(4), 2000) + "\n", Block()
+    rows = one_source([paragraph * 1000])
+    tracemalloc.start()
+    block.add(rows, passage_bytes=1 << 18)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < rows.nbytes / 2
+    assert documents_and_counts(block) == {term: (1, 1000 * n) for term, n in Counter(terms_of(paragraph)).items()}
+
+
 @given(st.lists(st.sets(st.binary(max_size=2), max_size=30), max_size=6), st.integers(1, 5))
 def test_the_merge_sorts_and_holds_one_page_of_each_run(runs, length):
     pages = [(sorted(keys)[at : at + length], run) for run, keys in enumerate(runs) for at in range(0, 30, length)]
