@@ -14,6 +14,7 @@ from stationqc import queries
 from stationqc.channels import CHANNELS, LONGWAVE_CHANNELS, MissingColumnsError
 from stationqc.jobs import extracts, ingest, product, quarantine, table_files
 from stationqc.jobs.archive import CleanedFiles, LoggerArchive
+from stationqc.jobs.growing import GrowingFiles
 from stationqc.jobs.reading_store import ReadingStore
 from stationqc.operators.dedup import CSV_ORDER, FILE_ORDER, RECORD_ORDER
 from stationqc.operators.gaps import SHORT_GAP_SLOTS
@@ -152,6 +153,12 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     print(LoggerArchive(spark, args.output).load(read_deliveries(spark, args.input), run, args.batches), "files loaded")
 
 
+def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load only what loggers have appended to their files since the last run; safe to stop and repeat."""
+    taken = GrowingFiles(spark, args.output).load(args.input, args.skip_lines)
+    print(f"{taken.files} files with {taken.new_bytes} new bytes loaded, {taken.restarted} of them begun anew")
+
+
 def _redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one cleaned output per logger file name, replacing those that came again."""
     print(CleanedFiles(spark, args.output).load(read_deliveries(spark, args.input)), "outputs written")
@@ -284,6 +291,7 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--last-day", required=True, type=date.fromisoformat)
     extract.add_argument("--channels", nargs="+", choices=CHANNELS, default=LONGWAVE_CHANNELS, metavar="CHANNEL")
     job("archive", _archive).add_argument("--batches", type=int, default=1, help="steps in which to save progress")
+    job("tail", _tail, raw_files)
     job("redeliver", _redeliver)
     job("upsert", _upsert, stores)
     job("merge", _merge, stores)

@@ -153,6 +153,13 @@ def logger_records(
     return drop_invalid_times(_timed(lines)).selectExpr(*_record_columns(channels))
 
 
+def parsed_lines(files: DataFrame, skip_lines: int = PREAMBLE_LINES) -> DataFrame:
+    """Every line of listed files, with ``path`` and the columns of :func:`logger_records`; only records have a time."""
+    lines = _timed(_numbered_lines(with_layout(_opened(files)), 0))
+    timed = lines.withColumn("ts", F.when(F.col("line_no") > skip_lines, F.col("ts")))
+    return timed.selectExpr("path", *_record_columns(CHANNELS))
+
+
 def stored_records_and_headers(files: DataFrame, skip_lines: int = PREAMBLE_LINES) -> tuple[DataFrame, DataFrame]:
     """:func:`logger_records` and :func:`logger_headers` from one pass over the files."""
     lines = _timed(_numbered_lines(with_layout(_opened(files)), skip_lines, mark_end=True))

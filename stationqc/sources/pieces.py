@@ -20,6 +20,9 @@ from stationqc.sources.filesystem import TaskFiles
 SPLIT_BYTES_SETTING = "spark.stationqc.splitBytes"
 DEFAULT_SPLIT_BYTES = 8 << 20
 
+# Where to resume a file: the start of a record beyond its head, the records before that, and the head's length.
+BOOKMARK = ("bytes_done", "records_done", "head_bytes")
+
 Scanner = Callable[[pa.NativeFile, int, int, int], RangeScan]
 
 _SPLITS_PER_TASK = 8
@@ -28,6 +31,7 @@ _BATCH_BYTES = 1 << 22
 _RANGE = pa.schema(
     {
         "path": pa.string(),
+        "records_done": pa.int64(),
         "split": pa.int64(),
         "counts": pa.list_(pa.int64()),
         "starts": pa.list_(pa.list_(pa.int64())),
@@ -35,6 +39,7 @@ _RANGE = pa.schema(
         "leaves_open": pa.list_(pa.bool_()),
     }
 )
+_PIECE_START = ("_begin", "records_before", "_head_end")
 _SO_FAR = "OVER (PARTITION BY path ORDER BY split)"
 _BEFORE = "OVER (PARTITION BY path ORDER BY split ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
@@ -49,9 +54,10 @@ def _scanned_ranges(files: DataFrame, scan: Scanner, head_records: int, split_by
             summary = part | found._asdict() | {"counts": list(map(len, found.starts)), "starts": firsts}
             yield pa.RecordBatch.from_pylist([summary], _RANGE)
 
-    splits = files.selectExpr("path", "size", f"explode(sequence(0L, size - 1, {split_bytes}L)) AS split")
+    split = f"explode(sequence(bytes_done, size - 1, {split_bytes}L)) AS split"
+    splits = files.selectExpr("path", "size", "records_done", split)
     schema = "counts array<long>, starts array<array<long>>, closes boolean, leaves_open array<boolean>"
-    return splits.repartition(tasks).mapInArrow(summarize, f"path string, split long, {schema}")
+    return splits.repartition(tasks).mapInArrow(summarize, f"path string, records_done long, split long, {schema}")
 
 
 def _true_cases(ranges: DataFrame) -> DataFrame:
@@ -61,12 +67,12 @@ def _true_cases(ranges: DataFrame) -> DataFrame:
     closed_after = f"coalesce(lead(closes) IGNORE NULLS {_SO_FAR}, false)"
     case = f"int(2 * pmod(coalesce({settled}, 0) + flips, 2)) + int({closed_after})"
     judged = ranges.withColumn("flips", F.expr(flips)).withColumn("which", F.expr(case))
-    return judged.selectExpr("path", "split", "counts[which] AS count", "starts[which] AS starts")
+    return judged.selectExpr("path", "records_done", "split", "counts[which] AS count", "starts[which] AS starts")
 
 
 def _piece_limits(ranges: DataFrame, head_records: int) -> DataFrame:
     """A piece begins with the file, and with the first record of each range that lies beyond the file's head."""
-    numbered = ranges.withColumn("records_before", F.expr(f"coalesce(sum(count) {_BEFORE}, 0)"))
+    numbered = ranges.withColumn("records_before", F.expr(f"records_done + coalesce(sum(count) {_BEFORE}, 0)"))
     after_head = F.expr(f"get(starts, int(greatest({head_records} - records_before, -1)))")
     headed = numbered.withColumn("_head_end", F.max(after_head).over(Window.partitionBy("path")))
     pieces = headed.where(f"split = 0 OR count > 0 AND records_before >= {head_records}")
@@ -101,22 +107,26 @@ def in_pieces(files: DataFrame, scan: Scanner, head_records: int) -> DataFrame:
 
     ``head`` gives every piece but the first the bytes of its file's first ``head_records`` records. Files that have
     a ``payload`` stay whole. Others are read from their ``path``, up to the ``size`` that they were listed with, in
-    pieces of about ``spark.stationqc.splitBytes``; only a single longer record makes a longer piece.
+    pieces of about ``spark.stationqc.splitBytes``; only a single longer record makes a longer piece. Files that have
+    the columns of a :data:`BOOKMARK` are read from there on.
     """
-    whole = {"records_before": F.lit(0).cast("long")}
+    zero = F.lit(0).cast("long")
     if "payload" in files.columns:
-        return files.withColumns({**whole, "head": F.lit(b"")})
-    spark = files.sparkSession
+        return files.withColumns({"records_before": zero, "head": F.lit(b"")})
+    if "bytes_done" not in files.columns:
+        files = files.withColumns(dict.fromkeys(BOOKMARK, zero))
+    spark, unread = files.sparkSession, F.col("size") - F.col("bytes_done")
     split_bytes = 2 * math.ceil(int(spark.conf.get(SPLIT_BYTES_SETTING, str(DEFAULT_SPLIT_BYTES))) / 2)
-    count, total, largest = (figure or 0 for figure in files.selectExpr("count(*)", "sum(size)", "max(size)").first())
+    count, total, largest = (figure or 0 for figure in files.agg(F.count("*"), F.sum(unread), F.max(unread)).first())
     task_bytes = _SPLITS_PER_TASK * max(split_bytes, DEFAULT_SPLIT_BYTES)
     to_fill_cores = min(count + total // split_bytes, spark.sparkContext.defaultParallelism)
     tasks = max(1, to_fill_cores, (total + count * _OPEN_COST_BYTES) // task_bytes)
     if largest > split_bytes:
-        ranges = _scanned_ranges(files.where(F.col("size") > split_bytes), scan, head_records, split_bytes, tasks)
+        ranges = _scanned_ranges(files.where(unread > split_bytes), scan, head_records, split_bytes, tasks)
         pieces = files.join(_piece_limits(_true_cases(ranges), head_records), "path", "left")
-        pieces = pieces.withColumn("records_before", F.zeroifnull("records_before"))
     else:
-        pieces = files.withColumns(whole | dict.fromkeys(["_head_end", "_begin", "_end"], F.lit(None).cast("long")))
+        pieces = files.withColumns(dict.fromkeys([*_PIECE_START, "_end"], F.lit(None).cast("long")))
+    starts = {name: F.coalesce(name, resumed) for name, resumed in zip(_PIECE_START, BOOKMARK)}
+    pieces = pieces.withColumns(starts).drop(*BOOKMARK)
     columns = pieces.drop("_head_end", "_begin", "_end").schema.toNullable().toDDL()
     return pieces.repartition(tasks).mapInArrow(_read_pieces, f"{columns}, head binary, payload binary")
