@@ -329,5 +329,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.run(session_builder(f"stationqc {args.command}").getOrCreate(), args)
-    except (MissingColumnsError, FileExistsError, RepeatedNumberError) as refusal:
+    except (MissingColumnsError, FileExistsError, NotADirectoryError, RepeatedNumberError) as refusal:
         raise SystemExit(f"stationqc: {refusal}") from refusal

@@ -48,7 +48,8 @@ class GrowingFiles:
     No record is lost when a file goes away, or when another takes its name: that one is a new edition, and is read
     from its start. Only an edition with the same ``file_id``, as under a delivery number, replaces the earlier one.
     Editions are told apart by a bookmark's seal, so a correction in the middle of a large file goes unseen; use
-    :class:`~stationqc.jobs.archive.CleanedFiles` for files that are edited. A store has one writer at a time.
+    :class:`~stationqc.jobs.archive.CleanedFiles` for files that are edited. A renamed file counts as a new one, so its
+    records come twice, as after a repeated download. A store has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

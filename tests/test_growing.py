@@ -119,3 +119,5 @@ def test_an_empty_folder_adds_nothing_and_an_absent_one_is_an_error(spark, tmp_p
     assert store.load(str(tmp_path)) == Growth() and store.records().isEmpty()
     with pytest.raises(NotADirectoryError):
         store.load(str(tmp_path / "absent"))
+    with pytest.raises(SystemExit, match="absent is no folder"):
+        main(["tail", str(tmp_path / "absent"), str(tmp_path / "store")])
