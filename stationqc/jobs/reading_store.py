@@ -67,7 +67,8 @@ class ReadingStore:
 
     def _apply(self, incoming: DataFrame, periods: Periods, replaces_if: str) -> int | None:
         version = self.table.current().number + 1
-        both = incoming.alias("new").join(self.table.read_during(periods).alias("old"), READING_KEYS, "left")
+        stored = self.table.read_during(periods).hint("merge")
+        both = incoming.alias("new").join(stored.alias("old"), READING_KEYS, "left")
         winners = both.where(replaces_if).selectExpr(
             *READING_KEYS,
             "greatest(new.seq, old.seq) AS seq",

@@ -59,7 +59,7 @@ class KeyedTable(VersionedTable):
         """
         changes = rows.withColumn("_removed", F.lit(False))
         if outdated is not None:
-            gone = outdated.select(*{*self._keys, self.layout.column}).join(rows, self._keys, "left_anti")
+            gone = outdated.select(*{*self._keys, self.layout.column}).join(rows.hint("merge"), self._keys, "left_anti")
             changes = changes.unionByName(gone.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
         before = self.current()
         written = self._write(changes.withColumn("_update", F.lit(before.number + 1).cast("bigint")))

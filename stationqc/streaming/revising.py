@@ -29,12 +29,15 @@ from stationqc.streaming.job import StreamJob
 def _station_hours(rows: DataFrame, time: str = "ts", before: int = 0, after: int = 0) -> DataFrame:
     """The numbered hours in which each station has ``rows``, and so many hours ``before`` and ``after`` these."""
     own = rows.select("station", step_number(time, HOUR).alias("hour")).distinct()
-    return own.withColumn("hour", F.explode(F.sequence(F.col("hour") - before, F.col("hour") + after)))
+    if not (before or after):
+        return own
+    return own.withColumn("hour", F.explode(F.sequence(F.col("hour") - before, F.col("hour") + after))).distinct()
 
 
 def _within(rows: DataFrame, station_hours: DataFrame, time: str = "ts") -> DataFrame:
     placed = rows.withColumn("hour", step_number(time, HOUR))
-    return placed.join(station_hours, ["hour", "station"], "left_semi").select(rows.columns)
+    # Spark judges the hours by the size of the batch's compressed files, and would broadcast millions of them.
+    return placed.join(station_hours.hint("merge"), ["hour", "station"], "left_semi").select(rows.columns)
 
 
 class LatestReadingsStream(StreamJob):

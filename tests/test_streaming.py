@@ -26,7 +26,7 @@ from stationqc.streaming.revising import (
     ObservationMatchStream,
 )
 from tests.building import MONDAY, arrow_table, frame, logger_text, record, records, rules, slot_time, tuples
-from tests.inspecting import stored_rows
+from tests.inspecting import executed_plans, stored_rows
 
 DAILY = ByTime(days=1)
 
@@ -177,3 +177,16 @@ def test_ingest_survives_broken_files_and_changing_layouts(replay):
     files = [(n, "A_T.dat", ts + timedelta(days=n), payload) for n, payload in enumerate(payloads)]
     stored = replay(IngestStream, in_thirds(LOGGER_FILES_SCHEMA, files))
     assert tuples(stored, "file_id", "ts", AIR) == [(0, ts, "1"), (1, ts, "2")]
+
+
+def test_neither_readings_nor_their_hours_are_broadcast(spark, tmp_path, rows):
+    job = LongwaveScreenStream(spark, str(tmp_path / "job"))
+
+    def two_batches():
+        for number in range(2):
+            pq.write_table(arrow_table(RECORDS_SCHEMA, rows[number::2]), tmp_path / f"{number}.parquet")
+            job.process(spark.read.parquet(f"{tmp_path}/{number}.parquet"), number)
+        return job.result()
+
+    plans = "\n".join(executed_plans(spark, two_batches))
+    assert "Join" in plans and "Broadcast" not in plans
