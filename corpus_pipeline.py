@@ -70,7 +70,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     place, and of rows that share one the longest counts. Of equally long pieces, the lesser id is placed first.
     """
     use_small_batches(spark)
-    return sequence_plan(docs, MAX_PER_SOURCE)
+    # One document of each linked group is left by now, so a second Jaccard join would find no link.
+    return sequence_plan(docs, MAX_PER_SOURCE, exact_groups=False)
 
 
 STAGES = [

@@ -62,7 +62,8 @@ def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int, max_per_sour
 def _pack_shard(pieces: pd.DataFrame, capacity: int, max_per_source: int) -> pd.DataFrame:
     """Pack longest first, but start with the largest set of pieces that all need a sequence of their own.
 
-    Coming last, the short ones among these would each open a sequence that nothing is left to fill.
+    Coming last, the short ones among these would each open a sequence that nothing is left to fill. Starting with
+    the other of the largest source and cluster, or with all pieces that share a cluster, wins if it saves a sequence.
     """
     pieces = pieces.sort_values(["n_tokens", "doc_id", "token_start"], ascending=[False, True, True], ignore_index=True)
     pieces = pieces.assign(**{name: pd.factorize(pieces[name])[0] for name in ("source", "cluster")})
@@ -70,11 +71,15 @@ def _pack_shard(pieces: pd.DataFrame, capacity: int, max_per_source: int) -> pd.
     def most_common(name: str) -> pd.Index:
         return pieces.index[pieces[name].isin(pieces[name][pieces[name] >= 0].mode()[:1])]
 
-    seeds = max(most_common("source")[::max_per_source], most_common("cluster"), key=len)
-    pieces = pieces.loc[seeds.append(pieces.index.difference(seeds))]
-    described = pieces[["n_tokens", "source", "cluster"]].to_numpy().tolist()
-    numbers, offsets = zip(*best_fit(described, capacity, max_per_source))
-    placed = pieces.assign(sequence_id=pieces["shard"] * 2**32 + numbers, sequence_start=offsets)
+    def packed(first: pd.Index) -> pd.DataFrame:
+        ordered = pieces.loc[first.append(pieces.index.difference(first))]
+        described = ordered[["n_tokens", "source", "cluster"]].to_numpy().tolist()
+        numbers, offsets = zip(*best_fit(described, capacity, max_per_source))
+        return ordered.assign(sequence_id=ordered["shard"] * 2**32 + numbers, sequence_start=offsets)
+
+    seeds = sorted([most_common("source")[::max_per_source], most_common("cluster")], key=len, reverse=True)
+    clustered = pieces.index[(pieces["cluster"] >= 0) & pieces.duplicated("cluster", keep=False)]
+    placed = min(map(packed, [*seeds, clustered]), key=lambda plan: plan["sequence_id"].nunique())
     return placed[list(PLACEMENT_COLUMNS)]
 
 

@@ -58,15 +58,16 @@ def quality_model_of_texts(docs: DataFrame, data_dir: str) -> QualityModel:
     return quality_model(stored_statistics(examples), data_dir)
 
 
-def sequence_plan(docs: DataFrame, max_per_source: int = MAX_PER_SOURCE, exact_groups: bool = False) -> DataFrame:
-    """Pack the tokens and end ids of ``docs`` into sequences of 2,048, mixing sources and parting likely copies.
+def sequence_plan(docs: DataFrame, max_per_source: int = MAX_PER_SOURCE, exact_groups: bool = True) -> DataFrame:
+    """Pack the tokens and end ids of ``docs`` into sequences of 2,048, mixing sources and parting near duplicates.
 
-    With ``exact_groups``, the Jaccard join names the copies, so that no two near duplicates can share a sequence.
+    No sequence holds two documents of a group that a Jaccard index of 0.8 over five-word shingles links. Without
+    ``exact_groups`` only texts with the same least shingle are parted, which is for a corpus already rid of such links.
     """
     n_tokens = (Encoder.from_file(tokenizer_file(TOKENIZER)).count_tokens() + 1).alias("n_tokens")
     if exact_groups:
         clusters = near_duplicate_groups(docs).selectExpr("doc_id", "component_id AS cluster")
-        described = docs.select("doc_id", "source", n_tokens).join(clusters, "doc_id")
+        described = docs.select("doc_id", "source", n_tokens).join(clusters.hint("merge"), "doc_id")
     else:
         described = docs.select("doc_id", "source", n_tokens, copy_signature("text").alias("cluster"))
     return pack_documents(described, max_per_source=max_per_source)
@@ -149,7 +150,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, max_per_source: int = MAX_PER_SOURCE, exact_groups: bool = False
+    spark: SparkSession, data_dir: str, max_per_source: int = MAX_PER_SOURCE, exact_groups: bool = True
 ) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return sequence_plan(read_table(spark, data_dir, "documents"), max_per_source, exact_groups)

@@ -92,3 +92,12 @@ def test_the_limit_for_a_source_can_be_raised_and_linked_documents_never_meet(sp
     plan = sequence_plan(docs.selectExpr("*", "'only' AS source"), max_per_source=100, exact_groups=True).toPandas()
     assert plan["sequence_id"][plan["doc_id"] < len(chain)].is_unique
     assert plan["sequence_id"].nunique() == len(chain) and plan["sequence_id"].value_counts().max() > 20
+
+
+def test_a_table_is_packed_with_every_link_kept_apart_by_default(spark, tmp_path):
+    words = prose(Random(2), 400).split()
+    chain = [" ".join(words[start : start + 100]) for start in range(0, 300, 10)]
+    docs = documents(spark, chain).selectExpr("doc_id", "text", "string(doc_id) AS source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    sequences = tuples(packed_sequences(spark, str(tmp_path)), "sequence_id")
+    assert len(set(sequences)) == len(sequences) == len(chain)
