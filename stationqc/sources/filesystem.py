@@ -63,6 +63,12 @@ class TaskFiles:
         system, place = self._locate(path)
         return system.open_input_file(place)
 
+    def create(self, path: str) -> pa.NativeFile:
+        """A new file for writing, with any folders that it needs."""
+        system, place = self._locate(path)
+        system.create_dir(posixpath.dirname(place))
+        return system.open_output_stream(place, compression=None)
+
     def rename(self, path: str, new_path: str) -> None:
         """Put a file in the place of ``new_path``, unless another attempt of the task has already done so."""
         (system, old), (_, new) = self._locate(path), self._locate(new_path)

@@ -14,5 +14,9 @@ TIME_HEADER = "TIMESTAMP"
 
 def channel_positions(header: Column, channels: Sequence[str]) -> Column:
     """For each channel, the index of the first header name equal to it, case ignored; -1 if none."""
-    names = F.transform(header, fold_case)
-    return F.transform(text_array(channels), lambda channel: (F.array_position(names, channel) - 1).cast("int"))
+
+    def positions(names: Column) -> Column:
+        return F.transform(text_array(channels), lambda channel: (F.array_position(names, channel) - 1).cast("int"))
+
+    # As the argument of an outer function, the names are folded once for a file, and not for each channel.
+    return F.transform(F.array(F.transform(header, fold_case)), positions)[0]

@@ -1,6 +1,6 @@
 """Writing one file per key under a name of its own, such as ``ME_Table1_final_output.csv``.
 
-Spark writes the files as drafts into a hidden subfolder. Tasks take even ranges of the rows, so a large file is
+The files are written as drafts into a hidden subfolder. Tasks take even ranges of the rows, so a large file is
 sorted and formatted in parts by many. Once all are complete, the executors join each file's parts and rename it
 into place. A stopped run therefore never leaves half a file under a final name, and a task may be repeated.
 """
@@ -12,9 +12,12 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,12 @@ _DRAFT_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
 _UNSAFE = re.compile(r"^[._]|[%/:\\\x00-\x1f]")
+# What is escaped in the name of a partition's folder.
+_UNSAFE_IN_FOLDER = re.compile(r"""["#%'*/:=?\\{\[\]^\x00-\x1f\x7f]""")
+
+
+def _escaped(text: str, unsafe: re.Pattern) -> str:
+    return unsafe.sub(lambda found: f"%{ord(found[0]):02X}", text)
 
 
 @dataclass(frozen=True)
@@ -55,7 +64,7 @@ class FileNames:
         folders = posixpath.dirname(draft).split("/")[-len(self.keys) :]
         values = (folder.partition("=")[2] for folder in folders)
         keys = {key: "" if value == NO_VALUE_FOLDER else unquote(value) for key, value in zip(self.keys, values)}
-        name = _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", self.template.format_map(keys))
+        name = _escaped(self.template.format_map(keys), _UNSAFE)
         return "/".join([*folders[: self.folders], name])
 
 
@@ -86,6 +95,36 @@ def _rename_drafts(spark: SparkSession, drafts: Folder, target_of: Callable[[str
         drafts.rename_files(target_of)
 
 
+def _texts_by_folder(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[str, bytes]]:
+    """For each run of a batch's lines that have the same keys, the folders of these keys and the text."""
+    for batch in batches:
+        rows = zip(zip(*(batch[key].to_pylist() for key in keys)), batch["line"].to_pylist())
+        for values, run in groupby(rows, itemgetter(0)):
+            names = (_escaped(value, _UNSAFE_IN_FOLDER) if value else NO_VALUE_FOLDER for value in values)
+            yield "/".join(map("=".join, zip(keys, names))), b"".join(line for _, line in run)
+
+
+def _draft_lines(arranged: DataFrame, drafts: str, keys: Sequence[str]) -> None:
+    """Have each task write its parts straight into ``drafts``.
+
+    Spark's own writer would have the main process commit them one folder after the other, which for many small
+    files takes longer than writing them. A repeated task puts its parts in the place of those it wrote before.
+    """
+
+    def draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, part = TaskFiles(), f"part-{TaskContext.get().partitionId():05d}-lines.txt"
+        for folder, texts in groupby(_texts_by_folder(batches, keys), itemgetter(0)):
+            unfinished = f"{drafts}/{folder}/_{uuid.uuid4().hex}"
+            with store.create(unfinished) as file:
+                file.writelines(text for _, text in texts)
+            store.rename(unfinished, f"{drafts}/{folder}/{part}")
+        yield from ()
+
+    ended = F.concat_ws("", "line", F.lit("\n")).cast("binary").alias("line")
+    lines = arranged.select(*(F.col(key).cast("string") for key in keys), ended)
+    lines.mapInArrow(draft, "part string").write.format("noop").mode("append").save()
+
+
 def _write(
     rows: DataFrame, path: str, names: FileNames, order: Sequence[str], keep_other_files: bool, **options: object
 ) -> None:
@@ -96,10 +135,14 @@ def _write(
     arranged = shared.sortWithinPartitions(*names.keys, *order)
     if options["format"] == "text":
         arranged = arranged.select(*names.keys, "line")
-    drafted = arranged.withColumn(_DRAFTS, F.lit(run))
+    by_tasks = can_join_parts and options["format"] == "text"
+    # Given no rows, Spark's writer only makes or replaces the table's folder.
+    drafted = (arranged.limit(0) if by_tasks else arranged).withColumn(_DRAFTS, F.lit(run))
     writer = drafted.write.mode("append") if keep_other_files else replacing(drafted, path)
     writer.options(**_DRAFT_OPTIONS).save(path, partitionBy=[_DRAFTS, *names.keys], **options)
     output, drafts = Folder(spark, path), f"{_DRAFTS}={run}"
+    if by_tasks:
+        _draft_lines(arranged, f"{output.qualified}/{drafts}", names.keys)
     if output.has(drafts):
         root = output.qualified
         _rename_drafts(spark, Folder(spark, output.child(drafts)), lambda draft: f"{root}/{names.place(draft)}")

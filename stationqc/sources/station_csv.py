@@ -60,8 +60,10 @@ def write_delivery_csv(
     layouts, n_files = materialize_counted(layouts, "layouts")
     values = F.concat(F.array(*CHANNELS), F.map_values("other_columns"))
     placed = join_summary(clean, layouts.drop("header"), ["file_id"], spread_by=["line_no"], at_most=n_files)
-    rows = placed.withColumn("values", values)
-    line = _csv_line(F.expr("array_prepend(transform(places, place -> values[place - 1]), string(ts))"))
+    # As the argument of an outer function, the values are put together once for a row, and not for each field.
+    picked = F.transform(F.array(values), lambda own: F.transform("places", lambda place: own[place - 1]))[0]
+    rows = placed.withColumn("fields", F.array_prepend(picked, F.col("ts").cast("string")))
+    line = _csv_line(F.col("fields"))
     first_lines = layouts.join(clean.select("station", "file_id").distinct(), "file_id")
     lines = rows.select(*names.keys, "ts", "line_no", line.alias("line")).unionByName(
         first_lines.selectExpr(*names.keys, "header AS line"), allowMissingColumns=True

@@ -215,3 +215,13 @@ def test_a_file_system_that_only_hadoop_reaches_is_read_and_written_too(spark, t
     for rows in ([("A", 0, "old"), ("B", 0, "old")], [("A", 0, "new")]):
         write_text_files(frame(spark, LINES, rows), f"{mounted}/out", FLAT, ["place"], keep_other_files=True)
     assert contents(tmp_path / "out") == {"A.txt": "new\n", "B.txt": "old\n"}
+
+
+def test_lines_need_no_commit_by_the_main_process_and_get_sparks_folder_names(spark, tmp_path):
+    stations = ["", "é 7+", *(f"a{mark}b" for mark in "\"#%'*/:=?\\{}[]^|<~\t\x7f")]
+    rows, names = frame(spark, LINES, [(station, 0, station) for station in stations]), FileNames(["station"], "x", 1)
+    plans = executed_plans(spark, lambda: write_text_files(rows, str(tmp_path / "out"), names, ["place"]) or rows)
+    assert not any("InsertIntoHadoopFsRelation" in plan and "rangepartitioning" in plan for plan in plans)
+    rows.drop("place").write.partitionBy("station").text(str(tmp_path / "plain"))
+    expected = {f"{os.path.dirname(name)}/x": text for name, text in contents(tmp_path / "plain").items()}
+    assert contents(tmp_path / "out") == expected and len(expected) == len(stations)
