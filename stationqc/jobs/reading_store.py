@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationqc.channels import CHANNELS
+from stationqc.channels import CHANNELS, select_channels
 from stationqc.functions.text import identifier
-from stationqc.operators.dedup import FILE_ORDER
+from stationqc.operators.columns import with_numbers
+from stationqc.operators.dedup import FILE_ORDER, RECORD_ORDER
+from stationqc.operators.sifting import KeyMarks, with_key_hash
 from stationqc.plans.readings import latest_readings
 from stationqc.sources.keyed import KeyedTable, Periods, touched_periods
 from stationqc.sources.logger_files import logger_records
@@ -18,6 +20,17 @@ from stationqc.sources.versioned import ByTime
 
 READING_KEYS = ["ts", "station"]
 
+_LOGGED_LATER = "old.seq IS NULL OR new.seq > old.seq"
+
+
+def _judged_keys(records: DataFrame, history: DataFrame) -> KeyMarks:
+    """Mark as ``_contested`` the keys of ``records`` that come twice or are already stored."""
+    new = records.selectExpr(*READING_KEYS, "true AS is_new")
+    old = history.selectExpr(*READING_KEYS, "false AS is_new")
+    keys = new.union(old).groupBy(*READING_KEYS).agg(F.count("*").alias("copies"), F.bool_or("is_new").alias("arrived"))
+    judged = with_key_hash(keys.where("arrived"), READING_KEYS)
+    return KeyMarks(judged, READING_KEYS, _contested=F.col("copies") > 1)
+
 
 class ReadingStore:
     """One row per station and time. An update reads only the hours that it touches, and writes only its winning rows.
@@ -54,7 +67,19 @@ class ReadingStore:
         some that hold all the records are already known.
         """
         periods = touched_periods(records) if periods is None else periods
-        return self._apply(latest_readings(records, self._channels), periods, "old.seq IS NULL OR new.seq > old.seq")
+        history = self.table.history_during(periods)
+        if not self.table.is_wide:
+            incoming = latest_readings(records, self._channels)
+            return self._store(self._winners(incoming, history, _LOGGED_LATER))
+        # Keys are hashed, so they must have the types of the stored ones.
+        typed = {"station": F.col("station").cast("string"), "ts": F.col("ts").cast("timestamp_ntz")}
+        records = select_channels(records, self._channels, RECORD_ORDER).withColumns(typed)
+        marks = _judged_keys(records, history)
+        new, old = (marks.mark(rows) for rows in (records, history))
+        rivals = latest_readings(new.where("_contested"), self._channels)
+        winners = self._winners(rivals, old.where("_contested"), _LOGGED_LATER)
+        unopposed = with_numbers(new.where("NOT _contested").select(records.columns), self._channels)
+        return self._store(winners.unionByName(unopposed, allowMissingColumns=True))
 
     def merge_files(self, files: DataFrame) -> int | None:
         """Let the records of raw logger files replace the stored rows of their times whole, or add them.
@@ -63,17 +88,21 @@ class ReadingStore:
         """
         records = logger_records(files, self._channels)
         incoming = materialize(latest_readings(records, self._channels, order=FILE_ORDER), "downloads")
-        return self._apply(incoming.withColumn("seq", F.lit(None).cast("bigint")), touched_periods(incoming), "true")
-
-    def _apply(self, incoming: DataFrame, periods: Periods, replaces_if: str) -> int | None:
-        version = self.table.current().number + 1
-        stored = self.table.read_during(periods).hint("merge")
-        both = incoming.alias("new").join(stored.alias("old"), READING_KEYS, "left")
-        winners = both.where(replaces_if).selectExpr(
+        history = self.table.history_during(touched_periods(incoming))
+        return self._store(self._winners(incoming.withColumn("seq", F.lit(None).cast("bigint")), history, "true"))
+
+    def _winners(self, incoming: DataFrame, history: DataFrame, replaces_if: str) -> DataFrame:
+        # From one stored row of a key to the next, `seq` never falls and `added_in` stays.
+        stored = history.groupBy(*READING_KEYS).agg(F.max("seq").alias("seq"), F.min("added_in").alias("added_in"))
+        both = incoming.alias("new").join(stored.hint("merge").alias("old"), READING_KEYS, "left")
+        return both.where(replaces_if).selectExpr(
             *READING_KEYS,
             "greatest(new.seq, old.seq) AS seq",
-            f"coalesce(old.added_in, {version}L) AS added_in",
-            f"{version}L AS changed_in",
+            "old.added_in",
             *(f"new.{identifier(name)}" for name in self._channels),
         )
-        return self.table.update(winners)
+
+    def _store(self, winners: DataFrame) -> int | None:
+        version = F.lit(self.table.current().number + 1).cast("bigint")
+        versions = {"added_in": F.coalesce("added_in", version), "changed_in": version}
+        return self.table.update(winners.withColumns(versions))

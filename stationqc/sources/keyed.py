@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationqc.functions.times import DAY, HOUR, step_number, step_start
+from stationqc.operators.sifting import repeat_marks, split_repeats
 from stationqc.sources.versioned import ByTime, VersionedTable, distinct_parts
 
 MAX_FOLDERS = 8
 MAX_PERIODS = 16
+# Rows of up to so many columns cost little more to shuffle than their keys.
+NARROW_COLUMNS = 10
 
 # Each period runs from the start of one numbered clock hour up to the start of another.
 Periods = Sequence[tuple[int, int]]
@@ -40,17 +43,27 @@ class KeyedTable(VersionedTable):
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], layout: ByTime) -> None:
         super().__init__(spark, folder, f"{schema}, _update bigint, _removed boolean", layout)
         self._keys = list(keys)
+        self.is_wide = len(self._columns) > NARROW_COLUMNS
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         return self._newest(self.current().folders if parts is None else map(str, parts), F.lit(True))
 
     def read_during(self, periods: Periods) -> DataFrame:
         """The current rows of these periods. Other partitions are not opened, and other row groups are skipped."""
+        return self._newest(*self._during(periods))
+
+    def history_during(self, periods: Periods) -> DataFrame:
+        """The rows of these periods that are on disk, outdated ones too. This takes no shuffle."""
+        parts, wanted = self._during(periods)
+        rows = self._rows_in(self.current().folders_of(map(int, parts))).where(wanted)
+        return rows.where("NOT _removed").drop("_update", "_removed")
+
+    def _during(self, periods: Periods) -> tuple[list[str], Column]:
         hours, time = self.layout.days * DAY // HOUR, F.col(self.layout.column)
         spans = [range(start // hours, (end - 1) // hours + 1) for start, end in periods]
         parts = [part for part in self.current().folders if any(int(part) in span for span in spans)]
         edges = ((step_start(F.lit(hour), HOUR) for hour in period) for period in periods if parts)
-        return self._newest(parts, reduce(or_, ((time >= start) & (time < end) for start, end in edges), F.lit(False)))
+        return parts, reduce(or_, ((time >= start) & (time < end) for start, end in edges), F.lit(False))
 
     def update(self, rows: DataFrame, outdated: DataFrame | None = None, batch_id: int | None = None) -> int | None:
         """Store ``rows`` in place of those with their keys, and remove the other keys of ``outdated``.
@@ -74,12 +87,16 @@ class KeyedTable(VersionedTable):
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _newest(self, parts: Iterable[str], wanted: Column) -> DataFrame:
-        """Only the partitions that have several folders need a shuffle."""
+        """Only the partitions that have several folders need a shuffle, and in a wide table only repeated keys."""
         folders = self.current().folders
         stacks = [folders.get(part, []) for part in parts]
         rows = self._rows_in(stack[0] for stack in stacks if len(stack) == 1).where(wanted)
         if layered := [folder for stack in stacks if len(stack) > 1 for folder in stack]:
-            rows = rows.union(self._winners(self._rows_in(layered).where(wanted)))
+            rivals = self._rows_in(layered).where(wanted)
+            if self.is_wide:
+                alone, rivals = split_repeats(rivals, repeat_marks(rivals, self._keys))
+                rows = rows.union(alone)
+            rows = rows.union(self._winners(rivals))
         return rows.where("NOT _removed").drop("_update", "_removed")
 
     def _settled(self, stack: list[str]) -> list[str]:

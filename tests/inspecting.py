@@ -32,6 +32,22 @@ def executed_plans(spark: SparkSession, build: Callable[[], DataFrame]) -> list[
     return [execution.physicalPlanDescription() for execution in executions if execution.description() == name]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that the jobs of ``action`` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
 def stored_rows(folder: Path) -> dict[Path, int]:
     """The number of rows in each Parquet file below ``folder``."""
     return {file: pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")}
