@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationqc.channels import CHANNELS
-from stationqc.operators.dedup import CSV_ORDER, FILE_ORDER, deduplicate
+from stationqc.operators.dedup import CSV_ORDER, FILE_ORDER, preference
 from stationqc.sources.deliveries import read_deliveries
 from stationqc.sources.filesystem import Folder
 from stationqc.sources.logger_files import PREAMBLE_LINES, rejected_lines, stored_records_and_headers
@@ -109,6 +109,6 @@ def hand_over_as_csv(spark: SparkSession, input_folder: str, output_folder: str)
         raise RuntimeError(f"Exported files could not be loaded again; see {output_folder}/refused")
     if not write_table(unmatched_deliveries(clean, readings), f"{output_folder}/unmatched").isEmpty():
         raise RuntimeError(f"Some deliveries did not come back as they were exported; see {output_folder}/unmatched")
-    winners = deduplicate(readings, CSV_ORDER).select(*CSV_ORDER, F.lit(True).alias("wins"))
-    marked = readings.join(winners, list(CSV_ORDER), "left").fillna({"wins": False})
+    copies = Window.partitionBy("ts", "station").orderBy(*preference(CSV_ORDER, "last"))
+    marked = readings.withColumn("wins", F.row_number().over(copies) == 1)
     return marked.select(F.col("csv_id").alias("file_id"), "row_no", "station", "ts", "wins", *CHANNELS)

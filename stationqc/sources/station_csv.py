@@ -39,7 +39,8 @@ def _csv_line(fields: Column) -> Column:
         escaped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(field.rlike('[",\r\n]'), escaped).otherwise(field)
 
-    return F.array_join(F.transform(fields, quoted), ",", "")
+    needs_quotes = F.array_join(fields, "").rlike('[",\r\n]')
+    return F.array_join(F.when(needs_quotes, F.transform(fields, quoted)).otherwise(fields), ",", "")
 
 
 def write_delivery_csv(
@@ -108,9 +109,20 @@ def _unquoted(field: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    """The values of a record's fields, without the index column of the legacy layout."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.transform(F.filter(fields, lambda _, index: (index > 0) | ~F.col("legacy")), _unquoted)
+    """The values of a record's fields, without the index column of the legacy layout.
+
+    Only a record with a quote is matched field by field; in any other, every comma separates.
+    """
+    matched = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), _unquoted)
+    fields = F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+    return F.when(F.col("legacy"), F.filter(fields, lambda _, index: index > 0)).otherwise(fields)
+
+
+def _record_texts(text: Column) -> Column:
+    """The records of a text, without empty lines. Where there is no quote, every line end separates."""
+    matched = F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.when(text.contains('"'), matched).otherwise(F.array_remove(lines, ""))
 
 
 def _records(files: DataFrame, channels: Sequence[str]) -> DataFrame:
@@ -122,7 +134,7 @@ def _records(files: DataFrame, channels: Sequence[str]) -> DataFrame:
     opened = files.withColumns(
         {
             "legacy": F.col("file_name").endswith(LEGACY_SUFFIX),
-            "records": F.regexp_extract_all("csv_text", F.lit(_RECORD), 0),
+            "records": _record_texts(F.col("csv_text")),
         }
     ).withColumn("header", _fields(header))
     located = opened.withColumns(

@@ -9,8 +9,9 @@ import pytest
 from stationqc.channels import AIR
 from stationqc.jobs import ingest, product
 from stationqc.jobs.table_files import publish_table_files
-from tests.building import MONDAY, column, land, logger_text, rules, slot_time, tuples
-from tests.inspecting import data_files
+from stationqc.sources.station_csv import parse_csv
+from tests.building import MONDAY, column, frame, land, logger_text, rules, slot_time, tuples
+from tests.inspecting import data_files, physical_plan
 
 N = None
 
@@ -99,3 +100,21 @@ def test_a_hand_off_names_the_deliveries_that_did_not_arrive_as_they_were_sent(s
     with pytest.raises(RuntimeError, match="did not come back"):
         ingest.hand_over_as_csv(spark, str(tmp_path / "raw"), str(tmp_path))
     assert tuples(spark.read.parquet(str(tmp_path / "unmatched"))) == [(1, "A", 2, 0), (2, "A", 2, 1), (3, "A", 2, 2)]
+
+
+def test_a_hand_off_marks_its_winners_without_joining_the_readings_to_themselves(spark, tmp_path):
+    land(tmp_path / "raw", "1~A_T.dat", (0, 1), (1, 2))
+    land(tmp_path / "raw", "2~A_T.dat", (0, 3), (0, 4))
+    loaded = ingest.hand_over_as_csv(spark, str(tmp_path / "raw"), str(tmp_path))
+    assert "Join" not in physical_plan(loaded)
+    assert tuples(loaded, AIR, "wins") == [(1, False), (2, True), (3, False), (4, True)]
+
+
+@pytest.mark.parametrize(("name", "index"), [("A_ready.csv", ""), ("A_legacy.dat", "7,")])
+def test_a_text_is_cut_alike_with_and_without_a_quote(spark, name, index):
+    header = f"{index}TIMESTAMP,Note,AirTC_10ft_Avg"
+    text = f"\n{header}\r\n\r\n{index}{MONDAY},x,1\r\r\n\r\r\n,\n{index}{MONDAY},x,2,\n\r"
+    files = [(1, name, text), (2, name, text.replace("x", '"x"'))]
+    parsed = parse_csv(frame(spark, "csv_id bigint, file_name string, csv_text string", files), [AIR])
+    expected = [(1, MONDAY, N), (2, N, N), (3, N, N), (4, MONDAY, 2), (5, N, N)]
+    assert tuples(parsed, "csv_id", "row_no", "ts", AIR) == [(n, *row) for n in (1, 2) for row in expected]
