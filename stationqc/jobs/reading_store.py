@@ -24,12 +24,16 @@ _LOGGED_LATER = "old.seq IS NULL OR new.seq > old.seq"
 
 
 def _judged_keys(records: DataFrame, history: DataFrame) -> KeyMarks:
-    """Mark as ``_contested`` the keys of ``records`` that come twice or are already stored."""
-    new = records.selectExpr(*READING_KEYS, "true AS is_new")
-    old = history.selectExpr(*READING_KEYS, "false AS is_new")
-    keys = new.union(old).groupBy(*READING_KEYS).agg(F.count("*").alias("copies"), F.bool_or("is_new").alias("arrived"))
+    """Mark the keys of ``records``: ``_contested`` if repeated or stored, and ``_newer`` if they bring a change."""
+    new = records.selectExpr(*READING_KEYS, "seq", "true AS is_new")
+    old = history.selectExpr(*READING_KEYS, "seq", "false AS is_new")
+    keys = new.union(old).groupBy(*READING_KEYS).agg(
+        F.count("*").alias("copies"),
+        F.bool_or("is_new").alias("arrived"),
+        F.expr("max(if(is_new, seq, NULL)) <= max(if(is_new, NULL, seq))").alias("stale"),
+    )
     judged = with_key_hash(keys.where("arrived"), READING_KEYS)
-    return KeyMarks(judged, READING_KEYS, _contested=F.col("copies") > 1)
+    return KeyMarks(judged, READING_KEYS, _contested=F.col("copies") > 1, _newer=F.expr("stale IS NOT TRUE"))
 
 
 class ReadingStore:
@@ -75,7 +79,7 @@ class ReadingStore:
         typed = {"station": F.col("station").cast("string"), "ts": F.col("ts").cast("timestamp_ntz")}
         records = select_channels(records, self._channels, RECORD_ORDER).withColumns(typed)
         marks = _judged_keys(records, history)
-        new, old = (marks.mark(rows) for rows in (records, history))
+        new, old = (marks.mark(rows).where("_newer") for rows in (records, history))
         rivals = latest_readings(new.where("_contested"), self._channels)
         winners = self._winners(rivals, old.where("_contested"), _LOGGED_LATER)
         unopposed = with_numbers(new.where("NOT _contested").select(records.columns), self._channels)

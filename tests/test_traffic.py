@@ -53,3 +53,10 @@ def test_storing_merging_and_reading_back_shuffle_the_channels_once(wide, tmp_pa
 
     assert shuffled_bytes(wide.sparkSession, merge) < 1.6 * one_shuffle(with_numbers(wide, CHANNELS))
     assert store.readings().count() == TIMES
+
+
+def test_a_replayed_batch_shuffles_only_keys(wide, tmp_path):
+    store = ReadingStore(wide.sparkSession, str(tmp_path))
+    version = store.upsert(wide)
+    assert shuffled_bytes(wide.sparkSession, lambda: store.upsert(wide)) < one_shuffle(wide) / 4
+    assert store.table.current().number == version
