@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 Keep = Literal["first", "last"]
 
+# Time comes first because it makes the more selective sort prefix.
+TIME_KEYS = ("ts", "station")
 RECORD_ORDER = ("seq",)
 FILE_ORDER = ("file_id", "line_no")
 CSV_ORDER = ("csv_id", "row_no")
@@ -29,6 +31,5 @@ def deduplicate(records: DataFrame, order: Sequence[str] = RECORD_ORDER, keep: K
     Spark applies the rank limit before the shuffle too, so a time that is repeated any number of
     times sends at most one row per input partition.
     """
-    # Time comes first because it makes the more selective sort prefix.
-    copies = Window.partitionBy("ts", "station").orderBy(*preference(order, keep))
+    copies = Window.partitionBy(*TIME_KEYS).orderBy(*preference(order, keep))
     return records.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")

@@ -11,10 +11,11 @@ from stationqc.channels import CHANNELS, MET_CHANNELS, select_channels
 from stationqc.functions.text import text_array, to_numeric
 from stationqc.functions.times import TEN_MINUTES, interval, seconds_between, steps_between
 from stationqc.operators.columns import melt, pack, unpack, where_after_conversion, with_numbers
-from stationqc.operators.dedup import RECORD_ORDER, Keep, deduplicate
+from stationqc.operators.dedup import RECORD_ORDER, TIME_KEYS, Keep, deduplicate
 from stationqc.operators.grid import regularize, time_extent
 from stationqc.operators.joins import join_summary
 from stationqc.operators.rules import apply_patches, blackout, mask_implausible
+from stationqc.operators.sifting import repeat_marks, split_repeats
 
 
 def latest_readings(
@@ -47,19 +48,15 @@ def patched_grid(records: DataFrame, patches: DataFrame, channels: Sequence[str]
 
 def duplicate_conflicts(records: DataFrame, channels: Sequence[str] = MET_CHANNELS) -> DataFrame:
     """The values in which the first and the last row of a repeated time disagree."""
-    repeated = (
-        records.groupBy("station", "ts")
-        .agg(F.count("*").alias("copies"), F.array(F.min("seq"), F.max("seq")).alias("ends"))
-        .where("copies > 1")
-        .select("copies", F.explode("ends").alias("seq"))
-    )
-    ends = with_numbers(records.join(repeated, "seq"), channels)
-    versions = ends.select("station", "ts", "copies", "seq", F.array(*channels).alias("numbers"))
-    compared = versions.groupBy("station", "ts", "copies").agg(
-        text_array(channels).alias("channel"),
+    records = select_channels(records, channels, keep=RECORD_ORDER)
+    _, rivals = split_repeats(records, repeat_marks(records, TIME_KEYS))
+    versions = with_numbers(rivals, channels).select("station", "ts", "seq", F.array(*channels).alias("numbers"))
+    times = versions.groupBy(*TIME_KEYS).agg(
+        F.count("*").alias("copies"),
         F.min_by("numbers", "seq").alias("earlier_value"),
         F.max_by("numbers", "seq").alias("later_value"),
     )
+    compared = times.where("copies > 1").withColumn("channel", text_array(channels))
     cells = compared.selectExpr("station", "ts", "copies", "inline(arrays_zip(channel, earlier_value, later_value))")
     return cells.where("NOT earlier_value <=> later_value").select(
         "station", "ts", "channel", "copies", "earlier_value", "later_value"

@@ -8,6 +8,7 @@ from stationqc.jobs.reading_store import ReadingStore
 from stationqc.operators.columns import with_numbers
 from stationqc.operators.joins import BROADCAST_ROWS_SETTING
 from stationqc.operators.sifting import repeat_marks, split_repeats
+from stationqc.plans import readings
 from stationqc.sources.scratch import materialize
 from tests.building import MONDAY, logger_files, logger_text, tuples
 from tests.inspecting import shuffled_bytes
@@ -60,3 +61,9 @@ def test_a_replayed_batch_shuffles_only_keys(wide, tmp_path):
     version = store.upsert(wide)
     assert shuffled_bytes(wide.sparkSession, lambda: store.upsert(wide)) < one_shuffle(wide) / 4
     assert store.table.current().number == version
+
+
+def test_conflicts_are_found_without_shuffling_the_rows_that_come_once(wide):
+    moved = shuffled_bytes(wide.sparkSession, lambda: compute(readings.duplicate_conflicts(wide, CHANNELS)))
+    assert moved < one_shuffle(wide) / 4
+    assert readings.duplicate_conflicts(wide, CHANNELS).count() == REPEATS * len(CHANNELS)
