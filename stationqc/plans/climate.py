@@ -102,20 +102,34 @@ def wind_rose(records: DataFrame, dictionary: DataFrame) -> DataFrame:
 def diurnal_climatology(
     records: DataFrame, dictionary: DataFrame, channels: Sequence[str] = WEATHER_CHANNELS
 ) -> DataFrame:
-    """Each station's mean and deviation by month of the year and hour of the day, all years pooled."""
-    times = {"day": day_of("ts"), "month_of_year": F.month("ts"), "hour_of_day": F.hour("ts")}
+    """Each station's mean and deviation by month of the year and hour of the day, all years pooled.
+
+    Each calendar month is summed up first, with a bit for each of its days, so no task keeps an entry per date.
+    """
+    keys = ["station", "channel", "month_of_year", "hour_of_day"]
+    times = {"year": F.year("ts"), "month_of_year": F.month("ts"), "day": F.day("ts"), "hour_of_day": F.hour("ts")}
     readings = range_checked_readings(records, dictionary, channels).withColumns(times)
-    return (
+    months = (
         melt(readings, ["station", *times], channels)
         .where("value IS NOT NULL")
-        .groupBy("station", "channel", "month_of_year", "hour_of_day")
+        .groupBy(*keys, "year")
         .agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("day").alias("n_days"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
+            F.count("*").alias("n"),
+            F.expr("bit_count(bit_or(shiftleft(1L, day)))").alias("n_days"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
         )
     )
+    n, mean, all_years = F.col("n"), F.col("mean"), Window.partitionBy(*keys)
+    pooled = months.withColumn("pooled_mean", F.sum(n * mean).over(all_years) / F.sum(n).over(all_years))
+    departure = mean - F.col("pooled_mean")
+    between_years = F.when(F.min(mean) == F.max(mean), 0.0).otherwise(F.sum(n * departure * departure))
+    return pooled.groupBy(*keys).agg(
+        F.sum(n).alias("readings"),
+        F.sum("n_days").alias("n_days"),
+        F.max("pooled_mean").alias("mean_value"),
+        F.sqrt(F.try_divide(F.sum(n * F.col("variance")) + between_years, F.sum(n) - 1)).alias("std_value"),
+    )
 
 
 def soil_freeze_spells(records: DataFrame, dictionary: DataFrame) -> DataFrame:

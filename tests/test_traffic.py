@@ -1,19 +1,24 @@
 """How many bytes are shuffled to choose among repeated readings, on made-up records of which few repeat."""
 
+import re
+from datetime import datetime
+from statistics import mean, stdev
+
 import pytest
 from pyspark.sql import functions as F
 
-from stationqc.channels import CHANNELS
+from stationqc.channels import AIR, CHANNELS
 from stationqc.jobs.reading_store import ReadingStore
 from stationqc.operators.columns import with_numbers
 from stationqc.operators.joins import BROADCAST_ROWS_SETTING
 from stationqc.operators.sifting import repeat_marks, split_repeats
-from stationqc.plans import readings
+from stationqc.plans import climate, readings
 from stationqc.sources.scratch import materialize
-from tests.building import MONDAY, logger_files, logger_text, tuples
-from tests.inspecting import shuffled_bytes
+from tests.building import MONDAY, frame, logger_files, logger_text, record, records, tuples
+from tests.inspecting import physical_plan, shuffled_bytes
 
 TIMES, REPEATS = 10_000, 100
+BOUNDS = "channel string, valid_above double, valid_below double"
 
 
 def compute(rows):
@@ -67,3 +72,16 @@ def test_conflicts_are_found_without_shuffling_the_rows_that_come_once(wide):
     moved = shuffled_bytes(wide.sparkSession, lambda: compute(readings.duplicate_conflicts(wide, CHANNELS)))
     assert moved < one_shuffle(wide) / 4
     assert readings.duplicate_conflicts(wide, CHANNELS).count() == REPEATS * len(CHANNELS)
+
+
+def test_the_daily_cycle_pools_years_without_a_group_for_each_date(spark):
+    times = [datetime(year, 1, day, 5, minute) for year in (2019, 2020) for day in (1, 31) for minute in (0, 10)][1:]
+    values = [1e6 + number * number for number in range(len(times))]
+    rows = [record(number, time, **{AIR: values[number]}) for number, time in enumerate(times)]
+    rows.append(record(9, datetime(2019, 2, 1), **{AIR: 3}))
+    cycle = climate.diurnal_climatology(records(spark, rows), frame(spark, BOUNDS), [AIR])
+    assert not re.search(r"keys=\[[^]]*\bday#", physical_plan(cycle))
+    assert tuples(cycle) == [
+        ("A", AIR, 1, 5, 7, 4, pytest.approx(mean(values), abs=1e-9), pytest.approx(stdev(values), abs=1e-9)),
+        ("A", AIR, 2, 0, 1, 1, 3, None),
+    ]
