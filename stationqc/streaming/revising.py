@@ -20,6 +20,7 @@ from stationqc.jobs.reading_store import READING_KEYS, ReadingStore
 from stationqc.operators.dedup import RECORD_ORDER
 from stationqc.operators.joins import asof_join
 from stationqc.operators.resample import resample
+from stationqc.operators.sifting import KeyMarks, with_key_hash
 from stationqc.plans.longwave import LongwaveLimits, flag_longwave_readings
 from stationqc.sources.keyed import KeyedTable, touched_periods
 from stationqc.sources.versioned import ByTime
@@ -40,6 +41,13 @@ def _within(rows: DataFrame, station_hours: DataFrame, time: str = "ts") -> Data
     return placed.join(station_hours.hint("merge"), ["hour", "station"], "left_semi").select(rows.columns)
 
 
+def _in_marked_hours(readings: DataFrame, batch: DataFrame) -> DataFrame:
+    """All ``readings`` of the station hours that ``batch`` touches, and of a few others, without shuffling them."""
+    keys, hour = ["station", "_hour"], step_number("ts", HOUR)
+    marks = KeyMarks(with_key_hash(batch.withColumn("_hour", hour), keys), keys, _touched=F.lit(True))
+    return marks.mark(readings.withColumn("_hour", hour)).where("_touched").select(readings.columns)
+
+
 class LatestReadingsStream(StreamJob):
     """Keeps one numeric row per station and time: the last that was logged, in whatever order they arrive."""
 
@@ -75,7 +83,7 @@ class HourlyMeansStream(LatestReadingsStream):
         if periods := touched_periods(batch):
             self.store.upsert(batch, periods)
             figures = {"readings": F.count("*"), **{name: F.avg(name) for name in self.channels}}
-            self._hours.update(resample(_within(self.store.readings(periods), _station_hours(batch)), figures, HOUR))
+            self._hours.update(resample(_in_marked_hours(self.store.readings(periods), batch), figures, HOUR))
 
     def result(self) -> DataFrame:
         return self._hours.read()

@@ -14,6 +14,7 @@ from stationqc.operators.joins import BROADCAST_ROWS_SETTING
 from stationqc.operators.sifting import repeat_marks, split_repeats
 from stationqc.plans import climate, readings
 from stationqc.sources.scratch import materialize
+from stationqc.streaming.revising import HourlyMeansStream
 from tests.building import MONDAY, frame, logger_files, logger_text, record, records, tuples
 from tests.inspecting import physical_plan, shuffled_bytes
 
@@ -85,3 +86,11 @@ def test_the_daily_cycle_pools_years_without_a_group_for_each_date(spark):
         ("A", AIR, 1, 5, 7, 4, pytest.approx(mean(values), abs=1e-9), pytest.approx(stdev(values), abs=1e-9)),
         ("A", AIR, 2, 0, 1, 1, 3, None),
     ]
+
+
+def test_hours_are_revised_without_shuffling_the_stored_readings(wide, tmp_path):
+    job = HourlyMeansStream(wide.sparkSession, str(tmp_path), CHANNELS)
+    job.process(wide.where("seq % 100 > 0"), 0)
+    moved = shuffled_bytes(wide.sparkSession, lambda: job.process(wide.where("seq % 100 = 0"), 1))
+    assert moved < one_shuffle(with_numbers(wide, CHANNELS)) / 2
+    assert job.result().agg(F.sum("readings")).first()[0] == TIMES
