@@ -73,14 +73,14 @@ class ReadingStore:
         periods = touched_periods(records) if periods is None else periods
         history = self.table.history_during(periods)
         if not self.table.is_wide:
-            incoming = latest_readings(records, self._channels)
+            incoming = latest_readings(records, self._channels, sift=False)
             return self._store(self._winners(incoming, history, _LOGGED_LATER))
         # Keys are hashed, so they must have the types of the stored ones.
         typed = {"station": F.col("station").cast("string"), "ts": F.col("ts").cast("timestamp_ntz")}
         records = select_channels(records, self._channels, RECORD_ORDER).withColumns(typed)
         marks = _judged_keys(records, history)
         new, old = (marks.mark(rows).where("_newer") for rows in (records, history))
-        rivals = latest_readings(new.where("_contested"), self._channels)
+        rivals = latest_readings(new.where("_contested"), self._channels, sift=False)
         winners = self._winners(rivals, old.where("_contested"), _LOGGED_LATER)
         unopposed = with_numbers(new.where("NOT _contested").select(records.columns), self._channels)
         return self._store(winners.unionByName(unopposed, allowMissingColumns=True))
@@ -91,7 +91,7 @@ class ReadingStore:
         Among the files, the newest and then the latest line wins. Returns the new version, if any.
         """
         records = logger_records(files, self._channels)
-        incoming = materialize(latest_readings(records, self._channels, order=FILE_ORDER), "downloads")
+        incoming = materialize(latest_readings(records, self._channels, order=FILE_ORDER, sift=False), "downloads")
         history = self.table.history_during(touched_periods(incoming))
         return self._store(self._winners(incoming.withColumn("seq", F.lit(None).cast("bigint")), history, "true"))
 

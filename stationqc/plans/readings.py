@@ -19,11 +19,26 @@ from stationqc.operators.sifting import repeat_marks, split_repeats
 
 
 def latest_readings(
-    records: DataFrame, channels: Sequence[str] = CHANNELS, keep: Keep = "last", order: Sequence[str] = RECORD_ORDER
+    records: DataFrame,
+    channels: Sequence[str] = CHANNELS,
+    keep: Keep = "last",
+    order: Sequence[str] = RECORD_ORDER,
+    sift: bool = True,
 ) -> DataFrame:
-    """One numeric row per station and time: the last that was logged, or the first."""
-    packed = pack(select_channels(records, channels, keep=order), channels)
-    return with_numbers(unpack(deduplicate(packed, order, keep)), channels)
+    """One numeric row per station and time: the last that was logged, or the first.
+
+    With ``sift``, a pass over the keys spares the times that come once the sort and the shuffle. Turn it off for
+    records that are costly to compute, or that differ from one reading to the next.
+    """
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        return unpack(deduplicate(pack(rivals, channels), order, keep))
+
+    rows = select_channels(records, channels, keep=order)
+    if not sift:
+        return with_numbers(winners(rows), channels)
+    alone, rivals = split_repeats(rows, repeat_marks(rows, TIME_KEYS).store())
+    return with_numbers(winners(rivals).unionByName(alone), channels)
 
 
 def ten_minute_grid(records: DataFrame, channels: Sequence[str] = CHANNELS, keep: Keep = "last") -> DataFrame:

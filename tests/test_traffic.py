@@ -94,3 +94,10 @@ def test_hours_are_revised_without_shuffling_the_stored_readings(wide, tmp_path)
     moved = shuffled_bytes(wide.sparkSession, lambda: job.process(wide.where("seq % 100 = 0"), 1))
     assert moved < one_shuffle(with_numbers(wide, CHANNELS)) / 2
     assert job.result().agg(F.sum("readings")).first()[0] == TIMES
+
+
+@pytest.mark.parametrize(("keep", "least_seq"), [("first", 0), ("last", REPEATS)])
+def test_latest_readings_shuffle_only_keys_and_repeated_times(wide, keep, least_seq):
+    moved = shuffled_bytes(wide.sparkSession, lambda: compute(readings.latest_readings(wide, keep=keep)))
+    assert moved < one_shuffle(wide) / 4
+    assert tuples(readings.latest_readings(wide, keep=keep), "seq") == [(least_seq + n,) for n in range(TIMES)]
