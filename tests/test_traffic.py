@@ -101,3 +101,10 @@ def test_latest_readings_shuffle_only_keys_and_repeated_times(wide, keep, least_
     moved = shuffled_bytes(wide.sparkSession, lambda: compute(readings.latest_readings(wide, keep=keep)))
     assert moved < one_shuffle(wide) / 4
     assert tuples(readings.latest_readings(wide, keep=keep), "seq") == [(least_seq + n,) for n in range(TIMES)]
+
+
+def test_range_checks_shuffle_only_keys_and_repeated_times(wide):
+    bounds = frame(wide.sparkSession, BOUNDS, [(AIR, 1e10, None)])
+    moved = shuffled_bytes(wide.sparkSession, lambda: compute(readings.range_checked_readings(wide, bounds)))
+    assert moved < one_shuffle(wide) / 4
+    assert tuples(readings.range_checked_readings(wide, bounds, [AIR]), AIR, "masked") == [(None, 1)] * TIMES
