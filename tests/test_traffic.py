@@ -15,7 +15,7 @@ from stationqc.operators.sifting import repeat_marks, split_repeats
 from stationqc.plans import climate, readings
 from stationqc.sources.scratch import materialize
 from stationqc.streaming.revising import HourlyMeansStream
-from tests.building import MONDAY, frame, logger_files, logger_text, record, records, tuples
+from tests.building import MONDAY, frame, logger_files, logger_text, record, records, rules, tuples
 from tests.inspecting import physical_plan, shuffled_bytes
 
 TIMES, REPEATS = 10_000, 100
@@ -108,3 +108,10 @@ def test_range_checks_shuffle_only_keys_and_repeated_times(wide):
     moved = shuffled_bytes(wide.sparkSession, lambda: compute(readings.range_checked_readings(wide, bounds)))
     assert moved < one_shuffle(wide) / 4
     assert tuples(readings.range_checked_readings(wide, bounds, [AIR]), AIR, "masked") == [(None, 1)] * TIMES
+
+
+def test_blackouts_sort_and_shuffle_only_the_rows_of_repeated_times(wide):
+    blackouts = rules(wide.sparkSession, ("blackout", "A", AIR))
+    moved = shuffled_bytes(wide.sparkSession, lambda: compute(readings.blacked_out_readings(wide, blackouts, CHANNELS)))
+    assert moved < one_shuffle(wide) / 4
+    assert tuples(readings.blacked_out_readings(wide, blackouts, [AIR]), AIR, "masked") == [(None, 1)] * TIMES
