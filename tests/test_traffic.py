@@ -50,6 +50,15 @@ def test_no_repeated_key_is_set_aside_however_full_the_bitmap(spark, bitmap_rows
     assert sorted(alone + others) == tuples(rows)
 
 
+def test_a_crowded_bitmap_sends_few_lone_keys_to_the_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, "300")
+    rows = session.range(60_000).selectExpr("id % 50000 AS key")
+    _, rivals = split_repeats(rows, repeat_marks(rows, ["key"]))
+    repeated, lone = rivals.selectExpr("count_if(key < 10000)", "count_if(key >= 10000)").first()
+    assert repeated == 20_000 and lone < 0.015 * 40_000
+
+
 def test_storing_merging_and_reading_back_shuffle_the_channels_once(wide, tmp_path):
     store = ReadingStore(wide.sparkSession, str(tmp_path))
     files = logger_files(wide.sparkSession, (1, "A_T.dat", logger_text("TIMESTAMP,RH_10ft", f"{MONDAY},1")))
