@@ -112,7 +112,9 @@ def with_patches(rows: DataFrame, patches: DataFrame, channels: Sequence[str]) -
         for position, name in enumerate(channels, start=1)
     }
     patched = joined.withColumn("_patches", F.map_from_arrays("_cells.position", "_cells.value")).withColumns(values)
-    return patched.withColumn("patched_channels", F.col("_cells.channel")).drop("_cells", "_patches")
+    # Beside a lambda, Spark splits the channels' lookups into methods small enough for the JVM to compile.
+    names = F.transform("_cells", lambda cell: cell["channel"])
+    return patched.withColumn("patched_channels", names).drop("_cells", "_patches")
 
 
 def apply_patches(rows: DataFrame, patches: DataFrame, channels: Sequence[str]) -> DataFrame:

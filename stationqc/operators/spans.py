@@ -11,17 +11,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationqc.operators.blocks import BLOCK_KEYS, block_of
+from stationqc.operators.blocks import BLOCK_KEYS, BLOCK_SLOTS, block_of
 
 # So many slots share a row in `lookup_slots`, where one long has a bit for each. It divides a block.
 _CHUNK_SLOTS = 63
 
 
-def _join_in_blocks(grid: DataFrame, spans: DataFrame, how: str, strategy: str) -> DataFrame:
+def _join_in_blocks(grid: DataFrame, other: DataFrame, how: str, strategy: str, *conditions: Column) -> DataFrame:
     keys = {name: f"_{name}" for name in BLOCK_KEYS}
-    same_block = [F.col(name) == F.col(other) for name, other in keys.items()]
-    partners = spans.withColumnsRenamed(keys).hint(strategy)
-    return grid.join(partners, [*same_block, F.expr("slot BETWEEN from_slot AND to_slot")], how).drop(*keys.values())
+    same_block = [F.col(name) == F.col(renamed) for name, renamed in keys.items()]
+    partners = other.withColumnsRenamed(keys).hint(strategy)
+    return grid.join(partners, [*same_block, *conditions], how).drop(*keys.values())
 
 
 def join_spans(grid: DataFrame, spans: DataFrame, how: Literal["inner", "left"] = "left") -> DataFrame:
@@ -30,20 +30,30 @@ def join_spans(grid: DataFrame, spans: DataFrame, how: Literal["inner", "left"]
     Each span is sent to the blocks that it reaches. This is meant for spans of a day or more.
     """
     sent = spans.withColumn("block", F.explode(F.sequence(block_of("from_slot"), block_of("to_slot"))))
-    return _join_in_blocks(grid, sent, how, "shuffle_hash").drop("from_slot", "to_slot")
+    covered = F.expr("slot BETWEEN from_slot AND to_slot")
+    return _join_in_blocks(grid, sent, how, "shuffle_hash", covered).drop("from_slot", "to_slot")
+
+
+def _packed(place: str, value: Column) -> list[Column]:
+    """Aggregates: a bit for each ``place`` that a row takes, and the rows' values in the order of their places."""
+    in_order = F.sort_array(F.collect_list(F.struct(F.expr(place).alias("place"), value.alias("value"))))
+    return [F.expr(f"bit_or(shiftleft(1L, int({place})))").alias("_present"), in_order["value"].alias("_values")]
+
+
+def _entry(present: str, values: str, place: str) -> Column:
+    """The value at ``place`` of what :func:`_packed` gathered, or else null."""
+    bit = f"shiftleft(1L, int({place}))"
+    return F.expr(f"if({present} & {bit} != 0, get({values}, bit_count({present} & ({bit} - 1))), NULL)")
 
 
 def lookup_slots(grid: DataFrame, slots: DataFrame, value: Column, name: str) -> DataFrame:
     """Add ``name``: the ``value`` of the one row of ``slots`` with the same station, block and slot, or else null.
 
-    Neighboring rows are packed into spans, with a bit for each slot that has one. If both sides are already
-    partitioned by block, nothing is shuffled.
+    Neighboring rows are packed into chunks, and a block's chunks into one row, so a slot finds its value by
+    position and without a search. If both sides are already partitioned by block, nothing is shuffled.
     """
-    chunks = slots.groupBy(*BLOCK_KEYS, F.expr(f"slot - slot % {_CHUNK_SLOTS}").alias("from_slot")).agg(
-        F.max("slot").alias("to_slot"),
-        F.expr(f"bit_or(shiftleft(1L, int(slot % {_CHUNK_SLOTS})))").alias("_present"),
-        F.sort_array(F.collect_list(F.struct("slot", value.alias("value")))).getField("value").alias("_values"),
-    )
-    bit = "shiftleft(1L, int(slot - from_slot))"
-    found = F.expr(f"if(_present & {bit} != 0, get(_values, bit_count(_present & ({bit} - 1))), NULL)")
-    return _join_in_blocks(grid, chunks, "left", "merge").select(*grid.columns, found.alias(name))
+    chunk, place = f"slot % {BLOCK_SLOTS} DIV {_CHUNK_SLOTS}", f"slot % {_CHUNK_SLOTS}"
+    chunks = slots.groupBy(*BLOCK_KEYS, F.expr(chunk).alias("_chunk")).agg(*_packed(place, value))
+    blocks = chunks.groupBy(*BLOCK_KEYS).agg(*_packed("_chunk", F.struct("_present", "_values")))
+    joined = _join_in_blocks(grid, blocks, "left", "merge").withColumn("_chunk", _entry("_present", "_values", chunk))
+    return joined.select(*grid.columns, _entry("_chunk._present", "_chunk._values", place).alias(name))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationqc.channels import DIRECTION_CHANNELS, LONGWAVE_OUT, MET_CHANNELS, require_columns
+from stationqc.functions.text import literal
 from stationqc.operators.directions import with_angles, with_components
 from stationqc.operators.gaps import fill_gaps
 from stationqc.operators.joins import attach
@@ -14,15 +17,25 @@ from stationqc.plans.hourly import AVERAGED_PARTS, ProductOptions, product_grid,
 from stationqc.plans.snow import DEPTH_COLUMNS
 
 
-def _flag(position: int, name: str) -> Column:
-    removed = "despiked" if name == LONGWAVE_OUT else "false"
-    return F.expr(f"""
-        CASE WHEN array_contains(blacked_out, '{name}') THEN 'B'
-            WHEN array_contains(patched_channels, '{name}') THEN 'P'
-            WHEN given[{position}] THEN 'G'
-            WHEN {name} IS NOT NULL THEN 'F'
-            WHEN {removed} THEN 'D'
-            ELSE 'M' END""")
+def _origin(position: int, name: str) -> Column:
+    """The letter of a value that no patch or blackout touches."""
+    absent = "if(despiked, 'D', 'M')" if name == LONGWAVE_OUT else "'M'"
+    return F.expr(f"if(given[{position}], 'G', if({name} IS NOT NULL, 'F', {absent}))")
+
+
+def _stamped(flags: str, listed: str, letter: str) -> str:
+    """SQL for ``flags`` with ``letter`` at the places of the channels in the array ``listed``."""
+    place = f"int(array_position(array({', '.join(map(literal, MET_CHANNELS))}), channel))"
+    stamp = f"(letters, channel) -> if({place} > 0, overlay(letters, '{letter}', {place}), letters)"
+    return f"aggregate(coalesce({listed}, array()), {flags}, {stamp})"
+
+
+def _with_flags(slots: DataFrame) -> DataFrame:
+    # Visiting only the few listed channels keeps the generated methods small enough for the JVM to compile.
+    plain = slots.withColumn("flags", F.concat(*starmap(_origin, enumerate(MET_CHANNELS))))
+    stamped = _stamped(_stamped("flags", "patched_channels", "P"), "blacked_out", "B")
+    touched = "patched_channels IS NOT NULL OR size(blacked_out) > 0"
+    return plain.withColumn("flags", F.expr(f"if({touched}, {stamped}, flags)"))
 
 
 def ten_minute_product(
@@ -41,6 +54,5 @@ def ten_minute_product(
     screened = weather.withColumns({"given": F.array(*map(F.isnotnull, MET_CHANNELS)), "despiked": despiked})
     filled = fill_gaps(with_components(screened, DIRECTION_CHANNELS), AVERAGED_PARTS, options.max_gap)
     patched = with_patches(with_angles(filled, DIRECTION_CHANNELS, options.wrap), patches, MET_CHANNELS)
-    flags = F.concat(*(_flag(position, name) for position, name in enumerate(MET_CHANNELS)))
     ruled = with_blacked_out(attach(patched, depths, DEPTH_COLUMNS), rules)
-    return ruled.select("station", "ts", *map(unless_blacked_out, MET_CHANNELS), *DEPTH_COLUMNS, flags.alias("flags"))
+    return _with_flags(ruled).select("station", "ts", *map(unless_blacked_out, MET_CHANNELS), *DEPTH_COLUMNS, "flags")

@@ -43,6 +43,13 @@ def test_joining_within_blocks_equals_joining_by_time(grid, chosen):
     assert tuples(within, "station", "ts", AIR, "x") == tuples(by_time, "station", "ts", AIR, "x")
 
 
+def test_a_slot_finds_its_partner_without_searching_its_block(grid):
+    joined = attach(grid, grid.where("slot % 200 < 70").withColumn("x", -F.col("slot")), ["x"])
+    (join,) = (line for line in physical_plan(joined).splitlines() if "Join" in line)
+    assert join.endswith("LeftOuter")
+    assert joined.where("x <=> if(slot % 200 < 70, -slot, NULL)").count() == 2 * SLOTS
+
+
 def test_a_span_covers_both_its_ends_across_blocks(grid):
     first = grid.where("station = 'A'").first().first_slot
     limits = [("A", first + start, first + end, end) for start, end in ((-5000, 3), (5, 5), (2015, 4032))]
