@@ -111,5 +111,9 @@ def upsample_periods(grid: DataFrame, periods: DataFrame, weeks: int = 2) -> Dat
     sent = with_slots(periods, TEN_MINUTES, "period_end").withColumn("block", reached).drop("slot")
     keys = {name: f"_{name}" for name in BLOCK_KEYS}
     same_block = [F.col(name) == F.col(other) for name, other in keys.items()]
-    in_period = (F.col("ts") > end - interval(length)) & (F.col("ts") <= end) & (day_of("ts") >= _first_sunday())
-    return grid.join(sent.withColumnsRenamed(keys), [*same_block, in_period], "left").drop("period_end", *keys.values())
+    # Calendar arithmetic is slow, so it is done once for a period and never for a slot.
+    bounds = {"_after": end - interval(length), "_through": end}
+    partners = sent.withColumns(bounds).drop("period_end").withColumnsRenamed(keys)
+    day = DAY // TEN_MINUTES
+    in_period = F.expr(f"ts > _after AND ts <= _through AND slot >= first_slot - first_slot % {7 * day} + {6 * day}")
+    return grid.join(partners, [*same_block, in_period], "left").drop(*bounds, *keys.values())

@@ -119,6 +119,17 @@ def _hours_of_blocks(slots: DataFrame, columns: Sequence[str]) -> DataFrame:
     return hours.agg(*(F.avg(name).alias(name) for name in columns)).withColumn("ts", step_start("slot", TEN_MINUTES))
 
 
+def _weather_hours(grid: DataFrame, weather: DataFrame, options: ProductOptions) -> DataFrame:
+    """The hourly means of ``weather``, which :func:`screened_slots` made of ``grid``, with directions as vectors."""
+    if options.fill:
+        filled = fill_gaps(with_components(weather, DIRECTION_CHANNELS), AVERAGED_PARTS, options.max_gap)
+        return _hours_of_blocks(filled, AVERAGED_PARTS)
+    # Only longwave differs from the grid, so the other channels are averaged as they are read, and never sorted.
+    others = [name for name in AVERAGED_PARTS if name != LONGWAVE_OUT]
+    measured = _hours_of_blocks(with_components(grid, DIRECTION_CHANNELS), others)
+    return attach(measured, _hours_of_blocks(weather, [LONGWAVE_OUT]), [LONGWAVE_OUT])
+
+
 def hourly_product(
     records: DataFrame, rules: DataFrame, options: ProductOptions = ProductOptions(), grid: DataFrame | None = None
 ) -> DataFrame:
@@ -131,10 +142,7 @@ def hourly_product(
     records = product_records(records, options)
     grid = product_grid(records, options) if grid is None else grid
     weather, depths = screened_slots(grid, records, rules, options)
-    slots = with_components(weather, DIRECTION_CHANNELS)
-    if options.fill:
-        slots = fill_gaps(slots, AVERAGED_PARTS, options.max_gap)
-    means = attach(_hours_of_blocks(slots, AVERAGED_PARTS), _hours_of_blocks(depths, DEPTH_COLUMNS), DEPTH_COLUMNS)
+    means = attach(_weather_hours(grid, weather, options), _hours_of_blocks(depths, DEPTH_COLUMNS), DEPTH_COLUMNS)
     hours = with_blacked_out(with_angles(means, DIRECTION_CHANNELS, options.wrap), rules)
     return hours.select("station", "ts", *map(unless_blacked_out, MET_CHANNELS), *DEPTH_COLUMNS)
 

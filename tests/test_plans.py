@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from stationqc import queries
-from stationqc.channels import AIR, HUMIDITY, LINEAR_CHANNELS
+from stationqc.channels import AIR, DIRECTION_CHANNELS, HUMIDITY, LINEAR_CHANNELS
 from stationqc.operators.blocks import BLOCK_KEYS
 from stationqc.operators.grid import regularize, slice_dates
 from stationqc.operators.resample import multiweek_mean, resample_mean, upsample_periods
@@ -95,6 +95,12 @@ def test_a_product_shuffles_its_wide_grid_once(spark, odd_dir, product):
     assert ["packed#" in columns for columns in moved if re.search(f"(packed|{HUMIDITY})#", columns)] == [True]
 
 
+def test_the_hourly_product_averages_its_wide_slots_without_sorting_them(spark, odd_dir):
+    plan = physical_plan(hourly_product(*read_tables(spark, odd_dir, "station_records", "site_rules")), "formatted")
+    sorted_columns = re.findall(r"\) Sort\nInput \[\d+]: (.*)", plan)
+    assert sorted_columns and not any(f"{DIRECTION_CHANNELS[0]}#" in columns for columns in sorted_columns)
+
+
 def test_short_gaps_are_found_with_three_window_expressions(spark, sample_dir):
     plan = physical_plan(short_gaps_filled(read_table(spark, sample_dir, "station_records")))
     assert (plan.count("windowspecdefinition"), plan.count("Exchange")) == (3, 1)
