@@ -38,7 +38,8 @@ def latest_readings(
     if not sift:
         return with_numbers(winners(rows), channels)
     alone, rivals = split_repeats(rows, repeat_marks(rows, TIME_KEYS).store())
-    return with_numbers(winners(rivals).unionByName(alone), channels)
+    # Numbers take less room than their texts in the sort and the shuffle.
+    return winners(with_numbers(rivals, channels)).unionByName(with_numbers(alone, channels))
 
 
 def ten_minute_grid(records: DataFrame, channels: Sequence[str] = CHANNELS, keep: Keep = "last") -> DataFrame:

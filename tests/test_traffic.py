@@ -119,6 +119,12 @@ def test_range_checks_shuffle_only_keys_and_repeated_times(wide):
     assert tuples(readings.range_checked_readings(wide, bounds, [AIR]), AIR, "masked") == [(None, 1)] * TIMES
 
 
+def test_range_checks_shuffle_repeated_times_as_numbers(wide):
+    twice, bounds = wide.union(wide), frame(wide.sparkSession, BOUNDS)
+    moved = shuffled_bytes(wide.sparkSession, lambda: compute(readings.range_checked_readings(twice, bounds)))
+    assert moved < 1.2 * one_shuffle(with_numbers(twice, CHANNELS))
+
+
 def test_blackouts_sort_and_shuffle_only_the_rows_of_repeated_times(wide):
     blackouts = rules(wide.sparkSession, ("blackout", "A", AIR))
     moved = shuffled_bytes(wide.sparkSession, lambda: compute(readings.blacked_out_readings(wide, blackouts, CHANNELS)))
