@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationqc.functions.text import identifier
@@ -58,8 +58,11 @@ class KeyMarks:
 
 def repeat_marks(rows: DataFrame, keys: Sequence[str]) -> KeyMarks:
     """The mark ``_repeated``, for the keys that several of ``rows`` have."""
-    counts = with_key_hash(rows, keys).groupBy("_hash").count()
-    return KeyMarks(counts, keys, _repeated=F.col("count") > 1)
+    # Sorted hashes need less memory than a counter for each. The rank limit also applies before the shuffle,
+    # so a task sends at most two copies of a key.
+    copy = F.row_number().over(Window.partitionBy("_hash").orderBy("_hash"))
+    second_copies = with_key_hash(rows, keys).select("_hash", copy.alias("_copy")).where("_copy = 2")
+    return KeyMarks(second_copies, keys, _repeated=F.lit(True))
 
 
 def split_repeats(rows: DataFrame, marks: KeyMarks) -> tuple[DataFrame, DataFrame]:

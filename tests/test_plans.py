@@ -33,6 +33,12 @@ def test_copies_are_thinned_before_the_shuffle(spark, spark_at_scale, sample_dir
         assert re.search(r"WindowGroupLimit .* Partial", physical_plan(rows))
 
 
+def test_blackouts_find_repeated_times_without_a_counter_for_every_time(spark, odd_dir):
+    plans = "\n".join(executed_plans(spark, lambda: queries.apply_blackouts(spark, odd_dir)))
+    assert "Keys [1]: [_hash#" not in plans
+    assert re.search(r"\[_hash#.* row_number\(\), 2, Partial", plans)
+
+
 @pytest.mark.parametrize("plan", [interpolated_channels, short_gaps_filled])
 def test_more_channels_take_no_more_shuffles_or_sorts(spark, sample_dir, plan):
     records = read_table(spark, sample_dir, "station_records")
